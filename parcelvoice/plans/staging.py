@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvoice.operators.core import Layer
 from parcelvoice.schema import TABLES, Table
-from parcelvoice.session import in_parallel
+from parcelvoice.session import in_parallel, small_table
 from parcelvoice.sources.csv_files import SPLIT_BYTES, BadCsvSplit, read_exports
 from parcelvoice.sources.lake import list_exports
 from parcelvoice.sources.warehouse import STAGING, Warehouse
@@ -72,3 +72,10 @@ def load_tables(warehouse: Warehouse, tables: Layer) -> dict[str, int]:
         return _store(warehouse, table, tables[table.name].fillna(""))
 
     return dict(zip((table.name for table in TABLES), in_parallel(warehouse.spark, load, TABLES)))
+
+
+def lake_to_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the CSV exports of a lake folder into staging, and show which tables were loaded and which skipped."""
+    counts = load_lake(Warehouse.at(spark, warehouse_dir), data_dir)
+    report = ((name, "skipped" if rows is None else "loaded", rows) for name, rows in counts.items())
+    return small_table(spark, report, "table_name string, status string, row_count long")

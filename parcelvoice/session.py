@@ -34,8 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 def get_session(app_name: str = "parcelvoice") -> SparkSession:
     """The session for command-line runs. Master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return prepare(builder.getOrCreate())
+    return prepare(SparkSession.builder.appName(app_name).getOrCreate())
 
 
 def prepare(spark: SparkSession, defaults: dict[str, str] = DEFAULTS) -> SparkSession:

@@ -11,7 +11,6 @@ from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.operators.core import to_core
 from parcelvoice.operators.facts import FINAL_STATUSES, furthest_version
 from parcelvoice.schema import ORDER_REVIEWS, ORDERS
-from parcelvoice.session import cached
 from parcelvoice.sources.warehouse import ANALYTICS, Warehouse
 from parcelvoice.streaming.runner import STATE, Pace, start, stream_table
 
@@ -22,19 +21,28 @@ ALERTS_SCHEMA = "order_id string, review_id string, answered_at timestamp_ntz, r
 
 
 def _still_open(before: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """The orders under way after a micro-batch, and one row without an order that holds the ``clock``."""
+    """The ``version`` of each order under way after a micro-batch, and a row without an order for the ``clock``."""
+    rows = changed.selectExpr("explode(array(order_id, null)) AS order_id", "version", "clock")
+    if before is not None:
+        rows = rows.unionByName(before)
+    merged = rows.groupBy("order_id").agg(F.max("version").alias("version"), F.max("clock").alias("clock"))
     is_open = F.isnull("version.order_delivered_customer_date") & ~F.col("version.order_status").isin(*FINAL_STATUSES)
-    orders = changed.where(is_open).selectExpr(
-        "order_id",
-        "version.order_status",
-        "version.order_estimated_delivery_date AS promised_at",
-        "if(version.order_delivered_carrier_date IS NULL, 'seller', 'carrier') AS waiting_on",
+    return merged.where(is_open | F.isnull("order_id"))
+
+
+def _overdue(open_orders: DataFrame) -> DataFrame:
+    promised = F.col("version.order_estimated_delivery_date")
+    return (
+        open_orders.withColumn("now", open_orders.agg(F.max("clock")).scalar())
+        .where(F.isnotnull("order_id") & (promised < F.col("now")))
+        .select(
+            "order_id",
+            "version.order_status",
+            promised.alias("promised_at"),
+            day_gap(promised, "now").alias("days_overdue"),
+            F.expr("if(version.order_delivered_carrier_date IS NULL, 'seller', 'carrier') AS waiting_on"),
+        )
     )
-    clocks = changed.select("clock")
-    if before is not None:
-        unchanged = before.where("order_id IS NOT NULL").join(changed.select("order_id"), "order_id", "anti")
-        orders, clocks = orders.unionByName(unchanged.drop("clock")), clocks.union(before.select("clock"))
-    return orders.unionByName(clocks.agg(F.max("clock").alias("clock")), allowMissingColumns=True)
 
 
 def start_overdue_orders(warehouse: Warehouse, staged: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -53,13 +61,8 @@ def start_overdue_orders(warehouse: Warehouse, staged: DataFrame, pace: Pace = P
     def update(changed: DataFrame, batch_id: int) -> None:
         # Two copies of the open orders take turns, so a replayed micro-batch finds its starting point untouched.
         before = warehouse.read(state, f"open_{(batch_id - 1) % 2}") if batch_id else None
-        with cached(changed):
-            now = warehouse.replace(state, f"open_{batch_id % 2}", _still_open(before, changed))
-        clock = now.agg(F.max("clock")).scalar()
-        days_overdue = day_gap("promised_at", clock).alias("days_overdue")
-        overdue = now.where(F.col("promised_at") < clock)
-        listed = overdue.select("order_id", "order_status", "promised_at", days_overdue, "waiting_on")
-        warehouse.replace(ANALYTICS, OVERDUE, listed)
+        now = warehouse.replace(state, f"open_{batch_id % 2}", _still_open(before, changed))
+        warehouse.replace(ANALYTICS, OVERDUE, _overdue(now))
 
     return start(versions.writeStream.outputMode("update").foreachBatch(update), warehouse, OVERDUE, pace)
 
