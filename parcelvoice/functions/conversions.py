@@ -1,55 +1,80 @@
 """Strict parsers from exported text to core types. Each gives null for text that it cannot read.
 
-Spark's own casts trim spaces and accept text such as ``202203``, ``NaN`` or ``1d``, so every cast stands behind a
-pattern for the whole value. No result depends on the session's time zone or ANSI mode.
+Spark's casts are lenient: they trim, and accept text such as ``202203``, ``NaN`` or ``1d``. So every cast stands behind
+a check of the text's form. The forms that nearly all cells have are checked by comparing single bytes, since a regular
+expression costs several times as much as the cast itself. No result depends on the session's time zone or ANSI mode.
 """
 
 from __future__ import annotations
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelvoice.functions.dates import utc
 
-EARLIEST_TIME = "1970-01-01 00:00:00"
-LATEST_TIME = "2105-12-31 23:59:59"
+# Times are readable from the start of the first of these years to the end of the last. The pattern matches them all.
+FIRST_YEAR, LAST_YEAR = 1970, 2105
+_YEAR = r"(?:19[7-9]\d|20\d\d|210[0-5])"
 
-_DATE = r"\d\d\d\d-\d\d-\d\d"
+_USUAL_TIME = "yyyy-MM-dd HH:mm:ss"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ISO_CLOCK = rf"[ T]{_CLOCK}(?:\.\d+)?"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_ISO_UTC = rf"{_YEAR}-\d\d-\d\d(?:{_ISO_CLOCK}Z?)?"
+_ISO_WITH_OFFSET = rf"\d{{4}}-\d\d-\d\d{_ISO_CLOCK}[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_DAY_FIRST = rf"\d\d/\d\d/{_YEAR}(?: {_CLOCK})?"
+_COMPACT = rf"{_YEAR}\d{{4}}(?:\d{{6}})?"
+_EPOCH_SECONDS = r"\d{9,10}"
 
 
 def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _byte(text: Column, position: int) -> Column:
+    """The byte at ``position``, counted from 1, or from the end if negative."""
+    return F.substring(text.cast("binary"), position, 1)
+
+
 def empty_to_null(text: Column) -> Column:
     """Null for exactly ''. Nothing is trimmed."""
     return F.when(text != "", text)
 
 
+def _looks_like_usual_time(text: Column) -> Column:
+    """With the separators in place and a digit at each end, the cast accepts nothing but digits in between."""
+    separators = (_byte(text, at) == mark.encode() for at, mark in enumerate(_USUAL_TIME, 1) if not mark.isalpha())
+    ends = text.between(str(FIRST_YEAR), str(LAST_YEAR + 1)) & _byte(text, -1).between(b"0", b"9")
+    return reduce(operator.and_, separators, (F.octet_length(text) == len(_USUAL_TIME)) & ends)
+
+
 def parse_time(text: Column) -> Column:
     """A UTC time in whole seconds, within the years 1970 to 2105.
 
     Reads ISO dates and times (a fraction is dropped, an offset applied), ``dd/MM/yyyy[ HH:mm:ss]``,
     ``yyyyMMdd[HHmmss]`` and epoch seconds of 9 or 10 digits.
     """
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+
+    def if_in_range(time: Column) -> Column:
+        return F.when(F.year(time).between(FIRST_YEAR, LAST_YEAR), time)
+
+    wall_clock = F.substring(text, 1, len(_USUAL_TIME)).try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
     day_first = F.regexp_replace(text, r"\A(..)/(..)/(....)", "$3-$2-$1")
     compact = F.regexp_replace(F.rpad(text, 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    time = (
-        F.when(_is(text, f"{_DATE}(?:{_ISO_CLOCK}Z?)?"), wall_clock)
-        .when(_is(text, _DATE + _ISO_CLOCK + _OFFSET), wall_clock - offset)
-        .when(_is(text, rf"\d\d/\d\d/\d{{4}}(?: {_CLOCK})?"), day_first.try_cast("timestamp_ntz"))
-        .when(_is(text, r"\d{8}|\d{14}"), compact.try_cast("timestamp_ntz"))
-        .when(_is(text, r"\d{9,10}"), utc("1970-01-01") + text.try_cast("long").try_cast("interval second"))
+    since_epoch = text.try_cast("long").try_cast("interval second")
+    return (
+        F.when(_looks_like_usual_time(text), text.try_cast("timestamp_ntz"))
+        .when(text == "", None)
+        .when(_is(text, _ISO_UTC), wall_clock)
+        .when(_is(text, _ISO_WITH_OFFSET), if_in_range(wall_clock - offset))
+        .when(_is(text, _DAY_FIRST), day_first.try_cast("timestamp_ntz"))
+        .when(_is(text, _COMPACT), compact.try_cast("timestamp_ntz"))
+        .when(_is(text, _EPOCH_SECONDS), if_in_range(utc("1970-01-01") + since_epoch))
     )
-    return F.when(time.between(utc(EARLIEST_TIME), utc(LATEST_TIME)), time)
 
 
 def is_digits(text: Column) -> Column:
@@ -58,11 +83,14 @@ def is_digits(text: Column) -> Column:
 
 def parse_whole(text: Column, maximum: int) -> Column:
     """A whole number from 0 to ``maximum``, written in ASCII digits alone."""
-    number = F.when(is_digits(text), text.try_cast("long"))
+    # Beyond digits, the cast takes only a sign and padding, and both would stand at an end.
+    number = F.when(_byte(text, 1).between(b"0", b"9") & _byte(text, -1).between(b"0", b"9"), text.try_cast("long"))
     return F.when(number <= maximum, number)
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite number with optional sign, point and exponent."""
-    number = F.when(_is(text, _DECIMAL), text.try_cast("double"))
+    # The cast also takes padding, words such as "NaN" and suffixes such as "d", which all show at an end, and hex.
+    plain_ends = _byte(text, 1).between(b"+", b"9") & _byte(text, -1).between(b".", b"9")
+    number = F.when(plain_ends & ~text.contains("x") & ~text.contains("X"), text.try_cast("double"))
     return F.when(F.abs(number) < math.inf, number)
