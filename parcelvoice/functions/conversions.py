@@ -7,6 +7,7 @@ expression costs several times as much as the cast itself. No result depends on
 
 from __future__ import annotations
 
+import calendar
 import math
 import operator
 from functools import reduce
@@ -19,6 +20,7 @@ from parcelvoice.functions.dates import utc
 # Times are readable from the start of the first of these years to the end of the last. The pattern matches them all.
 FIRST_YEAR, LAST_YEAR = 1970, 2105
 _YEAR = r"(?:19[7-9]\d|20\d\d|210[0-5])"
+_END_OF_LAST_YEAR = calendar.timegm((LAST_YEAR + 1, 1, 1, 0, 0, 0))
 
 _USUAL_TIME = "yyyy-MM-dd HH:mm:ss"
 _CLOCK = r"\d\d:\d\d:\d\d"
@@ -57,24 +59,21 @@ def parse_time(text: Column) -> Column:
     Reads ISO dates and times (a fraction is dropped, an offset applied), ``dd/MM/yyyy[ HH:mm:ss]``,
     ``yyyyMMdd[HHmmss]`` and epoch seconds of 9 or 10 digits.
     """
-
-    def if_in_range(time: Column) -> Column:
-        return F.when(F.year(time).between(FIRST_YEAR, LAST_YEAR), time)
-
-    wall_clock = F.substring(text, 1, len(_USUAL_TIME)).try_cast("timestamp_ntz")
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    day_first = F.regexp_replace(text, r"\A(..)/(..)/(....)", "$3-$2-$1")
-    compact = F.regexp_replace(F.rpad(text, 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    since_epoch = text.try_cast("long").try_cast("interval second")
-    return (
-        F.when(_looks_like_usual_time(text), text.try_cast("timestamp_ntz"))
-        .when(text == "", None)
+    wall_clock = F.substring(text, 1, len(_USUAL_TIME))
+    utc_text = (
+        F.when(_looks_like_usual_time(text), text)
         .when(_is(text, _ISO_UTC), wall_clock)
-        .when(_is(text, _ISO_WITH_OFFSET), if_in_range(wall_clock - offset))
-        .when(_is(text, _DAY_FIRST), day_first.try_cast("timestamp_ntz"))
-        .when(_is(text, _COMPACT), compact.try_cast("timestamp_ntz"))
-        .when(_is(text, _EPOCH_SECONDS), if_in_range(utc("1970-01-01") + since_epoch))
+        .when(_is(text, _DAY_FIRST), F.regexp_replace(text, r"\A(..)/(..)/(....)", "$3-$2-$1"))
+        .when(_is(text, _COMPACT), F.regexp_replace(F.rpad(text, 14, "0"), "(....)" + "(..)" * 5, "$1-$2-$3 $4:$5:$6"))
+    )
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    shifted = wall_clock.try_cast("timestamp_ntz") - offset
+    seconds = text.try_cast("long")
+    since_epoch = seconds.try_cast("interval second")
+    computed = F.when(_is(text, _ISO_WITH_OFFSET) & F.year(shifted).between(FIRST_YEAR, LAST_YEAR), shifted).when(
+        _is(text, _EPOCH_SECONDS) & (seconds < _END_OF_LAST_YEAR), utc("1970-01-01") + since_epoch
     )
+    return F.when(text != "", F.coalesce(utc_text.try_cast("timestamp_ntz"), computed))
 
 
 def is_digits(text: Column) -> Column:

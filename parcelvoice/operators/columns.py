@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns`` for new columns, but a later filter on them does not compute them again.
+    """Like ``withColumns``, for new columns with large expressions. It avoids two costs.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per mention. It cannot
     push one below the generator that yields the column. Filters on the other columns still reach the scan.
+
+    Spark also inlines a stage's expressions into one method, and the JVM only interprets a method of over 8000 bytes,
+    which is four times slower. An expression that is listed twice is evaluated once, in a method of its own.
     """
     if not columns:
         return rows
-    drafts = rows.select("*", *(column.alias(f"_{name}") for name, column in columns.items()))
-    fields = ", ".join(f"`_{name}` AS `{name}`" for name in columns)
-    kept = (f"`{name}`" for name in rows.columns)
-    return drafts.selectExpr(*kept, f"inline(array(struct({fields})))")
+    twice = {**columns, **{f"{name}_again": column for name, column in columns.items()}}
+    drafts = rows.select("*", *(column.alias(f"_{name}") for name, column in twice.items()))
+    fields = ", ".join(f"`_{name}` AS `{name}`" for name in twice)
+    generated = drafts.selectExpr("*", f"inline(array(struct({fields})))")
+    return generated.selectExpr(*(f"`{name}`" for name in (*rows.columns, *columns)))

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvoice.session import spread
+
 COPIES = "copies"
 COPIES_PER_CHUNK = 10_000
 
@@ -54,6 +56,6 @@ def lookup_counted(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
 def expand(rows: DataFrame, spread_by: str, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times. Large counts are cut into chunks that different tasks write out."""
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {copies_per_chunk}L)) AS _done")
-    spread = chunks.repartition(spread_by, "_done", F.spark_partition_id())
-    repeated = spread.selectExpr("*", f"explode(sequence(1L, least({COPIES} - _done, {copies_per_chunk}L))) AS _copy")
+    copy_numbers = f"explode(sequence(1L, least({COPIES} - _done, {copies_per_chunk}L))) AS _copy"
+    repeated = spread(chunks, spread_by, "_done", F.spark_partition_id()).selectExpr("*", copy_numbers)
     return repeated.drop(COPIES, "_done", "_copy")

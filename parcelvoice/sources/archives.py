@@ -9,8 +9,9 @@ from zipfile import ZipFile, ZipInfo
 from pyspark.sql import DataFrame
 
 from parcelvoice.schema import TABLES, TABLES_BY_NAME, Table
+from parcelvoice.session import spread
 from parcelvoice.sources.csv_format import BadCsv, read_rows
-from parcelvoice.sources.tasks import BUFFER_BYTES, flat_map, spread
+from parcelvoice.sources.tasks import BUFFER_BYTES, flat_map
 
 OK = "ok"
 EXPORTS_TYPE = "array<struct<table_name: string, status: string, row_count: long, absent_columns: int>>"

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelvoice.schema import Table
+from parcelvoice.session import spread
 from parcelvoice.sources import csv_format
 from parcelvoice.sources.csv_format import BadCsv
-from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map, spread
+from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map
 
 SPLIT_BYTES = 64 << 20
 

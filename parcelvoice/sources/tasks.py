@@ -24,11 +24,6 @@ BUFFER_BYTES = 1 << 20
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that stand for far more work than their size says, into partitions that are not merged again."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``function`` yields for the values of each row, passed back in batches of bounded size."""
     struct = StructType.fromDDL(schema)

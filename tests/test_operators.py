@@ -1,6 +1,7 @@
 """Joins, running totals, medians and spatial search against brute force, and how they spread hot keys."""
 
 import random
+import re
 import statistics
 from datetime import datetime, timedelta
 
@@ -17,6 +18,7 @@ from parcelvoice.sources.tables import open_core
 from parcelvoice.sources.warehouse import by_range
 from tests.support import assert_same_rows, final_plan, great_circle, settings
 
+MARTS = [marts.review_sentiment, marts.delivery_impact, marts.product_seller_quality, marts.regional_logistics]
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -56,6 +58,11 @@ def test_many_copies_are_written_by_many_tasks(spark):
         assert busiest_share(rows) < 0.1
 
 
+def test_few_bytes_that_stand_for_many_copies_are_not_merged_into_one_task(spark):
+    rows = expand(small_table(spark, [("a", 30_000)], "key string, copies long"), "key", 100)
+    assert busiest_share(rows) < 0.25
+
+
 def test_counted_joins_give_the_rows_of_plain_ones(spark):
     left = small_table(spark, [("a", 1), ("a", 1), ("b", 2), ("", 3), (None, 4)], "key string, x int")
     right = small_table(spark, [("a", 5), ("a", 5), ("a", None), ("", 6), (None, 7)], "key string, y int")
@@ -132,9 +139,14 @@ def test_clusters_match_all_pairs(spark, link_km):
     assert {frozenset(ids) for _, ids in clusters} == expected
 
 
-@pytest.mark.parametrize(
-    "mart", [marts.review_sentiment, marts.delivery_impact, marts.product_seller_quality, marts.regional_logistics]
-)
+@pytest.mark.parametrize("mart", MARTS)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, untidy_dir, capsys, mart):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        mart(open_core(spark, untidy_dir)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("mart", MARTS)
 def test_marts_need_no_python_nested_loops_or_broadcast(spark, untidy_dir, mart):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = final_plan(mart(open_core(spark, untidy_dir)))
