@@ -1,29 +1,25 @@
-"""Learning from review text what the keyword lists miss: sentiment, and themes that have no topic yet."""
+"""Learning sentiment from review text, to catch what the keyword lists miss."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvoice.functions.dates import utc
-from parcelvoice.functions.lexicon import HIGH_SCORE, LOW_SCORE, NEGATIVE, OTHER_COMPLAINT
-from parcelvoice.functions.measures import percent
+from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.functions.text import unaccented_lower, word_pairs, words
 from parcelvoice.models.regression import log_odds, probability
 from parcelvoice.operators.columns import computed_once
-from parcelvoice.operators.joins import COPIES, counted, lookup
-from parcelvoice.operators.reviews import HAS_MESSAGE, IS_RATED, label_reviews
+from parcelvoice.operators.joins import COPIES, counted
+from parcelvoice.operators.reviews import HAS_MESSAGE, IS_POLAR, label_reviews
 from parcelvoice.session import stash
 from parcelvoice.sources.tables import open_core
 
 TRAIN_UNTIL = "2023-07-01"
 
-# Clauses end at punctuation, a line break or a free-standing dash.
-CLAUSE_END = r"[.,;:!?\r\n]| - "
-
 
 def _hashed_terms(rows: DataFrame, buckets: int) -> DataFrame:
     """Add ``features``: the message's words and word pairs. Pairs are what tells "não recomendo" from "recomendo"."""
@@ -41,11 +37,12 @@ def learned_sentiment(
     """
     messages = reviews.where(HAS_MESSAGE).distinct()
     is_old = F.col("review_answer_timestamp") < utc(train_until)
-    polar = messages.where(is_old).where(f"{IS_RATED} AND (review_score <= {LOW_SCORE} OR review_score >= {HIGH_SCORE})")
+    polar = messages.where(is_old).where(IS_POLAR)
     label = F.expr(f"double(review_score <= {LOW_SCORE}) AS label")
     examples = _hashed_terms(counted(polar, "review_comment_message", label), buckets)
     examples = stash(examples.select("features", "label", COPIES), "sentiment-examples")
-    total, negatives = (count or 0 for count in examples.selectExpr(f"sum({COPIES})", f"sum({COPIES} * label)").first())
+    sizes = dict(counted(examples, "label").collect())
+    total, negatives = sum(sizes.values()), sizes.get(1.0, 0)
 
     scored = label_reviews(messages.where(~is_old))
     if negatives in (0, total):
@@ -62,80 +59,3 @@ def learned_sentiment(
 def learned_review_sentiment(spark: SparkSession, data_dir: str, until: str = TRAIN_UNTIL) -> DataFrame:
     """Learn sentiment from review text and scores, to catch the negations and spellings that keywords get wrong."""
     return learned_sentiment(open_core(spark, data_dir)["order_reviews"], until)
-
-
-def _telling_words(messages: DataFrame, complaints: int, content: int, min_reviews: float, min_lift: float) -> DataFrame:
-    """Words that unexplained complaints use ``lift`` times as often as content buyers, weighed into a ``salience``."""
-    lift = f"(complaining / {max(complaints, 1)}) / ((content + 1) / {content + 2})"
-    return (
-        messages.select("is_complaint", COPIES, F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-        .groupBy("word")
-        .agg(
-            F.expr(f"sum(if(is_complaint, {COPIES}, 0)) AS complaining"),
-            F.expr(f"sum(if(is_complaint, 0, {COPIES})) AS content"),
-        )
-        .where(f"length(word) >= 4 AND complaining >= {min_reviews} AND {lift} >= {min_lift}")
-        .selectExpr("word", f"{lift} AS lift", f"complaining * ln({lift}) AS salience")
-    )
-
-
-def complaint_themes(
-    reviews: DataFrame, min_share: float = 0.01, min_reviews: int = 3, min_lift: float = 2.0, examples: int = 3
-) -> DataFrame:
-    """Recurring themes among the complaints that no topic explains, each named by a keyword to build a rule on.
-
-    A message often makes several points, so each of its clauses is filed under its own most telling word. A theme is
-    such a word with at least ``min_share`` of the complaints, shown with its commonest wordings.
-    """
-    is_complaint = F.col("customer_feedback_topic") == OTHER_COMPLAINT.label
-    is_content = (F.col("sentiment_category") != NEGATIVE) & (F.col("review_score") >= HIGH_SCORE)
-    messages = stash(
-        label_reviews(reviews.where(HAS_MESSAGE).distinct())
-        .where(is_complaint | is_content)
-        .groupBy("review_comment_message", is_complaint.alias("is_complaint"))
-        .agg(F.count("*").alias(COPIES), F.sum("review_score").alias("score_sum"))
-        .withColumns({"text": unaccented_lower("review_comment_message"), "message": F.sha2("review_comment_message", 256)})
-        .drop("review_comment_message"),
-        "messages",
-    )
-    sizes = dict(counted(messages, "is_complaint").collect())
-    complaints = sizes.get(True, 0)
-    enough = max(min_reviews, min_share * complaints)
-    telling = _telling_words(messages, complaints, sizes.get(False, 0), enough, min_lift)
-
-    clause_words = (
-        messages.where("is_complaint")
-        .select("message", COPIES, "score_sum", F.explode(F.split("text", CLAUSE_END)).alias("clause"))
-        .withColumn("words", words(F.col("clause")))
-        .select("message", COPIES, "score_sum", F.xxhash64("words").alias("clause"), "words", F.posexplode("words"))
-        .selectExpr("* EXCEPT (words, pos, col)", "col AS word", "concat_ws(' ', slice(words, greatest(pos - 3, 1), 9)) AS wording")
-    )
-    filed = (
-        lookup(clause_words, telling, "word", "inner")
-        .groupBy("message", COPIES, "score_sum", "clause")
-        .agg(F.max(F.struct("salience", "word", "lift", "wording")).alias("best"))
-        .groupBy("message", COPIES, "score_sum", F.col("best.word").alias("keyword"), "best.lift")
-        .agg(F.min("best.wording").alias("wording"))
-    )
-    wordings = stash(
-        filed.groupBy("keyword", "lift", "wording").agg(F.sum(COPIES).alias("reviews"), F.sum("score_sum").alias("score_sum")),
-        "wordings",
-    )
-    themes = wordings.groupBy("keyword", "lift").agg(
-        F.sum("reviews").alias("review_count"),
-        percent(F.sum("reviews"), F.lit(complaints)).alias("share_pct"),
-        F.expr("sum(score_sum) / sum(reviews) AS avg_score"),
-    )
-    commonest = (
-        wordings.withColumn("rank", F.row_number().over(Window.partitionBy("keyword").orderBy(F.desc("reviews"), "wording")))
-        .where(F.col("rank") <= examples)
-        .groupBy("keyword")
-        .agg(F.expr("listagg(wording, ' | ') WITHIN GROUP (ORDER BY rank) AS examples"))
-    )
-    described = themes.where(F.col("review_count") >= enough).join(commonest, "keyword")
-    return described.select("keyword", "review_count", "share_pct", "avg_score", "lift", "examples")
-
-
-def discover_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover recurring themes in negative reviews that fit no named topic, as candidates for new rules."""
-    return complaint_themes(open_core(spark, data_dir)["order_reviews"])

@@ -7,11 +7,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvoice.functions.lexicon import PORTUGUESE, Lexicon, feedback_topic, sentiment
+from parcelvoice.functions.lexicon import HIGH_SCORE, LOW_SCORE, PORTUGUESE, Lexicon, feedback_topic, sentiment
 from parcelvoice.functions.text import ascii_lower
 from parcelvoice.operators.columns import computed_once
 
 IS_RATED = "review_score BETWEEN 1 AND 5"
+IS_POLAR = f"{IS_RATED} AND (review_score <= {LOW_SCORE} OR review_score >= {HIGH_SCORE})"
 HAS_MESSAGE = "review_comment_message IS NOT NULL"
 
 

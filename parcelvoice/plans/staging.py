@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,27 @@ from parcelvoice.schema import TABLES, Table
 from parcelvoice.session import in_parallel, small_table
 from parcelvoice.sources.csv_files import SPLIT_BYTES, BadCsvSplit, read_exports
 from parcelvoice.sources.lake import list_exports
-from parcelvoice.sources.warehouse import STAGING, Warehouse
+from parcelvoice.sources.warehouse import STAGING, Warehouse, row_counts
 
 log = logging.getLogger(__name__)
 
+# In sizing tasks, opening a file counts as reading this much, and no task is given less than the least.
+OPEN_COST_BYTES = 64 << 10
+LEAST_TASK_BYTES = 4 << 20
 
-def _store(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    count = warehouse.replace(STAGING, table.name, rows).count()
-    log.info("staging.%s holds %d rows", table.name, count)
-    return count
+
+def _task_count(spark: SparkSession, file_count: int, total_bytes: int) -> int:
+    """Enough tasks to use every core, unless that leaves them too little each, and more as the data grows."""
+    work = total_bytes + file_count * OPEN_COST_BYTES
+    per_task = min(max(work / spark.sparkContext.defaultParallelism, LEAST_TASK_BYTES), 4 * SPLIT_BYTES)
+    return max(math.ceil(work / per_task), 1)
+
+
+def _counted(stored: Mapping[str, DataFrame]) -> dict[str, int]:
+    counts = dict(zip(stored, row_counts(*stored.values())))
+    for name, count in counts.items():
+        log.info("staging.%s holds %d rows", name, count)
+    return counts
 
 
 def load_exports(
@@ -37,27 +50,32 @@ def load_exports(
     ``skip_missing`` is false. Tables in ``distinct`` lose their repeats. An unreadable file fails the load.
     """
     known = exports.where(F.col("table_name").isin([table.name for table in TABLES]))
-    largest_file = dict(known.groupBy("table_name").max("size_bytes").collect())
+    measures = F.struct(F.count("*"), F.sum("size_bytes"), F.max("size_bytes"))
+    sizes = dict(known.groupBy("table_name").agg(measures).collect())
+
+    def load(table: Table) -> DataFrame:
+        file_count, total_bytes, largest_file = sizes.get(table.name, (0, 0, 0))
+        tasks = _task_count(warehouse.spark, file_count, total_bytes)
 
-    def store(table: Table, split: int | None) -> int:
-        rows = read_exports(exports.where(F.col("table_name") == table.name), table, split)
-        return _store(warehouse, table, rows.distinct() if table in distinct else rows)
+        def store(split: int | None) -> DataFrame:
+            rows = read_exports(exports.where(F.col("table_name") == table.name), table, split, tasks)
+            return warehouse.replace(STAGING, table.name, rows.distinct() if table in distinct else rows)
 
-    def load(table: Table) -> int | None:
-        if skip_missing and table.name not in largest_file:
-            log.warning("No export of %s was found; its staging table stays as it is", table.name)
-            return None
-        if largest_file.get(table.name, 0) > split_bytes:
+        if largest_file > split_bytes:
             try:
-                return store(table, split_bytes)
+                return store(split_bytes)
             except Exception as error:
                 # An error in a task arrives as text.
                 if BadCsvSplit.__name__ not in str(error):
                     raise
                 log.warning("An export of %s cannot be read in parts; reading each file whole", table.name)
-        return store(table, None)
+        return store(None)
 
-    return dict(zip((table.name for table in TABLES), in_parallel(warehouse.spark, load, TABLES)))
+    wanted = {table.name: table for table in TABLES if table.name in sizes or not skip_missing}
+    if skipped := [table.name for table in TABLES if table.name not in wanted]:
+        log.warning("These tables have no export and keep their old rows: %s", ", ".join(skipped))
+    counts = _counted(dict(zip(wanted, in_parallel(warehouse.spark, load, wanted.values()))))
+    return {table.name: counts.get(table.name) for table in TABLES}
 
 
 def load_lake(warehouse: Warehouse, lake: str) -> dict[str, int | None]:
@@ -68,10 +86,10 @@ def load_lake(warehouse: Warehouse, lake: str) -> dict[str, int | None]:
 def load_tables(warehouse: Warehouse, tables: Layer) -> dict[str, int]:
     """Replace the staging layer with tables that are text already. As in an export, a missing value is ''."""
 
-    def load(table: Table) -> int:
-        return _store(warehouse, table, tables[table.name].fillna(""))
+    def load(table: Table) -> tuple[str, DataFrame]:
+        return table.name, warehouse.replace(STAGING, table.name, tables[table.name].fillna(""))
 
-    return dict(zip((table.name for table in TABLES), in_parallel(warehouse.spark, load, TABLES)))
+    return _counted(dict(in_parallel(warehouse.spark, load, TABLES)))
 
 
 def lake_to_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelvoice.functions.lexicon import HIGH_SCORE, LOW_SCORE, NEGATIVE, PORTUGUESE, POSITIVE, Lexicon
 from parcelvoice.functions.text import composed_lower, contains_any, word_pairs, words
 from parcelvoice.operators.columns import computed_once
-from parcelvoice.operators.reviews import HAS_MESSAGE, label_reviews, rated_reviews, with_match_text
+from parcelvoice.operators.reviews import HAS_MESSAGE, IS_POLAR, label_reviews, with_match_text
 from parcelvoice.session import small_table
 from parcelvoice.sources.tables import open_core
 
@@ -45,11 +45,12 @@ def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_words(reviews: DataFrame, lexicon: Lexicon = PORTUGUESE, top: int = 100, min_reviews: int = 3) -> DataFrame:
     """The ``top`` words of three or more letters by how much more often low scores use them than high ones."""
-    polar = reviews.where(HAS_MESSAGE).where(f"review_score <= {LOW_SCORE} OR review_score >= {HIGH_SCORE}")
+    polar = reviews.where(HAS_MESSAGE).where(IS_POLAR)
     unmatched = with_match_text(polar).where(~contains_any(F.col("match_text"), lexicon.negative)).drop("match_text")
+    vocabulary = F.array_distinct(words(composed_lower("review_comment_message")))
     counts = (
-        rated_reviews(unmatched)
-        .select("review_score", F.explode(F.array_distinct(words(composed_lower("review_comment_message")))).alias("word"))
+        unmatched.distinct()
+        .select("review_score", F.explode(vocabulary).alias("word"))
         .where("length(word) >= 3")
         .groupBy("word")
         .agg(

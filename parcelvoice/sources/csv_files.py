@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +19,11 @@ from parcelvoice.schema import Table
 from parcelvoice.session import spread
 from parcelvoice.sources import csv_format
 from parcelvoice.sources.csv_format import BadCsv
-from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map
+from parcelvoice.sources.tasks import BUFFER_BYTES, ROWS_PER_BATCH, file_system, flat_map, flat_map_batches, to_batches
 
-SPLIT_BYTES = 64 << 20
+SPLIT_BYTES = 32 << 20
+# A part of up to this size is parsed at once. A larger one is streamed.
+IN_MEMORY_BYTES = 2 * SPLIT_BYTES
 
 
 class BadCsvSplit(BadCsv):
@@ -39,6 +42,7 @@ def _scan_block(path: str, size: int, start: int, length: int) -> Iterator[tuple
 
 
 def _record_ranges(exports: DataFrame, split_bytes: int) -> DataFrame:
+    """Each file cut into ranges from ``start`` to ``stop``, at the first end of a record in each block."""
     blocks = exports.where(F.col("size_bytes") > split_bytes).selectExpr(
         "path", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {split_bytes}L)) AS start", f"{split_bytes}L"
     )
@@ -51,7 +55,7 @@ def _record_ranges(exports: DataFrame, split_bytes: int) -> DataFrame:
     return starts.withColumn("stop", F.coalesce(F.lead("start").over(in_file), "size_bytes"))
 
 
-def _read_range(columns: tuple[str, ...], path: str, size: int, start: int, stop: int) -> Iterator[tuple]:
+def _read_range(columns: tuple[str, ...], path: str, size: int, start: int, stop: int) -> Iterator[pa.RecordBatch]:
     """A range that ends inside quotes fails here, so a wrong cut can never pass unnoticed."""
     store, location = file_system(path)
     with store.open_input_file(location) as file:
@@ -63,20 +67,29 @@ def _read_range(columns: tuple[str, ...], path: str, size: int, start: int, stop
         try:
             body = records(start, stop)
             header = csv_format.read_header(records(0, start) if start else body, columns)
-            yield from csv_format.bind(body, header, columns)
+            if stop - start <= IN_MEMORY_BYTES:
+                rows = csv_format.parse_regular(file.read_at(stop - start, start), header, columns, start == 0)
+                if rows is not None:
+                    yield from rows.to_batches(ROWS_PER_BATCH)
+                    return
+            schema = pa.schema(dict.fromkeys(columns, pa.string()))
+            yield from to_batches(csv_format.bind(body, header, columns), schema)
         except BadCsv as error:
             raise (BadCsv if stop - start == size else BadCsvSplit)(f"{path}: {error}") from None
 
 
-def read_exports(exports: DataFrame, table: Table, split_bytes: int | None = SPLIT_BYTES) -> DataFrame:
+def read_exports(
+    exports: DataFrame, table: Table, split_bytes: int | None = SPLIT_BYTES, tasks: int | None = None
+) -> DataFrame:
     """The all-text rows of the files listed in ``exports`` (qualified ``path``, ``size_bytes``).
 
-    A bad file fails the job. With ``split_bytes`` None, each file is read by one task.
+    A bad file fails the job. With ``split_bytes`` None, each file is read by one task. The parts are dealt out to
+    ``tasks`` tasks, by default one per core.
     """
     exports = exports.select("path", "size_bytes")
     if split_bytes is None:
         ranges = exports.selectExpr("*", "0L AS start", "size_bytes AS stop")
     else:
         ranges = _record_ranges(exports, split_bytes)
-    read = partial(_read_range, table.columns)
-    return flat_map(spread(ranges, "path", "start"), read, table.staging_schema.simpleString())
+    dealt = ranges.repartition(tasks or exports.sparkSession.sparkContext.defaultParallelism)
+    return flat_map_batches(dealt, partial(_read_range, table.columns), table.staging_schema)

@@ -1,4 +1,4 @@
-"""The CSV dialect of the exports, read with the standard library's parser.
+"""The CSV dialect of the exports, read with the standard library's parser or, for regular files, with Arrow's.
 
 Spark's own reader cannot do this job: it turns a quoted CRLF into LF, binds the columns of all files by one header,
 replaces invalid UTF-8 and accepts an unclosed quote, all without a word.
@@ -15,7 +15,10 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 
-_BYTE_ORDER_MARK = "﻿"
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LONE_CR = re.compile(r"\r(?!\n)")
 # The parser would end a record at a lone CR, so it sees this instead: a surrogate, which valid UTF-8 never holds.
 _CR_STAND_IN = "\ud800"
@@ -81,3 +84,30 @@ def read_rows(lines: Iterable[bytes], columns: Sequence[str]) -> tuple[list[str]
     file_records = records(lines)
     header = read_header(file_records, columns)
     return header, bind(file_records, header, columns)
+
+
+def parse_regular(part: bytes, header: Sequence[str], columns: Sequence[str], at_file_start: bool) -> pa.Table | None:
+    """The rows in a ``part`` of a file that holds whole records, many times faster than ``records`` and ``bind``.
+
+    Gives None for anything that Arrow refuses or would read in another way: short and long records, lone CRs, NULs,
+    invalid UTF-8 and an unclosed quote.
+    """
+    if b"\0" in part or part.count(b"\r") != part.count(b"\r\n"):
+        return None
+    # An extra record stands in for the header of a later part. Another comes last, unless a quote swallows it.
+    marker = b",".join([b"end"] * len(header))
+    content = b"\n".join([part, marker] if at_file_start else [marker, part, marker])
+    try:
+        content.decode()
+        parsed = arrow_csv.read_csv(
+            pa.py_buffer(content),
+            arrow_csv.ReadOptions(column_names=header, block_size=len(content) + 1, use_threads=False),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string()), check_utf8=False),
+        )
+    except (UnicodeDecodeError, pa.ArrowInvalid):
+        return None
+    if parsed[header[-1]][-1].as_py() != "end":
+        return None
+    rows = parsed[1:-1]
+    return pa.table({name: rows[name] if name in header else pa.repeat("", len(rows)) for name in columns})

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from parcelvoice.session import prepare, small_table
 from parcelvoice.sources import files
 
 DROP_FILES_SCHEMA = "file_path string, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # The file name of a batch archive.
 BATCH_NAME = r"(?is)\Afunnel_.*\.zip\z"
@@ -20,27 +22,36 @@ def drop_files_path(data_dir: str) -> str:
     return files.join(data_dir, "drop_files.parquet")
 
 
+def has_drop_table(spark: SparkSession, data_dir: str) -> bool:
+    return files.exists(spark, drop_files_path(data_dir))
+
+
 def open_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_path`` and ``content`` of each upload: from the folder's ``drop_files`` table, else from its own files."""
     prepare(spark)
-    if files.exists(spark, drop_files_path(data_dir)):
+    if has_drop_table(spark, data_dir):
         return spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir))
     return read_drop_folders(spark, data_dir)
 
 
+def scan_drop_folders(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The files below ``root`` that have content, with paths relative to it; as a batch or a stream."""
+    scan = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
+    relative_path = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
+    return scan.select(relative_path.alias("file_path"), "content")
+
+
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, with paths relative to it.
+    """All files below ``root``, with paths relative to it.
 
     Spark lists a file of zero bytes but gives no row for it, which would let an older batch pass for the newest. So
-    the listing decides which files there are, and the scan only supplies their content.
+    the listed files that the scan lacks are added as empty ones.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    qualified_root = files.qualified(spark, root).rstrip("/")
-    root_path = files.locate(spark, qualified_root)[1].toUri().getPath()
-    paths = [(unquote(urlsplit(uri).path)[len(root_path) + 1 :],) for uri in scan.inputFiles()]
-    contents = scan.select(F.substr("path", F.lit(len(qualified_root) + 2)).alias("file_path"), "content")
-    listed = small_table(spark, paths, "file_path string").join(contents, "file_path", "left")
-    return listed.select("file_path", F.coalesce("content", F.lit(b"")).alias("content"))
+    with_content = scan_drop_folders(spark, spark.read, root)
+    root_path = files.locate(spark, files.qualified(spark, root))[1].toUri().getPath().rstrip("/")
+    paths = [(unquote(urlsplit(uri).path)[len(root_path) + 1 :],) for uri in with_content.inputFiles()]
+    empty = small_table(spark, paths, "file_path string").join(with_content, "file_path", "anti")
+    return with_content.union(empty.withColumn("content", F.lit(b"")))
 
 
 def named(drop_files: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:

@@ -24,20 +24,38 @@ BUFFER_BYTES = 1 << 20
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Any number of rows as Arrow batches of bounded size."""
+    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The tuples that ``function`` yields for the values of each row, passed back in batches of bounded size."""
+    """The tuples that ``function`` yields for the values of each row."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*batch.columns))
-        results = (result for row in inputs for result in function(*(value.as_py() for value in row)))
-        while chunk := list(islice(results, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        return to_batches((result for values in _values(batches) for result in function(*values)), arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
 
+def flat_map_batches(
+    rows: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """Like ``flat_map``, for a function that yields whole Arrow batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (result for values in _values(batches) for result in function(*values))
+
+    return rows.mapInArrow(run, schema)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified Hadoop path, and the path within it."""
     scheme, authority, rest = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(/.*)", path).groups()

@@ -32,8 +32,10 @@ def by_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 def row_counts(*tables: DataFrame) -> list[int]:
     """The size of each table, in one job. For stored tables this reads file footers only."""
-    tagged = reduce(DataFrame.union, (table.select(F.lit(number).alias("table")) for number, table in enumerate(tables)))
-    sizes = dict(tagged.groupBy("table").count().collect())
+    if not tables:
+        return []
+    tagged = (table.select(F.lit(number).alias("table")) for number, table in enumerate(tables))
+    sizes = dict(reduce(DataFrame.union, tagged).groupBy("table").count().collect())
     return [sizes.get(number, 0) for number in range(len(tables))]
 
 

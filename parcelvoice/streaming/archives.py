@@ -12,7 +12,7 @@ from parcelvoice.schema import ORDERS, TABLES, Table
 from parcelvoice.session import cached, in_parallel
 from parcelvoice.sources import archives, drops
 from parcelvoice.sources.warehouse import AUDIT, HISTORY, Warehouse
-from parcelvoice.streaming.runner import Pace, read_stream, start
+from parcelvoice.streaming.runner import Pace, start, stream_drops
 
 LEDGER = "ingested_batches"
 
@@ -58,6 +58,5 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Load every batch archive into the history exactly once, and report what became of each."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    drop_files = read_stream(spark, drops.drop_files_path(data_dir), drops.DROP_FILES_SCHEMA, pace)
-    start_archive_ingest(warehouse, drop_files, pace).awaitTermination()
+    start_archive_ingest(warehouse, stream_drops(spark, data_dir, pace), pace).awaitTermination()
     return ingest_report(warehouse)

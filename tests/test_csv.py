@@ -1,22 +1,27 @@
 """Exports come back exactly as they were written, whole or in parts. The broken files are made up."""
 
+import codecs
 import csv
 import io
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelvoice.plans.staging import lake_to_staging, load_exports, load_lake
 from parcelvoice.schema import MQL, SELLERS
 from parcelvoice.sources.csv_files import read_exports
-from parcelvoice.sources.csv_format import BadCsv, read_rows
+from parcelvoice.sources.csv_format import BadCsv, parse_regular, read_rows
 from parcelvoice.sources.lake import list_exports
 from parcelvoice.sources.warehouse import STAGING
 from tests.brute_force import parse_csv
 from tests.support import assert_same_rows, export
 
-AWKWARD = ["01001", "NA", "null", "", " x ", "a,b", 'say "hi"', '"', "end\\", "a\nb", "a\r\nb", "a\r", "\n\n", "﻿", "🙂", "\0"]
+AWKWARD = [
+    "01001", "NA", "null", "", " x ", "a,b", 'say "hi"', '"', "end\\", "a\nb", "a\r\nb", "a\r", "\n\n", "\ufeff", "🙂",
+    "\0",
+]
+PIECES = [b"x", b"end", b",", b'"', b'""', b"\n", b"\r\n", b"\r", b"\0", b"\xc3", b"\xa9", b"NA", codecs.BOM_UTF8]
 RECORDS = [(first, second, "x" * 300 if first == "NA" else "", "z") for first in AWKWARD for second in AWKWARD]
 
 
@@ -57,6 +62,21 @@ def test_any_text_reads_as_the_grammar_says(body):
         assert read(content) == expected[1]
 
 
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=12), st.sampled_from([["b", "a"], ["b"]]), st.booleans())
+def test_the_fast_parser_agrees_with_the_grammar_or_declines(pieces, header, at_file_start):
+    head, body = ",".join(header).encode() + b"\n", b"".join(pieces)
+    parsed = parse_regular(head + body if at_file_start else body, header, ("a", "b"), at_file_start)
+    if parsed is not None:
+        assert (header, [(row["a"], row["b"]) for row in parsed.to_pylist()]) == parse_csv(head + body, ("a", "b"))
+
+
+def test_the_fast_parser_takes_ordinary_exports():
+    records = [record for record in RECORDS if not {"a\r", "\0"} & set(record)]
+    parsed = parse_regular(codecs.BOM_UTF8 + export(SELLERS, records), SELLERS.columns, SELLERS.columns, True)
+    assert_same_rows(parsed, records)
+
+
 @pytest.fixture
 def lake(tmp_path):
     (tmp_path / "the lake %20").mkdir()

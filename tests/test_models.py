@@ -10,6 +10,7 @@ from parcelvoice.models import delivery, language
 from parcelvoice.models.placement import place_sites, warehouse_placement
 from parcelvoice.models.ratings import SCORE_TERMS, score_drivers, seller_product_effects
 from parcelvoice.models.regression import least_squares
+from parcelvoice.models.themes import discover_complaint_themes
 from parcelvoice.operators.facts import latest_orders
 from parcelvoice.session import small_table
 from parcelvoice.sources.tables import open_core
@@ -149,7 +150,7 @@ def test_planted_themes_are_found(spark, tmp_path):
     messages += [(5, "quero mais, a foto é fiel, comprei ontem e hoje")] * 30
     messages += [(1, "veio quebrado e rachado")] * 9 + [(1, "coisa única"), (1, "🙂"), (1, "")]
     reviews = [[f"r{n}", "o", str(score), "", text, "2023-01-01", "2023-01-02"] for n, (score, text) in enumerate(messages)]
-    themes = language.discover_complaint_themes(spark, write_raw(tmp_path, order_reviews=reviews + reviews[:5]))
+    themes = discover_complaint_themes(spark, write_raw(tmp_path, order_reviews=reviews + reviews[:5]))
     assert_same_rows(
         themes.drop("lift"),
         [

@@ -12,8 +12,8 @@ from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE
 from parcelvoice.streaming import archives, orders, reviews
 from parcelvoice.streaming.runner import Pace, stream_table
 from tests.brute_force import Drops
-from tests.made_up import untidy_drops, untidy_market
-from tests.support import add_raw_file, assert_same_rows, in_sql, settings, write_drops, write_raw
+from tests.made_up import orders_export, untidy_drops, untidy_market
+from tests.support import add_raw_file, assert_same_rows, in_sql, settings, write_drops, write_raw, zipped
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -81,6 +81,18 @@ def test_a_stopped_archive_ingest_loads_each_batch_once(spark, warehouse, tmp_pa
     assert_same_rows(archives.history_table(warehouse, ORDER_REVIEWS), expected)
 
 
+def test_archives_are_streamed_from_real_drop_folders(spark, warehouse, tmp_path):
+    shop, expected = tmp_path / "uploads" / "shop", []
+    shop.mkdir(parents=True)
+    for name, content, outcome in [
+        ("Funnel_1.zip", zipped(orders_export(a="created", b="shipped")), ("loaded", 2, 2)),
+        ("Funnel_2.zip", b"made up, and no archive", ("refused", 0, 0)),
+    ]:
+        (shop / name).write_bytes(content)
+        expected.append((f"shop/{name}", *outcome))
+        assert_same_rows(archives.stream_archive_ingest(spark, str(shop.parent), warehouse.root), expected)
+
+
 def test_rejected_reviews_are_quarantined(spark, warehouse, tmp_path):
     arrived = [[review, "o", score, "", "", "2023-01-01", "2023-01-02"] for review, score in [("good", "5"), ("bad", "five")]]
     mart = reviews.stream_sentiment_mart(spark, write_raw(tmp_path / "raw", order_reviews=arrived), warehouse.root)
