@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--until", help="UTC date that ends a model's training data or a backfill's bulk load")
     run.add_argument("--every", dest="pace", type=Pace, help="keep a stream running, for example '1 minute'")
     run.add_argument("--output", help="a new folder for the whole result as Parquet; otherwise the top is printed")
+    run.add_argument("--web-ui", action="store_true", help="serve Spark's web pages while the job runs")
     return parser
 
 
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelvoice").setLevel(logging.INFO)
 
-    spark = get_session(f"parcelvoice {args.job}")
+    spark = get_session(f"parcelvoice {args.job}", args.web_ui)
     result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)

@@ -1,7 +1,7 @@
 """The jobs that can be run by name.
 
-A job is a public function of these packages that can be called with just ``spark`` and ``data_dir``, and returns a
-DataFrame. Its other parameters are its options, and the first line of its docstring says what it is for.
+A job is a function of ``spark`` and ``data_dir`` that returns a DataFrame. Its other parameters are its options, and
+the first line of its docstring says what it is for.
 """
 
 from __future__ import annotations
@@ -10,31 +10,31 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from functools import cache
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from parcelvoice import models, plans, reports, streaming
-
 Job = Callable[..., DataFrame]
+SomeJob = TypeVar("SomeJob", bound=Job)
+
+JOB_PACKAGES = ("plans", "reports", "models", "streaming")
+_jobs: dict[str, Job] = {}
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    parameters = inspect.signature(member).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
+def job(function: SomeJob) -> SomeJob:
+    """List a function as a job under its own name, leaving it unchanged."""
+    _jobs[function.__name__] = function
+    return function
 
 
-@cache
 def jobs() -> dict[str, Job]:
-    found = {}
-    for package in (plans, reports, models, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(entry.name)).items()
-            found.update({name: job for name, job in members if _is_job(job) and job.__module__ == entry.name})
-    return found
+    """All jobs, by module and then in the order written."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(sorted(_jobs.items(), key=lambda item: item[1].__module__))
 
 
-def purpose(job: Job) -> str:
-    return inspect.getdoc(job).partition("\n")[0]
+def purpose(function: Job) -> str:
+    return inspect.getdoc(function).partition("\n")[0]

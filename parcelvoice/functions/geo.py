@@ -18,7 +18,7 @@ def great_circle_km(lat1: Column | str, lng1: Column | str, lat2: Column | str,
 
 
 def position_km(lat: Column | str, lng: Column | str) -> tuple[Column, Column, Column]:
-    """The point as x, y and z from the Earth's centre, where grids need no care for poles or the date line."""
+    """The point as x, y and z from the Earth's centre."""
     lat, lng = F.radians(lat), F.radians(lng)
     from_axis = F.cos(lat) * EARTH_RADIUS_KM
     return from_axis * F.cos(lng), from_axis * F.sin(lng), F.sin(lat) * EARTH_RADIUS_KM

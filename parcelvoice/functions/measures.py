@@ -19,6 +19,11 @@ def round2(value: Column) -> Column:
     return F.rint(value * 100) / 100
 
 
+def clamp(value: Column, least: Column | float, greatest: Column | float) -> Column:
+    """``value`` moved into a range. Null stays null."""
+    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part / whole * 100``, null if ``whole`` is 0."""
     return F.try_divide(part, whole) * 100
@@ -39,6 +44,12 @@ def smoothed_rating(score_sum: Column, ratings: Column, prior_mean: Column, prio
     return F.try_divide(score_sum + prior_mean * prior_orders, ratings + prior_orders)
 
 
+def least_likely_share(hits: Column, trials: Column, z: float = 1.96) -> Column:
+    """The lower end of Wilson's confidence interval for ``hits / trials``; at 95% by default."""
+    margin = z * F.sqrt(hits * (1 - hits / trials) + z**2 / 4)
+    return (hits + z**2 / 2 - margin) / (trials + z**2)
+
+
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The result of the first rule whose condition is true."""
     chain = None

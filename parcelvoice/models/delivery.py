@@ -6,10 +6,14 @@ Nothing that happens to a scored order after its purchase reaches a feature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelvoice.functions.dates import utc
+from parcelvoice.catalog import job
+from parcelvoice.functions.dates import day_gap, utc
+from parcelvoice.functions.measures import clamp
 from parcelvoice.models.regression import least_squares, logistic, probability
 from parcelvoice.operators import facts
 from parcelvoice.operators.core import Layer
@@ -19,9 +23,14 @@ from parcelvoice.session import stash
 from parcelvoice.sources.tables import open_core
 
 TRAIN_UNTIL = "2023-07-01"
-FEATURES = (
-    "log_promised_days", "distance_1000_km", "distance_unknown", "seller_lag", "state_lag", "city_lag", "month_lag",
-)
+
+# The features that tell how late a group's other orders were, each with the columns that form its groups.
+DELAY_RECORDS = {
+    "state_lag": ("customer_state",),
+    "city_lag": ("customer_state", "customer_city"),
+    "month_lag": ("month",),
+}
+FEATURES = ("log_promised_days", "distance_1000_km", "distance_unknown", "seller_lag", *DELAY_RECORDS)
 
 # A track record counts as if it also had this many average orders.
 PRIOR_ORDERS = 20
@@ -29,60 +38,66 @@ PRIOR_ORDERS = 20
 MOST_DAYS = 30
 
 
-def _track_record(rows: DataFrame, history: DataFrame, key: list[str], measure: str, mean: float, name: str) -> DataFrame:
+def _with_track_record(
+    rows: DataFrame, name: str, history: DataFrame, key: Sequence[str], measure: str, mean: float
+) -> DataFrame:
     """Add ``name``: how far the key's other training orders in ``history`` were above the ``mean`` of ``measure``.
 
     Leaving the order's own outcome out gives training rows the same view as scored ones.
     """
     record = history.groupBy(*key).agg(F.sum(measure).alias("_sum"), F.count(measure).alias("_orders"))
-    others = f"(_orders - int({measure} IS NOT NULL))"
-    excess = f"coalesce(_sum, 0) - coalesce({measure}, 0) - {others} * {mean}D"
-    lag = F.expr(f"({excess}) / ({others} + {PRIOR_ORDERS})")
-    return lookup(rows, record, key).withColumn(name, lag).drop("_sum", "_orders")
+    others = F.col("_orders") - F.isnotnull(measure).cast("int")
+    excess = F.zeroifnull("_sum") - F.zeroifnull(measure) - others * mean
+    return lookup(rows, record, key).withColumn(name, excess / (others + PRIOR_ORDERS)).drop("_sum", "_orders")
 
 
-def delivery_features(core: Layer, train_until: str = TRAIN_UNTIL) -> DataFrame:
-    """``FEATURES`` of the training and the scored orders. Only where ``is_training`` are the labels filled in."""
+def _orders_as_known(orders: DataFrame, train_until: str) -> DataFrame:
+    """The training and the scored orders. Outcomes are filled in only where ``is_training``."""
     bought_before = F.col("purchased_at") < utc(train_until)
     is_training = F.expr(IS_COMPLETED) & bought_before & (F.col("delivered_at") < utc(train_until))
 
-    def outcome(days: str, least: int) -> str:
-        return f"if(is_training AND {days} IS NOT NULL, least(greatest({days}, {least}), {MOST_DAYS}), null)"
-
-    orders = (
-        facts.order_facts(core)
-        .withColumn("is_training", is_training)
-        .where(F.col("is_training") | ~bought_before)
-        .selectExpr(
-            "order_id",
-            "is_training",
-            "customer_state",
-            "customer_city",
-            "customer_zip",
-            "month(purchased_at) AS month",
-            "log1p(greatest(datediff(promised_at, purchased_at), 0)) AS log_promised_days",
-            "if(is_training, is_late, null) AS is_late",
-            "if(is_training, log1p(greatest(delivery_days, 0)), null) AS log_days",
-            f"{outcome('days_delay', -MOST_DAYS)} AS delay",
-            f"{outcome('datediff(handed_at, purchased_at)', 0)} AS handling",
-        )
+    def log_days(days: Column) -> Column:
+        return F.log1p(F.greatest(days, F.lit(0)))
+
+    outcomes = {
+        "is_late": F.col("is_late"),
+        "log_days": log_days(F.col("delivery_days")),
+        "delay": clamp(F.col("days_delay"), -MOST_DAYS, MOST_DAYS),
+        "handling": clamp(day_gap("purchased_at", "handed_at"), 0, MOST_DAYS),
+    }
+    return orders.where(is_training | ~bought_before).select(
+        "order_id",
+        is_training.alias("is_training"),
+        "customer_state",
+        "customer_city",
+        "customer_zip",
+        F.month("purchased_at").alias("month"),
+        log_days(day_gap("purchased_at", "promised_at")).alias("log_promised_days"),
+        *(F.when(is_training, outcome).alias(name) for name, outcome in outcomes.items()),
     )
-    orders = stash(orders, "forecast-orders")
-    mean_delay, mean_handling = (mean or 0.0 for mean in orders.selectExpr("avg(delay)", "avg(handling)").first())
 
+
+def _slowest_parcels(orders: DataFrame, core: Layer, mean_handling: float) -> DataFrame:
+    """Per order with items, its slowest seller and longest route: it is delivered when its last parcel is."""
     parcels = lookup(core["order_items"].select("order_id", "seller_id").distinct(), orders, "order_id", "inner")
-    parcels = _track_record(parcels, parcels, ["seller_id"], "handling", mean_handling, "seller_lag")
-    # An order is delivered when its slowest parcel is.
-    slowest = (
+    parcels = stash(parcels.select("order_id", "seller_id", "customer_zip", "handling"), "forecast-parcels")
+    parcels = _with_track_record(parcels, "seller_lag", parcels, ["seller_id"], "handling", mean_handling)
+    return (
         facts.with_route(parcels, core)
         .groupBy("order_id")
         .agg(F.max("seller_lag").alias("seller_lag"), (F.max("distance_km") / 1000).alias("distance_1000_km"))
     )
-    rows = orders.join(slowest, "order_id", "left").withColumn("distance_unknown", F.expr("int(distance_1000_km IS NULL)"))
-    records = {"state_lag": ["customer_state"], "city_lag": ["customer_state", "customer_city"], "month_lag": ["month"]}
-    for name, key in records.items():
-        rows = _track_record(rows, orders, key, "delay", mean_delay, name)
-    return stash(rows.fillna(0, list(FEATURES)).select("order_id", "is_training", "is_late", "log_days", *FEATURES), "features")
+
+
+def delivery_features(core: Layer, train_until: str = TRAIN_UNTIL) -> DataFrame:
+    """``FEATURES`` of the training and the scored orders. Only where ``is_training`` are the labels filled in."""
+    orders = stash(_orders_as_known(facts.order_facts(core), train_until), "forecast-orders")
+    mean_delay, mean_handling = (mean or 0.0 for mean in orders.select(F.avg("delay"), F.avg("handling")).first())
+    rows = orders.join(_slowest_parcels(orders, core, mean_handling), "order_id", "left")
+    for name, key in DELAY_RECORDS.items():
+        rows = _with_track_record(rows, name, orders, key, "delay", mean_delay)
+    rows = rows.withColumn("distance_unknown", F.isnull("distance_1000_km").cast("int")).fillna(0, list(FEATURES))
+    return stash(rows.select("order_id", "is_training", "is_late", "log_days", *FEATURES), "forecast-features")
 
 
 def late_risks(features: DataFrame) -> DataFrame:
@@ -102,14 +117,17 @@ def delivery_forecasts(features: DataFrame, kept_share: float = 0.9) -> DataFram
     quantiles = training.agg(F.percentile(F.rint((F.col("log_days") - fitted) * 1000), [0.5, kept_share])).first()[0]
     typical, cautious = (F.greatest(F.expm1(fitted + q / 1000), F.lit(0.0)) for q in quantiles or (0, 0))
     promise = F.greatest(F.floor(cautious), F.ceil(typical)).cast("int")
-    return features.where("NOT is_training").select("order_id", typical.alias("expected_days"), promise.alias("promise_days"))
+    scored = features.where("NOT is_training")
+    return scored.select("order_id", typical.alias("expected_days"), promise.alias("promise_days"))
 
 
+@job
 def predict_late_delivery(spark: SparkSession, data_dir: str, until: str = TRAIN_UNTIL) -> DataFrame:
     """Predict, as of its purchase, how likely each recent order is to miss its promised date."""
     return late_risks(delivery_features(open_core(spark, data_dir), until))
 
 
+@job
 def predict_delivery_days(spark: SparkSession, data_dir: str, until: str = TRAIN_UNTIL) -> DataFrame:
     """Predict how long each recent order takes, and suggest a promise that nine in ten such orders keep."""
     return delivery_forecasts(delivery_features(open_core(spark, data_dir), until))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import utc
 from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.functions.text import unaccented_lower, word_pairs, words
@@ -56,6 +57,7 @@ def learned_sentiment(
     return scored.select(*kept, F.round(p_negative, 5).alias("p_negative"))
 
 
+@job
 def learned_review_sentiment(spark: SparkSession, data_dir: str, until: str = TRAIN_UNTIL) -> DataFrame:
     """Learn sentiment from review text and scores, to catch the negations and spellings that keywords get wrong."""
     return learned_sentiment(open_core(spark, data_dir)["order_reviews"], until)

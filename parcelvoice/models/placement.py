@@ -5,9 +5,10 @@ MLlib's k-means starts from a random choice. Here the start is fixed, so the sam
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.geo import great_circle_km
 from parcelvoice.functions.measures import weighted_mean
 from parcelvoice.operators import facts
@@ -19,7 +20,8 @@ Site = tuple[float, float]
 
 def _assigned(points: DataFrame, sites: list[Site]) -> DataFrame:
     """Add ``nearest``: the ``gap`` (squared degrees), ``site`` number and place of the nearest, then lowest, site."""
-    places = ", ".join(f"struct({number} AS site, {lat}D AS y, {lng}D AS x)" for number, (lat, lng) in enumerate(sites, 1))
+    numbered = enumerate(sites, 1)
+    places = ", ".join(f"struct({number} AS site, {lat}D AS y, {lng}D AS x)" for number, (lat, lng) in numbered)
     gap = "(lat - place.y) * (lat - place.y) + (lng - place.x) * (lng - place.x)"
     measured = f"transform(array({places}), place -> struct({gap} AS gap, place.site, place.y, place.x))"
     return points.selectExpr("*", f"array_min({measured}) AS nearest")
@@ -38,27 +40,41 @@ def _first_sites(points: DataFrame, count: int) -> list[Site]:
     return sites
 
 
+def _per_site(points: DataFrame, sites: list[Site], *measures: Column) -> dict[int, tuple]:
+    """The ``measures`` over each site's points, by site number. A site without points is left out."""
+    if not sites:
+        return {}
+    measured = _assigned(points, sites).groupBy("nearest.site").agg(*measures)
+    return {number: tuple(values) for number, *values in measured.collect()}
+
+
+def _settled(points: DataFrame, sites: list[Site], iterations: int) -> list[Site]:
+    """Move each site to the weighted mean of its points, until none moves or the ``iterations`` are used up."""
+    centre = [weighted_mean(F.col(axis), F.col("weight")) for axis in ("lat", "lng")]
+    for _ in range(iterations):
+        centres = _per_site(points, sites, *centre)
+        moved = [centres.get(number, site) for number, site in enumerate(sites, 1)]
+        if moved == sites:
+            break
+        sites = moved
+    return sites
+
+
 def place_sites(points: DataFrame, count: int = 8, iterations: int = 20) -> DataFrame:
     """Up to ``count`` sites for ``points`` (``zip_prefix``, ``lat``, ``lng``, ``weight``), with what each serves."""
+    mean_km = weighted_mean(great_circle_km("lat", "lng", "nearest.y", "nearest.x"), F.col("weight"))
     with cached(stash(points, "demand-points")) as points:
-        sites, served = _first_sites(points, count), {}
-        for _ in range(iterations if sites else 0):
-            centre = F.expr("struct(sum(lat * weight) / sum(weight), sum(lng * weight) / sum(weight))")
-            centres = dict(_assigned(points, sites).groupBy("nearest.site").agg(centre).collect())
-            previous, sites = sites, [tuple(centres.get(number, site)) for number, site in enumerate(sites, 1)]
-            if sites == previous:
-                break
-        if sites:
-            mean_km = weighted_mean(great_circle_km("lat", "lng", "nearest.y", "nearest.x"), F.col("weight"))
-            load = F.struct(F.count("*"), F.sum("weight"), mean_km)
-            served = dict(_assigned(points, sites).groupBy("nearest.site").agg(load).collect())
+        sites = _settled(points, _first_sites(points, count), iterations)
+        served = _per_site(points, sites, F.count("*"), F.sum("weight"), mean_km)
     rows = ((number, *site, *served.get(number, (0, 0, None))) for number, site in enumerate(sites, 1))
     schema = "site int, lat double, lng double, zip_count long, order_count long, avg_km double"
     return small_table(points.sparkSession, rows, schema)
 
 
+@job
 def warehouse_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose eight warehouse sites close to where orders are delivered."""
     core = open_core(spark, data_dir)
-    demand = facts.order_facts(core).groupBy(F.col("customer_zip").alias("zip_prefix")).agg(F.count("*").alias("weight"))
+    orders = facts.order_facts(core)
+    demand = orders.groupBy(F.col("customer_zip").alias("zip_prefix")).agg(F.count("*").alias("weight"))
     return place_sites(demand.join(facts.zip_centres(core["geolocation"]), "zip_prefix"))

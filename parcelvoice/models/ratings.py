@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.measures import PRIOR_ORDERS
 from parcelvoice.models.regression import INTERCEPT, least_squares
 from parcelvoice.operators import facts
@@ -20,11 +21,14 @@ ITERATIONS_PER_STASH = 2
 def score_regression(orders: DataFrame, baskets: DataFrame) -> DataFrame:
     """The least-squares fit of the score of completed orders on ``SCORE_TERMS``, one row per term."""
     examples = orders.where(IS_COMPLETED).where("review_score IS NOT NULL").join(baskets, "order_id")
-    fit = least_squares(examples.withColumn("days_late", F.expr("greatest(days_delay, 0)")), SCORE_TERMS, "review_score")
+    examples = examples.withColumn("days_late", F.greatest("days_delay", F.lit(0)))
+    fit = least_squares(examples, SCORE_TERMS, "review_score")
     terms = ((term, fit.coefficients.get(term), fit.row_count, fit.r_squared) for term in (INTERCEPT, *SCORE_TERMS))
-    return small_table(orders.sparkSession, terms, "term string, coefficient double, order_count long, r_squared double")
+    schema = "term string, coefficient double, order_count long, r_squared double"
+    return small_table(orders.sparkSession, terms, schema)
 
 
+@job
 def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many review points each day of delay, extra item, extra seller and unit of freight costs."""
     core = open_core(spark, data_dir)
@@ -37,6 +41,8 @@ def rating_effects(items: DataFrame, iterations: int = 10, prior_orders: int = P
     Effects shrink towards 0 as if each had ``prior_orders`` more average scores. The iterations run on one row per
     seller and product, however many orders that pair has.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     pairs = stash(
         items.where("seller_id != '' AND product_id != '' AND review_score IS NOT NULL")
         .select("order_id", "seller_id", "product_id", "review_score")
@@ -62,8 +68,6 @@ def rating_effects(items: DataFrame, iterations: int = 10, prior_orders: int = P
         adjusted = f"{mean}D + effect AS adjusted_score"
         return effects.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "observations", "raw_score", adjusted)
 
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
     products = None
     for left in reversed(range(iterations)):
         sellers = fit("seller", "product", products)
@@ -73,6 +77,7 @@ def rating_effects(items: DataFrame, iterations: int = 10, prior_orders: int = P
     return report("seller", sellers).union(report("product", products))
 
 
+@job
 def seller_product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how much of a rating is due to the seller and how much to the products that it sells."""
     return rating_effects(facts.sold_items(open_core(spark, data_dir)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.lexicon import HIGH_SCORE, NEGATIVE, OTHER_COMPLAINT
 from parcelvoice.functions.measures import percent
 from parcelvoice.functions.text import unaccented_lower, words
@@ -119,6 +120,7 @@ def complaint_themes(
     )
 
 
+@job
 def discover_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover recurring themes in negative reviews that fit no named topic, as candidates for new rules."""
     return complaint_themes(open_core(spark, data_dir)["order_reviews"])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelvoice.functions.dates import first_day
+from parcelvoice.functions.measures import clamp
 from parcelvoice.operators.joins import lookup
 
 
@@ -59,5 +60,7 @@ def exact_medians(rows: DataFrame, key: str, values: Sequence[str], accuracy: in
     ranges = rows.groupBy(key).agg(
         *(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_{value}") for value in values)
     )
-    medians = (F.expr(f"median(least(greatest({value}, _{value}[0]), _{value}[1])) AS {value}") for value in values)
+    medians = (
+        F.median(clamp(F.col(value), F.col(f"_{value}")[0], F.col(f"_{value}")[1])).alias(value) for value in values
+    )
     return lookup(rows, ranges, key).groupBy(key).agg(F.count("*").alias("row_count"), *medians)

@@ -1,4 +1,7 @@
-"""Exact nearest neighbours and chains of near points, on grids rather than on all pairs."""
+"""Exact nearest neighbours and chains of near points, on grids rather than on all pairs.
+
+The grids are three-dimensional, over the cube around the Earth, so they need no care for poles or the date line.
+"""
 
 from __future__ import annotations
 
@@ -19,22 +22,21 @@ GLOBE_KM = 2 * EARTH_RADIUS_KM + 1
 SMALLEST_CELL_KM = 1e-6
 CELL_SPLIT = 4
 CELLS_PER_TILE = 32
+# Added to the bounds that rule out candidates, so that rounding never rules out a true one.
+SLACK = 1e-6
 
 
 def _positioned(points: DataFrame, lat: str, lng: str) -> DataFrame:
-    """Add ``x``, ``y`` and ``z``, measured from a corner of the cube around the Earth so that none is negative."""
+    """Add ``x``, ``y`` and ``z``, measured from a corner of the cube so that none is negative."""
     return points.withColumns({axis: km + GLOBE_KM / 2 for axis, km in zip(AXES, position_km(lat, lng))})
 
 
-def _over_axes(template: str, separator: str = " + ") -> str:
-    return separator.join(template.format(axis) for axis in AXES)
-
-
 def _cell(side_km: float) -> Column:
-    return F.expr(f"struct({_over_axes(f'floor({{0}} / {side_km}D) AS {{0}}', ', ')})")
+    return F.struct(*(F.floor(F.col(axis) / side_km).alias(axis) for axis in AXES))
 
 
 def _crowded_cells(places: DataFrame, sites: DataFrame, key: str, few: int) -> DataFrame:
+    """The cells in which a key has more than ``few`` places and also more than ``few`` sites."""
     both = places.selectExpr(key, "cell", "true AS is_place").union(sites.selectExpr(key, "cell", "false"))
     sizes = both.groupBy(key, "cell").agg(F.expr("least(count_if(is_place), count_if(NOT is_place)) AS size"))
     return sizes.where(F.col("size") > few).select(key, "cell")
@@ -46,11 +48,12 @@ def _hand_down(sites: DataFrame, children: DataFrame, key: str, side_km: float)
     A site is dropped when the whole cell lies beyond the plane halfway to the site nearest the cell's centre, as in
     the filtering algorithm of Kanungo et al. (2002).
     """
-    from_centre = _over_axes(f"pow({{0}} - (child.{{0}} + 0.5D) * {side_km}D, 2)")
-    offered = lookup(sites, children, [key, "cell"], "inner").withColumn("from_centre", F.expr(from_centre))
+    from_centre = sum((F.col(axis) - (F.col("child")[axis] + 0.5) * side_km) ** 2 for axis in AXES)
+    offered = lookup(sites, children, [key, "cell"], "inner").withColumn("from_centre", from_centre)
     best = offered.groupBy(key, "child").agg(F.min(F.struct("from_centre", *AXES)).alias("best"))
-    can_win = f"from_centre - best.from_centre <= {side_km}D * ({_over_axes('abs({0} - best.{0})')}) + 1e-6"
-    kept = lookup(offered, best, [key, "child"], "inner").where(can_win)
+    handicap = F.col("from_centre") - F.col("best.from_centre")
+    gain_at_best_corner = side_km * sum(F.abs(F.col(axis) - F.col("best")[axis]) for axis in AXES)
+    kept = lookup(offered, best, [key, "child"], "inner").where(handicap <= gain_at_best_corner + SLACK)
     return kept.withColumn("cell", F.col("child")).select(*sites.columns)
 
 
@@ -60,7 +63,7 @@ def nearest_site_km(places: DataFrame, sites: DataFrame, key: str, few: int = 64
     Places and sites are compared directly only where there are at most ``few`` of either. Elsewhere space is cut into
     ever smaller cells, each keeping just the sites that can still win in it, until that is so.
     """
-    side_km = GLOBE_KM
+    side_km, in_cell = GLOBE_KM, [key, "cell"]
     places = _positioned(places, "lat", "lng").withColumn("cell", _cell(side_km))
     sites = sites.withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
     sites = _positioned(sites, "site_lat", "site_lng").withColumn("cell", _cell(side_km))
@@ -69,16 +72,66 @@ def nearest_site_km(places: DataFrame, sites: DataFrame, key: str, few: int = 64
         crowded = stash(_crowded_cells(places, sites, key, few), "crowded-cells")
         if crowded.isEmpty():
             break
-        settled.append((lookup(places, crowded, [key, "cell"], "anti"), sites))
+        settled.append((lookup(places, crowded, in_cell, "anti"), sites))
         side_km /= CELL_SPLIT
-        places = stash(lookup(places, crowded, [key, "cell"], "semi"), "open-places")
-        children = places.select(key, "cell", _cell(side_km).alias("child")).distinct()
+        places = stash(lookup(places, crowded, in_cell, "semi"), "open-places")
+        children = places.select(*in_cell, _cell(side_km).alias("child")).distinct()
         sites = stash(_hand_down(sites, children, key, side_km), "candidate-sites")
         places = places.withColumn("cell", _cell(side_km))
     settled.append((places, sites))
-    pairs = reduce(DataFrame.union, (lookup(near, far.drop(*AXES), [key, "cell"], "inner") for near, far in settled))
-    distance = great_circle_km("site_lat", "site_lng", "lat", "lng")
-    return pairs.groupBy(key, "lat", "lng").agg(F.min(distance).alias("nearest_km"))
+    pairs = (lookup(places, candidates.drop(*AXES), in_cell, "inner") for places, candidates in settled)
+    nearest = F.min(great_circle_km("site_lat", "site_lng", "lat", "lng")).alias("nearest_km")
+    return reduce(DataFrame.union, pairs).groupBy(key, "lat", "lng").agg(nearest)
+
+
+class _LinkGrid:
+    """Numbered cells whose diagonal is ``link_km``: points in one cell are linked, and links span two cells at most."""
+
+    REACH = 2
+
+    def __init__(self, link_km: float):
+        self.side_km = chord_km(link_km) / math.sqrt(3) * (1 - 1e-9)
+        # Spare cells at each end keep the numbers of neighbours from wrapping around.
+        self.width = math.ceil(GLOBE_KM / self.side_km) + 2 * self.REACH
+        if self.width**3 >= 2**63:
+            raise ValueError(f"link_km is too small: {link_km}")
+        self._strides = dict(zip(AXES, (self.width**2, self.width, 1)))
+
+    def number(self, step: Column | None = None) -> Column:
+        """The number of a point's own cell, or of the one a ``step`` away."""
+        own = _cell(self.side_km)
+        moved = {axis: own[axis] if step is None else own[axis] + step[axis] for axis in AXES}
+        return sum((moved[axis] + self.REACH) * stride for axis, stride in self._strides.items())
+
+    def forward_steps(self) -> Column:
+        """The steps to one half of the cells in reach. The other half step to this cell."""
+        steps = (step for step in product(range(-self.REACH, self.REACH + 1), repeat=3) if step > (0, 0, 0))
+        return F.expr("array(" + ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in steps) + ")")
+
+    def can_reach(self, step: Column) -> Column:
+        """Whether a point lies within one diagonal of the cell a ``step`` away."""
+        from_centre = (F.abs(F.col(axis) / self.side_km % 1 - step[axis] - 0.5) for axis in AXES)
+        return sum(F.greatest(sides - 0.5, F.lit(0.0)) ** 2 for sides in from_centre) <= len(AXES) + SLACK
+
+    def tile(self, cell: str, cells_per_side: int) -> dict[str, Column]:
+        """The position of the tile that holds the cell whose number is in the column ``cell``."""
+        return {
+            axis: F.expr(f"{cell} DIV {stride}L % {self.width} DIV {cells_per_side}")
+            for axis, stride in self._strides.items()
+        }
+
+
+def _linked_cells(points: DataFrame, grid: _LinkGrid, link_km: float) -> DataFrame:
+    """Each ``cell`` with every ``other`` that holds a point near one of its own. A point stops at its first find."""
+    step = F.col("step")
+    probes = (
+        points.withColumn("step", F.explode(grid.forward_steps()))
+        .where(grid.can_reach(step))
+        .select("lat", "lng", "cell", grid.number(step).alias("other"))
+    )
+    targets = points.selectExpr("cell AS target", "lat AS target_lat", "lng AS target_lng")
+    is_near = great_circle_km("lat", "lng", "target_lat", "target_lng") <= link_km
+    return probes.join(targets, F.expr("other = target") & is_near, "semi").select("cell", "other").distinct()
 
 
 def _join_up(links: pd.DataFrame) -> pd.DataFrame:
@@ -104,39 +157,18 @@ def link_clusters(points: DataFrame, link_km: float) -> DataFrame:
     enough for that. Tiles of cells are connected on their own, then tiles of tiles: the size of a task depends on the
     grid and not on the number of points, and a long chain takes no more steps than a short one.
     """
-    reach_km = chord_km(link_km)
-    side_km = reach_km / math.sqrt(3) * (1 - 1e-9)
-    # Two spare cells at each end keep the numbers of neighbours from wrapping around.
-    width = math.ceil(GLOBE_KM / side_km) + 4
-    if width**3 >= 2**63:
-        raise ValueError(f"link_km is too small: {link_km}")
-    strides = dict(zip(AXES, (width**2, width, 1)))
-    cell = " + ".join(f"(floor({axis} / {side_km}D) + 2) * {stride}L" for axis, stride in strides.items())
-    located = _positioned(points, "lat", "lng").withColumn("cell", F.expr(cell))
-
-    forward = (step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0))
-    steps = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in forward)
-    beyond_centre = f"abs({{0}} / {side_km}D - floor({{0}} / {side_km}D) - step.{{0}} - 0.5D)"
-    cells_away = _over_axes(f"pow(greatest({beyond_centre} - 0.5D, 0D), 2)")
-    neighbour = "cell + " + " + ".join(f"step.{axis} * {stride}L" for axis, stride in strides.items())
-    probes = (
-        located.selectExpr("*", f"explode(array({steps})) AS step")
-        .where(f"{cells_away} <= 3.000001")
-        .selectExpr("lat", "lng", "cell", f"{neighbour} AS other")
-    )
-    targets = located.selectExpr("cell AS target", "lat AS target_lat", "lng AS target_lng")
-    is_near = great_circle_km("lat", "lng", "target_lat", "target_lng") <= link_km
-    links = probes.join(targets, F.expr("other = target") & is_near, "semi").select("cell", "other").distinct()
-
+    grid = _LinkGrid(link_km)
+    located = _positioned(points, "lat", "lng").withColumn("cell", grid.number())
+    links = _linked_cells(located, grid, link_km)
     clustered = located.withColumnRenamed("cell", "cluster")
-    tile = 1
-    while tile < width:
-        tile *= CELLS_PER_TILE
-        tiled = links.selectExpr("*", *(f"cell DIV {strides[axis]}L % {width} DIV {tile} AS {axis}" for axis in AXES))
-        roots = tiled.groupBy(*AXES).applyInPandas(_join_up, "cell long, root long")
+    tile_side = 1
+    while tile_side < grid.width:
+        tile_side *= CELLS_PER_TILE
+        tiles = links.withColumns(grid.tile("cell", tile_side)).groupBy(*AXES)
+        roots = tiles.applyInPandas(_join_up, "cell long, root long")
         # A cell on a tile's edge gets a root from each tile that links to it; the next level connects those roots.
         roots = stash(roots.withColumn("least", F.min("root").over(Window.partitionBy("cell"))), "tile-roots")
         links = roots.where("root != least").selectExpr("least AS cell", "root AS other").distinct()
-        renames = roots.where("root = least").selectExpr("cell AS cluster", "root")
-        clustered = lookup(clustered, renames, "cluster").withColumn("cluster", F.coalesce("root", "cluster")).drop("root")
+        renamed = lookup(clustered, roots.where("root = least").selectExpr("cell AS cluster", "root"), "cluster")
+        clustered = renamed.withColumn("cluster", F.coalesce("root", "cluster")).drop("root")
     return clustered.select(*points.columns, "cluster")

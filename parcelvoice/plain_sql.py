@@ -1,7 +1,7 @@
 """Each result stated a second time as plain SQL, with no thought for scale, to test the Spark jobs against.
 
 The statements are in DuckDB's dialect, in an ``sql`` folder beside the code that they describe. They read views named
-``raw_<table>``, and other statements that their first line names after ``-- uses:``.
+``raw_<table>``, and other statements that their first lines name after ``-- uses:``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,15 @@ from pathlib import Path
 
 _USES = "-- uses:"
 
+# A job's statement has the job's name, except that a stream ends with the result of a batch statement.
+_STREAM_RESULTS = {
+    "stream_sentiment_mart": "mart_review_sentiment",
+    "stream_daily_topics": "daily_topics",
+    "stream_overdue_orders": "overdue_orders",
+    "stream_late_order_reviews": "late_delivery_alerts",
+    "stream_seller_scorecard": "seller_scorecard",
+}
+
 
 @cache
 def _sources() -> dict[str, str]:
@@ -18,17 +27,18 @@ def _sources() -> dict[str, str]:
 
 
 def names() -> list[str]:
-    return list(_sources())
+    return [*_sources(), *_STREAM_RESULTS]
 
 
 def _needs(name: str) -> list[str]:
     """All statements that ``name`` depends on, each after its own dependencies."""
-    first_line = _sources()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).split() if first_line.startswith(_USES) else []
+    lines = _sources()[name].splitlines()
+    used = [step for line in lines if line.startswith(_USES) for step in line.removeprefix(_USES).split()]
     return list(dict.fromkeys(step for direct in used for step in (*_needs(direct), direct)))
 
 
 def statement(name: str) -> str:
     """One self-contained statement for the result called ``name``."""
+    name = _STREAM_RESULTS.get(name, name)
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_sources()[step]})" for step in (*_needs(name), name))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.operators import marts
 from parcelvoice.operators.core import Layer
 from parcelvoice.session import in_parallel, small_table
@@ -69,6 +70,7 @@ def failed_marts(outcomes: Sequence[MartOutcome]) -> list[str]:
     return [outcome.mart_name for outcome in outcomes if outcome.status == "failed"]
 
 
+@job
 def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild all four marts, and show each one's status, size and check total."""
     outcomes = store_marts(Warehouse.at(spark, warehouse_dir), open_core(spark, data_dir))
@@ -77,21 +79,25 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return small_table(spark, outcomes, "mart_name string, status string, row_count long, check_total long")
 
 
+@job
 def mart_review_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the sentiment mart: each review with its sentiment, topic, region and product category."""
     return SENTIMENT.store(Warehouse.at(spark, warehouse_dir), open_core(spark, data_dir))
 
 
+@job
 def mart_delivery_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the delivery mart: lateness, handling, transit and freight share beside review scores."""
     return DELIVERY.store(Warehouse.at(spark, warehouse_dir), open_core(spark, data_dir))
 
 
+@job
 def mart_product_seller_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the quality mart: each sold item with its score, product attributes and seller's scorecard."""
     return QUALITY.store(Warehouse.at(spark, warehouse_dir), open_core(spark, data_dir))
 
 
+@job
 def mart_regional_logistics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the regional mart: orders, scores, lateness, freight and interstate share per state and city."""
     return REGIONAL.store(Warehouse.at(spark, warehouse_dir), open_core(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvoice import schema
+from parcelvoice.catalog import job
 from parcelvoice.operators.core import Layer, core_value, rejected_rows, to_core
 from parcelvoice.schema import TABLES, Table
 from parcelvoice.session import in_parallel, small_table
@@ -89,12 +90,14 @@ def load_core_strictly(warehouse: Warehouse, staging: Layer) -> list[StrictOutco
     return outcomes
 
 
+@job
 def transform_to_core(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the core layer, and show per table that staged rows equal core rows plus rejected rows."""
     counts = load_core(Warehouse.at(spark, warehouse_dir), open_staging(spark, data_dir))
     return small_table(spark, counts, "table_name string, staging_rows long, core_rows long, rejected_rows long")
 
 
+@job
 def strict_core_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the core layer without tolerating a bad row, and show which tables loaded, failed or never ran."""
     outcomes = load_core_strictly(Warehouse.at(spark, warehouse_dir), open_staging(spark, data_dir))
@@ -107,56 +110,67 @@ def _reload(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table
     return stored
 
 
+@job
 def core_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the buyers' delivery records, exactly as exported."""
     return _reload(spark, data_dir, warehouse_dir, schema.CUSTOMERS)
 
 
+@job
 def core_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the orders, with their five milestones as UTC times."""
     return _reload(spark, data_dir, warehouse_dir, schema.ORDERS)
 
 
+@job
 def core_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the sold items, with typed numbers, deadlines and amounts."""
     return _reload(spark, data_dir, warehouse_dir, schema.ORDER_ITEMS)
 
 
+@job
 def core_order_reviews(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the reviews, with typed scores and times and null for absent comments."""
     return _reload(spark, data_dir, warehouse_dir, schema.ORDER_REVIEWS)
 
 
+@job
 def core_order_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the payments, with typed sequence numbers, instalments and values."""
     return _reload(spark, data_dir, warehouse_dir, schema.ORDER_PAYMENTS)
 
 
+@job
 def core_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the product catalogue, with optional category and typed measures."""
     return _reload(spark, data_dir, warehouse_dir, schema.PRODUCTS)
 
 
+@job
 def core_sellers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the sellers, exactly as exported."""
     return _reload(spark, data_dir, warehouse_dir, schema.SELLERS)
 
 
+@job
 def core_geolocation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the points observed in each zip prefix, with numeric coordinates."""
     return _reload(spark, data_dir, warehouse_dir, schema.GEOLOCATION)
 
 
+@job
 def core_category_translation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the English category names, exactly as exported."""
     return _reload(spark, data_dir, warehouse_dir, schema.CATEGORY_TRANSLATION)
 
 
+@job
 def core_mql(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the marketing leads, with optional contact time and origin."""
     return _reload(spark, data_dir, warehouse_dir, schema.MQL)
 
 
+@job
 def core_closed_deals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the won leads, keeping nine of their fourteen columns."""
     return _reload(spark, data_dir, warehouse_dir, schema.CLOSED_DEALS)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.operators.joins import lookup
 from parcelvoice.schema import ORDERS, TABLES, Table
 from parcelvoice.session import in_parallel, stash
@@ -152,16 +153,19 @@ def status_runs(drop_files: DataFrame) -> DataFrame:
     )
 
 
+@job
 def replay_batches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill staging from every folder's batches, and show the tables that a missing file has left stale."""
     return replay(Warehouse.at(spark, warehouse_dir), drops.open_drops(spark, data_dir))
 
 
+@job
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each snapshot added, removed and kept. A changed row is one removed and one added."""
     return compare_snapshots(drops.open_drops(spark, data_dir))
 
 
+@job
 def order_status_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the history of order statuses that each new snapshot would otherwise overwrite."""
     runs = status_runs(drops.open_drops(spark, data_dir))

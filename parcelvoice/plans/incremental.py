@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import first_day, utc
 from parcelvoice.operators import marts
 from parcelvoice.operators.core import Layer
@@ -60,6 +61,7 @@ def merge_delivery_mart(table: KeyedTable, core: Layer, order_ids: DataFrame) ->
     table.replace_keys(order_ids, marts.delivery_impact(affected))
 
 
+@job
 def current_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, until: str = BACKFILL_UNTIL
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def current_orders(
     return table.read()
 
 
+@job
 def incremental_delivery_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, until: str = BACKFILL_UNTIL
 ) -> DataFrame:
@@ -88,4 +91,5 @@ def incremental_delivery_mart(
     named = orders.where(~old_order).select("order_id").union(reviews.where(~old_review).select("order_id"))
     order_ids = stash(named.distinct(), "changed-orders")
     merge_delivery_mart(table, core, order_ids)
-    return lookup(table.read(), order_ids.withColumn("refreshed", F.lit(True)), "order_id", defaults={"refreshed": False})
+    marked = order_ids.withColumn("refreshed", F.lit(True))
+    return lookup(table.read(), marked, "order_id", defaults={"refreshed": False})

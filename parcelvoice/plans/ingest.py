@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.schema import ORDER_REVIEWS
 from parcelvoice.session import stash
 from parcelvoice.sources import archives, drops, lake
@@ -50,6 +51,7 @@ def snapshot_exports(warehouse: Warehouse) -> DataFrame:
     return unpacked.select(F.regexp_replace("member", r"\.csv\z", "").alias("table_name"), "path", "size_bytes")
 
 
+@job
 def fetch_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Copy each drop folder's newest batch into the lake, and say per folder: fetched, empty or no batch."""
     warehouse = Warehouse.at(spark, warehouse_dir)
@@ -59,6 +61,7 @@ def fetch_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str
     return warehouse.replace(AUDIT, "fetched_archives", report).drop("path")
 
 
+@job
 def extract_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Unpack each drop folder's newest batch into the lake, and list the files written and the archives refused."""
     warehouse = Warehouse.at(spark, warehouse_dir)
@@ -67,16 +70,19 @@ def extract_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: st
     return warehouse.replace(AUDIT, "extracted_files", unpacked).drop("path")
 
 
+@job
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every batch archive whether it is empty, corrupt, unsafe to unpack or sound."""
     return archives.check_archives(drops.batches(drops.open_drops(spark, data_dir)))
 
 
+@job
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every export in every sound archive whether it is missing, bad or good, before anything is loaded."""
     return archives.export_verdicts(archives.check_batches(drops.batches(drops.open_drops(spark, data_dir))))
 
 
+@job
 def read_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the reviews of all batches straight from their archives, with every character intact."""
     return archives.read_table(drops.batches(drops.open_drops(spark, data_dir)), ORDER_REVIEWS)

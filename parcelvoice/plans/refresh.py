@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelvoice.catalog import job
 from parcelvoice.operators.core import Layer
 from parcelvoice.plans import ingest, staging
 from parcelvoice.plans.analytics import MARTS, Mart, MartsFailed, failed_marts, store_marts
@@ -18,7 +19,7 @@ from parcelvoice.schema import CATEGORY_TRANSLATION
 from parcelvoice.session import small_table
 from parcelvoice.sources import files
 from parcelvoice.sources.drops import open_drops
-from parcelvoice.sources.tables import stored_core, stored_staging
+from parcelvoice.sources.tables import raw_tables, stored_core, stored_staging
 from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,14 +82,10 @@ def _begin_attempt(warehouse: Warehouse, run_id: str) -> tuple[str, int]:
     return folder, attempt
 
 
-def refresh(warehouse: Warehouse, stages: Sequence[Stage], run_id: str | None = None) -> DataFrame:
-    """Run the stages in order, and list each table with its size and the attempt that wrote it.
-
-    A finished stage is recorded under ``audit/runs``. Calling again with the same ``run_id``, such as the day's date,
-    skips those stages; another id, or none, replaces everything.
-    """
+def _attempt(warehouse: Warehouse, stages: Sequence[Stage], run_id: str) -> DataFrame:
+    """Run the stages that the warehouse has no record of for this run."""
     spark = warehouse.spark
-    folder, attempt = _begin_attempt(warehouse, run_id or uuid.uuid4().hex)
+    folder, attempt = _begin_attempt(warehouse, run_id)
     tables = []
     for stage in stages:
         record_path = files.join(folder, f"{stage.layer}.json")
@@ -101,9 +98,36 @@ def refresh(warehouse: Warehouse, stages: Sequence[Stage], run_id: str | None =
     return small_table(spark, tables, "layer string, table_name string, written_in int, row_count long")
 
 
+def refresh(warehouse: Warehouse, stages: Sequence[Stage], run_id: str | None = None, retries: int = 0) -> DataFrame:
+    """Run the stages in order, and list each table with its size and the attempt that wrote it.
+
+    A finished stage is recorded under ``audit/runs``. Each of the ``retries`` skips those stages, and so does a later
+    call with the same ``run_id``, such as the day's date. Another id, or none, replaces everything.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    for _ in range(retries):
+        try:
+            return _attempt(warehouse, stages, run_id)
+        except Exception as error:
+            log.warning("Run %s stopped and is tried again: %s", run_id, error)
+    return _attempt(warehouse, stages, run_id)
+
+
+@job
 def daily_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None, retries: int = 1
 ) -> DataFrame:
     """Rebuild the whole warehouse from the newest batch of each drop folder, and list every table's size."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    return refresh(warehouse, stages_from_archives(warehouse, open_drops(spark, data_dir)), run_id).drop("written_in")
+    stages = stages_from_archives(warehouse, open_drops(spark, data_dir))
+    return refresh(warehouse, stages, run_id, retries).drop("written_in")
+
+
+@job
+def table_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None, retries: int = 1
+) -> DataFrame:
+    """Rebuild the whole warehouse from raw tables, and list every table's size."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    stages = stages_from_tables(warehouse, raw_tables(spark, data_dir))
+    return refresh(warehouse, stages, run_id, retries).drop("written_in")

@@ -1,4 +1,5 @@
--- uses: core_orders core_order_items core_order_reviews core_order_payments core_products core_geolocation core_mql core_closed_deals
+-- uses: core_orders core_order_items core_order_reviews core_order_payments core_products
+-- uses: core_geolocation core_mql core_closed_deals
 SELECT table_name, staging_rows, core_rows, staging_rows - core_rows AS rejected_rows
 FROM (VALUES
     ('customers', (SELECT count(*) FROM raw_customers), (SELECT count(*) FROM raw_customers)),
@@ -9,7 +10,8 @@ FROM (VALUES
     ('products', (SELECT count(*) FROM raw_products), (SELECT count(*) FROM core_products)),
     ('sellers', (SELECT count(*) FROM raw_sellers), (SELECT count(*) FROM raw_sellers)),
     ('geolocation', (SELECT count(*) FROM raw_geolocation), (SELECT count(*) FROM core_geolocation)),
-    ('category_translation', (SELECT count(*) FROM raw_category_translation), (SELECT count(*) FROM raw_category_translation)),
+    ('category_translation', (SELECT count(*) FROM raw_category_translation),
+     (SELECT count(*) FROM raw_category_translation)),
     ('mql', (SELECT count(*) FROM raw_mql), (SELECT count(*) FROM core_mql)),
     ('closed_deals', (SELECT count(*) FROM raw_closed_deals), (SELECT count(*) FROM core_closed_deals))
 ) AS sizes(table_name, staging_rows, core_rows)

@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.operators.core import Layer
 from parcelvoice.schema import TABLES, Table
 from parcelvoice.session import in_parallel, small_table
@@ -92,6 +93,7 @@ def load_tables(warehouse: Warehouse, tables: Layer) -> dict[str, int]:
     return _counted(dict(in_parallel(warehouse.spark, load, TABLES)))
 
 
+@job
 def lake_to_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the CSV exports of a lake folder into staging, and show which tables were loaded and which skipped."""
     counts = load_lake(Warehouse.at(spark, warehouse_dir), data_dir)

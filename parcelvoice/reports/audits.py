@@ -6,12 +6,12 @@ from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.conversions import parse_time
-from parcelvoice.functions.measures import first_match
-from parcelvoice.functions.text import unaccented_lower
+from parcelvoice.functions.text import byte_length, unaccented_lower
 from parcelvoice.operators.core import Layer, rejected_rows
 from parcelvoice.schema import TABLES, TIME
 from parcelvoice.session import small_table
@@ -69,17 +69,28 @@ def _cells(spark: SparkSession, staging: Layer) -> tuple[DataFrame, DataFrame]:
     return _numbered(spark, columns, "table_name string, column_name string"), _union(cells)
 
 
+@job
 def column_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, empty values and bytes of every staging column: control totals to hold a load against its source."""
-    columns, cells = _cells(spark, open_staging(spark, data_dir))
-    sizes = cells.groupBy("subject").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(value = '') AS empty_count"),
-        F.expr("sum(octet_length(value)) AS byte_count"),
+    """Rows, missing values and bytes of every staging column: control totals to hold a load against its source."""
+    staging = open_staging(spark, data_dir)
+
+    def totals(table_name: str, column_name: str) -> Column:
+        size = F.zeroifnull(byte_length(column_name))
+        return F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(column_name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(size == 0).alias("empty_count"),
+            F.zeroifnull(F.sum(size)).alias("byte_count"),
+        )
+
+    return _union(
+        staging[table.name].select(F.inline(F.array(*(totals(table.name, name) for name in table.columns))))
+        for table in TABLES
     )
-    return columns.join(sizes, "subject", "left").drop("subject").fillna(0)
 
 
+@job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staging column: missing, distinct and padded values, the longest and the most frequent."""
     columns, cells = _cells(spark, open_staging(spark, data_dir))
@@ -103,6 +114,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.join(profiles, "subject", "left").drop("subject").fillna(0, counts)
 
 
+@job
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated rows and conflicting keys per table. Both silently multiply rows in the marts."""
     staging = open_staging(spark, data_dir)
@@ -139,16 +151,22 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.join(findings, "subject", "left").drop("subject").fillna(0)
 
 
+@job
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count foreign keys that are missing or lead nowhere, which the marts fill with '' and 0.
 
     Children and parents meet in an aggregation rather than a join, so a hot key shrinks before it is shuffled.
     """
     staging = open_staging(spark, data_dir)
+
+    def keys(number: int, table: str, column: str, is_child: int) -> DataFrame:
+        key = F.coalesce(column, F.lit("")).alias("key")
+        return staging[table].select(F.lit(number).alias("subject"), key, F.lit(is_child).alias("is_child"))
+
     mentions = _union(
-        staging[table].selectExpr(f"{number} AS subject", f"coalesce({column}, '') AS key", f"{is_child} AS is_child")
+        keys(number, *side)
         for number, link in enumerate(FOREIGN_KEYS)
-        for table, column, is_child in [(link.child_table, link.child_column, 1), (link.parent_table, link.parent_column, 0)]
+        for side in [(link.child_table, link.child_column, 1), (link.parent_table, link.parent_column, 0)]
     )
     findings = (
         mentions.groupBy("subject", "key")
@@ -166,6 +184,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.join(findings, "subject", "left").drop("subject").fillna(0)
 
 
+@job
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each distinct time text in staging is read, and how often it occurs. Each text is parsed once."""
     staging = open_staging(spark, data_dir)
@@ -179,6 +198,7 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("raw_value", parse_time(F.col("raw_value")).alias("parsed_at"), "occurrences")
 
 
+@job
 def conversion_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every staging value that cannot take its core type, by table, column and reason."""
     staging = open_staging(spark, data_dir)
@@ -198,52 +218,24 @@ def timeline_breaches(orders: DataFrame) -> DataFrame:
     return breaches.groupBy("order_id", "rule").agg(F.count("*").alias("row_count"))
 
 
+@job
 def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List orders whose milestones are out of sequence or contradict their status, and so distort delivery figures."""
     return timeline_breaches(open_core(spark, data_dir)["orders"])
 
 
-def payment_gaps(items: DataFrame, payments: DataFrame, tolerance_cents: int = 1) -> DataFrame:
-    """Orders whose distinct payments differ from their distinct items' prices and freight. Sums are in whole cents."""
-
-    def cents(amount: str) -> str:
-        return f"bigint(rint({amount} * 100))"
-
-    billed = items.distinct().selectExpr("order_id", f"{cents('price')} + {cents('freight_value')} AS billed")
-    paid = payments.distinct().selectExpr("order_id", f"{cents('payment_value')} AS paid")
-    totals = (
-        billed.unionByName(paid, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.sum("billed").alias("billed_cents"), F.sum("paid").alias("paid_cents"))
-    )
-    gap = F.zeroifnull("paid_cents") - F.zeroifnull("billed_cents")
-    finding = first_match(
-        [
-            (F.isnull("billed_cents"), "no_items"),
-            (F.isnull("paid_cents"), "no_payment"),
-            (gap > tolerance_cents, "overpaid"),
-            (gap < -tolerance_cents, "underpaid"),
-        ]
-    )
-    return totals.withColumns({"gap_cents": gap, "finding": finding}).where("finding IS NOT NULL")
-
-
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose payments do not match what was billed."""
-    core = open_core(spark, data_dir)
-    return payment_gaps(core["order_items"], core["order_payments"])
-
-
 def canonical_places(customers: DataFrame) -> DataFrame:
     """Map each spelling of a state and city to the commonest that differs only in case, accents or padding."""
     spellings = customers.groupBy("customer_state", "customer_city").agg(F.count("*").alias("row_count"))
     folded = spellings.withColumns({name: F.trim(unaccented_lower(f"customer_{name}")) for name in ("state", "city")})
-    commonest = F.expr("min(struct(-row_count, customer_state, customer_city))").over(Window.partitionBy("state", "city"))
+    same_place = Window.partitionBy("state", "city")
+    commonest = F.min(F.struct(-F.col("row_count"), "customer_state", "customer_city")).over(same_place)
     return folded.withColumn("commonest", commonest).selectExpr(
         *spellings.columns, "commonest.customer_state AS canonical_state", "commonest.customer_city AS canonical_city"
     )
 
 
+@job
 def canonical_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map variant spellings of a city to one name, so that regional figures are not split."""
     return canonical_places(open_core(spark, data_dir)["customers"])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelvoice.functions.dates import seconds_between
+from parcelvoice.catalog import job
+from parcelvoice.functions.dates import day_gap, first_day, seconds_between
 from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.functions.measures import band_from, first_match, percent, weighted_mean
 from parcelvoice.operators import facts, marts
@@ -42,6 +43,7 @@ def scores_per_delay_band(counted_mart: DataFrame) -> DataFrame:
     )
 
 
+@job
 def score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how review scores fall as deliveries miss the promised date."""
     return scores_per_delay_band(marts.delivery_impact_counted(open_core(spark, data_dir)))
@@ -64,6 +66,7 @@ def attribute_lateness(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+@job
 def late_order_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each late delivery to the seller, the carrier or both."""
     core = open_core(spark, data_dir)
@@ -86,7 +89,8 @@ def lane_figures(items: DataFrame) -> DataFrame:
     )
     in_lane, shipments = Window.partitionBy(*lane), F.sum("shipments")
     return (
-        histogram.withColumns({"reached": shipments.over(in_lane.orderBy("delivery_days")), "total": shipments.over(in_lane)})
+        histogram.withColumn("reached", shipments.over(in_lane.orderBy("delivery_days")))
+        .withColumn("total", shipments.over(in_lane))
         .groupBy(*lane)
         .agg(
             shipments.alias("shipments"),
@@ -98,6 +102,7 @@ def lane_figures(items: DataFrame) -> DataFrame:
     )
 
 
+@job
 def state_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare speed, lateness, freight and scores on each route from a seller's state to a buyer's."""
     core = open_core(spark, data_dir)
@@ -120,6 +125,7 @@ def costs_per_distance_band(items: DataFrame, bounds_km: tuple[int, ...] = DISTA
     )
 
 
+@job
 def distance_band_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what shipping distance costs in freight, days, lateness and review score."""
     core = open_core(spark, data_dir)
@@ -165,13 +171,14 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
+@job
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct, for each day and state, how many orders were under way and how many of them overdue."""
     return daily_backlog(facts.order_facts(open_core(spark, data_dir)))
 
 
 def scores_per_freight_decile(orders: DataFrame, freight_ratios: DataFrame) -> DataFrame:
-    """Rated, completed orders by exact decile of freight share. Equal shares stay together, so a decile can be absent."""
+    """Rated, completed orders by exact decile of freight share. Ties stay together, so a decile can be absent."""
     rated = orders.where(IS_COMPLETED).where("review_score IS NOT NULL")
     shares = stash(
         rated.join(freight_ratios.where("freight_value_pct IS NOT NULL"), "order_id")
@@ -200,6 +207,7 @@ def scores_per_freight_decile(orders: DataFrame, freight_ratios: DataFrame) -> D
     )
 
 
+@job
 def score_by_freight_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether orders with a high freight share get worse reviews, also when they arrive on time."""
     core = open_core(spark, data_dir)
@@ -207,7 +215,7 @@ def score_by_freight_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_percentiles(orders: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Sketched percentiles of seconds per stage, by state and overall (null). Ranks are off by ``1 / accuracy`` at most."""
+    """Sketched percentiles of seconds per stage, by state and overall (null), within ``1 / accuracy`` in rank."""
     durations = (
         orders.where(IS_COMPLETED)
         .select("customer_state", *(seconds_between(*ends).alias(stage) for stage, ends in STAGES.items()))
@@ -223,6 +231,33 @@ def stage_percentiles(orders: DataFrame, accuracy: int = 2_000) -> DataFrame:
     return sketched.selectExpr("stage", "customer_state", "order_count", *found)
 
 
+@job
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of seller handling, carrier transit and whole delivery time per state."""
     return stage_percentiles(facts.order_facts(open_core(spark, data_dir)))
+
+
+def promise_margins(orders: DataFrame, kept_share: float = 0.9) -> DataFrame:
+    """Completed orders per state and quarter, with the ``spare_days`` that every promise could have done without.
+
+    With that many days less (more, if negative), ``kept_share`` of the orders still arrive by their promised date. The
+    exact percentile is over whole days, so its state stays small.
+    """
+    tolerated_delay = F.expr(f"percentile_disc({kept_share}) WITHIN GROUP (ORDER BY days_delay)")
+    return (
+        orders.where(IS_COMPLETED)
+        .groupBy("customer_state", first_day("purchased_at", "quarter").alias("quarter"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.avg(day_gap("purchased_at", "promised_at")).alias("avg_promised_days"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            percent(F.sum("is_late"), F.count("*")).alias("late_pct"),
+            (-tolerated_delay).cast("long").alias("spare_days"),
+        )
+    )
+
+
+@job
+def promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per state and quarter by how many days delivery promises are too cautious or too bold."""
+    return promise_margins(facts.order_facts(open_core(spark, data_dir)))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import SECONDS_PER_DAY, day_gap, first_day, seconds_between
 from parcelvoice.functions.lexicon import HIGH_SCORE, LOW_SCORE
 from parcelvoice.functions.measures import first_match, percent, percent_true
@@ -35,19 +36,46 @@ def return_rates(orders: DataFrame, within_days: int = 180) -> DataFrame:
     )
     late, score = F.col("is_late"), F.col("review_score")
     delivery = first_match([(late == 1, "late"), (late == 0, "on_time")], "not_completed")
-    rating = first_match([(score.isNull(), "none"), (score <= LOW_SCORE, "low"), (score >= HIGH_SCORE, "high")], "middle")
-    return buyers.groupBy(first_day("first_at", "quarter").alias("cohort"), delivery.alias("delivery"), rating.alias("rating")).agg(
+    ratings = [(score.isNull(), "none"), (score <= LOW_SCORE, "low"), (score >= HIGH_SCORE, "high")]
+    cohort = first_day("first_at", "quarter").alias("cohort")
+    return buyers.groupBy(cohort, delivery.alias("delivery"), first_match(ratings, "middle").alias("rating")).agg(
         F.count("*").alias("buyers"),
         F.count_if("returned").alias("returned_buyers"),
         percent_true(F.col("returned")).alias("return_pct"),
     )
 
 
+@job
 def repeat_purchase_by_first_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how a late or badly rated first order changes a buyer's chance of coming back."""
     return return_rates(facts.order_facts(open_core(spark, data_dir)))
 
 
+def cohort_activity(orders: DataFrame) -> DataFrame:
+    """Buyers by the quarter of their first order and each quarter in which they ordered.
+
+    The windows see one row per buyer or cohort and quarter, however many orders a buyer has.
+    """
+    quarter = first_day("purchased_at", "quarter").alias("quarter")
+    quarters_later = (F.year("quarter") - F.year("cohort")) * 4 + F.quarter("quarter") - F.quarter("cohort")
+    return (
+        orders.where("buyer_id != ''")
+        .select("buyer_id", quarter)
+        .distinct()
+        .withColumn("cohort", F.min("quarter").over(Window.partitionBy("buyer_id")))
+        .groupBy("cohort", quarters_later.alias("quarters_later"))
+        .agg(F.count("*").alias("active_buyers"))
+        .withColumn("cohort_buyers", F.max("active_buyers").over(Window.partitionBy("cohort")))
+        .withColumn("retention_pct", percent("active_buyers", "cohort_buyers"))
+    )
+
+
+@job
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each quarter's new buyers, and show how many of them order again in every later quarter."""
+    return cohort_activity(facts.order_facts(open_core(spark, data_dir)))
+
+
 def lead_funnel(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Leads by channel and quarter of their first contact. The median is over whole days, so its state stays small."""
     earliest = "min(struct(first_contact_date IS NULL, first_contact_date, origin IS NULL, origin)) AS first"
@@ -68,6 +96,7 @@ def lead_funnel(leads: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
+@job
 def lead_conversion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many marketing leads become sellers, and how fast, per channel and quarter."""
     core = open_core(spark, data_dir)
@@ -76,7 +105,8 @@ def lead_conversion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_months(deals: DataFrame, items: DataFrame, days: int = 180) -> DataFrame:
     """Per won seller, its trade in the first ``days`` after it was first won."""
-    wins = deals.where("seller_id != '' AND won_date IS NOT NULL").groupBy("seller_id").agg(F.min("won_date").alias("won_at"))
+    dated = deals.where("seller_id != '' AND won_date IS NOT NULL")
+    wins = dated.groupBy("seller_id").agg(F.min("won_date").alias("won_at"))
     is_early = seconds_between("won_at", "purchased_at").between(0, days * SECONDS_PER_DAY - 1)
     early = lookup(items, wins, "seller_id", "inner").where(is_early)
     trade = (
@@ -93,6 +123,7 @@ def first_months(deals: DataFrame, items: DataFrame, days: int = 180) -> DataFra
     return wins.join(trade, "seller_id", "left").fillna(0, ["order_count", "revenue"])
 
 
+@job
 def won_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow newly won sellers through their first 180 days: sales, punctuality and review scores."""
     core = open_core(spark, data_dir)

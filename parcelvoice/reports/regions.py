@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
+from parcelvoice.functions.conversions import empty_to_null
 from parcelvoice.functions.dates import first_day
 from parcelvoice.functions.measures import percent, weighted_mean
 from parcelvoice.operators import facts
@@ -43,6 +45,7 @@ def rates_per_city(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> D
     )
 
 
+@job
 def regional_logistics_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the regional figures as true rates per order, without multiplied rows or zero-filled scores."""
     core = open_core(spark, data_dir)
@@ -57,7 +60,7 @@ def reach(items: DataFrame, precision_bits: int = 14) -> DataFrame:
     counted_ids = {"approx_orders": "order_id", "approx_buyers": "buyer_id", "approx_sellers": "seller_id"}
     cells = items.groupBy("customer_state", first_day("purchased_at", "month").alias("month")).agg(
         F.count("*").alias("item_count"),
-        *(F.expr(f"hll_sketch_agg(nullif({key}, ''), {precision_bits}) AS {name}") for name, key in counted_ids.items()),
+        *(F.hll_sketch_agg(empty_to_null(F.col(key)), precision_bits).alias(name) for name, key in counted_ids.items()),
     )
     return cells.cube("customer_state", "month").agg(
         F.sum("item_count").alias("item_count"),
@@ -65,6 +68,7 @@ def reach(items: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
+@job
 def approx_regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct orders, buyers and sellers by state and month, with totals, for dashboard filters."""
     return reach(facts.sold_items(open_core(spark, data_dir)))
@@ -76,7 +80,7 @@ def distance_savings(items: DataFrame, min_saving_km: float = 100) -> DataFrame:
     sourced = items.where("product_id != '' AND seller_lat IS NOT NULL")
     routes = stash(counted(sourced, "product_id", "customer_state", *ends, "distance_km"), "routes")
     sellers = routes.selectExpr("product_id", "seller_lat AS lat", "seller_lng AS lng").distinct()
-    measured = routes.where("distance_km IS NOT NULL").withColumnsRenamed({"customer_lat": "lat", "customer_lng": "lng"})
+    measured = routes.dropna(subset="distance_km").withColumnsRenamed({"customer_lat": "lat", "customer_lng": "lng"})
     destination = ["product_id", "lat", "lng"]
     nearest = nearest_site_km(measured.select(*destination).distinct(), sellers, "product_id")
 
@@ -93,6 +97,7 @@ def distance_savings(items: DataFrame, min_saving_km: float = 100) -> DataFrame:
     )
 
 
+@job
 def nearer_seller_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per state how much shipping distance the nearest seller of the same product would have saved."""
     core = open_core(spark, data_dir)
@@ -120,7 +125,8 @@ def troubled_zones(
     return lookup(members.select("zip_prefix", "cluster"), zones, "cluster").drop("cluster")
 
 
+@job
 def late_delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join neighbouring zip prefixes with frequent late deliveries into problem zones, across city and state borders."""
+    """Join neighbouring zip prefixes with frequent late deliveries into zones, across city and state borders."""
     core = open_core(spark, data_dir)
     return troubled_zones(facts.order_facts(core), facts.zip_centres(core["geolocation"]))

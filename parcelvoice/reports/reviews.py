@@ -5,25 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import first_day
 from parcelvoice.functions.lexicon import NEGATIVE, POSITIVE, SHORTAGE, WRONG_ITEM
-from parcelvoice.functions.measures import band_from, percent, percent_true, round2
+from parcelvoice.functions.measures import band_from, first_match, percent, percent_true, round2
 from parcelvoice.operators import facts, marts
 from parcelvoice.operators.core import Layer
 from parcelvoice.operators.facts import IS_COMPLETED
-from parcelvoice.operators.joins import COPIES, counted, lookup, lookup_counted
-from parcelvoice.operators.reviews import IS_RATED, label_reviews, rated_reviews, scores_per_order
+from parcelvoice.operators.joins import COPIES, counted, lookup
+from parcelvoice.operators.reviews import label_reviews, rated_reviews, scores_per_order
 from parcelvoice.sources.tables import open_core
 
 TOPIC = "customer_feedback_topic"
 IS_NEGATIVE = f"sentiment_category = '{NEGATIVE}'"
 DASHBOARD_FILTERS = ("customer_state", "category_english", TOPIC)
 BASKET_BOUNDS = (1, 2, 3, 5, 10)
-ATTRIBUTE_BOUNDS = {
-    "photos": ("product_photos_qty", (0, 2, 4, 7)),
-    "description": ("product_description_lenght", (0, 250, 500, 1000, 2000)),
-    "weight": ("product_weight_g", (0, 500, 2000, 10000)),
-}
 
 
 def _sentiment_mart(core: Layer) -> DataFrame:
@@ -42,6 +38,7 @@ def ratings_per_year(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+@job
 def yearly_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and mean review score per year: the quick check that a refresh gave sensible data."""
     core = open_core(spark, data_dir)
@@ -77,6 +74,7 @@ def sentiment_cube(counted_mart: DataFrame) -> DataFrame:
     )
 
 
+@job
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the sentiment figures for every dashboard filter on state, category and topic."""
     return sentiment_cube(_sentiment_mart(open_core(spark, data_dir)))
@@ -108,6 +106,7 @@ def ratings_per_month(reviews: DataFrame) -> DataFrame:
     )
 
 
+@job
 def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track review scores by month, over a rolling quarter and against the year before."""
     return ratings_per_month(open_core(spark, data_dir)["order_reviews"])
@@ -132,6 +131,7 @@ def main_complaints(counted_mart: DataFrame, top: int = 3) -> DataFrame:
     ).where(F.col("topic_rank") <= top)
 
 
+@job
 def top_complaints_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each product category's three main complaints, and compare them with the whole marketplace."""
     return main_complaints(_sentiment_mart(open_core(spark, data_dir)))
@@ -147,11 +147,12 @@ def warehouse_errors(orders: DataFrame, baskets: DataFrame, reviews: DataFrame)
             F.bool_or(F.col(TOPIC) == WRONG_ITEM.label).alias("wrong_item"),
         )
     )
+    basket_size = band_from(F.col("item_count"), BASKET_BOUNDS).alias("min_items")
     return (
         orders.where(IS_COMPLETED)
         .join(baskets, "order_id")
         .join(complaints, "order_id")
-        .groupBy(band_from(F.col("item_count"), BASKET_BOUNDS).alias("min_items"), F.expr("seller_count > 1 AS multi_seller"))
+        .groupBy(basket_size, F.expr("seller_count > 1 AS multi_seller"))
         .agg(
             F.expr("count(*) AS order_count"),
             F.expr("count_if(shortage) AS shortage_orders"),
@@ -161,60 +162,22 @@ def warehouse_errors(orders: DataFrame, baskets: DataFrame, reviews: DataFrame)
     )
 
 
+@job
 def shortage_by_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complaints of missing or wrong items grow with basket size and with orders split across sellers."""
     core = open_core(spark, data_dir)
     return warehouse_errors(facts.order_facts(core), facts.baskets(core["order_items"]), core["order_reviews"])
 
 
-def scores_per_attribute_band(core: Layer) -> DataFrame:
-    """The rated rows of the quality mart by category and attribute band, summed per product before they are banded."""
-    scores = scores_per_order(core["order_reviews"].where(IS_RATED))
-    products = (
-        lookup(core["order_items"], scores, "order_id", "inner")
-        .groupBy("product_id")
-        .agg(F.sum("reviews").alias("reviews"), F.sum("score_sum").alias("score_sum"))
-    )
-    kept = ["product_category", "product_id", "rows", "score_sum"]
-    bands = (
-        lookup_counted(products, marts.product_listings(core), "product_id")
-        .select(
-            F.expr("coalesce(category_english, '') AS product_category"),
-            "product_id",
-            F.expr(f"reviews * {COPIES} AS rows"),
-            F.expr(f"double(score_sum) * {COPIES} AS score_sum"),
-            *(band_from(F.col(column), bounds).alias(name) for name, (column, bounds) in ATTRIBUTE_BOUNDS.items()),
-        )
-        .unpivot(kept, list(ATTRIBUTE_BOUNDS), "attribute", "band_from")
-        .groupBy("product_category", "attribute", "band_from")
-        .agg(
-            F.expr("sum(rows) AS row_count"),
-            F.expr("count(DISTINCT product_id) AS product_count"),
-            F.expr("sum(score_sum) AS score_sum"),
-        )
-    )
-    category = Window.partitionBy("product_category", "attribute")
-    return bands.withColumns(
-        {
-            "avg_score": F.expr("score_sum / row_count"),
-            "category_avg_score": F.sum("score_sum").over(category) / F.sum("row_count").over(category),
-        }
-    ).drop("score_sum")
-
-
-def score_by_product_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate photo count, description length and weight to review scores within each product category."""
-    return scores_per_attribute_band(open_core(spark, data_dir))
-
-
 def weekly_spikes(
     reviews: DataFrame, orders: DataFrame, base_weeks: int = 8, min_complaints: int = 3, factor: int = 2
 ) -> DataFrame:
     """Complaints per state, week and topic; a spike is over ``factor`` times their share in the weeks before."""
     states = orders.select("order_id", "customer_state")
+    week = first_day("review_answer_timestamp", "week").alias("week_start")
     weeks = (
         lookup(label_reviews(reviews.distinct()), states, "order_id", defaults={"customer_state": ""})
-        .groupBy("customer_state", first_day("review_answer_timestamp", "week").alias("week_start"), TOPIC, "sentiment_category")
+        .groupBy("customer_state", week, TOPIC, "sentiment_category")
         .agg(F.count("*").alias("complaints"))
     )
 
@@ -229,12 +192,46 @@ def weekly_spikes(
             "base_reviews": total(-7 * base_weeks, -1),
         }
     )
-    surge = f"CAST(complaints AS decimal(19)) * base_reviews > CAST(reviews AS decimal(19)) * base_complaints * {factor}"
-    flagged = compared.withColumn("is_spike", F.expr(f"complaints >= {min_complaints} AND {surge}"))
+    # The two shares are compared by exact cross products, which can pass 64 bits.
+    now = F.col("complaints").cast("decimal(19)") * F.col("base_reviews")
+    before = F.col("base_complaints").cast("decimal(19)") * F.col("reviews")
+    flagged = compared.withColumn("is_spike", (F.col("complaints") >= min_complaints) & (now > before * factor))
     return flagged.where(IS_NEGATIVE).drop("sentiment_category")
 
 
+@job
 def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the weeks in which a complaint topic surges in a state against the eight weeks before."""
     core = open_core(spark, data_dir)
     return weekly_spikes(core["order_reviews"], facts.order_facts(core))
+
+
+def scores_per_answer_timing(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rated reviews of known orders, by where the parcel was when the buyer answered."""
+    answered = F.col("review_answer_timestamp")
+    has_arrived = F.col("delivered_at") <= answered
+    timing = first_match(
+        [
+            (has_arrived & (F.col("delivered_at") > F.col("promised_at")), "arrived_late"),
+            (has_arrived, "arrived_on_time"),
+            (answered > F.col("promised_at"), "waiting_overdue"),
+        ],
+        "waiting_not_due",
+    )
+    return (
+        lookup(label_reviews(rated_reviews(reviews)), orders.drop("review_score"), "order_id", "inner")
+        .groupBy(timing.alias("timing"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.avg("review_score").alias("avg_score"),
+            percent_true(F.expr(IS_NEGATIVE)).alias("negative_pct"),
+            F.count_if(F.col(TOPIC) == SHORTAGE.label).alias("shortage_complaints"),
+        )
+    )
+
+
+@job
+def score_by_answer_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many bad scores and "not received" complaints come from buyers who were asked before delivery."""
+    core = open_core(spark, data_dir)
+    return scores_per_answer_timing(core["order_reviews"], facts.order_facts(core))

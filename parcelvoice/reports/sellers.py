@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import first_day
 from parcelvoice.functions.measures import PRIOR_ORDERS, percent, smoothed_rating
 from parcelvoice.operators import facts, marts
@@ -42,6 +43,7 @@ def fair_scorecard(items: DataFrame, orders: DataFrame, prior_orders: int = PRIO
     )
 
 
+@job
 def seller_scorecard_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score sellers without the repeats and zero-filled scores of the quality mart."""
     core = open_core(spark, data_dir)
@@ -59,7 +61,8 @@ def best_and_worst(core: Layer, places: int = 5, min_orders: int = 3) -> DataFra
         .where(F.col("category_orders") >= min_orders)
     )
     rated = trading.join(marts.seller_scorecard(core), "seller_id").where("seller_bayesian_rating IS NOT NULL")
-    sides = rated.selectExpr("*", "stack(2, 'best', -seller_bayesian_rating, 'worst', seller_bayesian_rating) AS (side, merit)")
+    both_sides = "stack(2, 'best', -seller_bayesian_rating, 'worst', seller_bayesian_rating) AS (side, merit)"
+    sides = rated.selectExpr("*", both_sides)
     ranking = Window.partitionBy("product_category", "side").orderBy("merit", F.desc("category_orders"), "seller_id")
     return sides.select(
         "product_category",
@@ -72,6 +75,7 @@ def best_and_worst(core: Layer, places: int = 5, min_orders: int = 3) -> DataFra
     ).where(F.col("place") <= places)
 
 
+@job
 def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five best and five worst sellers of each product category, to reward or to look into."""
     return best_and_worst(open_core(spark, data_dir))
@@ -102,6 +106,7 @@ def slow_streaks(items: DataFrame, min_late_pct: int = 20, min_months: int = 3)
     )
 
 
+@job
 def slow_seller_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag sellers that miss their shipping deadlines month after month."""
     return slow_streaks(facts.sold_items(open_core(spark, data_dir)))
@@ -121,7 +126,7 @@ def ratings_as_of_purchase(items: DataFrame, reviews: DataFrame, prior_orders: i
 
     sums = ["reviews", "score_sum"]
     own = totals_as_of(sales, sellers_answers, ["seller_id"], "at", sums)
-    market = totals_as_of(sales, answers, [], "at", sums).select("at", F.try_divide("score_sum", "reviews").alias("mean"))
+    market = totals_as_of(sales, answers, [], "at", sums).selectExpr("at", "try_divide(score_sum, reviews) AS mean")
     return lookup(lookup(sales, own, ["seller_id", "at"]), market, "at").select(
         "order_id",
         "seller_id",
@@ -131,6 +136,7 @@ def ratings_as_of_purchase(items: DataFrame, reviews: DataFrame, prior_orders: i
     )
 
 
+@job
 def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the rating that each seller had when each order was placed, using no later review."""
     core = open_core(spark, data_dir)

@@ -1,6 +1,7 @@
 -- uses: order_facts zip_centres core_order_items core_products core_category_translation
 WITH sellers AS (
-    FROM raw_sellers QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY seller_state, seller_zip_code_prefix) = 1
+    FROM raw_sellers
+    QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY seller_state, seller_zip_code_prefix) = 1
 ), categories AS (
     SELECT product_id, min(product_category_name_english) AS english
     FROM core_products JOIN core_category_translation USING (product_category_name)

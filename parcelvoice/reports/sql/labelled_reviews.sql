@@ -1,6 +1,7 @@
 -- uses: core_order_reviews sentiment_terms topic_terms
 WITH lowered AS (
-    SELECT *, translate(coalesce(review_comment_message, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT *, translate(coalesce(review_comment_message, ''),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM core_order_reviews
 ), polar AS (
     SELECT *, coalesce(

@@ -1,6 +1,7 @@
 -- uses: labelled_reviews
 WITH mentions AS (
-    SELECT review_score, unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '\pL+'))) AS word
+    SELECT review_score,
+           unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '\pL+'))) AS word
     FROM (SELECT DISTINCT * FROM labelled_reviews)
     WHERE NOT EXISTS (FROM sentiment_terms WHERE polarity = 'Negative' AND contains(text, term))
 ), counts AS (

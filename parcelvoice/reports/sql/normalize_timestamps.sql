@@ -11,14 +11,16 @@ WITH cells AS (
     SELECT v, occurrences, CASE
         WHEN regexp_full_match(v, '\d{4}-\d\d-\d\d([ T]' || hh || ':' || mm || ':' || mm || '(\.\d+)?Z?)?')
             THEN try_cast(v[:19] AS TIMESTAMP)
-        WHEN regexp_full_match(v, '\d{4}-\d\d-\d\d[ T]' || hh || ':' || mm || ':' || mm || '(\.\d+)?[+-]' || hh || ':' || mm)
+        WHEN regexp_full_match(v, '\d{4}-\d\d-\d\d[ T]' || hh || ':' || mm || ':' || mm
+                                  || '(\.\d+)?[+-]' || hh || ':' || mm)
             THEN try_cast(v[:19] AS TIMESTAMP)
                  - to_minutes(if(v[-6] = '-', -1, 1) * (try_cast(v[-5:-4] AS INT) * 60 + try_cast(v[-2:] AS INT)))
         WHEN regexp_full_match(v, '\d\d/\d\d/\d{4}( ' || hh || ':' || mm || ':' || mm || ')?')
             THEN try_strptime(v, ['%d/%m/%Y', '%d/%m/%Y %H:%M:%S'])
         WHEN regexp_full_match(v, '\d{8}') THEN try_cast(v[:4] || '-' || v[5:6] || '-' || v[7:8] AS TIMESTAMP)
         WHEN regexp_full_match(v, '\d{8}' || hh || mm || mm)
-            THEN try_cast(v[:4] || '-' || v[5:6] || '-' || v[7:8] || ' ' || v[9:10] || ':' || v[11:12] || ':' || v[13:] AS TIMESTAMP)
+            THEN try_cast(v[:4] || '-' || v[5:6] || '-' || v[7:8]
+                          || ' ' || v[9:10] || ':' || v[11:12] || ':' || v[13:] AS TIMESTAMP)
         WHEN regexp_full_match(v, '\d{9,10}') THEN make_timestamp(try_cast(v AS BIGINT) * 1000000)
     END AS t
     FROM texts

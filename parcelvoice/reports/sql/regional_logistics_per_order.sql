@@ -5,7 +5,8 @@ WITH orders AS (
     FROM order_facts GROUP BY 1, 2
 ), items AS (
     SELECT customer_state, customer_city, avg(freight_value) AS avg_freight_value,
-           count(DISTINCT order_id) FILTER (seller_state NOT IN ('', customer_state) AND customer_state <> '') AS interstate
+           count(DISTINCT order_id) FILTER (seller_state NOT IN ('', customer_state) AND customer_state <> '')
+               AS interstate
     FROM item_facts JOIN order_facts USING (order_id) GROUP BY 1, 2
 )
 SELECT orders.*, avg_freight_value, coalesce(interstate, 0) / total_orders * 100 AS pct_interstate_orders

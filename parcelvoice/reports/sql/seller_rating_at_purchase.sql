@@ -1,6 +1,7 @@
 -- uses: item_facts
 WITH sales AS (
-    SELECT DISTINCT order_id, seller_id, purchased_at FROM item_facts JOIN order_facts USING (order_id) WHERE seller_id <> ''
+    SELECT DISTINCT order_id, seller_id, purchased_at
+    FROM item_facts JOIN order_facts USING (order_id) WHERE seller_id <> ''
 ), rated AS (
     SELECT DISTINCT *, review_answer_timestamp AS t FROM core_order_reviews WHERE review_score BETWEEN 1 AND 5
 ), market AS (

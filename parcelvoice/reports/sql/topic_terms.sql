@@ -2,7 +2,8 @@
 SELECT precedence, sentiment, label, unnest(string_split(terms, ', ')) AS term
 FROM (VALUES
     (1, 'Negative', 'Warehouse (Missing Items / Quantity Shortage)',
-     'não recebi, nao recebi, não veio, nao veio, faltando, faltou, incompleto, quantidade, apenas um, somente um, menos do que, menos que, produto a menos'),
+     'não recebi, nao recebi, não veio, nao veio, faltando, faltou, incompleto, quantidade, '
+     || 'apenas um, somente um, menos do que, menos que, produto a menos'),
     (2, 'Negative', 'Logistics (Delay)', 'atraso, demorou, prazo, entreg'),
     (3, 'Negative', 'Product Quality (Defect)', 'quebrado, estragado, defeito, danificado, pessima qualidade'),
     (4, 'Negative', 'Warehouse (Wrong Delivery)', 'errado, trocado, falta, incompleto'),

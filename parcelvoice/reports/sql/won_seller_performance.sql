@@ -1,8 +1,10 @@
 -- uses: core_closed_deals item_facts
 WITH wins AS (
-    SELECT seller_id, min(won_date) AS won_at FROM core_closed_deals WHERE seller_id <> '' GROUP BY 1 HAVING won_at IS NOT NULL
+    SELECT seller_id, min(won_date) AS won_at
+    FROM core_closed_deals WHERE seller_id <> '' GROUP BY 1 HAVING won_at IS NOT NULL
 ), early AS (
-    SELECT seller_id, order_id, purchased_at, review_score, sum(price) AS prices, count(*) AS n, sum(shipped_late) AS late
+    SELECT seller_id, order_id, purchased_at, review_score,
+           sum(price) AS prices, count(*) AS n, sum(shipped_late) AS late
     FROM wins JOIN item_facts USING (seller_id) JOIN order_facts USING (order_id)
     WHERE purchased_at >= won_at AND purchased_at < won_at + INTERVAL 180 DAY GROUP BY ALL
 )

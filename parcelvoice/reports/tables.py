@@ -4,48 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelvoice.catalog import job
 from parcelvoice.operators import facts, marts
 from parcelvoice.operators.reviews import label_reviews
 from parcelvoice.sources.tables import open_core
 
 
+@job
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each review Positive, Negative or Neutral by its Portuguese keywords, or else by its score."""
     labelled = label_reviews(open_core(spark, data_dir)["order_reviews"])
     return labelled.select("review_id", "order_id", "review_score", "sentiment_category")
 
 
+@job
 def review_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each review one of nine root-cause or praise topics."""
     labelled = label_reviews(open_core(spark, data_dir)["order_reviews"])
     return labelled.select("review_id", "order_id", "sentiment_category", "customer_feedback_topic")
 
 
+@job
 def order_primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order the English category of its first item."""
     return marts.primary_category(open_core(spark, data_dir))
 
 
+@job
 def order_freight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its freight as a percentage of its prices."""
     return marts.freight_ratio(open_core(spark, data_dir)["order_items"])
 
 
+@job
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each seller by orders, smoothed rating and late shipping rate, as the quality mart does."""
     return marts.seller_scorecard(open_core(spark, data_dir))
 
 
+@job
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per order, with buyer, region, score and lateness."""
     return facts.order_facts(open_core(spark, data_dir))
 
 
+@job
 def item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per sold item, with category, seller's location, missed deadline and distance."""
     return facts.item_facts(open_core(spark, data_dir))
 
 
+@job
 def zip_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """One robust location per zip prefix."""
     return facts.zip_centres(open_core(spark, data_dir)["geolocation"])

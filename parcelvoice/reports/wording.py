@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.lexicon import HIGH_SCORE, LOW_SCORE, NEGATIVE, PORTUGUESE, POSITIVE, Lexicon
 from parcelvoice.functions.text import composed_lower, contains_any, word_pairs, words
 from parcelvoice.operators.columns import computed_once
@@ -38,6 +39,7 @@ def term_hits(reviews: DataFrame, lexicon: Lexicon = PORTUGUESE) -> DataFrame:
     )
 
 
+@job
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each sentiment keyword: how often it fires, and how often the score contradicts it."""
     return term_hits(open_core(spark, data_dir)["order_reviews"])
@@ -65,6 +67,7 @@ def missed_words(reviews: DataFrame, lexicon: Lexicon = PORTUGUESE, top: int = 1
     return counts.orderBy(*order).limit(top).select("word", rank, "low_reviews", "high_reviews", "ratio")
 
 
+@job
 def lexicon_gap_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words most typical of low-scoring reviews that no negative keyword catches."""
     return missed_words(open_core(spark, data_dir)["order_reviews"])
@@ -89,6 +92,7 @@ def frequent_phrases(reviews: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+@job
 def approx_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent two-word phrases behind each complaint topic, with a bounded counting error."""
     return frequent_phrases(open_core(spark, data_dir)["order_reviews"])

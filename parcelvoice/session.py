@@ -34,9 +34,9 @@ DEFAULTS = {
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def get_session(app_name: str = "parcelvoice") -> SparkSession:
+def get_session(app_name: str = "parcelvoice", web_ui: bool = False) -> SparkSession:
     """The session for command-line runs. Master and sizing come from ``spark-submit``."""
-    return prepare(SparkSession.builder.appName(app_name).getOrCreate())
+    return prepare(SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate())
 
 
 def prepare(spark: SparkSession, defaults: dict[str, str] = DEFAULTS) -> SparkSession:

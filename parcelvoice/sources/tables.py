@@ -5,7 +5,7 @@ Raw tables are all-text Parquet copies of the exports, named ``raw_<table>.parqu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from parcelvoice.operators.core import Layer, typed
 from parcelvoice.schema import Table
@@ -17,6 +17,10 @@ def raw_path(data_dir: str, table: Table) -> str:
     return files.join(data_dir, f"raw_{table.name}.parquet")
 
 
+def raw_tables(spark: SparkSession, data_dir: str) -> Layer:
+    return Layer(lambda table: spark.read.schema(table.staging_schema).parquet(raw_path(data_dir, table)))
+
+
 def stored_staging(warehouse: Warehouse) -> Layer:
     return Layer(lambda table: warehouse.read(STAGING, table.name, table.staging_schema).select(*table.columns))
 
@@ -30,11 +34,7 @@ def open_staging(spark: SparkSession, data_dir: str) -> Layer:
     warehouse = Warehouse(spark, data_dir)
     if files.exists(spark, warehouse.path(STAGING)):
         return stored_staging(warehouse)
-
-    def read_raw(table: Table) -> DataFrame:
-        return spark.read.schema(table.staging_schema).parquet(raw_path(data_dir, table))
-
-    return Layer(read_raw)
+    return raw_tables(spark, data_dir)
 
 
 def open_core(spark: SparkSession, data_dir: str) -> Layer:

@@ -82,7 +82,10 @@ class Warehouse:
         """A table that a stream writes; empty before its first micro-batch."""
         return _read_or_empty(self.spark, self.path(layer, name), schema).drop("batch_id")
 
-    def keyed(self, layer: str, name: str, schema: StructType | str, key: Sequence[str], partition: Column) -> KeyedTable:
+    def keyed(
+        self, layer: str, name: str, schema: StructType | str, key: Sequence[str], partition: Column
+    ) -> KeyedTable:
+        """A table that is changed by ``key`` rather than replaced."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return KeyedTable(self.spark, self.path(layer, name), schema, key, partition)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelvoice.catalog import job
 from parcelvoice.schema import ORDERS, TABLES, Table
 from parcelvoice.session import cached, in_parallel
 from parcelvoice.sources import archives, drops
@@ -41,7 +42,8 @@ def history_table(warehouse: Warehouse, table: Table) -> DataFrame:
 def ingest_report(warehouse: Warehouse) -> DataFrame:
     """Per batch in the ledger: whether it was loaded or refused, and the rows that the history holds for it."""
     rows = (
-        history_table(warehouse, table).select("file_path", F.lit(table == ORDERS).alias("is_order")) for table in TABLES
+        history_table(warehouse, table).select("file_path", F.lit(table == ORDERS).alias("is_order"))
+        for table in TABLES
     )
     stored = (
         reduce(DataFrame.union, rows)
@@ -53,6 +55,7 @@ def ingest_report(warehouse: Warehouse) -> DataFrame:
     return outcomes.join(stored, "file_path", "left").fillna(0)
 
 
+@job
 def stream_archive_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import SECONDS_PER_DAY, day_gap, seconds_between
 from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.operators.core import to_core
@@ -67,6 +68,7 @@ def start_overdue_orders(warehouse: Warehouse, staged: DataFrame, pace: Pace = P
     return start(versions.writeStream.outputMode("update").foreachBatch(update), warehouse, OVERDUE, pace)
 
 
+@job
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -105,6 +107,7 @@ def start_late_delivery_alerts(
     return start(alerts.writeStream.foreachBatch(append), warehouse, ALERTS, pace)
 
 
+@job
 def stream_late_order_reviews(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelvoice.catalog import job
 from parcelvoice.functions.dates import first_day
 from parcelvoice.operators import facts, marts
 from parcelvoice.operators.core import Layer, rejected_rows, to_core
@@ -33,15 +34,20 @@ def start_sentiment_mart(warehouse: Warehouse, staged: DataFrame, core: Layer, p
         reviews = to_core(arrived, ORDER_REVIEWS)
         # Narrowing the context to this micro-batch's orders spares shuffling all of it.
         relevant = context.join(arrived.select("order_id").distinct(), "order_id", "semi")
-        outputs = [
-            (ANALYTICS, expand(marts.review_sentiment_counted(reviews, relevant), "review_id")),
-            (QUARANTINE, rejected_rows(arrived, ORDER_REVIEWS).hint("rebalance")),
-        ]
-        in_parallel(warehouse.spark, lambda out: warehouse.append_batch(out[0], SENTIMENT_MART, out[1], batch_id), outputs)
+        rows = {
+            ANALYTICS: expand(marts.review_sentiment_counted(reviews, relevant), "review_id"),
+            QUARANTINE: rejected_rows(arrived, ORDER_REVIEWS).hint("rebalance"),
+        }
+
+        def store(layer: str) -> None:
+            warehouse.append_batch(layer, SENTIMENT_MART, rows[layer], batch_id)
+
+        in_parallel(warehouse.spark, store, rows)
 
     return start(staged.writeStream.foreachBatch(append), warehouse, SENTIMENT_MART, pace)
 
 
+@job
 def stream_sentiment_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -83,6 +89,7 @@ def start_daily_topics(warehouse: Warehouse, staged: DataFrame, core: Layer, pac
     return start(counts.writeStream.outputMode("update").foreachBatch(upsert), warehouse, DAILY_TOPICS, pace)
 
 
+@job
 def stream_daily_topics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -148,6 +155,7 @@ def start_seller_scorecard(warehouse: Warehouse, staged: DataFrame, core: Layer,
     return start(events.writeStream.foreachBatch(update), warehouse, SCORECARD, pace)
 
 
+@job
 def stream_seller_scorecard(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

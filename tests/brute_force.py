@@ -130,7 +130,10 @@ class Drops:
         for folder, batches in self.loadable.items():
             snapshots = [(batch.name, batch.tables["orders"]) for batch in batches if "orders" in batch.tables]
             for order in {row[0] for _, records in snapshots for row in records}:
-                seen = [(name, min((r[2] for r in records if r[0] == order), default=None)) for name, records in snapshots]
+                seen = [
+                    (name, min((row[2] for row in records if row[0] == order), default=None))
+                    for name, records in snapshots
+                ]
                 runs = [next(run) for _, run in groupby(seen, key=lambda step: step[1])]
                 for (first, status), (after, next_status) in pairwise([*runs, (None, None)]):
                     if status is not None:

@@ -107,7 +107,8 @@ def untidy_market(seed: int = 7, order_count: int = 420) -> dict[str, list[list]
 
     for _ in range(60):
         lead, contacted = key("m", 45), later(start, 0, 300)
-        tables["mql"].append([lead, time(None if chance(0.15) else contacted), "page", pick(["ads", "unknown", "", None])])
+        contact = time(None if chance(0.15) else contacted)
+        tables["mql"].append([lead, contact, "page", pick(["ads", "unknown", "", None])])
         if chance(0.4):
             won = time(None if chance(0.15) else start + timedelta(days=5 * random_.randrange(60)))
             labels = [pick(["", None, "retail"]) for _ in range(8)]
@@ -124,8 +125,13 @@ def snapshot(market: dict[str, list[list]], without: tuple[str, ...] = ()) -> di
 
 
 def orders_export(**statuses: str | list[str]) -> dict[str, bytes]:
-    listed = ((order, status) for order, found in statuses.items() for status in ([found] if isinstance(found, str) else found))
-    return {ORDERS.file_name: export(ORDERS, [[order, "c1", status, "2023-01-01", "", "", "", "soon"] for order, status in listed])}
+    """An export with one record for each status given for an order."""
+    records = [
+        [order, "c1", status, "2023-01-01", "", "", "", "soon"]
+        for order, given in statuses.items()
+        for status in ([given] if isinstance(given, str) else given)
+    ]
+    return {ORDERS.file_name: export(ORDERS, records)}
 
 
 def untidy_drops() -> dict[str, bytes]:
@@ -135,6 +141,8 @@ def untidy_drops() -> dict[str, bytes]:
     sound = zipped(snapshot(first))
     wrong_checksum = zipped({"sellers.csv": b"seller_id\nabcdef\n"}, zipfile.ZIP_STORED).replace(b"abcdef", b"abcdeX")
     reviews = ORDER_REVIEWS.file_name
+    awkward_reviews = '\ufefforder_id,review_id\r\n\r\n"o,1","a\r\n""b""\\"\nNA\n""\n x ,null'
+    bad_exports = {"sellers.csv": "seller_city\nsão\n".encode("latin-1"), "mql.csv": b"mql_id\n1,2\n"}
     return {
         "drops/steady/Funnel_1.zip": sound,
         "drops/steady/Funnel_2.zip": zipped({**snapshot(second), "mql.csv": b"mql_id,mql_id\n"}),
@@ -157,10 +165,8 @@ def untidy_drops() -> dict[str, bytes]:
         "drops/absolute/Funnel_1.zip": zipped({"/stray.csv": b""}),
         "drops/hollow/Funnel_1.zip": zipped({}),
         "drops/none/Funnel-1.zip": sound,
-        "drops/../lója 1%/Funnel_.zip": zipped([("a", b"1"), ("a/b", b"22"), ("./a", b"333"), ("a..b", b""), ("x.gz", b"5")]),
-        "Funnel_top.zip": zipped({reviews: '﻿order_id,review_id\r\n\r\n"o,1","a\r\n""b""\\"\nNA\n""\n x ,null'.encode()}),
+        "drops/../lója 1%/Funnel_.zip": zipped({"a": b"1", "a/b": b"22", "./a": b"333", "a..b": b"", "x.gz": b"5"}),
+        "Funnel_top.zip": zipped({reviews: awkward_reviews.encode()}),
         "drops/flawed/Funnel_1.zip": zipped({reviews: b'review_id\n"open', "orders.csv": b"", "mql.csv": b"MQL_ID\n"}),
-        "drops/flawed/Funnel_2.zip": zipped(
-            {reviews: b"review_id\nkept\n", "sellers.csv": "seller_city\nsão\n".encode("latin-1"), "mql.csv": b"mql_id\n1,2\n"}
-        ),
+        "drops/flawed/Funnel_2.zip": zipped({reviews: b"review_id\nkept\n", **bad_exports}),
     }

@@ -65,12 +65,17 @@ def zipped(members: Mapping[str, bytes] | Iterable[tuple[str, bytes]], method: i
     return packed.getvalue()
 
 
-def in_sql(data_dir: str, name: str) -> pa.Table:
-    """The result of a plain SQL statement on a folder of raw tables."""
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement on a folder of raw tables."""
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.register(f"raw_{table.name}", pq.read_table(Path(data_dir) / f"raw_{table.name}.parquet"))
-        return connection.sql(plain_sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def in_sql(data_dir: str, name: str) -> pa.Table:
+    """The result called ``name``, as its plain SQL gives it."""
+    return run_sql(data_dir, plain_sql.statement(name))
 
 
 def rows(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:

@@ -45,7 +45,9 @@ def test_readable_files(content, expected):
     assert read(content) == expected
 
 
-@pytest.mark.parametrize("content", [b"", b"\n", b"a,c\n", b"A\n", b"a,a\n", b"a\n1,\n", b'a\n"1\n', b'a\n"1""', b"a\ns\xe3o"])
+@pytest.mark.parametrize(
+    "content", [b"", b"\n", b"a,c\n", b"A\n", b"a,a\n", b"a\n1,\n", b'a\n"1\n', b'a\n"1""', b"a\ns\xe3o"]
+)
 def test_bad_files(content):
     with pytest.raises(BadCsv):
         read(content)
@@ -118,7 +120,8 @@ def test_a_load_replaces_present_tables_and_keeps_missing_ones(spark, warehouse,
     (next_lake / "old" / "mql.csv").write_bytes(export(MQL, []))
     (next_lake / "sellers.csv").write_bytes(export(SELLERS, []))
     report = lake_to_staging(spark, str(next_lake), warehouse.root)
-    assert_same_rows(report.where("table_name IN ('sellers', 'mql')"), [("sellers", "loaded", 0), ("mql", "skipped", None)])
+    outcomes = [("sellers", "loaded", 0), ("mql", "skipped", None)]
+    assert_same_rows(report.where("table_name IN ('sellers', 'mql')"), outcomes)
     assert_same_rows(warehouse.read(STAGING, "mql"), RECORDS[:2])
 
 

@@ -41,7 +41,8 @@ def test_delivery_percentiles(spark, data_dir):
     expected = {}
     for stage, (start, end) in STAGES.items():
         timed = orders.assign(seconds=(orders[end] - orders[start]).dt.total_seconds()).query("seconds >= 0")
-        expected |= {(stage, state): group.seconds for state, group in [(None, timed), *timed.groupby("customer_state")]}
+        for state, group in [(None, timed), *timed.groupby("customer_state")]:
+            expected[stage, state] = group.seconds
 
     found = approx_delivery_percentiles(spark, data_dir).collect()
     assert len(found) == len(expected)
@@ -63,7 +64,8 @@ def test_complaint_phrases(spark, data_dir):
                 totals[review["customer_feedback_topic"]] += 1
 
     found = approx_complaint_phrases(spark, data_dir).collect()
-    assert {row[:2] for row in found} >= {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} > set()
+    frequent = {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]}
+    assert frequent and frequent <= {row[:2] for row in found}
     for topic, phrase, estimate, total in found:
         assert total == totals[topic] and counts[topic, phrase] >= 0.005 * total
         assert estimate == pytest.approx(counts[topic, phrase], abs=0.0025 * total)

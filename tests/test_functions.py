@@ -91,7 +91,9 @@ def test_bands_include_their_lower_bound(apply):
 
 def test_gaps_count_midnights_and_ignore_clock_changes(spark):
     times = spark.range(1).select(utc("2022-09-10 23:50:00").alias("a"), utc("2022-09-11 00:10:00").alias("b"))
-    gaps = times.select(day_gap("a", "b"), day_gap("b", "a"), seconds_between("a", "b"), late_flag("b", "a"), late_flag("a", "a"))
+    gaps = times.select(
+        day_gap("a", "b"), day_gap("b", "a"), seconds_between("a", "b"), late_flag("b", "a"), late_flag("a", "a")
+    )
     assert gaps.first() == (1, -1, 1200, 1, 0)
 
 

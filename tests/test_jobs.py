@@ -9,18 +9,13 @@ from tests.brute_force import Drops
 from tests.support import assert_same_rows, in_sql, rows
 
 JOBS = catalog.jobs()
-STATEMENTS = {name: name for name in JOBS if name in plain_sql.names()} | {
-    "stream_sentiment_mart": "mart_review_sentiment",
-    "stream_daily_topics": "daily_topics",
-    "stream_overdue_orders": "overdue_orders",
-    "stream_late_order_reviews": "late_delivery_alerts",
-    "stream_seller_scorecard": "seller_scorecard",
-}
+SQL_JOBS = [name for name in JOBS if name in plain_sql.names()]
 ARCHIVE_JOBS = [name for name in JOBS if hasattr(Drops, name)]
 
 # These report on a fixed list of things, whatever the data. All other jobs give no rows for no input.
 ROWS_WITHOUT_INPUT = {
     "daily_refresh": 26,
+    "table_refresh": 26,
     "lake_to_staging": 11,
     "transform_to_core": 11,
     "strict_core_load": 11,
@@ -49,9 +44,9 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "untidy_dir"])
-@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("job", SQL_JOBS)
 def test_job_matches_plain_sql(request, results, job, data):
-    actual, expected = results[job, data].result(), in_sql(request.getfixturevalue(data), STATEMENTS[job])
+    actual, expected = results[job, data].result(), in_sql(request.getfixturevalue(data), job)
     assert expected.num_rows > 0
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual, expected)

@@ -21,7 +21,8 @@ def test_fetching_leaves_exact_copies_and_nothing_else(spark, warehouse, untidy_
     fetch_latest_archive(spark, untidy_dir, warehouse.root)
     fetched = (batch for batch in Drops(untidy_dir).latest if batch.content)
     lake = warehouse.path("lake")
-    assert lake_files(warehouse) == {f"{folder_place(lake, batch.folder)}/{batch.name}": batch.content for batch in fetched}
+    copies = {f"{folder_place(lake, batch.folder)}/{batch.name}": batch.content for batch in fetched}
+    assert lake_files(warehouse) == copies
 
 
 def test_unpacking_stays_inside_each_folders_place(spark, warehouse, untidy_dir):
@@ -37,7 +38,8 @@ def test_unpacking_stays_inside_each_folders_place(spark, warehouse, untidy_dir)
 
 def test_a_newer_batch_overwrites_older_files(spark, warehouse, tmp_path):
     for name, members in {"1": {"a.csv": b"long and old", "docs/b": b"kept"}, "2": {"a.csv": b"new"}}.items():
-        extract_latest_archive(spark, write_drops(tmp_path, {f"shop/Funnel_{name}.zip": zipped(members)}), warehouse.root)
+        data_dir = write_drops(tmp_path, {f"shop/Funnel_{name}.zip": zipped(members)})
+        extract_latest_archive(spark, data_dir, warehouse.root)
     place = warehouse.path("lake", "folder=shop")
     assert lake_files(warehouse) == {f"{place}/a.csv": b"new", f"{place}/docs/b": b"kept"}
 

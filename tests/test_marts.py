@@ -125,7 +125,8 @@ def test_missing_matches_can_stay_null(core):
     assert delivery.select("review_score").collect() == [(None,)]
     quality = marts.product_seller_quality(core, fill_defaults=False).where("order_id = 'o3'")
     # s1's real scores average 2.75, and (4 * 2.75 + 15 * 19 / 6) / 19 is 3.08.
-    assert quality.select("review_score", "product_category", "seller_bayesian_rating").collect() == [(None, None, 3.08)]
+    unreviewed = quality.select("review_score", "product_category", "seller_bayesian_rating")
+    assert unreviewed.collect() == [(None, None, 3.08)]
 
 
 def test_regional_mart_without_defaults_leaves_out_the_unknown(core):

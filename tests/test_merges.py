@@ -65,7 +65,8 @@ def test_order_upserts_do_not_depend_on_split_order_or_repeats(spark, warehouse,
 
 
 def test_a_late_review_replaces_the_zero_score_once(spark, warehouse, tmp_path):
-    orders = [[order, "c", "delivered", day, "", "", "", day] for order, day in [("old", "2023-01-01"), ("new", "2023-06-01")]]
+    days = {"old": "2023-01-01", "new": "2023-06-01"}
+    orders = [[order, "c", "delivered", day, "", "", "", day] for order, day in days.items()]
     reviews = [["r", "new", "4", "", "", "2023-06-09", "2023-06-09"]] * 2
     table = incremental.store_delivery_mart(warehouse, open_core(spark, write_raw(tmp_path / "1", orders=orders)))
     january = data_files(f"{table.path}/part=2023-01-01")
@@ -80,7 +81,8 @@ def test_a_late_review_replaces_the_zero_score_once(spark, warehouse, tmp_path):
 def test_replaying_one_folder_leaves_the_others_alone(spark, warehouse, tmp_path, newer, left):
     first = {f"{shop}/Funnel_1.zip": zipped(orders_export(**{f"{shop}1": "created"})) for shop in "abcdefghijkl"}
     replay_batches(spark, write_drops(tmp_path / "1", first), warehouse.root)
-    second = write_drops(tmp_path / "2", {"a/Funnel_2.zip": zipped(orders_export(**newer)), "b/Funnel_1.zip": first["b/Funnel_1.zip"]})
+    uploads = {"a/Funnel_2.zip": zipped(orders_export(**newer)), "b/Funnel_1.zip": first["b/Funnel_1.zip"]}
+    second = write_drops(tmp_path / "2", uploads)
     replay_batches(spark, second, warehouse.root)
     expected = left + [(shop, f"{shop}1") for shop in "bcdefghijkl"]
     assert_same_rows(replayed_table(warehouse, ORDERS).read().select("folder", "order_id"), expected)

@@ -34,7 +34,9 @@ def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
 
 def test_score_regression(spark, data_dir):
     baskets = facts(data_dir, "item_facts").groupby("order_id", as_index=False)
-    baskets = baskets.agg(item_count=("price", "size"), seller_count=("seller_id", "nunique"), freight=("freight_value", "sum"))
+    baskets = baskets.agg(
+        item_count=("price", "size"), seller_count=("seller_id", "nunique"), freight=("freight_value", "sum")
+    )
     orders = facts(data_dir, "order_facts").dropna(subset=["is_late", "review_score"]).merge(baskets)
     terms = orders.assign(intercept=1.0, days_late=orders.days_delay.clip(lower=0))[["intercept", *SCORE_TERMS]]
     weights, (residual,), *_ = np.linalg.lstsq(terms, orders.review_score)
@@ -53,7 +55,8 @@ def test_collinear_terms_and_constant_labels(spark):
 
 def test_seller_and_product_effects(spark, data_dir):
     seen = facts(data_dir, "item_facts")[["order_id", "seller_id", "product_id"]].drop_duplicates()
-    seen = seen.query("seller_id != '' and product_id != ''").merge(facts(data_dir, "order_facts")).dropna(subset="review_score")
+    seen = seen.query("seller_id != '' and product_id != ''")
+    seen = seen.merge(facts(data_dir, "order_facts")).dropna(subset="review_score")
     mean, effects = seen.review_score.mean(), {"seller": 0, "product": 0}
     for kind, other in [("seller", "product"), ("product", "seller")] * 10:
         unexplained = (seen.review_score - mean - effects[other]).groupby(seen[f"{kind}_id"])
@@ -106,7 +109,8 @@ def test_delivery_forecasts_beat_the_base_rates_on_later_orders(spark, sample_di
     later = orders.merge(forecasts(open_core(spark, sample_dir)))
     assert area_under_curve(later.late_risk, later.is_late == 1) >= 0.62
     assert later.late_risk.mean() == pytest.approx(later.is_late.mean(), abs=0.05)
-    assert (later.expected_days - later.delivery_days).abs().mean() <= 0.9 * (usual_days - later.delivery_days).abs().mean()
+    error, base_error = ((guess - later.delivery_days).abs().mean() for guess in (later.expected_days, usual_days))
+    assert error <= 0.9 * base_error
     assert 0.85 <= (later.delivery_days <= later.promise_days).mean() <= 0.96
 
 
@@ -138,7 +142,8 @@ def test_learned_sentiment_sees_only_the_message(spark, untidy_dir):
     assert scored.p_negative.between(0, 1).all()
 
     is_old = F.col("review_answer_timestamp") < utc(language.TRAIN_UNTIL)
-    blinded = language.learned_sentiment(reviews.withColumn("review_score", F.when(is_old, F.col("review_score")).otherwise(1)))
+    blinded_score = F.when(is_old, F.col("review_score")).otherwise(1)
+    blinded = language.learned_sentiment(reviews.withColumn("review_score", blinded_score))
     both = pd.concat([scored, blinded.toPandas()])
     assert (both.groupby("review_comment_message").p_negative.nunique() == 1).all()
 
@@ -149,7 +154,8 @@ def test_planted_themes_are_found(spark, tmp_path):
     messages += [(2, "A foto ENGANA - quero o estorno"), (2, "a cor engana, comprei ontem"), (2, "a luz engána")] * 2
     messages += [(5, "quero mais, a foto é fiel, comprei ontem e hoje")] * 30
     messages += [(1, "veio quebrado e rachado")] * 9 + [(1, "coisa única"), (1, "🙂"), (1, "")]
-    reviews = [[f"r{n}", "o", str(score), "", text, "2023-01-01", "2023-01-02"] for n, (score, text) in enumerate(messages)]
+    times = ["2023-01-01", "2023-01-02"]
+    reviews = [[f"r{n}", "o", str(score), "", text, *times] for n, (score, text) in enumerate(messages)]
     themes = discover_complaint_themes(spark, write_raw(tmp_path, order_reviews=reviews + reviews[:5]))
     assert_same_rows(
         themes.drop("lift"),

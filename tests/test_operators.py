@@ -75,7 +75,8 @@ def test_medians_are_exact_even_with_a_coarse_sketch(spark, accuracy):
     draw = random.Random(1)
     groups = {f"size {size}": [draw.expovariate(1) for _ in range(size)] for size in (1, 2, 3, 4, 41, 5000, 5001)}
     groups |= {"ties": [1.0] * 50 + [2.0] * 50, "far apart": [-90.0] * 600 + [draw.random() for _ in range(600)]}
-    rows = small_table(spark, ((key, value) for key, values in groups.items() for value in values), "key string, x double")
+    pairs = ((key, value) for key, values in groups.items() for value in values)
+    rows = small_table(spark, pairs, "key string, x double")
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert_same_rows(exact_medians(rows.repartition(5), "key", ["x"], accuracy), expected)
 
@@ -110,12 +111,15 @@ def test_nearest_sites_match_all_pairs(spark, few):
 
     def points(*keys):
         crowd = scatter(draw, 150, -23, -46, 1) + scatter(draw, 60, 0, 180, 3) + scatter(draw, 40, 0, 0, 89)
-        return [("crowded", *point) for point in crowd] + [(key, *p) for key in keys for p in scatter(draw, 3, 89, 0, 9)]
+        near_the_pole = [(key, *point) for key in keys for point in scatter(draw, 3, 89, 0, 9)]
+        return [("crowded", *point) for point in crowd] + near_the_pole
 
     places, sites = points("quiet", "no sites"), points("quiet", "no places")
     schema = "key string, lat double, lng double"
     found = nearest_site_km(small_table(spark, places, schema), small_table(spark, sites, schema), "key", few)
-    distances = {place: [great_circle(place[1:], site[1:]) for site in sites if site[0] == place[0]] for place in places}
+    distances = {
+        place: [great_circle(place[1:], site[1:]) for site in sites if site[0] == place[0]] for place in places
+    }
     assert_same_rows(found, [(*place, min(options)) for place, options in distances.items() if options])
 
 
@@ -123,7 +127,8 @@ def test_nearest_sites_match_all_pairs(spark, few):
 def test_clusters_match_all_pairs(spark, link_km):
     draw = random.Random(4)
     chain = [(10.0, (170 + step * link_km / 112 + 180) % 360 - 180) for step in range(250)]
-    points = chain + scatter(draw, 350, -23, -46, link_km / 12) + [(90.0, 0.0), (90.0, 99.0), (-45.0, 7.0), (-45.0, 7.0)]
+    twins = [(90.0, 0.0), (90.0, 99.0), (-45.0, 7.0), (-45.0, 7.0)]
+    points = chain + scatter(draw, 350, -23, -46, link_km / 12) + twins
     unvisited, expected = set(range(len(points))), set()
     while unvisited:
         cluster = [unvisited.pop()]

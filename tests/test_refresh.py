@@ -16,9 +16,20 @@ from parcelvoice.sources.tables import open_core, open_staging
 from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, QUARANTINE, STAGING, MissingTable, Warehouse
 from tests.brute_force import Drops
 from tests.made_up import orders_export, snapshot, untidy_drops, untidy_market
-from tests.support import add_raw_file, assert_same_rows, data_files, in_sql, stored_values, write_drops, write_raw, zipped
-
-BROKEN_DELIVERY = replace(DELIVERY, build=lambda core: DELIVERY.build(core).withColumn("x", F.raise_error("disk full").cast("int")))
+from tests.support import (
+    add_raw_file,
+    assert_same_rows,
+    data_files,
+    in_sql,
+    stored_values,
+    write_drops,
+    write_raw,
+    zipped,
+)
+
+BROKEN_DELIVERY = replace(
+    DELIVERY, build=lambda core: DELIVERY.build(core).withColumn("x", F.raise_error("disk full").cast("int"))
+)
 
 
 @pytest.fixture(scope="module")
@@ -95,10 +106,30 @@ def test_a_stopped_refresh_goes_on_at_the_failed_stage(spark, warehouse, untidy_
     finished = data_files(warehouse.root)
     report = refresh(warehouse, stages_from_tables(warehouse, raw, [DELIVERY]), "monday")
     assert finished < data_files(warehouse.root)
-    assert_same_rows(report.groupBy("layer", "written_in").count(), [(STAGING, 1, 11), (CORE, 1, 11), (ANALYTICS, 2, 1)])
+    tables_per_attempt = [(STAGING, 1, 11), (CORE, 1, 11), (ANALYTICS, 2, 1)]
+    assert_same_rows(report.groupBy("layer", "written_in").count(), tables_per_attempt)
     assert_same_rows(warehouse.read(ANALYTICS, DELIVERY.name), in_sql(untidy_dir, DELIVERY.name))
 
 
+def test_a_retry_repeats_only_the_failed_stage_and_then_gives_up(warehouse):
+    calls = []
+
+    def stage(layer: str, failures: int) -> Stage:
+        def run() -> dict[str, int]:
+            calls.append(layer)
+            if calls.count(layer) <= failures:
+                raise ConnectionError(layer)
+            return {"orders": 7}
+
+        return Stage(layer, run)
+
+    report = refresh(warehouse, [stage(STAGING, 0), stage(CORE, 1)], retries=1)
+    assert report.collect() == [(STAGING, "orders", 1, 7), (CORE, "orders", 2, 7)]
+    with pytest.raises(ConnectionError):
+        refresh(warehouse, [stage(ANALYTICS, 2)], retries=1)
+    assert calls == [STAGING, CORE, CORE, ANALYTICS, ANALYTICS]
+
+
 def test_only_the_latest_run_can_be_continued(warehouse):
     started = []
     for run_id in ["monday", "monday", "tuesday", "monday", None, None]:

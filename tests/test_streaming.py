@@ -46,17 +46,16 @@ def stop_after_writing(spark, warehouse, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job, streamed, statement",
+    "job, streamed",
     [
-        (reviews.stream_sentiment_mart, [ORDER_REVIEWS], "mart_review_sentiment"),
-        (reviews.stream_daily_topics, [ORDER_REVIEWS], "daily_topics"),
-        (reviews.stream_seller_scorecard, [ORDER_REVIEWS], "seller_scorecard"),
-        (orders.stream_overdue_orders, [ORDERS], "overdue_orders"),
-        (orders.stream_late_order_reviews, [ORDERS, ORDER_REVIEWS], "late_delivery_alerts"),
+        (reviews.stream_sentiment_mart, [ORDER_REVIEWS]),
+        (reviews.stream_daily_topics, [ORDER_REVIEWS]),
+        (reviews.stream_seller_scorecard, [ORDER_REVIEWS]),
+        (orders.stream_overdue_orders, [ORDERS]),
+        (orders.stream_late_order_reviews, [ORDERS, ORDER_REVIEWS]),
     ],
-    ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_stopped_stream_neither_loses_nor_repeats(spark, warehouse, tmp_path, stop_after_writing, job, streamed, statement):
+def test_a_stopped_stream_neither_loses_nor_repeats(spark, warehouse, tmp_path, stop_after_writing, job, streamed):
     market, folder = untidy_market(), tmp_path / "raw"
     data_dir = write_raw(folder, **{**market, **{table.name: market[table.name][:150] for table in streamed}})
     for table in streamed:
@@ -64,7 +63,7 @@ def test_a_stopped_stream_neither_loses_nor_repeats(spark, warehouse, tmp_path,
     stop_after_writing(job, data_dir, last_batch=1)
     for table in streamed:
         add_raw_file(folder, table, market[table.name][300:] + market[table.name][:60])
-    assert_same_rows(job(spark, data_dir, warehouse.root, FILE_BY_FILE), in_sql(data_dir, statement))
+    assert_same_rows(job(spark, data_dir, warehouse.root, FILE_BY_FILE), in_sql(data_dir, job.__name__))
 
 
 def test_a_stopped_archive_ingest_loads_each_batch_once(spark, warehouse, tmp_path, stop_after_writing):
@@ -94,7 +93,8 @@ def test_archives_are_streamed_from_real_drop_folders(spark, warehouse, tmp_path
 
 
 def test_rejected_reviews_are_quarantined(spark, warehouse, tmp_path):
-    arrived = [[review, "o", score, "", "", "2023-01-01", "2023-01-02"] for review, score in [("good", "5"), ("bad", "five")]]
+    scores = {"good": "5", "bad": "five"}
+    arrived = [[review, "o", score, "", "", "2023-01-01", "2023-01-02"] for review, score in scores.items()]
     mart = reviews.stream_sentiment_mart(spark, write_raw(tmp_path / "raw", order_reviews=arrived), warehouse.root)
     assert mart.select("review_id").collect() == [("good",)]
     quarantine = warehouse.read_live(QUARANTINE, reviews.SENTIMENT_MART, "review_id string, review_score string")
@@ -122,7 +122,8 @@ def test_a_running_stream_alerts_when_the_order_follows_its_review(spark, wareho
     query = orders.start_late_delivery_alerts(warehouse, *streams, pace)
     try:
         query.processAllAvailable()
-        add_raw_file(Path(data_dir), ORDERS, [["o", "c", "delivered", "2023-01-01", "", "", "2023-01-19", "2023-01-10"]])
+        late_order = ["o", "c", "delivered", "2023-01-01", "", "", "2023-01-19", "2023-01-10"]
+        add_raw_file(Path(data_dir), ORDERS, [late_order])
         time.sleep(0.3)
         query.processAllAvailable()
     finally:
