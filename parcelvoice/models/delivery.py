@@ -79,8 +79,8 @@ def _orders_as_known(orders: DataFrame, train_until: str) -> DataFrame:
 
 def _slowest_parcels(orders: DataFrame, core: Layer, mean_handling: float) -> DataFrame:
     """Per order with items, its slowest seller and longest route: it is delivered when its last parcel is."""
-    parcels = lookup(core["order_items"].select("order_id", "seller_id").distinct(), orders, "order_id", "inner")
-    parcels = stash(parcels.select("order_id", "seller_id", "customer_zip", "handling"), "forecast-parcels")
+    sold = lookup(core["order_items"], orders, "order_id", "inner", colocate=True)
+    parcels = stash(sold.select("order_id", "seller_id", "customer_zip", "handling").distinct(), "forecast-parcels")
     parcels = _with_track_record(parcels, "seller_lag", parcels, ["seller_id"], "handling", mean_handling)
     return (
         facts.with_route(parcels, core)

@@ -18,10 +18,11 @@ SCORE_TERMS = ("is_late", "days_late", "delivery_days", "item_count", "seller_co
 ITERATIONS_PER_STASH = 2
 
 
-def score_regression(orders: DataFrame, baskets: DataFrame) -> DataFrame:
+def score_regression(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The least-squares fit of the score of completed orders on ``SCORE_TERMS``, one row per term."""
-    examples = orders.where(IS_COMPLETED).where("review_score IS NOT NULL").join(baskets, "order_id")
-    examples = examples.withColumn("days_late", F.greatest("days_delay", F.lit(0)))
+    rated = orders.where(IS_COMPLETED).where("review_score IS NOT NULL")
+    baskets = facts.baskets(items, rated, "is_late", "days_delay", "delivery_days", "review_score")
+    examples = baskets.withColumn("days_late", F.greatest("days_delay", F.lit(0)))
     fit = least_squares(examples, SCORE_TERMS, "review_score")
     terms = ((term, fit.coefficients.get(term), fit.row_count, fit.r_squared) for term in (INTERCEPT, *SCORE_TERMS))
     schema = "term string, coefficient double, order_count long, r_squared double"
@@ -32,10 +33,10 @@ def score_regression(orders: DataFrame, baskets: DataFrame) -> DataFrame:
 def score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many review points each day of delay, extra item, extra seller and unit of freight costs."""
     core = open_core(spark, data_dir)
-    return score_regression(facts.order_facts(core), facts.baskets(core["order_items"]))
+    return score_regression(core["order_items"], facts.order_facts(core))
 
 
-def rating_effects(items: DataFrame, iterations: int = 10, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
+def rating_effects(sold: DataFrame, iterations: int = 10, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
     """Explain a score as the mean plus a seller's and a product's effect, fitting the two in turn.
 
     Effects shrink towards 0 as if each had ``prior_orders`` more average scores. The iterations run on one row per
@@ -44,7 +45,7 @@ def rating_effects(items: DataFrame, iterations: int = 10, prior_orders: int = P
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     pairs = stash(
-        items.where("seller_id != '' AND product_id != '' AND review_score IS NOT NULL")
+        sold.where("seller_id != '' AND product_id != '' AND review_score IS NOT NULL")
         .select("order_id", "seller_id", "product_id", "review_score")
         .distinct()
         .groupBy("seller_id", "product_id")
@@ -80,4 +81,5 @@ def rating_effects(items: DataFrame, iterations: int = 10, prior_orders: int = P
 @job
 def seller_product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how much of a rating is due to the seller and how much to the products that it sells."""
-    return rating_effects(facts.sold_items(open_core(spark, data_dir)))
+    core = open_core(spark, data_dir)
+    return rating_effects(facts.sold_items(core["order_items"], facts.order_facts(core), "review_score"))

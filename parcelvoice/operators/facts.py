@@ -87,11 +87,6 @@ def order_facts(core: Layer) -> DataFrame:
     )
 
 
-def seller_facts(sellers: DataFrame) -> DataFrame:
-    """One row per seller with its ``seller_state`` and ``seller_zip``."""
-    return _least_row(sellers, "seller_id", seller_state="seller_state", seller_zip="seller_zip_code_prefix")
-
-
 def zip_centres(geolocation: DataFrame) -> DataFrame:
     """One location per zip prefix: the median of its distinct plausible points, which stray points cannot pull."""
     points = (
@@ -104,9 +99,15 @@ def zip_centres(geolocation: DataFrame) -> DataFrame:
     return exact_medians(points, "zip_prefix", ["lat", "lng"]).withColumnRenamed("row_count", "point_count")
 
 
+def with_seller(rows: DataFrame, sellers: DataFrame) -> DataFrame:
+    """From ``seller_id``, add ``seller_state`` and ``seller_zip``; both are '' for an unknown seller."""
+    address = {"seller_state": "seller_state", "seller_zip": "seller_zip_code_prefix"}
+    return lookup(rows, _least_row(sellers, "seller_id", **address), "seller_id", defaults=dict.fromkeys(address, ""))
+
+
 def with_route(rows: DataFrame, core: Layer) -> DataFrame:
-    """From ``seller_id`` and ``customer_zip``, add the seller's facts, both ends' coordinates and ``distance_km``."""
-    rows = lookup(rows, seller_facts(core["sellers"]), "seller_id", defaults={"seller_state": "", "seller_zip": ""})
+    """From ``seller_id`` and ``customer_zip``, add the seller's address, both ends' coordinates and ``distance_km``."""
+    rows = with_seller(rows, core["sellers"])
     centres = zip_centres(core["geolocation"])
     for end in ("seller", "customer"):
         located = centres.selectExpr(f"zip_prefix AS {end}_zip", f"lat AS {end}_lat", f"lng AS {end}_lng")
@@ -114,37 +115,45 @@ def with_route(rows: DataFrame, core: Layer) -> DataFrame:
     return rows.withColumn("distance_km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
 
-def sold_items(core: Layer) -> DataFrame:
-    """Each distinct item of a known order, with that order's facts and whether it was ``shipped_late``."""
-    items = lookup(core["order_items"].distinct(), order_facts(core), "order_id", "inner")
-    return items.withColumn("shipped_late", late_flag("handed_at", "shipping_limit_date"))
+def sold_items(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct core item of one of ``orders``, with whether it was ``shipped_late`` and the ``carried`` facts.
+
+    Repeats go after the join, so that the join, this step and any grouping by order share one shuffle of the items.
+    """
+    joined = lookup(items, orders.select("order_id", "handed_at", *carried), "order_id", "inner", colocate=True)
+    return joined.distinct().withColumn("shipped_late", late_flag("handed_at", "shipping_limit_date"))
 
 
 def item_facts(core: Layer) -> DataFrame:
     """One row per sold item with its category, seller's location, missed deadline and shipping distance."""
     categories = product_listings(core).groupBy("product_id").agg(F.expr("min(nullif(category_english, '')) category"))
-    items = lookup(with_route(sold_items(core), core), categories, "product_id", defaults={"category": ""})
+    items = with_route(sold_items(core["order_items"], order_facts(core), "customer_zip"), core)
+    items = lookup(items, categories, "product_id", defaults={"category": ""})
     return items.select(*ORDER_ITEMS.columns, "seller_state", "seller_zip", "category", "shipped_late", "distance_km")
 
 
-def shipments(items: DataFrame, *carried: str) -> DataFrame:
-    """``sold_items`` summed per order and seller, keeping the ``carried`` columns of either."""
-    return items.groupBy("order_id", "seller_id", *carried).agg(
-        F.expr("count(*) AS item_count"),
-        F.expr("sum(shipped_late) AS late_items"),
-        F.expr("sum(price) AS revenue"),
-        F.expr("sum(freight_value) AS freight"),
+def shipments(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
+    """``sold_items`` summed per order and seller."""
+    return (
+        sold_items(items, orders, *carried)
+        .groupBy("order_id", "seller_id", *carried)
+        .agg(
+            F.expr("count(*) AS item_count"),
+            F.expr("sum(shipped_late) AS late_items"),
+            F.expr("sum(price) AS revenue"),
+            F.expr("sum(freight_value) AS freight"),
+        )
     )
 
 
-def baskets(items: DataFrame) -> DataFrame:
-    """Per order, from core items: its distinct items (``item_count``), ``seller_count`` and total ``freight``."""
+def baskets(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
+    """``sold_items`` summed per order: its ``item_count``, ``seller_count`` and total ``freight``."""
     return (
-        items.distinct()
-        .groupBy("order_id")
+        shipments(items, orders, *carried)
+        .groupBy("order_id", *carried)
         .agg(
-            F.expr("count(*) AS item_count"),
-            F.expr("count(DISTINCT seller_id) AS seller_count"),
-            F.expr("sum(freight_value) AS freight"),
+            F.expr("sum(item_count) AS item_count"),
+            F.expr("count(*) AS seller_count"),
+            F.expr("sum(freight) AS freight"),
         )
     )

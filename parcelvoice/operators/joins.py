@@ -24,17 +24,22 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     defaults: Mapping[str, object] | None = None,
+    colocate: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, to ``other``, which has few rows per key.
 
     Spark broadcasts ``other`` if it measures it as small. Otherwise it splits a hot partition of ``rows``, but only
-    when both sides come straight from a shuffle, and an aggregate by the join key does not. Joining on the key's hash
-    as well gives that side its own shuffle. ``defaults`` stand in for null in the named columns.
+    when both sides come straight from a shuffle, and an aggregate by the join key does not. So the join is not on the
+    bare keys, which gives that side its own shuffle. ``defaults`` stand in for null in the named columns.
+
+    With ``colocate``, the result stays partitioned by the key, and grouping by it takes another shuffle only if a
+    partition had to be split. That is for an ``other`` that grows with ``rows``: were it broadcast after ``rows`` had
+    been shuffled, nothing would be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = ([f"{side}.`{key}`" for key in keys] for side in ("_rows", "_other"))
-    same_key = [f"{a} = {b}" for a, b in zip(left, right)] + [f"hash({', '.join(left)}) = hash({', '.join(right)})"]
-    joined = rows.alias("_rows").join(other.alias("_other"), F.expr(" AND ".join(same_key)), how)
+    same_key = "{0} = greatest({1}, {1})" if colocate else "{0} = {1} AND hash({0}) = hash({1})"
+    condition = " AND ".join(same_key.format(f"_rows.`{key}`", f"_other.`{key}`") for key in keys)
+    joined = rows.alias("_rows").join(other.alias("_other"), F.expr(condition), how)
     added = [] if how in ("semi", "anti") else [f"_other.`{name}`" for name in other.columns if name not in keys]
     joined = joined.selectExpr("_rows.*", *added)
     return joined.fillna(dict(defaults)) if defaults else joined
@@ -46,9 +51,9 @@ def counted(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(size.alias(COPIES))
 
 
-def lookup_counted(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+def lookup_counted(rows: DataFrame, other: DataFrame, on: str, colocate: bool = False) -> DataFrame:
     """Left join to a ``counted`` table, multiplying ``copies`` where a plain join would repeat rows."""
-    joined = lookup(rows, other.withColumnRenamed(COPIES, "_matches"), on)
+    joined = lookup(rows, other.withColumnRenamed(COPIES, "_matches"), on, colocate=colocate)
     own = COPIES if COPIES in rows.columns else "1"
     return joined.withColumn(COPIES, F.expr(f"{own} * coalesce(_matches, 1)")).drop("_matches")
 

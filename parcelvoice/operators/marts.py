@@ -130,7 +130,7 @@ def seller_order_lines(core: Layer) -> DataFrame:
     hand_offs = counted(core["orders"], "order_id", "order_delivered_carrier_date")
     late = late_flag("order_delivered_carrier_date", "shipping_limit_date")
     return (
-        lookup_counted(core["order_items"], hand_offs, "order_id")
+        lookup_counted(core["order_items"], hand_offs, "order_id", colocate=True)
         .groupBy("order_id", "seller_id")
         .agg(F.sum(COPIES).alias("lines"), F.sum(late * F.col(COPIES)).alias("late_lines"))
     )
@@ -153,7 +153,7 @@ def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_default
     scores = scores_per_order(core["order_reviews"])
     unreviewed = {"reviews": 1, "score_sum": 0} if fill_defaults else None
     totals = (
-        lookup(seller_order_lines(core), scores, "order_id", defaults=unreviewed)
+        lookup(seller_order_lines(core), scores, "order_id", defaults=unreviewed, colocate=True)
         .groupBy("seller_id")
         .agg(
             F.expr("count(*) AS orders"),

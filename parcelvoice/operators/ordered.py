@@ -52,12 +52,14 @@ def totals_as_of(
 def exact_medians(rows: DataFrame, key: str, values: Sequence[str], accuracy: int = 50_000) -> DataFrame:
     """Per key, its ``row_count`` and the exact median of each of ``values``.
 
-    Spark's ``median`` holds all distinct values of a group in memory. A quantile sketch first finds a narrow range
-    that is certain to hold the middle. Moving all other values to the ends of that range leaves the median as it is,
-    and leaves at most ``8 / accuracy`` of the group's values distinct.
+    Spark's ``median`` holds all distinct values of a group in memory. In a group of over ``accuracy`` rows, a quantile
+    sketch first finds a narrow range that is certain to hold the middle. Moving all other values to the ends of that
+    range leaves the median as it is, and leaves at most ``8 / accuracy`` of the group's values distinct.
     """
     margin = min(3 / accuracy, 0.5)
-    ranges = rows.groupBy(key).agg(
+    large_keys = rows.groupBy(key).count().where(F.col("count") > accuracy)
+    large_groups = lookup(rows, large_keys, key, "semi").groupBy(key)
+    ranges = large_groups.agg(
         *(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_{value}") for value in values)
     )
     medians = (

@@ -10,6 +10,7 @@ from parcelvoice.functions.dates import day_gap, first_day, seconds_between
 from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.functions.measures import band_from, first_match, percent, weighted_mean
 from parcelvoice.operators import facts, marts
+from parcelvoice.operators.core import Layer
 from parcelvoice.operators.facts import FINAL_STATUSES, IS_COMPLETED
 from parcelvoice.operators.joins import COPIES
 from parcelvoice.operators.ordered import running_totals
@@ -73,11 +74,12 @@ def late_order_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_lateness(facts.order_facts(core), core["order_items"])
 
 
-def lane_figures(items: DataFrame) -> DataFrame:
+def lane_figures(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Completed shipments per seller's and buyer's state. The exact percentiles come from a histogram of days."""
     lane = ["seller_state", "customer_state"]
+    carried = ["customer_state", "delivery_days", "is_late", "review_score"]
     histogram = (
-        facts.shipments(items.where(IS_COMPLETED), *lane, "delivery_days", "is_late", "review_score")
+        facts.with_seller(facts.shipments(items, orders.where(IS_COMPLETED), *carried), sellers)
         .groupBy(*lane, "delivery_days")
         .agg(
             F.expr("count(*) AS shipments"),
@@ -106,13 +108,15 @@ def lane_figures(items: DataFrame) -> DataFrame:
 def state_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare speed, lateness, freight and scores on each route from a seller's state to a buyer's."""
     core = open_core(spark, data_dir)
-    return lane_figures(facts.with_route(facts.sold_items(core), core))
+    return lane_figures(core["order_items"], facts.order_facts(core), core["sellers"])
 
 
-def costs_per_distance_band(items: DataFrame, bounds_km: tuple[int, ...] = DISTANCE_BOUNDS_KM) -> DataFrame:
+def costs_per_distance_band(core: Layer, bounds_km: tuple[int, ...] = DISTANCE_BOUNDS_KM) -> DataFrame:
     """Items of completed orders per band of distance; -1 holds those whose distance is unknown."""
+    completed = facts.order_facts(core).where(IS_COMPLETED)
+    items = facts.sold_items(core["order_items"], completed, "customer_zip", "delivery_days", "is_late", "review_score")
     return (
-        items.where(IS_COMPLETED)
+        facts.with_route(items, core)
         .groupBy(band_from(F.col("distance_km"), bounds_km).alias("from_km"))
         .agg(
             F.expr("count(*) AS item_count"),
@@ -128,8 +132,7 @@ def costs_per_distance_band(items: DataFrame, bounds_km: tuple[int, ...] = DISTA
 @job
 def distance_band_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what shipping distance costs in freight, days, lateness and review score."""
-    core = open_core(spark, data_dir)
-    return costs_per_distance_band(facts.with_route(facts.sold_items(core), core))
+    return costs_per_distance_band(open_core(spark, data_dir))
 
 
 def daily_backlog(orders: DataFrame) -> DataFrame:

@@ -103,14 +103,15 @@ def lead_conversion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_funnel(core["mql"], core["closed_deals"])
 
 
-def first_months(deals: DataFrame, items: DataFrame, days: int = 180) -> DataFrame:
+def first_months(deals: DataFrame, items: DataFrame, orders: DataFrame, days: int = 180) -> DataFrame:
     """Per won seller, its trade in the first ``days`` after it was first won."""
     dated = deals.where("seller_id != '' AND won_date IS NOT NULL")
     wins = dated.groupBy("seller_id").agg(F.min("won_date").alias("won_at"))
     is_early = seconds_between("won_at", "purchased_at").between(0, days * SECONDS_PER_DAY - 1)
-    early = lookup(items, wins, "seller_id", "inner").where(is_early)
+    shipments = facts.shipments(lookup(items, wins, "seller_id", "semi"), orders, "purchased_at", "review_score")
     trade = (
-        facts.shipments(early, "won_at", "purchased_at", "review_score")
+        lookup(shipments, wins, "seller_id", "inner")
+        .where(is_early)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("order_count"),
@@ -127,4 +128,4 @@ def first_months(deals: DataFrame, items: DataFrame, days: int = 180) -> DataFra
 def won_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow newly won sellers through their first 180 days: sales, punctuality and review scores."""
     core = open_core(spark, data_dir)
-    return first_months(core["closed_deals"], facts.sold_items(core))
+    return first_months(core["closed_deals"], core["order_items"], facts.order_facts(core))

@@ -18,10 +18,11 @@ from parcelvoice.sources.tables import open_core
 
 
 def rates_per_city(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The regional mart's figures from order facts, core items and seller facts, with each order counted once."""
+    """The regional mart's figures from order facts and core items and sellers, with each order counted once."""
     # An order has an item from another state exactly if its least or its greatest seller state is one.
     origins = (
-        lookup(items.distinct(), sellers.where("seller_state != ''"), "seller_id")
+        facts.with_seller(items.distinct(), sellers)
+        .withColumn("seller_state", empty_to_null(F.col("seller_state")))
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS items"),
@@ -49,16 +50,17 @@ def rates_per_city(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> D
 def regional_logistics_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the regional figures as true rates per order, without multiplied rows or zero-filled scores."""
     core = open_core(spark, data_dir)
-    return rates_per_city(facts.order_facts(core), core["order_items"], facts.seller_facts(core["sellers"]))
+    return rates_per_city(facts.order_facts(core), core["order_items"], core["sellers"])
 
 
-def reach(items: DataFrame, precision_bits: int = 14) -> DataFrame:
+def reach(items: DataFrame, orders: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Sketched distinct counts by state and month; null means "all". 14 bits give an error of about 1%.
 
     The totals are merged from the sketches of the finest cells, so each item is sketched once rather than four times.
     """
     counted_ids = {"approx_orders": "order_id", "approx_buyers": "buyer_id", "approx_sellers": "seller_id"}
-    cells = items.groupBy("customer_state", first_day("purchased_at", "month").alias("month")).agg(
+    sold = facts.sold_items(items, orders, "customer_state", "purchased_at", "buyer_id")
+    cells = sold.groupBy("customer_state", first_day("purchased_at", "month").alias("month")).agg(
         F.count("*").alias("item_count"),
         *(F.hll_sketch_agg(empty_to_null(F.col(key)), precision_bits).alias(name) for name, key in counted_ids.items()),
     )
@@ -71,7 +73,8 @@ def reach(items: DataFrame, precision_bits: int = 14) -> DataFrame:
 @job
 def approx_regional_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct orders, buyers and sellers by state and month, with totals, for dashboard filters."""
-    return reach(facts.sold_items(open_core(spark, data_dir)))
+    core = open_core(spark, data_dir)
+    return reach(core["order_items"], facts.order_facts(core))
 
 
 def distance_savings(items: DataFrame, min_saving_km: float = 100) -> DataFrame:
@@ -101,7 +104,8 @@ def distance_savings(items: DataFrame, min_saving_km: float = 100) -> DataFrame:
 def nearer_seller_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per state how much shipping distance the nearest seller of the same product would have saved."""
     core = open_core(spark, data_dir)
-    return distance_savings(facts.with_route(facts.sold_items(core), core))
+    items = facts.sold_items(core["order_items"], facts.order_facts(core), "customer_state", "customer_zip")
+    return distance_savings(facts.with_route(items, core))
 
 
 def troubled_zones(

@@ -137,7 +137,7 @@ def top_complaints_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_complaints(_sentiment_mart(open_core(spark, data_dir)))
 
 
-def warehouse_errors(orders: DataFrame, baskets: DataFrame, reviews: DataFrame) -> DataFrame:
+def warehouse_errors(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Completed, reviewed orders by basket size and split, with those that complain of missing or wrong items."""
     complaints = (
         label_reviews(reviews)
@@ -149,8 +149,7 @@ def warehouse_errors(orders: DataFrame, baskets: DataFrame, reviews: DataFrame)
     )
     basket_size = band_from(F.col("item_count"), BASKET_BOUNDS).alias("min_items")
     return (
-        orders.where(IS_COMPLETED)
-        .join(baskets, "order_id")
+        facts.baskets(items, orders.where(IS_COMPLETED))
         .join(complaints, "order_id")
         .groupBy(basket_size, F.expr("seller_count > 1 AS multi_seller"))
         .agg(
@@ -166,7 +165,7 @@ def warehouse_errors(orders: DataFrame, baskets: DataFrame, reviews: DataFrame)
 def shortage_by_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complaints of missing or wrong items grow with basket size and with orders split across sellers."""
     core = open_core(spark, data_dir)
-    return warehouse_errors(facts.order_facts(core), facts.baskets(core["order_items"]), core["order_reviews"])
+    return warehouse_errors(core["order_items"], facts.order_facts(core), core["order_reviews"])
 
 
 def weekly_spikes(

@@ -22,7 +22,7 @@ HAS_SELLER = "seller_id != ''"
 def fair_scorecard(items: DataFrame, orders: DataFrame, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
     """Per seller, from the facts: each order rates once, each item ships once, and no review means no rating."""
     totals = (
-        facts.shipments(items.where(HAS_SELLER), "review_score")
+        facts.shipments(items.where(HAS_SELLER), orders, "review_score")
         .groupBy("seller_id")
         .agg(
             F.expr("count(*) AS total_orders"),
@@ -47,7 +47,7 @@ def fair_scorecard(items: DataFrame, orders: DataFrame, prior_orders: int = PRIO
 def seller_scorecard_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score sellers without the repeats and zero-filled scores of the quality mart."""
     core = open_core(spark, data_dir)
-    return fair_scorecard(facts.sold_items(core), facts.order_facts(core))
+    return fair_scorecard(core["order_items"], facts.order_facts(core))
 
 
 def best_and_worst(core: Layer, places: int = 5, min_orders: int = 3) -> DataFrame:
@@ -81,10 +81,10 @@ def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_and_worst(open_core(spark, data_dir))
 
 
-def slow_streaks(items: DataFrame, min_late_pct: int = 20, min_months: int = 3) -> DataFrame:
+def slow_streaks(items: DataFrame, orders: DataFrame, min_late_pct: int = 20, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in each of which a seller shipped ``min_late_pct`` of its items late."""
     slow_months = (
-        items.where(HAS_SELLER)
+        facts.sold_items(items.where(HAS_SELLER), orders)
         .groupBy("seller_id", first_day("shipping_limit_date", "month").alias("month"))
         .agg(F.count("*").alias("item_count"), F.sum("shipped_late").alias("late_items"))
         .where(f"late_items * 100 >= item_count * {min_late_pct}")
@@ -109,12 +109,16 @@ def slow_streaks(items: DataFrame, min_late_pct: int = 20, min_months: int = 3)
 @job
 def slow_seller_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag sellers that miss their shipping deadlines month after month."""
-    return slow_streaks(facts.sold_items(open_core(spark, data_dir)))
+    core = open_core(spark, data_dir)
+    return slow_streaks(core["order_items"], facts.order_facts(core))
 
 
-def ratings_as_of_purchase(items: DataFrame, reviews: DataFrame, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
+def ratings_as_of_purchase(
+    items: DataFrame, orders: DataFrame, reviews: DataFrame, prior_orders: int = PRIOR_ORDERS
+) -> DataFrame:
     """Per order and seller, the smoothed rating from just the reviews answered before the purchase."""
-    sales = items.where(HAS_SELLER).select("order_id", "seller_id", "purchased_at").distinct()
+    sold = facts.sold_items(items.where(HAS_SELLER), orders, "purchased_at")
+    sales = sold.select("order_id", "seller_id", "purchased_at").distinct()
     answers = (
         rated_reviews(reviews)
         .groupBy("order_id", F.col("review_answer_timestamp").alias("at"))
@@ -140,4 +144,4 @@ def ratings_as_of_purchase(items: DataFrame, reviews: DataFrame, prior_orders: i
 def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the rating that each seller had when each order was placed, using no later review."""
     core = open_core(spark, data_dir)
-    return ratings_as_of_purchase(facts.sold_items(core), core["order_reviews"])
+    return ratings_as_of_purchase(core["order_items"], facts.order_facts(core), core["order_reviews"])
