@@ -11,12 +11,10 @@ from parcelvoice.catalog import job
 from parcelvoice.schema import ORDER_REVIEWS
 from parcelvoice.session import stash
 from parcelvoice.sources import archives, drops, lake
-from parcelvoice.sources.warehouse import AUDIT, Warehouse
+from parcelvoice.sources.warehouse import AUDIT, LAKE, Warehouse
 
 log = logging.getLogger(__name__)
 
-LAKE = "lake"
-
 
 def _choose_latest(drop_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each folder's choice of batch, and those batches with their content.

@@ -20,7 +20,7 @@ from parcelvoice.session import small_table
 from parcelvoice.sources import files
 from parcelvoice.sources.drops import open_drops
 from parcelvoice.sources.tables import raw_tables, stored_core, stored_staging
-from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, STAGING, Warehouse
+from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, LAKE, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def stages_from_archives(warehouse: Warehouse, drop_files: DataFrame, marts: Seq
         exports = ingest.snapshot_exports(warehouse)
         return staging.load_exports(warehouse, exports, skip_missing=False, distinct=[CATEGORY_TRANSLATION])
 
-    return [Stage(ingest.LAKE, land), Stage(STAGING, load), *_modelling_stages(warehouse, marts)]
+    return [Stage(LAKE, land), Stage(STAGING, load), *_modelling_stages(warehouse, marts)]
 
 
 def stages_from_tables(warehouse: Warehouse, tables: Layer, marts: Sequence[Mart] = MARTS) -> list[Stage]:

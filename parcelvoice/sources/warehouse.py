@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from parcelvoice.session import cached, prepare, scratch_folder
 from parcelvoice.sources import files
 
-STAGING, CORE, QUARANTINE, ANALYTICS, HISTORY, AUDIT = "staging", "core", "quarantine", "analytics", "history", "audit"
+# The layers that data passes through, and those that keep records of its way.
+LAKE, STAGING, CORE, ANALYTICS = "lake", "staging", "core", "analytics"
+QUARANTINE, HISTORY, AUDIT, STATE = "quarantine", "history", "audit", "state"
 
 
 class MissingTable(LookupError):

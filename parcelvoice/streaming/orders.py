@@ -13,7 +13,8 @@ from parcelvoice.operators.core import to_core
 from parcelvoice.operators.facts import FINAL_STATUSES, furthest_version
 from parcelvoice.schema import ORDER_REVIEWS, ORDERS
 from parcelvoice.sources.warehouse import ANALYTICS, Warehouse
-from parcelvoice.streaming.runner import STATE, Pace, start, stream_table
+from parcelvoice.streaming.runner import Pace, start, stream_table
+from parcelvoice.streaming.state import Summary, first_seen
 
 OVERDUE = "live_overdue_orders"
 OVERDUE_SCHEMA = "order_id string, order_status string, promised_at timestamp_ntz, days_overdue long, waiting_on string"
@@ -52,7 +53,7 @@ def start_overdue_orders(warehouse: Warehouse, staged: DataFrame, pace: Pace = P
     Stream state holds every order's furthest version, so an older one that comes late undoes nothing. Only the orders
     under way, a small part of them all, are rewritten with each micro-batch.
     """
-    state = f"{STATE}/{OVERDUE}"
+    open_orders = Summary(warehouse, OVERDUE)
     versions = (
         to_core(staged, ORDERS)
         .groupBy("order_id")
@@ -60,9 +61,7 @@ def start_overdue_orders(warehouse: Warehouse, staged: DataFrame, pace: Pace = P
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        # Two copies of the open orders take turns, so a replayed micro-batch finds its starting point untouched.
-        before = warehouse.read(state, f"open_{(batch_id - 1) % 2}") if batch_id else None
-        now = warehouse.replace(state, f"open_{batch_id % 2}", _still_open(before, changed))
+        now = open_orders.store(batch_id, _still_open(open_orders.before(batch_id), changed))
         warehouse.replace(ANALYTICS, OVERDUE, _overdue(now))
 
     return start(versions.writeStream.outputMode("update").foreachBatch(update), warehouse, OVERDUE, pace)
@@ -78,10 +77,11 @@ def stream_overdue_orders(
     return warehouse.read_live(ANALYTICS, OVERDUE, OVERDUE_SCHEMA)
 
 
-def late_delivery_alerts(orders: DataFrame, reviews: DataFrame, within_days: int = 60) -> DataFrame:
+def late_delivery_alerts(orders: DataFrame, reviews: DataFrame, within_days: int = 60, salts: int = 8) -> DataFrame:
     """Distinct matches of a late delivery with a low score given ``within_days`` of the purchase; batch or streaming.
 
-    Both sides are filtered and rid of repeats before the join, which keeps only this small part of them in state.
+    Both sides are filtered and rid of repeats before the join, which keeps only this small part of them in state. The
+    reviews of one order are spread over ``salts`` join keys; a stream has to keep that number across restarts.
     """
     delivered, promised = "order_delivered_customer_date", "order_estimated_delivery_date"
     late = orders.where(f"order_status = 'delivered' AND {delivered} > {promised}").select(
@@ -91,8 +91,10 @@ def late_delivery_alerts(orders: DataFrame, reviews: DataFrame, within_days: int
         "order_id", "review_id", "review_answer_timestamp AS answered_at", "review_score"
     )
     in_time = seconds_between("order_purchase_timestamp", "answered_at").between(0, within_days * SECONDS_PER_DAY)
-    matches = low.dropDuplicates().join(late.dropDuplicates(), "order_id").where(in_time)
-    return matches.drop("order_purchase_timestamp").dropDuplicates()
+    low = first_seen(low).withColumn("salt", F.pmod(F.hash("review_id", "answered_at"), salts))
+    late = first_seen(late).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    matches = low.join(late, ["order_id", "salt"]).where(in_time)
+    return matches.drop("order_purchase_timestamp", "salt").dropDuplicates()
 
 
 def start_late_delivery_alerts(

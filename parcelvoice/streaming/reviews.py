@@ -5,7 +5,7 @@ Each job works out what it needs from the static tables once per start, not once
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,24 +18,28 @@ from parcelvoice.operators.reviews import label_reviews
 from parcelvoice.schema import ORDER_REVIEWS
 from parcelvoice.session import cached, in_parallel, stash
 from parcelvoice.sources.tables import open_core
-from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE, KeyedTable, Warehouse
-from parcelvoice.streaming.runner import STATE, Pace, start, stream_table
+from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE, STATE, KeyedTable, Warehouse
+from parcelvoice.streaming.runner import Pace, start, stream_table
+from parcelvoice.streaming.state import Summary, first_seen
 
 SENTIMENT_MART = "live_review_sentiment"
 DAILY_TOPICS = "live_daily_topics"
 SCORECARD = "live_seller_scorecard"
 
 
+def _of_orders_in(static: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Narrowing a static table to a micro-batch's orders spares shuffling all of it."""
+    return static.join(arrived.select("order_id").distinct(), "order_id", "semi")
+
+
 def start_sentiment_mart(warehouse: Warehouse, staged: DataFrame, core: Layer, pace: Pace = Pace()) -> StreamingQuery:
     """Append each arriving review to the mart, labelled and enriched, or to quarantine if it cannot be typed."""
     context = stash(marts.order_context(core), "order-context")
 
     def append(arrived: DataFrame, batch_id: int) -> None:
         reviews = to_core(arrived, ORDER_REVIEWS)
-        # Narrowing the context to this micro-batch's orders spares shuffling all of it.
-        relevant = context.join(arrived.select("order_id").distinct(), "order_id", "semi")
         rows = {
-            ANALYTICS: expand(marts.review_sentiment_counted(reviews, relevant), "review_id"),
+            ANALYTICS: expand(marts.review_sentiment_counted(reviews, _of_orders_in(context, arrived)), "review_id"),
             QUARANTINE: rejected_rows(arrived, ORDER_REVIEWS).hint("rebalance"),
         }
 
@@ -59,11 +63,29 @@ def stream_sentiment_mart(
 
 
 def daily_topics_table(warehouse: Warehouse) -> KeyedTable:
+    """The counts, each with the last micro-batch that added to it."""
     key = ["day", "customer_state", "customer_feedback_topic"]
-    schema = "day date, customer_state string, customer_feedback_topic string, review_count long, avg_score double"
+    schema = """
+        day date, customer_state string, customer_feedback_topic string, review_count long, avg_score double,
+        score_sum long, last_batch long
+    """
     return warehouse.keyed(ANALYTICS, DAILY_TOPICS, schema, key, first_day("day", "year"))
 
 
+def _add_counts(table: KeyedTable, added: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's ``reviews`` and ``scores`` to the stored ones, unless an earlier try of it already has."""
+
+    def total(stored: str, new: str) -> Column:
+        return F.zeroifnull(stored) + F.when(F.col("last_batch") == batch_id, 0).otherwise(F.col(new))
+
+    rows = (
+        added.join(table.read(), list(table.key), "left")
+        .withColumns({"review_count": total("review_count", "reviews"), "score_sum": total("score_sum", "scores")})
+        .withColumns({"avg_score": F.try_divide("score_sum", "review_count"), "last_batch": F.lit(batch_id)})
+    )
+    table.replace_keys(added.select(*table.key), rows.to(table.schema))
+
+
 def start_daily_topics(warehouse: Warehouse, staged: DataFrame, core: Layer, pace: Pace = Pace()) -> StreamingQuery:
     """Count reviews per day, state and topic. A review that is sent again, however much later, counts once."""
     table = daily_topics_table(warehouse)
@@ -76,17 +98,19 @@ def start_daily_topics(warehouse: Warehouse, staged: DataFrame, core: Layer, pac
         "customer_feedback_topic",
         "review_score",
     )
-    counts = (
-        lookup(reviews.dropDuplicates(["digest"]), states, "order_id", defaults={"customer_state": ""})
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("review_count"), F.avg("review_score").alias("avg_score"))
-    )
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            table.replace_keys(changed.select(*table.key), changed)
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        added = (
+            lookup(arrived, _of_orders_in(states, arrived), "order_id", defaults={"customer_state": ""})
+            .groupBy(*table.key)
+            .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("scores"))
+        )
+        with cached(arrived), cached(added):
+            # Counting reads every partition, which is what commits its state.
+            if arrived.count():
+                _add_counts(table, added, batch_id)
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), warehouse, DAILY_TOPICS, pace)
+    return start(first_seen(reviews).writeStream.foreachBatch(upsert), warehouse, DAILY_TOPICS, pace)
 
 
 @job
@@ -97,7 +121,7 @@ def stream_daily_topics(
     warehouse = Warehouse.at(spark, warehouse_dir)
     staged = stream_table(spark, data_dir, ORDER_REVIEWS, pace)
     start_daily_topics(warehouse, staged, open_core(spark, data_dir), pace).awaitTermination()
-    return daily_topics_table(warehouse).read()
+    return daily_topics_table(warehouse).read().drop("score_sum", "last_batch")
 
 
 def _add_reviews(totals: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -122,16 +146,16 @@ def start_seller_scorecard(warehouse: Warehouse, staged: DataFrame, core: Layer,
 
     The sums rest on the items and orders of the stream's first start, which are stored with them.
     """
-    state = f"{STATE}/{SCORECARD}"
+    sums, lines_table = Summary(warehouse, SCORECARD), f"{SCORECARD}/lines"
 
     def publish(totals: DataFrame) -> None:
         mean_score = totals.where("seller_id IS NULL").agg(F.expr("sum(score_sum) / sum(lines)")).scalar()
         sellers = totals.where("seller_id IS NOT NULL").withColumn("scored_lines", F.col("lines"))
         warehouse.replace(ANALYTICS, SCORECARD, marts.rate_sellers(sellers, mean_score))
 
-    if not warehouse.has(state, "lines"):
-        warehouse.replace(state, "lines", marts.seller_order_lines(core))
-    lines = warehouse.read(state, "lines")
+    if not warehouse.has(STATE, lines_table):
+        warehouse.replace(STATE, lines_table, marts.seller_order_lines(core))
+    lines = warehouse.read(STATE, lines_table)
     unreviewed = lines.groupBy("seller_id").agg(
         F.expr("count(*) AS orders"),
         F.expr("double(sum(lines)) AS lines"),
@@ -143,14 +167,13 @@ def start_seller_scorecard(warehouse: Warehouse, staged: DataFrame, core: Layer,
 
     # An unreviewed order counts once, with score 0. Each review counts it again, and the first also takes that away.
     reviews = to_core(staged, ORDER_REVIEWS).select("order_id", "review_score", F.lit(1).alias("weight"))
-    first_reviews = reviews.select("order_id").dropDuplicates().withColumn("weight", F.lit(-1))
+    first_reviews = first_seen(reviews.select("order_id")).withColumn("weight", F.lit(-1))
     events = reviews.unionByName(first_reviews, allowMissingColumns=True)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        # Two copies of the sums take turns, so a replayed micro-batch finds its starting point untouched.
-        before = warehouse.read(state, f"sums_{(batch_id - 1) % 2}", unreviewed.schema) if batch_id else unreviewed
+        before = sums.before(batch_id) if batch_id else unreviewed
         with cached(arrived):
-            publish(warehouse.replace(state, f"sums_{batch_id % 2}", _add_reviews(before, lines, arrived)))
+            publish(sums.store(batch_id, _add_reviews(before, lines, arrived)))
 
     return start(events.writeStream.foreachBatch(update), warehouse, SCORECARD, pace)
 

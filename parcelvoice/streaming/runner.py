@@ -12,7 +12,7 @@ from parcelvoice.schema import Table
 from parcelvoice.session import prepare
 from parcelvoice.sources import drops
 from parcelvoice.sources.tables import raw_path
-from parcelvoice.sources.warehouse import Warehouse
+from parcelvoice.sources.warehouse import STATE, Warehouse
 
 # Rows may come arbitrarily late, so no watermark ever drops state. RocksDB keeps that state on disk, off the heap.
 STREAM_DEFAULTS = {
@@ -22,8 +22,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-STATE = "state"
-
 
 @dataclass(frozen=True)
 class Pace:

@@ -46,6 +46,18 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, warehouse, hot):
         assert busiest_share(lookup(hot, sizes, "key")) < 0.05
 
 
+def test_a_colocated_lookup_shuffles_again_only_for_a_hot_key(spark, warehouse, hot):
+    def joined_and_distinct(rows):
+        return lookup(rows, rows.groupBy("key").count(), "key", "inner", colocate=True).distinct()
+
+    def shuffles(rows) -> int:
+        return final_plan(joined_and_distinct(rows)).partition("Initial Plan")[0].count("Exchange hashpartitioning")
+
+    with settings(spark, LARGE_TABLES):
+        assert busiest_share(joined_and_distinct(hot)) < 0.05
+        assert shuffles(hot.where("key != 0")) == shuffles(hot) - 1
+
+
 def test_sorted_writes_split_even_identical_rows(spark, hot):
     with settings(spark, LARGE_TABLES):
         assert busiest_share(by_range(hot.select("key"), ["key"])) < 0.1

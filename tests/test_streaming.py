@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelvoice.schema import ORDER_REVIEWS, ORDERS
 from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE
 from parcelvoice.streaming import archives, orders, reviews
-from parcelvoice.streaming.runner import Pace, stream_table
+from parcelvoice.streaming.runner import Pace, start, stream_table
+from parcelvoice.streaming.state import first_seen
 from tests.brute_force import Drops
 from tests.made_up import orders_export, untidy_drops, untidy_market
 from tests.support import add_raw_file, assert_same_rows, in_sql, settings, write_drops, write_raw, zipped
@@ -92,6 +93,17 @@ def test_archives_are_streamed_from_real_drop_folders(spark, warehouse, tmp_path
         assert_same_rows(archives.stream_archive_ingest(spark, str(shop.parent), warehouse.root), expected)
 
 
+def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(spark, warehouse, tmp_path):
+    copy = ["r", "o", "1", "", None, "2023-01-20", "2023-01-21"]
+    data_dir = write_raw(tmp_path / "raw", order_reviews=[copy] * 30_000 + [["other", *copy[1:]]])
+    seen = []
+    distinct = first_seen(stream_table(spark, data_dir, ORDER_REVIEWS))
+    query = start(distinct.writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect())), warehouse, "copies")
+    query.awaitTermination()
+    assert_same_rows(seen, [copy, ["other", *copy[1:]]])
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_rejected_reviews_are_quarantined(spark, warehouse, tmp_path):
     scores = {"good": "5", "bad": "five"}
     arrived = [[review, "o", score, "", "", "2023-01-01", "2023-01-02"] for review, score in scores.items()]
