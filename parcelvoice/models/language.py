@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from parcelvoice.catalog import job
 from parcelvoice.functions.dates import utc
 from parcelvoice.functions.lexicon import LOW_SCORE
+from parcelvoice.functions.measures import clamp
 from parcelvoice.functions.text import unaccented_lower, word_pairs, words
-from parcelvoice.models.regression import log_odds, probability
+from parcelvoice.models.regression import log_odds, logistic, probability
 from parcelvoice.operators.columns import computed_once
 from parcelvoice.operators.joins import COPIES, counted
 from parcelvoice.operators.reviews import HAS_MESSAGE, IS_POLAR, label_reviews
@@ -21,6 +22,9 @@ from parcelvoice.sources.tables import open_core
 
 TRAIN_UNTIL = "2023-07-01"
 
+# Evidence is in log-odds. Beyond this much, a longer message does not make a low score any more certain.
+MOST_EVIDENCE = 100.0
+
 
 def _hashed_terms(rows: DataFrame, buckets: int) -> DataFrame:
     """Add ``features``: the message's words and word pairs. Pairs are what tells "não recomendo" from "recomendo"."""
@@ -29,32 +33,38 @@ def _hashed_terms(rows: DataFrame, buckets: int) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(terms)
 
 
+def _with_p_negative(rows: DataFrame, examples: DataFrame, buckets: int, smoothing: float) -> DataFrame:
+    """Add ``p_negative`` to ``rows``, as learned from the ``features`` and ``label`` of counted ``examples``."""
+    sizes = dict(counted(examples, "label").collect())
+    if len(sizes) < 2:
+        return rows.withColumn("p_negative", probability(F.lit(log_odds(sizes.get(1.0, 0), sum(sizes.values())))))
+
+    model = NaiveBayes(weightCol=COPIES, smoothing=smoothing, probabilityCol="", predictionCol="").fit(examples)
+    likelihoods = vector_to_array(F.col("rawPrediction"))
+    evidence = clamp(likelihoods[1] - likelihoods[0], -MOST_EVIDENCE, MOST_EVIDENCE)
+    histogram = counted(model.transform(examples), F.rint(evidence).alias("evidence"), "label")
+    calibration = logistic(stash(histogram.repartition(1), "sentiment-evidence"), ["evidence"], "label", COPIES)
+    weighed = model.transform(_hashed_terms(rows, buckets)).withColumn("evidence", evidence)
+    return weighed.withColumn("p_negative", probability(calibration.linear_score()))
+
+
 def learned_sentiment(
-    reviews: DataFrame, train_until: str = TRAIN_UNTIL, buckets: int = 2**17, penalty: float = 3.0
+    reviews: DataFrame, train_until: str = TRAIN_UNTIL, buckets: int = 2**17, smoothing: float = 0.1
 ) -> DataFrame:
     """For each message from ``train_until`` on, the probability of a low score that earlier messages suggest.
 
-    This is logistic regression on hashed terms, so the model's size does not grow with the vocabulary.
+    Naive Bayes on hashed terms learns in one pass from exact counts, so reruns agree and the model does not grow with
+    the vocabulary. It is overconfident, so a logistic curve fitted to a histogram of its evidence sets the probability.
     """
     messages = reviews.where(HAS_MESSAGE).distinct()
     is_old = F.col("review_answer_timestamp") < utc(train_until)
-    polar = messages.where(is_old).where(IS_POLAR)
-    label = F.expr(f"double(review_score <= {LOW_SCORE}) AS label")
-    examples = _hashed_terms(counted(polar, "review_comment_message", label), buckets)
+    label = (F.col("review_score") <= LOW_SCORE).cast("double").alias("label")
+    examples = _hashed_terms(counted(messages.where(is_old).where(IS_POLAR), "review_comment_message", label), buckets)
     examples = stash(examples.select("features", "label", COPIES), "sentiment-examples")
-    sizes = dict(counted(examples, "label").collect())
-    total, negatives = sum(sizes.values()), sizes.get(1.0, 0)
-
-    scored = label_reviews(messages.where(~is_old))
-    if negatives in (0, total):
-        p_negative = probability(F.lit(log_odds(negatives, total)))
-    else:
-        learner = LogisticRegression(weightCol=COPIES, regParam=penalty / total, standardization=False, tol=1e-4)
-        scored = learner.fit(examples).transform(_hashed_terms(scored, buckets))
-        p_negative = vector_to_array(F.col("probability"))[1]
-    kept = ["review_id", "order_id", "review_score", "review_comment_message", "sentiment_category"]
-    # Rounding hides the order in which tasks added up their gradients, so reruns agree.
-    return scored.select(*kept, F.round(p_negative, 5).alias("p_negative"))
+    scored = _with_p_negative(label_reviews(messages.where(~is_old)), examples, buckets, smoothing)
+    return scored.select(
+        "review_id", "order_id", "review_score", "review_comment_message", "sentiment_category", "p_negative"
+    )
 
 
 @job

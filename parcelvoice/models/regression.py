@@ -57,13 +57,17 @@ def log_odds(positives: float, total: float) -> float:
     return math.log((positives + 0.5) / (total - positives + 0.5))
 
 
-def logistic(rows: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Fit:
+def logistic(
+    rows: DataFrame, features: Sequence[str], label: str, copies: str | None = None, penalty: float = 1e-3
+) -> Fit:
     """Logistic regression of a 0/1 label. Without examples of both kinds, only the base rate is learned."""
-    count, positives = rows.selectExpr("count(*)", f"count_if({label} = 1)").first()
-    if positives in (0, count):
-        return Fit({INTERCEPT: log_odds(positives, count)}, count)
+    rows = rows.withColumn("_weight", F.col(copies) if copies else F.lit(1))
+    sizes = dict(rows.groupBy(label).sum("_weight").collect())
+    count = sum(sizes.values())
+    if len(sizes) < 2:
+        return Fit({INTERCEPT: log_odds(sizes.get(1, 0), count)}, count)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    model = LogisticRegression(labelCol=label, regParam=penalty).fit(vectors)
+    model = LogisticRegression(labelCol=label, weightCol="_weight", regParam=penalty).fit(vectors)
     return Fit({INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}, count)
 
 

@@ -130,6 +130,7 @@ def test_learned_sentiment_beats_the_keywords_on_later_reviews(spark, sample_dir
     scored = language.learned_review_sentiment(spark, sample_dir).toPandas().query("review_score in (1, 2, 4, 5)")
     learned = area_under_curve(scored.p_negative, scored.review_score <= 2)
     assert learned >= 0.9
+    assert scored.p_negative.mean() == pytest.approx((scored.review_score <= 2).mean(), abs=0.03)
     assert learned > area_under_curve(scored.sentiment_category == "Negative", scored.review_score <= 2)
 
 
