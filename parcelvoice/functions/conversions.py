@@ -1,44 +1,31 @@
 """Strict parsers from exported text to core types. Each gives null for text that it cannot read.
 
 Spark's casts are lenient: they trim, and accept text such as ``202203``, ``NaN`` or ``1d``. So every cast stands behind
-a check of the text's form. The forms that nearly all cells have are checked by comparing single bytes, since a regular
-expression costs several times as much as the cast itself. No result depends on the session's time zone or ANSI mode.
+a pattern that the whole text must match. No result depends on the session's time zone or ANSI mode.
 """
 
 from __future__ import annotations
 
-import calendar
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelvoice.functions.dates import utc
+from parcelvoice.schema import DECIMAL, TEXT, TIME, Kind
 
-# Times are readable from the start of the first of these years to the end of the last. The pattern matches them all.
-FIRST_YEAR, LAST_YEAR = 1970, 2105
-_YEAR = r"(?:19[7-9]\d|20\d\d|210[0-5])"
-_END_OF_LAST_YEAR = calendar.timegm((LAST_YEAR + 1, 1, 1, 0, 0, 0))
-
-_USUAL_TIME = "yyyy-MM-dd HH:mm:ss"
+# The readable forms of times and numbers.
 _CLOCK = r"\d\d:\d\d:\d\d"
+_ISO_DATE = r"\d{4}-\d\d-\d\d"
 _ISO_CLOCK = rf"[ T]{_CLOCK}(?:\.\d+)?"
-_ISO_UTC = rf"{_YEAR}-\d\d-\d\d(?:{_ISO_CLOCK}Z?)?"
-_ISO_WITH_OFFSET = rf"\d{{4}}-\d\d-\d\d{_ISO_CLOCK}[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_DAY_FIRST = rf"\d\d/\d\d/{_YEAR}(?: {_CLOCK})?"
-_COMPACT = rf"{_YEAR}\d{{4}}(?:\d{{6}})?"
+_ISO_UTC = rf"{_ISO_DATE}(?:{_ISO_CLOCK}Z?)?"
+_ISO_WITH_OFFSET = rf"{_ISO_DATE}{_ISO_CLOCK}[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_DAY_FIRST = rf"\d\d/\d\d/\d{{4}}(?: {_CLOCK})?"
+_COMPACT = r"\d{8}(?:\d{6})?"
 _EPOCH_SECONDS = r"\d{9,10}"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def _is(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def _byte(text: Column, position: int) -> Column:
-    """The byte at ``position``, counted from 1, or from the end if negative."""
-    return F.substring(text.cast("binary"), position, 1)
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def empty_to_null(text: Column) -> Column:
@@ -46,50 +33,42 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def _looks_like_usual_time(text: Column) -> Column:
-    """With the separators in place and a digit at each end, the cast accepts nothing but digits in between."""
-    separators = (_byte(text, at) == mark.encode() for at, mark in enumerate(_USUAL_TIME, 1) if not mark.isalpha())
-    ends = text.between(str(FIRST_YEAR), str(LAST_YEAR + 1)) & _byte(text, -1).between(b"0", b"9")
-    return reduce(operator.and_, separators, (F.octet_length(text) == len(_USUAL_TIME)) & ends)
+def is_digits(text: Column) -> Column:
+    return _is(text, r"\d+")
 
 
 def parse_time(text: Column) -> Column:
-    """A UTC time in whole seconds, within the years 1970 to 2105.
+    """A UTC time in whole seconds.
 
     Reads ISO dates and times (a fraction is dropped, an offset applied), ``dd/MM/yyyy[ HH:mm:ss]``,
     ``yyyyMMdd[HHmmss]`` and epoch seconds of 9 or 10 digits.
     """
-    wall_clock = F.substring(text, 1, len(_USUAL_TIME))
-    utc_text = (
-        F.when(_looks_like_usual_time(text), text)
-        .when(_is(text, _ISO_UTC), wall_clock)
-        .when(_is(text, _DAY_FIRST), F.regexp_replace(text, r"\A(..)/(..)/(....)", "$3-$2-$1"))
-        .when(_is(text, _COMPACT), F.regexp_replace(F.rpad(text, 14, "0"), "(....)" + "(..)" * 5, "$1-$2-$3 $4:$5:$6"))
-    )
+    wall_clock = F.substring(text, 1, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    shifted = wall_clock.try_cast("timestamp_ntz") - offset
-    seconds = text.try_cast("long")
-    since_epoch = seconds.try_cast("interval second")
-    computed = F.when(_is(text, _ISO_WITH_OFFSET) & F.year(shifted).between(FIRST_YEAR, LAST_YEAR), shifted).when(
-        _is(text, _EPOCH_SECONDS) & (seconds < _END_OF_LAST_YEAR), utc("1970-01-01") + since_epoch
+    day_first = F.regexp_replace(text, r"\A(..)/(..)/(....)", "$3-$2-$1")
+    compact = F.regexp_replace(F.rpad(text, 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    since_epoch = text.try_cast("long").try_cast("interval second")
+    return (
+        F.when(_is(text, _ISO_UTC), wall_clock)
+        .when(_is(text, _ISO_WITH_OFFSET), wall_clock - offset)
+        .when(_is(text, _DAY_FIRST), day_first.try_cast("timestamp_ntz"))
+        .when(_is(text, _COMPACT), compact.try_cast("timestamp_ntz"))
+        .when(_is(text, _EPOCH_SECONDS), utc("1970-01-01") + since_epoch)
     )
-    return F.when(text != "", F.coalesce(utc_text.try_cast("timestamp_ntz"), computed))
-
-
-def is_digits(text: Column) -> Column:
-    return _is(text, r"\d+")
 
 
-def parse_whole(text: Column, maximum: int) -> Column:
-    """A whole number from 0 to ``maximum``, written in ASCII digits alone."""
-    # Beyond digits, the cast takes only a sign and padding, and both would stand at an end.
-    number = F.when(_byte(text, 1).between(b"0", b"9") & _byte(text, -1).between(b"0", b"9"), text.try_cast("long"))
-    return F.when(number <= maximum, number)
+def parse(text: Column, kind: Kind) -> Column:
+    """The value that ``text`` spells, of any size. Whole numbers are ASCII digits alone."""
+    if kind == TEXT:
+        return text
+    if kind == TIME:
+        return parse_time(text)
+    if kind == DECIMAL:
+        return F.when(_is(text, _DECIMAL), text.try_cast("double"))
+    return F.when(is_digits(text), text.try_cast("long"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """A finite number with optional sign, point and exponent."""
-    # The cast also takes padding, words such as "NaN" and suffixes such as "d", which all show at an end, and hex.
-    plain_ends = _byte(text, 1).between(b"+", b"9") & _byte(text, -1).between(b".", b"9")
-    number = F.when(plain_ends & ~text.contains("x") & ~text.contains("X"), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+def within_range(parsed: Column, kind: Kind) -> Column:
+    """A parsed value in its kind's type, or null beyond that kind's range. ``parsed`` should be a computed column."""
+    least, greatest = (F.lit(bound).cast(kind.data_type) for bound in (kind.least, kind.greatest))
+    return F.when((parsed >= least) & (parsed <= greatest), parsed).cast(kind.data_type)

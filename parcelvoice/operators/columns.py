@@ -18,8 +18,7 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     if not columns:
         return rows
-    twice = {**columns, **{f"{name}_again": column for name, column in columns.items()}}
-    drafts = rows.select("*", *(column.alias(f"_{name}") for name, column in twice.items()))
-    fields = ", ".join(f"`_{name}` AS `{name}`" for name in twice)
-    generated = drafts.selectExpr("*", f"inline(array(struct({fields})))")
-    return generated.selectExpr(*(f"`{name}`" for name in (*rows.columns, *columns)))
+    twins = {f"{name}_again": column for name, column in columns.items()}
+    drafts = {f"_{name}": column for name, column in {**columns, **twins}.items()}
+    fields = ", ".join(f"`{draft}` AS `{draft[1:]}`" for draft in drafts)
+    return rows.withColumns(drafts).selectExpr("*", f"inline(array(struct({fields})))").drop(*drafts, *twins)

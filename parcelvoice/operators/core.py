@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvoice.functions.conversions import empty_to_null, is_digits, parse_decimal, parse_time, parse_whole
+from parcelvoice.functions.conversions import empty_to_null, is_digits, parse, within_range
 from parcelvoice.operators.columns import computed_once
-from parcelvoice.schema import DECIMAL, TABLES_BY_NAME, TEXT, TIME, Field, Table
+from parcelvoice.schema import TABLES_BY_NAME, TEXT, Field, Table
 
 OFFENCES_TYPE = "array<struct<column_name: string, raw_value: string, reason: string>>"
 
@@ -32,29 +33,30 @@ class Layer(dict):
 
 
 @cache
-def core_value(field: Field) -> Column:
-    """The field's text as its core type; null if it is missing or cannot be converted."""
-    text = F.col(field.name)
-    if field.kind == TEXT:
-        return empty_to_null(text) if field.optional else text
-    if field.kind == TIME:
-        return parse_time(text)
-    if field.kind == DECIMAL:
-        return parse_decimal(text)
-    return parse_whole(text, field.kind.maximum).cast(field.kind.data_type.simpleString())
+def _parsers(table: Table) -> dict[str, Column]:
+    return {f"parsed_{field.name}": parse(F.col(field.name), field.kind) for field in table.typed_fields}
 
 
-def _parsed(staged: DataFrame, table: Table) -> DataFrame:
-    return computed_once(staged, {f"parsed_{field.name}": core_value(field) for field in table.typed_fields})
+def _core_value(field: Field) -> Column:
+    """From the text and the ``_parsers``' columns; null if the value is missing or cannot be converted."""
+    if field.kind != TEXT:
+        return within_range(F.col(f"parsed_{field.name}"), field.kind)
+    return empty_to_null(F.col(field.name)) if field.optional else F.col(field.name)
 
 
-def _offends(field: Field) -> str:
-    unconverted = f"parsed_{field.name} IS NULL"
-    return f"({unconverted} AND coalesce({field.name}, '') != '')" if field.optional else unconverted
+def _offends(field: Field) -> Column:
+    unconverted = _core_value(field).isNull()
+    return unconverted & (F.coalesce(field.name, F.lit("")) != "") if field.optional else unconverted
 
 
+@cache
+def _core_columns(table: Table) -> tuple[Column, ...]:
+    return tuple(_core_value(field).alias(field.name) for field in table.core_fields)
+
+
+@cache
 def _is_rejected(table: Table) -> Column:
-    return F.expr(" OR ".join(map(_offends, table.typed_fields)) or "false")
+    return reduce(operator.or_, map(_offends, table.typed_fields), F.lit(False))
 
 
 @cache
@@ -62,9 +64,9 @@ def _offences(table: Table) -> Column:
     def offence(field: Field) -> Column:
         text = F.coalesce(field.name, F.lit(""))
         reason = F.when(text == "", "missing")
-        if field.kind.maximum is not None:
+        if field.kind.is_whole:
             reason = reason.when(is_digits(text), "too_large")
-        return F.when(F.expr(_offends(field)), F.struct(F.lit(field.name), text, reason.otherwise("unreadable")))
+        return F.when(_offends(field), F.struct(F.lit(field.name), text, reason.otherwise("unreadable")))
 
     return F.array_compact(F.array(*map(offence, table.typed_fields))).cast(OFFENCES_TYPE)
 
@@ -75,7 +77,7 @@ def to_core(staged: DataFrame, table: Table, on_error: Literal["reject", "null",
     A row with a value that cannot be converted is left out for ``rejected_rows`` to keep (``reject``), stays with
     null in that column (``null``), or fails the job with the table, column and value (``raise``).
     """
-    rows = _parsed(staged, table)
+    rows = computed_once(staged, _parsers(table))
     if on_error == "reject":
         rows = rows.where(~_is_rejected(table))
     elif on_error == "raise":
@@ -86,17 +88,9 @@ def to_core(staged: DataFrame, table: Table, on_error: Literal["reject", "null",
     return rows.select(*_core_columns(table))
 
 
-@cache
-def _core_columns(table: Table) -> tuple[Column, ...]:
-    return tuple(
-        (core_value(field) if field.kind == TEXT else F.col(f"parsed_{field.name}")).alias(field.name)
-        for field in table.core_fields
-    )
-
-
 def rejected_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The rows that ``to_core`` leaves out, with their raw values and an ``offences`` list of what is wrong."""
-    rejected = _parsed(staged, table).where(_is_rejected(table))
+    rejected = computed_once(staged, _parsers(table)).where(_is_rejected(table))
     return rejected.select(*staged.columns, _offences(table).alias("offences"))
 
 

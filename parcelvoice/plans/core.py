@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from parcelvoice import schema
 from parcelvoice.catalog import job
-from parcelvoice.operators.core import Layer, core_value, rejected_rows, to_core
+from parcelvoice.functions.conversions import parse
+from parcelvoice.operators.core import Layer, rejected_rows, to_core
 from parcelvoice.schema import TABLES, Table
 from parcelvoice.session import in_parallel, small_table
 from parcelvoice.sources.tables import open_staging
@@ -41,7 +42,7 @@ class StrictOutcome(NamedTuple):
 
 def _store_core(warehouse: Warehouse, staged: DataFrame, table: Table) -> DataFrame:
     # Finding the ranges takes a pass of its own. Ahead of the typing, that pass parses nothing but the sort key.
-    ranged = by_range(staged, [core_value(table.field(name)) for name in table.sort_by])
+    ranged = by_range(staged, [parse(F.col(name), table.field(name).kind) for name in table.sort_by])
     return warehouse.replace(CORE, table.name, to_core(ranged, table).sortWithinPartitions(*table.sort_by))
 
 

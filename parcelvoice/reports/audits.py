@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
-from parcelvoice.functions.conversions import parse_time
+from parcelvoice.functions.conversions import parse_time, within_range
 from parcelvoice.functions.text import byte_length, unaccented_lower
 from parcelvoice.operators.core import Layer, rejected_rows
 from parcelvoice.schema import TABLES, TIME
@@ -195,7 +195,8 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
         if columns
     )
     counts = texts.where("raw_value != ''").groupBy("raw_value").agg(F.count("*").alias("occurrences"))
-    return counts.select("raw_value", parse_time(F.col("raw_value")).alias("parsed_at"), "occurrences")
+    parsed = counts.withColumn("time", parse_time(F.col("raw_value")))
+    return parsed.select("raw_value", within_range(F.col("time"), TIME).alias("parsed_at"), "occurrences")
 
 
 @job

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -9,18 +10,23 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Kind:
-    """A core type. Whole numbers are unsigned and carry their greatest allowed value."""
+    """A core type, with the range of values that it allows."""
 
     data_type: T.DataType
-    maximum: int | None = None
+    least: float | str | None = None
+    greatest: float | str | None = None
+
+    @property
+    def is_whole(self) -> bool:
+        return isinstance(self.data_type, T.IntegralType)
 
 
 TEXT = Kind(T.StringType())
-TIME = Kind(T.TimestampNTZType())
-DECIMAL = Kind(T.DoubleType())
-U8 = Kind(T.ShortType(), 2**8 - 1)
-U16 = Kind(T.IntegerType(), 2**16 - 1)
-U32 = Kind(T.LongType(), 2**32 - 1)
+TIME = Kind(T.TimestampNTZType(), "1970-01-01 00:00:00", "2105-12-31 23:59:59")
+DECIMAL = Kind(T.DoubleType(), -sys.float_info.max, sys.float_info.max)
+U8 = Kind(T.ShortType(), 0, 2**8 - 1)
+U16 = Kind(T.IntegerType(), 0, 2**16 - 1)
+U32 = Kind(T.LongType(), 0, 2**32 - 1)
 
 
 @dataclass(frozen=True)

@@ -7,14 +7,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from parcelvoice.functions import lexicon
-from parcelvoice.functions.conversions import empty_to_null, parse_decimal, parse_time, parse_whole
+from parcelvoice.functions.conversions import empty_to_null, parse, within_range
 from parcelvoice.functions.dates import day_gap, late_flag, seconds_between, utc
 from parcelvoice.functions.geo import great_circle_km
 from parcelvoice.functions.measures import band_from, round2
 from parcelvoice.functions.text import ascii_lower, byte_length, composed_lower, unaccented_lower, word_pairs, words
 from parcelvoice.operators.core import rejected_rows, to_core
 from parcelvoice.operators.reviews import label_reviews
-from parcelvoice.schema import ORDER_PAYMENTS
+from parcelvoice.schema import DECIMAL, ORDER_PAYMENTS, TIME, U8
 from parcelvoice.session import small_table
 from tests.support import settings
 
@@ -36,6 +36,10 @@ TIMES = {
 }
 
 
+def converter(kind):
+    return lambda text: within_range(parse(text, kind), kind)
+
+
 @pytest.fixture
 def apply(spark):
     def run(function, values, kind="string"):
@@ -49,19 +53,19 @@ def apply(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/Santiago"])
 def test_times(spark, apply, zone, ansi):
     with settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
-        assert apply(parse_time, TIMES) == TIMES
+        assert apply(converter(TIME), TIMES) == TIMES
 
 
 def test_whole_numbers(apply):
     expected = {"0": 0, "200": 200, "255": 255, "0" * 30 + "7": 7}
     expected |= dict.fromkeys(["256", "-1", "+1", "40.0", "abc", "", " 1", "1\n", "١", "9" * 30, None])
-    assert apply(lambda text: parse_whole(text, 255), expected) == expected
+    assert apply(converter(U8), expected) == expected
 
 
 def test_decimals(apply):
     expected = {"12.5": 12.5, "-.5": -0.5, "+7.": 7.0, "1.5E+2": 150.0, "0": 0.0}
     expected |= dict.fromkeys(["12,50", "NaN", "Infinity", "-1e999", "1d", "0x10", ".", "1e", "1.2.3", " 1", "", None])
-    assert apply(parse_decimal, expected) == expected
+    assert apply(converter(DECIMAL), expected) == expected
 
 
 @pytest.mark.parametrize(
