@@ -163,7 +163,9 @@ def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_default
             F.expr("sum(double(lines) * score_sum) AS score_sum"),
         )
     )
-    return rate_sellers(totals, core["order_reviews"].agg(F.avg("review_score")).scalar(), prior_orders)
+    # Taking the mean from the sums per order reuses their shuffle, so the reviews are read once.
+    mean_score = scores.agg(F.sum("score_sum") / F.sum("reviews")).scalar()
+    return rate_sellers(totals, mean_score, prior_orders)
 
 
 def product_seller_quality(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:

@@ -12,25 +12,25 @@ from parcelvoice.functions.measures import clamp
 from parcelvoice.operators.joins import lookup
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Sequence[str]
-) -> DataFrame:
-    """Add ``<value>_before``: each value summed over the key's rows with a smaller ``order``.
+def running_totals(rows: DataFrame, keys: Sequence[str], order: str, block: Column, values: Sequence[str]) -> DataFrame:
+    """Per key and ``order``: the sum of each of ``values``, and as ``<value>_before`` its sum over all smaller orders.
 
-    ``rows`` has one row per key and ``order``. ``block`` cuts ``order`` into a bounded number of ranges and never
-    falls as it grows. Blocks are summed on their own, and only their totals meet in one task per key.
+    ``block`` cuts ``order`` into a bounded number of ranges and never falls as it grows. Blocks are summed on their
+    own, and only their totals meet in one task per key.
     """
+    blocked, block_key = rows.withColumn("_block", block), [*keys, "_block"]
+
+    def sums(*by: str) -> DataFrame:
+        return blocked.groupBy(*by).agg(*(F.sum(value).alias(value) for value in values))
 
     def before(value: str, partition: Sequence[str], by: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+        return F.zeroifnull(F.sum(value).over(earlier))
 
-    blocked = rows.withColumn("_block", block)
-    block_key = [*keys, "_block"]
-    totals = blocked.groupBy(*block_key).agg(*(F.sum(value).alias(value) for value in values))
-    offsets = totals.select(*block_key, *(before(value, keys, "_block").alias(f"_{value}") for value in values))
-    sums = ((F.col(f"_{value}") + before(value, block_key, order)).alias(f"{value}_before") for value in values)
-    return blocked.join(offsets, block_key).select(*rows.columns, *sums)
+    block_starts = (before(value, keys, "_block").alias(f"_{value}") for value in values)
+    totals = ((F.col(f"_{value}") + before(value, block_key, order)).alias(f"{value}_before") for value in values)
+    steps = sums(*block_key, order).join(sums(*block_key).select(*block_key, *block_starts), block_key)
+    return steps.select(*keys, order, *values, *totals)
 
 
 def totals_as_of(
@@ -38,15 +38,10 @@ def totals_as_of(
 ) -> DataFrame:
     """For each distinct key and ``time`` of ``probes``, the ``values`` of the strictly earlier ``events``, summed."""
     moment = [*keys, time]
-    asked = probes.select(*moment, F.lit(True).alias("_asked"))
-    timeline = (
-        events.select(*moment, *values)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.max("_asked").alias("_asked"), *(F.sum(value).alias(value) for value in values))
-    )
-    summed = running_totals(timeline, keys, time, first_day(time, "month"), values).where("_asked")
-    return summed.select(*moment, *(F.col(f"{value}_before").alias(value) for value in values))
+    asked = probes.select(*moment, F.lit(1).alias("_probes"))
+    timeline = events.select(*moment, *values).unionByName(asked, allowMissingColumns=True)
+    summed = running_totals(timeline, keys, time, first_day(time, "month"), [*values, "_probes"])
+    return summed.where("_probes > 0").select(*moment, *(F.col(f"{value}_before").alias(value) for value in values))
 
 
 def exact_medians(rows: DataFrame, key: str, values: Sequence[str], accuracy: int = 50_000) -> DataFrame:

@@ -197,7 +197,7 @@ def scores_per_freight_decile(orders: DataFrame, freight_ratios: DataFrame) -> D
     # Blocks are a hundredth wide on a log scale, which covers any double in a bounded number of them.
     block = F.expr("rint(signum(share) * log1p(abs(share)) * 100)")
     return (
-        running_totals(shares, [], "share", block, ["orders"])
+        running_totals(shares, [], "share", block, ["orders", "score_sum", "punctual", "punctual_score_sum"])
         .withColumn("all_orders", shares.agg(F.sum("orders")).scalar())
         .groupBy(F.expr("int(1 + 10 * orders_before DIV all_orders) AS decile"))
         .agg(

@@ -32,13 +32,22 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# These can only be given to a new session.
+STARTUP_SETTINGS = {
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a micro-batch generates more than the usual 100 classes, and a class that is kept stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # The few Python helpers that run in tasks travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def get_session(app_name: str = "parcelvoice", web_ui: bool = False) -> SparkSession:
     """The session for command-line runs. Master and sizing come from ``spark-submit``."""
-    return prepare(SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).config("spark.ui.enabled", web_ui)
+    return prepare(builder.getOrCreate())
 
 
 def prepare(spark: SparkSession, defaults: dict[str, str] = DEFAULTS) -> SparkSession:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -73,7 +73,7 @@ class Warehouse:
         """Overwrite a table and return it as stored. ``sort_by`` lets readers skip files by their value ranges."""
         if sort_by:
             rows = by_range(rows, sort_by).sortWithinPartitions(*sort_by)
-        rows.write.mode("overwrite").parquet(self.path(layer, name))
+        _overwriting(rows).parquet(self.path(layer, name))
         return self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
 
     def append_batch(self, layer: str, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -92,6 +92,11 @@ class Warehouse:
         return KeyedTable(self.spark, self.path(layer, name), schema, key, partition)
 
 
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    """Whatever the cluster's habit, a finished write leaves the ``_SUCCESS`` marker that readers here look for."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
 
@@ -151,7 +156,7 @@ class KeyedTable:
             # A dynamic overwrite leaves alone a partition that has lost all its rows.
             if not files.exists(spark, self._pending(f"part={part}")):
                 nothing = spark.read.schema(self.schema).parquet()
-                nothing.write.mode("overwrite").parquet(files.join(self.path, f"part={part}"))
+                _overwriting(nothing).parquet(files.join(self.path, f"part={part}"))
         files.rename(spark, self._pending("_READY"), self._pending("_PUBLISHED"))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
@@ -162,4 +167,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         clustered = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
-        clustered.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("part").parquet(path)
+        _overwriting(clustered).option("partitionOverwriteMode", mode).partitionBy("part").parquet(path)

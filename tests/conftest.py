@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from parcelvoice.session import STARTUP_SETTINGS
 from parcelvoice.sources.warehouse import Warehouse
 from tests.made_up import untidy_drops, untidy_market
 from tests.support import write_drops, write_raw
@@ -17,7 +18,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         # Clocks here jump at midnight, so any result that passes through the session's zone goes wrong.
         .config("spark.sql.session.timeZone", "America/Santiago")
         .getOrCreate()

@@ -28,15 +28,26 @@ ROWS_WITHOUT_INPUT = {
     "score_drivers": 7,
 }
 
+# The untidy rows take the plans of a large cluster: no table is broadcast, and hot partitions are split.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected jobs, run several at a time: at this size each spends most of its time planning on one core."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     folders = {params["data"]: request.getfixturevalue(params["data"]) for params in selected}
+    large_cluster = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        large_cluster.conf.set(name, value)
 
     def run(job: str, data: str):
-        return JOBS[job](spark, folders[data]).toArrow()
+        return JOBS[job](large_cluster if data == "untidy_dir" else spark, folders[data]).toArrow()
 
     pool = ThreadPoolExecutor(5)
     yield {(params["job"], params["data"]): pool.submit(run, **params) for params in selected}

@@ -28,8 +28,14 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder():
 
 
 def test_the_owners_settings_win(spark):
-    with settings(spark, dict.fromkeys(DEFAULTS, "false")):
-        assert {prepare(spark).conf.get(name) for name in DEFAULTS} == {"false"}
+    chosen = {name: "false" if default == "true" else "7" for name, default in DEFAULTS.items()}
+    with settings(spark, chosen):
+        assert {name: prepare(spark).conf.get(name) for name in DEFAULTS} == chosen
+
+
+def test_unset_settings_get_the_defaults(spark):
+    session = prepare(spark.newSession())
+    assert {name: session.conf.get(name) for name in DEFAULTS} == DEFAULTS
 
 
 def test_parallel_jobs_all_end_before_a_failure_is_raised(spark):
