@@ -1,4 +1,4 @@
-"""Command line: ``python -m parcelvoice list`` and ``python -m parcelvoice run JOB DATA_DIR``."""
+"""Command line: ``python -m parcelvoice list``, ``... run JOB DATA_DIR`` and ``... sql WAREHOUSE QUERY``."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from parcelvoice import catalog
 from parcelvoice.session import get_session
+from parcelvoice.sources.metastore import publish
+from parcelvoice.sources.warehouse import Warehouse
 from parcelvoice.streaming.runner import Pace
 
 # Each job parameter that can be set from the command line, with its flag.
@@ -20,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="parcelvoice", description="Customer-experience analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("data_dir", help="drop folders, a lake, raw tables or a warehouse, as the job needs")
@@ -27,34 +32,53 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="continue the refresh that was started under this name")
     run.add_argument("--until", help="UTC date that ends a model's training data or a backfill's bulk load")
     run.add_argument("--every", dest="pace", type=Pace, help="keep a stream running, for example '1 minute'")
-    run.add_argument("--output", help="a new folder for the whole result as Parquet; otherwise the top is printed")
-    run.add_argument("--web-ui", action="store_true", help="serve Spark's web pages while the job runs")
+
+    sql = commands.add_parser("sql", help="query a warehouse with Spark SQL")
+    sql.add_argument("warehouse_dir", metavar="WAREHOUSE")
+    sql.add_argument("query", help="tables are named <layer>.<table>, such as core.orders")
+
+    for command in (run, sql):
+        command.add_argument("--output", help="a new folder for the whole result as Parquet; else the top is printed")
+        command.add_argument("--web-ui", action="store_true", help="serve Spark's web pages meanwhile")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the job's result reports a failed step."""
-    parser = _parser()
-    args = parser.parse_args(arguments)
-    if args.command == "list":
-        for name, job in catalog.jobs().items():
-            print(f"{name}: {catalog.purpose(job)}")
-        return 0
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(40, truncate=60)
 
+
+def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
     job = catalog.jobs()[args.job]
+    parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in JOB_FLAGS if getattr(args, name) is not None}
-    if unknown := [JOB_FLAGS[name] for name in options if name not in inspect.signature(job).parameters]:
+    if unknown := [JOB_FLAGS[name] for name in options if name not in parameters]:
         parser.error(f"{args.job} does not take {', '.join(unknown)}")
+
+    result = job(get_session(f"parcelvoice {args.job}", args.web_ui), args.data_dir, **options)
+    _deliver(result, args.output)
+    reports_on_writes = "warehouse_dir" in parameters and "status" in result.columns
+    return int(reports_on_writes and not result.where("status = 'failed'").isEmpty())
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if a job's result reports a failed step."""
+    parser = _parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelvoice").setLevel(logging.INFO)
-
-    spark = get_session(f"parcelvoice {args.job}", args.web_ui)
-    result = job(spark, args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    if args.command == "run":
+        return _run_job(parser, args)
+    if args.command == "sql":
+        spark = get_session("parcelvoice sql", args.web_ui)
+        publish(Warehouse(spark, args.warehouse_dir))
+        _deliver(spark.sql(args.query), args.output)
     else:
-        result.show(40, truncate=60)
-    return int("status" in result.columns and not result.where("status = 'failed'").isEmpty())
+        for name, job in catalog.jobs().items():
+            print(f"{name}: {catalog.purpose(job)}")
+    return 0
 
 
 if __name__ == "__main__":

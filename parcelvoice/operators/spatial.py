@@ -58,12 +58,19 @@ def _hand_down(sites: DataFrame, children: DataFrame, key: str, side_km: float)
 
 
 def nearest_site_km(places: DataFrame, sites: DataFrame, key: str, few: int = 64) -> DataFrame:
-    """For distinct ``places`` (key, ``lat``, ``lng``): ``nearest_km`` to the distinct ``sites`` with the same key.
+    """Add to distinct ``places`` the ``nearest_km`` to the ``sites`` of the same key. Both have ``lat`` and ``lng``.
 
     Places and sites are compared directly only where there are at most ``few`` of either. Elsewhere space is cut into
-    ever smaller cells, each keeping just the sites that can still win in it, until that is so.
+    ever smaller cells, each keeping just the sites that can still win in it, until that is so. A place without any
+    site is left out.
     """
-    side_km, in_cell = GLOBE_KM, [key, "cell"]
+    side_km, in_cell, place_columns = GLOBE_KM, [key, "cell"], places.columns
+
+    def compare(places: DataFrame, candidates: DataFrame) -> DataFrame:
+        pairs = lookup(places, candidates.drop(*AXES), in_cell, "inner")
+        distance = great_circle_km("site_lat", "site_lng", "lat", "lng")
+        return pairs.groupBy(*place_columns).agg(F.min(distance).alias("nearest_km"))
+
     places = _positioned(places, "lat", "lng").withColumn("cell", _cell(side_km))
     sites = sites.withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
     sites = _positioned(sites, "site_lat", "site_lng").withColumn("cell", _cell(side_km))
@@ -72,16 +79,13 @@ def nearest_site_km(places: DataFrame, sites: DataFrame, key: str, few: int = 64
         crowded = stash(_crowded_cells(places, sites, key, few), "crowded-cells")
         if crowded.isEmpty():
             break
-        settled.append((lookup(places, crowded, in_cell, "anti"), sites))
+        settled.append(compare(lookup(places, crowded, in_cell, "anti"), sites))
         side_km /= CELL_SPLIT
         places = stash(lookup(places, crowded, in_cell, "semi"), "open-places")
         children = places.select(*in_cell, _cell(side_km).alias("child")).distinct()
         sites = stash(_hand_down(sites, children, key, side_km), "candidate-sites")
         places = places.withColumn("cell", _cell(side_km))
-    settled.append((places, sites))
-    pairs = (lookup(places, candidates.drop(*AXES), in_cell, "inner") for places, candidates in settled)
-    nearest = F.min(great_circle_km("site_lat", "site_lng", "lat", "lng")).alias("nearest_km")
-    return reduce(DataFrame.union, pairs).groupBy(key, "lat", "lng").agg(nearest)
+    return reduce(DataFrame.union, settled, compare(places, sites))
 
 
 class _LinkGrid:

@@ -82,14 +82,12 @@ def distance_savings(items: DataFrame, min_saving_km: float = 100) -> DataFrame:
     ends = ["customer_lat", "customer_lng", "seller_lat", "seller_lng"]
     sourced = items.where("product_id != '' AND seller_lat IS NOT NULL")
     routes = stash(counted(sourced, "product_id", "customer_state", *ends, "distance_km"), "routes")
-    sellers = routes.selectExpr("product_id", "seller_lat AS lat", "seller_lng AS lng").distinct()
+    sellers = stash(routes.selectExpr("product_id", "seller_lat AS lat", "seller_lng AS lng").distinct(), "sellers")
     measured = routes.dropna(subset="distance_km").withColumnsRenamed({"customer_lat": "lat", "customer_lng": "lng"})
-    destination = ["product_id", "lat", "lng"]
-    nearest = nearest_site_km(measured.select(*destination).distinct(), sellers, "product_id")
 
     copies, shipped_km, nearest_km = F.col(COPIES), F.col("distance_km"), F.col("nearest_km")
     return (
-        lookup(measured, nearest, destination)
+        nearest_site_km(measured, sellers, "product_id")
         .groupBy("customer_state")
         .agg(
             F.sum(copies).alias("item_count"),

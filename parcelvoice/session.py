@@ -85,9 +85,13 @@ def stash(rows: DataFrame, label: str, partition_by: str | None = None) -> DataF
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of one step. Lost blocks are rebuilt from lineage."""
+    """Compute all of ``rows`` and keep them for one step, whose joins can then be planned by their true size.
+
+    Blocks that are lost with an executor are rebuilt from lineage.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
 from zipfile import ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
@@ -11,24 +12,45 @@ from pyspark.sql import DataFrame
 from parcelvoice.schema import TABLES, TABLES_BY_NAME, Table
 from parcelvoice.session import spread
 from parcelvoice.sources.csv_format import BadCsv, read_rows
-from parcelvoice.sources.tasks import BUFFER_BYTES, flat_map
+from parcelvoice.sources.tasks import BUFFER_BYTES, StorageError, StoredFile, flat_map
 
 OK = "ok"
 EXPORTS_TYPE = "array<struct<table_name: string, status: string, row_count: long, absent_columns: int>>"
 
 
-def open_archive(content: bytes) -> tuple[str, ZipFile | None]:
+def for_each_upload(
+    batches: DataFrame, columns: Sequence[str], function: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The tuples that ``function`` yields for each batch's open file and its values of ``columns``.
+
+    Batches are dealt out by path first: archives are dense, so a scan that is cut by bytes can leave most cores idle.
+    """
+
+    def run(content: bytes | None, location: str | None, *values) -> Iterator[tuple]:
+        with io.BufferedReader(StoredFile(location), BUFFER_BYTES) if location else io.BytesIO(content) as upload:
+            yield from function(upload, *values)
+
+    return flat_map(spread(batches, "file_path").select("content", "location", *columns), run, schema)
+
+
+def size_of(upload: BinaryIO) -> int:
+    size = upload.seek(0, io.SEEK_END)
+    upload.seek(0)
+    return size
+
+
+def open_archive(upload: BinaryIO) -> tuple[str, ZipFile | None]:
     """The status (``empty``, ``corrupt``, ``unsafe`` or ``ok``) of an archive, and the archive if it is sound."""
-    if not content:
+    if not size_of(upload):
         return "empty", None
     try:
-        archive = ZipFile(io.BytesIO(content))
+        archive = ZipFile(upload)
         for member in archive.infolist():
             # The checksum is compared when a member is read to its end.
             with archive.open(member) as stream:
                 while stream.read(BUFFER_BYTES):
                     pass
-    except MemoryError:
+    except (MemoryError, StorageError):
         raise
     except Exception:
         # Damage surfaces as any of a dozen errors, from the container and from each codec.
@@ -57,25 +79,16 @@ def _check_export(archive: ZipFile, table: Table) -> tuple[str, int | None, int
         return "bad", None, None
 
 
-def spread_archives(batches: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` and ``content``, dealt out by path.
-
-    Archives are dense, so a scan that is cut by bytes can leave most cores idle, and moving the packed bytes costs
-    little beside unpacking them.
-    """
-    return spread(batches, "file_path").select(*columns, "content")
-
-
 def check_archives(batches: DataFrame) -> DataFrame:
     """Per batch: its size and status and, if it is sound, the number and unpacked size of its files."""
 
-    def check(file_path: str, content: bytes) -> Iterator[tuple]:
-        status, archive = open_archive(content)
+    def check(upload: BinaryIO, file_path: str) -> Iterator[tuple]:
+        status, archive = open_archive(upload)
         sizes = [member.file_size for member in file_members(archive)] if archive else None
-        yield file_path, len(content), status, *((len(sizes), sum(sizes)) if archive else (None, None))
+        yield file_path, size_of(upload), status, *((len(sizes), sum(sizes)) if archive else (None, None))
 
     schema = "file_path string, size_bytes long, status string, member_count long, unpacked_bytes long"
-    return flat_map(spread_archives(batches, "file_path"), check, schema)
+    return for_each_upload(batches, ["file_path"], check, schema)
 
 
 def check_batches(batches: DataFrame) -> DataFrame:
@@ -84,13 +97,13 @@ def check_batches(batches: DataFrame) -> DataFrame:
     A batch is loadable if the archive is sound and no export is bad. Exports may be missing.
     """
 
-    def check(file_path: str, content: bytes) -> Iterator[tuple]:
-        status, archive = open_archive(content)
+    def check(upload: BinaryIO, file_path: str) -> Iterator[tuple]:
+        status, archive = open_archive(upload)
         exports = [(table.name, *_check_export(archive, table)) for table in TABLES] if archive else []
         yield file_path, status, exports, status == OK and all(verdict != "bad" for _, verdict, *_ in exports)
 
     schema = f"file_path string, archive_status string, exports {EXPORTS_TYPE}, loadable boolean"
-    return flat_map(spread_archives(batches, "file_path"), check, schema)
+    return for_each_upload(batches, ["file_path"], check, schema)
 
 
 def export_verdicts(checked: DataFrame) -> DataFrame:
@@ -107,13 +120,13 @@ def loadable_exports(checked: DataFrame) -> DataFrame:
 def read_table(batches: DataFrame, table: Table) -> DataFrame:
     """``file_path`` and the all-text rows of one table, from every sound archive whose export of it is good."""
 
-    def read(file_path: str, content: bytes) -> Iterator[tuple]:
-        _, archive = open_archive(content)
+    def read(upload: BinaryIO, file_path: str) -> Iterator[tuple]:
+        _, archive = open_archive(upload)
         if archive and _check_export(archive, table)[0] == OK:
             yield from ((file_path, *row) for row in _export_rows(archive, table)[1])
 
     schema = ", ".join(f"{name} string" for name in ("file_path", *table.columns))
-    return flat_map(spread_archives(batches, "file_path"), read, schema)
+    return for_each_upload(batches, ["file_path"], read, schema)
 
 
 def read_records(checked_batches: DataFrame) -> DataFrame:
@@ -122,13 +135,13 @@ def read_records(checked_batches: DataFrame) -> DataFrame:
     Each batch lists in ``table_names`` the exports to read, which ``check_batches`` must have found good.
     """
 
-    def read(file_path: str, table_names: list[str], content: bytes) -> Iterator[tuple]:
-        archive = ZipFile(io.BytesIO(content))
+    def read(upload: BinaryIO, file_path: str, table_names: list[str]) -> Iterator[tuple]:
+        archive = ZipFile(upload)
         for name in table_names:
             yield from ((file_path, name, row) for row in _export_rows(archive, TABLES_BY_NAME[name])[1])
 
     schema = "file_path string, table_name string, fields array<string>"
-    return flat_map(spread_archives(checked_batches, "file_path", "table_names"), read, schema)
+    return for_each_upload(checked_batches, ["file_path", "table_names"], read, schema)
 
 
 def records_of(records: DataFrame, table: Table, *kept: str) -> DataFrame:

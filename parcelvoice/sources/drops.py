@@ -1,8 +1,12 @@
-"""Drop folders: each storefront uploads full snapshots of its trade, one ZIP archive per batch."""
+"""Drop folders: each storefront uploads full snapshots of its trade, one ZIP archive per batch.
+
+An upload is a row with a ``file_path`` and either its ``content`` or the ``location`` where a task can open it.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from parcelvoice.sources import files
 
 DROP_FILES_SCHEMA = "file_path string, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+SCHEME_AND_HOST = r"\A[^:]+:(//[^/]*)?"
 
 # The file name of a batch archive.
 BATCH_NAME = r"(?is)\Afunnel_.*\.zip\z"
@@ -27,31 +32,31 @@ def has_drop_table(spark: SparkSession, data_dir: str) -> bool:
 
 
 def open_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_path`` and ``content`` of each upload: from the folder's ``drop_files`` table, else from its own files."""
+    """The uploads in the folder's ``drop_files`` table if it has one, else the folder's own files."""
     prepare(spark)
     if has_drop_table(spark, data_dir):
-        return spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir))
-    return read_drop_folders(spark, data_dir)
+        return held_uploads(spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir)))
+    # Spark lists a file of zero bytes but gives no row for it, which would let an older batch pass for the newest.
+    paths = ((unquote(uri),) for uri in scan_folders(spark.read, data_dir).inputFiles())
+    return stored_uploads(small_table(spark, paths, "path string"), data_dir)
 
 
-def scan_drop_folders(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The files below ``root`` that have content, with paths relative to it; as a batch or a stream."""
-    scan = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
-    relative_path = F.substr("path", F.lit(len(files.qualified(spark, root).rstrip("/")) + 2))
-    return scan.select(relative_path.alias("file_path"), "content")
+def scan_folders(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The ``path`` of each non-empty file below ``root``, as a batch or a stream. No file is opened."""
+    scan = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    return scan.load(root).select("path")
 
 
-def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root``, with paths relative to it.
+def held_uploads(rows: DataFrame) -> DataFrame:
+    """Uploads from rows of ``file_path`` and ``content``."""
+    return rows.select("file_path", "content", F.lit(None).cast("string").alias("location"))
 
-    Spark lists a file of zero bytes but gives no row for it, which would let an older batch pass for the newest. So
-    the listed files that the scan lacks are added as empty ones.
-    """
-    with_content = scan_drop_folders(spark, spark.read, root)
-    root_path = files.locate(spark, files.qualified(spark, root))[1].toUri().getPath().rstrip("/")
-    paths = [(unquote(urlsplit(uri).path)[len(root_path) + 1 :],) for uri in with_content.inputFiles()]
-    empty = small_table(spark, paths, "file_path string").join(with_content, "file_path", "anti")
-    return with_content.union(empty.withColumn("content", F.lit(b"")))
+
+def stored_uploads(rows: DataFrame, root: str) -> DataFrame:
+    """Uploads from the qualified ``path`` of files below ``root``, named relative to it. They can be of any size."""
+    root_path = re.sub(SCHEME_AND_HOST, "", files.qualified(rows.sparkSession, root)).rstrip("/")
+    file_path = F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root_path) + 2)).alias("file_path")
+    return rows.select(file_path, F.lit(None).cast("binary").alias("content"), F.col("path").alias("location"))
 
 
 def named(drop_files: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:

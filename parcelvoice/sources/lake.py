@@ -6,9 +6,9 @@ here are manifests of work that happens when they are computed: store one once,
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterable, Iterator
 from pathlib import PurePosixPath
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelvoice.schema import TABLES_BY_NAME
 from parcelvoice.session import small_table
 from parcelvoice.sources import files
-from parcelvoice.sources.archives import file_members, open_archive, spread_archives
-from parcelvoice.sources.tasks import file_system, flat_map, write_file
+from parcelvoice.sources.archives import file_members, for_each_upload, open_archive, size_of
+from parcelvoice.sources.tasks import file_system, write_file
 
 
 def folder_place(lake: str, folder: str) -> str:
@@ -41,15 +41,15 @@ def fetch_archives(batches: DataFrame, lake: str) -> DataFrame:
     """Copy each batch unchanged into the lake, unless it is empty."""
     lake = files.qualified(batches.sparkSession, lake)
 
-    def fetch(folder: str, file_name: str, content: bytes) -> Iterator[tuple]:
-        if content:
+    def fetch(upload: BinaryIO, folder: str, file_name: str) -> Iterator[tuple]:
+        if size_of(upload):
             path = files.join(folder_place(lake, folder), file_name)
-            yield folder, write_file(path, io.BytesIO(content)), "fetched", path
+            yield folder, write_file(path, upload), "fetched", path
         else:
             yield folder, 0, "empty", None
 
     schema = "folder string, size_bytes long, status string, path string"
-    return flat_map(spread_archives(batches, "folder", "file_name"), fetch, schema)
+    return for_each_upload(batches, ["folder", "file_name"], fetch, schema)
 
 
 def extract_archives(batches: DataFrame, lake: str) -> DataFrame:
@@ -59,8 +59,8 @@ def extract_archives(batches: DataFrame, lake: str) -> DataFrame:
     """
     lake = files.qualified(batches.sparkSession, lake)
 
-    def extract(folder: str, file_name: str, content: bytes) -> Iterator[tuple]:
-        status, archive = open_archive(content)
+    def extract(upload: BinaryIO, folder: str, file_name: str) -> Iterator[tuple]:
+        status, archive = open_archive(upload)
         if archive is None:
             yield folder, file_name, status, None, None, None, None
             return
@@ -71,7 +71,7 @@ def extract_archives(batches: DataFrame, lake: str) -> DataFrame:
                 yield folder, file_name, status, name, write_file(path, stream), members[name].CRC, path
 
     schema = "folder string, file_name string, status string, member string, size_bytes long, crc32 long, path string"
-    return flat_map(spread_archives(batches, "folder", "file_name"), extract, schema)
+    return for_each_upload(batches, ["folder", "file_name"], extract, schema)
 
 
 def list_exports(spark: SparkSession, lake: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import shutil
@@ -64,6 +65,43 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}{quote(rest)}")
 
 
+class StorageError(RuntimeError):
+    """A file could not be read just now. It is no ``OSError``, since decoders raise and catch those for bad content."""
+
+
+class StoredFile(io.RawIOBase):
+    """A seekable file on shared storage, read piece by piece."""
+
+    def __init__(self, path: str):
+        store, location = file_system(path)
+        self._file, self._position = store.open_input_file(location), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._file.size()}[whence]
+        self._position = max(origin + offset, 0)
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._file.size() - self._position)
+        try:
+            piece = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(piece)] = piece
+        self._position += len(piece)
+        return len(piece)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 def write_file(path: str, source: BinaryIO) -> int:
     """Stream ``source`` to ``path`` and return its size.
 

@@ -105,10 +105,10 @@ def start_daily_topics(warehouse: Warehouse, staged: DataFrame, core: Layer, pac
             .groupBy(*table.key)
             .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("scores"))
         )
-        with cached(arrived), cached(added):
-            # Counting reads every partition, which is what commits its state.
-            if arrived.count():
-                _add_counts(table, added, batch_id)
+        # Caching reads every partition of the micro-batch, which is what commits its state.
+        with cached(arrived):
+            added = warehouse.replace(STATE, f"{DAILY_TOPICS}/added", added)
+        _add_counts(table, added, batch_id)
 
     return start(first_seen(reviews).writeStream.foreachBatch(upsert), warehouse, DAILY_TOPICS, pace)
 

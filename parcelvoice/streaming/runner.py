@@ -50,8 +50,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace =
 def stream_drops(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Uploads as they arrive: the rows of the folder's ``drop_files`` table, else its own non-empty files."""
     if drops.has_drop_table(spark, data_dir):
-        return _stream_parquet(spark, drops.drop_files_path(data_dir), drops.DROP_FILES_SCHEMA, pace)
-    return drops.scan_drop_folders(spark, _reader(spark, pace), data_dir)
+        rows = _stream_parquet(spark, drops.drop_files_path(data_dir), drops.DROP_FILES_SCHEMA, pace)
+        return drops.held_uploads(rows)
+    return drops.stored_uploads(drops.scan_folders(_reader(spark, pace), data_dir), data_dir)
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace = Pace()) -> StreamingQuery:

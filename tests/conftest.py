@@ -11,11 +11,12 @@ from tests.support import write_drops, write_raw
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=STARTUP_SETTINGS)

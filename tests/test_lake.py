@@ -3,13 +3,16 @@
 import io
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from parcelvoice.plans.ingest import check_archives, extract_latest_archive, fetch_latest_archive
+from parcelvoice.plans.ingest import check_archives, extract_latest_archive, fetch_latest_archive, read_reviews_csv
+from parcelvoice.sources import tasks
+from parcelvoice.sources.archives import open_archive
 from parcelvoice.sources.lake import folder_place
-from parcelvoice.sources.tasks import write_file
 from tests.brute_force import Drops
+from tests.made_up import untidy_drops
 from tests.support import assert_same_rows, write_drops, zipped
 
 
@@ -53,7 +56,7 @@ def test_a_failed_copy_leaves_the_old_file_and_no_part(tmp_path):
 
     (tmp_path / "a").write_bytes(b"old")
     with pytest.raises(OSError, match="connection lost"):
-        write_file(f"file:{tmp_path}/a", Broken(b"newer"))
+        tasks.write_file(f"file:{tmp_path}/a", Broken(b"newer"))
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"a": b"old"}
 
 
@@ -67,3 +70,24 @@ def test_real_folders_do_not_hide_an_empty_newest_batch(spark, warehouse, tmp_pa
         [("lója 1%", 2, "Funnel_2.zip", 0, "empty"), ("b", 1, "Funnel_1.zip", len(sound), "fetched")],
     )
     assert_same_rows(check_archives(spark, str(root)).select("status"), [("ok",), ("ok",), ("empty",)])
+
+
+def test_real_folders_give_the_verdicts_and_rows_of_the_table(spark, tmp_path):
+    uploads = {name: content for name, content in untidy_drops().items() if ".." not in name}
+    uploads |= {f"short/Funnel_{size}.zip": zipped({"a": b"12"})[-size:] for size in (1, 21, 22, 60)}
+    for name, content in uploads.items():
+        (tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "uploads" / name).write_bytes(content)
+    expected = Drops(write_drops(tmp_path / "table", uploads))
+    assert_same_rows(check_archives(spark, str(tmp_path / "uploads")), expected.check_archives())
+    assert_same_rows(read_reviews_csv(spark, str(tmp_path / "uploads")), expected.read_reviews_csv())
+
+
+def test_failing_storage_does_not_pass_for_a_corrupt_archive(monkeypatch):
+    def time_out(*_):
+        raise TimeoutError("no answer")
+
+    file = SimpleNamespace(size=lambda: 1000, read_at=time_out, close=lambda: None)
+    monkeypatch.setattr(tasks, "file_system", lambda path: (SimpleNamespace(open_input_file=lambda _: file), path))
+    with pytest.raises(tasks.StorageError, match="no answer"):
+        open_archive(io.BufferedReader(tasks.StoredFile("Funnel_1.zip")))

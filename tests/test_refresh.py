@@ -12,6 +12,7 @@ from parcelvoice.plans.core import strict_core_load
 from parcelvoice.plans.refresh import Stage, daily_refresh, refresh, stages_from_tables
 from parcelvoice.reports.reviews import yearly_rating
 from parcelvoice.schema import ORDER_ITEMS, TABLES
+from parcelvoice.sources.metastore import publish
 from parcelvoice.sources.tables import open_core, open_staging
 from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, QUARANTINE, STAGING, MissingTable, Warehouse
 from tests.brute_force import Drops
@@ -95,6 +96,29 @@ def test_reports_read_a_stored_warehouse(spark, refreshed):
     assert_same_rows(report, in_sql(expected_dir, "yearly_rating"))
 
 
+def test_sql_reaches_the_stored_tables(refreshed, tmp_path):
+    warehouse, report, _ = refreshed
+    query = " UNION ALL ".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {layer}.{name}"
+        for layer, name, _ in report.collect()
+    )
+    assert main(["sql", warehouse.root, query, "--output", str(tmp_path / "sizes")]) == 0
+    assert_same_rows(stored_values(tmp_path / "sizes", *report.columns), report)
+
+
+def test_published_tables_follow_later_writes(spark, warehouse):
+    def write(batch_id: int) -> None:
+        warehouse.replace(CORE, "latest", spark.range(batch_id, batch_id + 1))
+        warehouse.append_batch(ANALYTICS, "live", spark.range(batch_id, batch_id + 1), batch_id)
+
+    write(0)
+    Path(warehouse.path(CORE, "unfinished")).mkdir()
+    assert publish(warehouse) == ["core.latest", "analytics.live"]
+    write(1)
+    assert_same_rows(spark.table("core.latest"), [(1,)])
+    assert_same_rows(spark.table("analytics.live"), [(0, 0), (1, 1)])
+
+
 def test_a_stopped_refresh_goes_on_at_the_failed_stage(spark, warehouse, untidy_dir):
     raw = open_staging(spark, untidy_dir)
     with pytest.raises(MartsFailed, match=DELIVERY.name):
