@@ -28,8 +28,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Among few partitions, even a key with a third of all rows stays below the usual five times the median.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # Join by hash table instead of sorting both sides, where every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # These can only be given to a new session.
