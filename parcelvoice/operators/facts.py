@@ -17,6 +17,7 @@ from parcelvoice.operators.marts import product_listings
 from parcelvoice.operators.ordered import exact_medians
 from parcelvoice.operators.reviews import rated_reviews
 from parcelvoice.schema import ORDER_ITEMS, ORDERS
+from parcelvoice.session import stash
 
 # Versions of an order are compared on these columns in turn; null loses to any value.
 PROGRESS = (
@@ -108,7 +109,8 @@ def with_seller(rows: DataFrame, sellers: DataFrame) -> DataFrame:
 def with_route(rows: DataFrame, core: Layer) -> DataFrame:
     """From ``seller_id`` and ``customer_zip``, add the seller's address, both ends' coordinates and ``distance_km``."""
     rows = with_seller(rows, core["sellers"])
-    centres = zip_centres(core["geolocation"])
+    # Stored first, the centres have a known size before Spark decides whether ``rows`` must be shuffled to meet them.
+    centres = stash(zip_centres(core["geolocation"]), "zip-centres")
     for end in ("seller", "customer"):
         located = centres.selectExpr(f"zip_prefix AS {end}_zip", f"lat AS {end}_lat", f"lng AS {end}_lng")
         rows = lookup(rows, located, f"{end}_zip")
