@@ -204,20 +204,22 @@ def regional_logistics(core: Layer, fill_defaults: bool = True) -> DataFrame:
         blanks = dict.fromkeys([*region, "seller_state"], "")
         rows = rows.fillna({**blanks, "reviews": 1, "score_sum": 0, "items": 1, "freight": 0.0})
 
-    def total(per_review: str = "coalesce(reviews, 1)", per_item: str = "coalesce(items, 1)", only: str = "true"):
-        return F.expr(f"sum(if({only}, double({COPIES}) * {per_review} * {per_item}, 0))")
+    # How many combinations each of a row's reviews is part of, each of its items, and the row as a whole.
+    reviews, items = (F.coalesce(name, F.lit(1)).cast("double") for name in ("reviews", "items"))
+    per_review, per_item = F.col(COPIES) * items, F.col(COPIES) * reviews
+    combinations = per_review * reviews
+
+    def combinations_where(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), combinations).otherwise(0))
 
     # Means of cents often fall on a half cent. Dropping the sum's float noise makes every run settle them alike.
-    freight = F.rint(total(per_item="freight") * 1e6) / 1e6
-    distinct_orders = F.count_distinct("order_id")
-    return (
-        rows.where("customer_state IS NOT NULL")
-        .groupBy(*region)
-        .agg(
-            distinct_orders.alias("total_orders"),
-            round2(total(per_review="score_sum") / total(per_review="reviews")).alias("avg_review_score"),
-            round2(percent(total(only="is_late = 1"), distinct_orders)).alias("pct_orders_late"),
-            round2(freight / total(per_item="items")).alias("avg_freight_value"),
-            round2(percent(total(only="customer_state != seller_state"), total())).alias("pct_interstate_shipments"),
-        )
-    )
+    freight = F.rint(F.sum(per_item * F.col("freight")) * 1e6) / 1e6
+    total_orders = F.count_distinct("order_id")
+    figures = {
+        "avg_review_score": F.sum(per_review * F.col("score_sum")) / F.sum(per_review * F.col("reviews")),
+        "pct_orders_late": percent(combinations_where("is_late = 1"), total_orders),
+        "avg_freight_value": freight / F.sum(per_item * F.col("items")),
+        "pct_interstate_shipments": percent(combinations_where("customer_state != seller_state"), F.sum(combinations)),
+    }
+    rounded = (round2(figure).alias(name) for name, figure in figures.items())
+    return rows.where("customer_state IS NOT NULL").groupBy(*region).agg(total_orders.alias("total_orders"), *rounded)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
@@ -31,7 +31,8 @@ def _records(drop_files: DataFrame, wanted: DataFrame) -> DataFrame:
     return archives.read_records(drop_files.join(wanted.select("file_path", "table_names"), "file_path"))
 
 
-def _in_name_order():
+def _in_name_order() -> WindowSpec:
+    """A folder's batches, oldest first. The window sees one small row per batch, never their records."""
     return Window.partitionBy("folder").orderBy("file_name")
 
 

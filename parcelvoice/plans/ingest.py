@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def _choose_latest(drop_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each folder's choice of batch, and those batches with their content.
+    """Each folder's choice of batch, and the uploads that were chosen.
 
     The choice is stored first. Spark then knows its size, and if that is small need not shuffle older archives.
     """
