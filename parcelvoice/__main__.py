@@ -76,8 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         publish(Warehouse(spark, args.warehouse_dir))
         _deliver(spark.sql(args.query), args.output)
     else:
-        for name, job in catalog.jobs().items():
-            print(f"{name}: {catalog.purpose(job)}")
+        print("\n".join(f"{name}: {catalog.purpose(job)}" for name, job in catalog.jobs().items()))
     return 0
 
 

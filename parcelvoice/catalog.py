@@ -22,18 +22,20 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: SomeJob) -> SomeJob:
-    """List a function as a job under its own name, leaving it unchanged."""
+    """List a function of one of the ``JOB_PACKAGES`` under its own name, leaving it unchanged."""
     _jobs[function.__name__] = function
     return function
 
 
 def jobs() -> dict[str, Job]:
-    """All jobs, by module and then in the order written."""
+    """All jobs, by package and module and then in the order written."""
+    modules = []
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
-    return dict(sorted(_jobs.items(), key=lambda item: item[1].__module__))
+        modules += [module.name for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+    for module in modules:
+        importlib.import_module(module)
+    return dict(sorted(_jobs.items(), key=lambda item: modules.index(item[1].__module__)))
 
 
 def purpose(function: Job) -> str:

@@ -13,7 +13,8 @@ from tests.support import write_drops, write_raw
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
