@@ -28,6 +28,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Among few partitions, even a key with a third of all rows stays below the usual five times the median.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Merge small partitions and split hot ones in results that are cached, too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # These can only be given to a new session.
@@ -48,8 +50,15 @@ def get_session(app_name: str = "parcelvoice", web_ui: bool = False) -> SparkSes
     return prepare(builder.getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def prepare(spark: SparkSession, defaults: dict[str, str] = DEFAULTS) -> SparkSession:
     """Give the session the settings the jobs rely on, keeping any that its owner chose."""
+    if _is_local(spark):
+        # A stream opens state stores for every partition, and the usual 200 swamp a single machine.
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -61,7 +70,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelvoice-"))
         shared = context.getCheckpointDir()

@@ -100,15 +100,17 @@ def start_daily_topics(warehouse: Warehouse, staged: DataFrame, core: Layer, pac
     )
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
+        # Summing first leaves even a hot order one row per day and topic.
+        per_order = arrived.groupBy("order_id", "day", "customer_feedback_topic").agg(
+            F.count("*").alias("reviews"), F.sum("review_score").alias("scores")
+        )
+        per_order = warehouse.replace(STATE, f"{DAILY_TOPICS}/arrived", per_order)
         added = (
-            lookup(arrived, _of_orders_in(states, arrived), "order_id", defaults={"customer_state": ""})
+            lookup(per_order, _of_orders_in(states, per_order), "order_id", defaults={"customer_state": ""})
             .groupBy(*table.key)
-            .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("scores"))
+            .agg(F.sum("reviews").alias("reviews"), F.sum("scores").alias("scores"))
         )
-        # Caching reads every partition of the micro-batch, which is what commits its state.
-        with cached(arrived):
-            added = warehouse.replace(STATE, f"{DAILY_TOPICS}/added", added)
-        _add_counts(table, added, batch_id)
+        _add_counts(table, warehouse.replace(STATE, f"{DAILY_TOPICS}/added", added), batch_id)
 
     return start(first_seen(reviews).writeStream.foreachBatch(upsert), warehouse, DAILY_TOPICS, pace)
 

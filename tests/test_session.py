@@ -38,6 +38,14 @@ def test_unset_settings_get_the_defaults(spark):
     assert {name: session.conf.get(name) for name in DEFAULTS} == DEFAULTS
 
 
+def test_a_local_session_gets_one_partition_per_core_unless_told_otherwise(spark):
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, "200")
+    assert prepare(session).conf.get(partitions) == "200"
+    session.conf.unset(partitions)
+    assert int(prepare(session).conf.get(partitions)) == spark.sparkContext.defaultParallelism
+
+
 def test_parallel_jobs_all_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
