@@ -42,9 +42,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 SENTENCE = re.compile(r"[^.!?\n]+")
 COUNTING_BYTES = 2 << 20
 # The most features that toxic examples can nominate from, and how many each of them nominates.
-MOST_CANDIDATES, NOMINATIONS = 200_000, 8
-# The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
-LEAST_EVIDENCE = 10.8
+MOST_CANDIDATES, NOMINATIONS = 200_000, 16
+# The likelihood-ratio statistic that chance exceeds for one feature in a hundred.
+LEAST_EVIDENCE = 6.6
 SWEEPS = 200
 
 
@@ -78,14 +78,15 @@ def train_toxicity_model(
     max_features: int = 2_000,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    lasso: float = 0.1,
-    ridge: float = 0.02,
+    lasso: float = 2.0,
+    ridge: float = 0.002,
 ) -> ToxicityModel:
     """Learn from the ``text`` of those ``documents`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     At most ``max_examples`` labelled documents are drawn, by a hash of their id. Spark counts their features, and each
     toxic one nominates its most telling; so a group of copies cannot crowd out the rest. The ``max_features`` with most
     nominations are fitted. ``counterfactual_weight`` is the price of a squared change in log-odds per mention.
+    ``lasso`` is that of weight on a barely significant feature, and falls steeply as the evidence grows.
 
     Labels that are null, not 0 or 1, or for no document are ignored. An id with both labels is toxic, and an id with
     several texts gives its greatest. With no toxic examples, or none at all, no text reaches a score of 0.5.
@@ -96,10 +97,12 @@ def train_toxicity_model(
     labelled = documents.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     one_each = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = stash(spread(one_each, "doc_id").select("text", "toxic"), "examples")
-    features = _nominated(examples.where("toxic = 1"), *_candidates(examples), max_features)
+    candidates, evidence = _candidates(examples)
+    features = _nominated(examples.where("toxic = 1"), candidates, evidence, max_features)
     seen = examples.select("toxic", _feature_numbers(features).alias("features")).toArrow()
     swaps = _counterfactuals(examples, features, identity_terms).toArrow()
-    weights, bias = _fit(seen, swaps, len(features), counterfactual_weight, lasso, ridge)
+    doubt = (LEAST_EVIDENCE / evidence[np.searchsorted(candidates, features)]) ** 4
+    weights, bias = _fit(seen, swaps, counterfactual_weight, lasso * doubt, ridge)
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
@@ -238,11 +241,11 @@ def _rows_by_feature(lists: pa.ChunkedArray, features: int) -> list[np.ndarray]:
 
 
 def _fit(
-    seen: pa.Table, swaps: pa.Table, features: int, counterfactual_weight: float, lasso: float, ridge: float
+    seen: pa.Table, swaps: pa.Table, counterfactual_weight: float, lasso: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, float]:
     """Minimise log-loss, the elastic-net penalty and the counterfactual penalty, by a Newton step per weight in turn."""
     toxic, price = seen["toxic"].to_numpy(), 2 * counterfactual_weight * swaps["mentions"].to_numpy()
-    lists = (seen["features"], swaps["lost"], swaps["gained"])
+    features, lists = len(lasso), (seen["features"], swaps["lost"], swaps["gained"])
     uses = list(zip(range(features), *(_rows_by_feature(column, features) for column in lists)))
     weights, bias = np.zeros(features), np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1))
     sums, shifts = np.zeros(len(toxic)), np.zeros(len(price))
@@ -253,7 +256,7 @@ def _fit(
             slope = (chance - toxic[rows]).sum() + price[gained] @ shifts[gained] - price[lost] @ shifts[lost]
             curve = chance @ (1 - chance) + price[gained].sum() + price[lost].sum()
             pull = curve * weights[number] - slope
-            best = np.sign(pull) * max(abs(pull) - lasso, 0) / (curve + ridge)
+            best = np.sign(pull) * max(abs(pull) - lasso[number], 0) / (curve + ridge)
             step = min(max(best - weights[number], -1), 1)
             weights[number] += step
             sums[rows] += step
