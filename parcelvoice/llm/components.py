@@ -47,7 +47,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     components = links.coalesce(1).mapInArrow(_finish, "node long, component long")
     for groups in reversed(rounds):
         components = stash(_renamed(groups, "component", components), "components")
-    return components
+    return components.select("node", "component")
 
 
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
