@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvoice.session import spread
+from parcelvoice.session import PUSHED_KEYS, shuffle_partitions, spread, stash
 
 COPIES = "copies"
 COPIES_PER_CHUNK = 10_000
+ROWS_PER_SLICE, MOST_SLICES = 256, 1024
 
 
 def lookup(
@@ -58,9 +59,57 @@ def lookup_counted(rows: DataFrame, other: DataFrame, on: str, colocate: bool =
     return joined.withColumn(COPIES, F.expr(f"{own} * coalesce(_matches, 1)")).drop("_matches")
 
 
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table that have one of the distinct ``keys``.
+
+    If the first key column has few values, they are handed to the scan, which then skips most of a table sorted by it.
+    """
+    first = keys.columns[0]
+    values = [row[0] for row in keys.select(first).distinct().limit(PUSHED_KEYS + 1).collect()]
+    if len(values) <= PUSHED_KEYS:
+        stored = stored.where(F.col(first).isin(values))
+        if len(keys.columns) == 1:
+            return stored
+    return lookup(stored, keys, keys.columns, "semi")
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Inner join of two stored tables of distinct rows, where a key may have many rows on both sides.
+
+    The input of such a key can be too small for adaptive execution to notice. So each side of it is cut into slices,
+    and every pair of slices is dealt out on its own.
+    """
+
+    def slices(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(on).agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MOST_SLICES)).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(crowded, on, "left").fillna(1, [own, other])
+        own_slice = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        return spread(own_slice.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))), *cell)
+
+    cell = [on, "_left", "_right"]
+    crowded = stash(slices(left, "_left").join(slices(right, "_right"), on).where("_left * _right > 1"), "crowded-keys")
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), cell).drop("_left", "_right")
+
+
+def _chunks(rows: DataFrame, copies_per_chunk: int) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {copies_per_chunk}L)) AS _done")
+
+
+def _written_out(chunks: DataFrame, copies_per_chunk: int) -> DataFrame:
+    copy_numbers = f"explode(sequence(1L, least({COPIES} - _done, {copies_per_chunk}L))) AS _copy"
+    return chunks.selectExpr("*", copy_numbers).drop(COPIES, "_done", "_copy")
+
+
 def expand(rows: DataFrame, spread_by: str, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times. Large counts are cut into chunks that different tasks write out."""
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {copies_per_chunk}L)) AS _done")
-    copy_numbers = f"explode(sequence(1L, least({COPIES} - _done, {copies_per_chunk}L))) AS _copy"
-    repeated = spread(chunks, spread_by, "_done", F.spark_partition_id()).selectExpr("*", copy_numbers)
-    return repeated.drop(COPIES, "_done", "_copy")
+    chunks = spread(_chunks(rows, copies_per_chunk), spread_by, "_done", F.spark_partition_id())
+    return _written_out(chunks, copies_per_chunk)
+
+
+def expand_in_order(rows: DataFrame, keys: Sequence[str], copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Like ``expand``, with the result sorted by ``keys``. The one shuffle and the sort see only the counted rows."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    chunks = _chunks(rows, copies_per_chunk).repartitionByRange(tasks, *keys, "_done", F.spark_partition_id())
+    return _written_out(chunks.sortWithinPartitions(*keys), copies_per_chunk)

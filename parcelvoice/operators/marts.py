@@ -18,7 +18,9 @@ from parcelvoice.functions.measures import PRIOR_ORDERS, percent, round2, smooth
 from parcelvoice.functions.text import byte_length
 from parcelvoice.operators.core import Layer
 from parcelvoice.operators.joins import COPIES, counted, expand, lookup, lookup_counted
+from parcelvoice.operators.ordered import totals_as_of
 from parcelvoice.operators.reviews import label_reviews, scores_per_order
+from parcelvoice.session import stash
 
 # Added to an order's prices so that free goods give a huge freight share rather than none.
 PRICE_EPSILON = 0.0001
@@ -125,15 +127,48 @@ def delivery_impact(core: Layer, fill_defaults: bool = True) -> DataFrame:
     return expand(delivery_impact_counted(core, fill_defaults), "order_id")
 
 
-def seller_order_lines(core: Layer) -> DataFrame:
-    """Per order and seller: its ``lines`` (items times order rows), and the ``late_lines`` handed over too late."""
-    hand_offs = counted(core["orders"], "order_id", "order_delivered_carrier_date")
-    late = late_flag("order_delivered_carrier_date", "shipping_limit_date")
+def _further_late_lines(core: Layer, tangled: DataFrame) -> DataFrame:
+    """Per order and seller, for items due among an order's hand-offs: how many of those, beside the last, were late."""
+    tangled = stash(tangled, "tangled-orders")
+    due = lookup(core["order_items"], tangled, "order_id", "inner")
+    due = due.where("first_hand_off <= shipping_limit_date AND shipping_limit_date < last_hand_off")
+    just_after = F.expr("shipping_limit_date + INTERVAL 1 MICROSECOND AS at")
+    due = stash(counted(due, "order_id", "seller_id", "hand_offs", just_after), "tangled-items")
+    handed = lookup(core["orders"], tangled, "order_id", "semi").where("order_delivered_carrier_date IS NOT NULL")
+    handed = stash(handed.selectExpr("order_id", "order_delivered_carrier_date AS at", "1 AS in_time"), "hand-offs")
     return (
-        lookup_counted(core["order_items"], hand_offs, "order_id", colocate=True)
+        lookup(due, totals_as_of(due, handed, ["order_id"], "at", ["in_time"]), ["order_id", "at"])
+        .groupBy("order_id", "seller_id")
+        .agg(F.expr(f"sum({COPIES} * (hand_offs - in_time - 1)) AS further"))
+    )
+
+
+def seller_order_lines(core: Layer) -> DataFrame:
+    """Per order and seller: its ``lines`` (items times order rows), and the ``late_lines`` handed over too late.
+
+    Items meet one row per order, with its first and last hand-off. That settles all but those due between the two in
+    an order with still more hand-offs, which are counted with a running total.
+    """
+    handed = "order_delivered_carrier_date"
+    spans = core["orders"].groupBy("order_id").agg(
+        F.count("*").alias("versions"),
+        F.count(handed).alias("hand_offs"),
+        F.min(handed).alias("first_hand_off"),
+        F.max(handed).alias("last_hand_off"),
+    )
+    spans = stash(spans, "hand-off-spans")
+    all_late = F.col("first_hand_off") > F.col("shipping_limit_date")
+    late = F.when(all_late, F.col("hand_offs")).otherwise(late_flag("last_hand_off", "shipping_limit_date"))
+    lines = (
+        lookup(core["order_items"], spans, "order_id", defaults={"versions": 1}, colocate=True)
         .groupBy("order_id", "seller_id")
-        .agg(F.sum(COPIES).alias("lines"), F.sum(late * F.col(COPIES)).alias("late_lines"))
+        .agg(F.sum("versions").alias("lines"), F.sum(late).alias("late_lines"))
     )
+    tangled = spans.where("hand_offs > 2 AND first_hand_off < last_hand_off")
+    if tangled.isEmpty():
+        return lines
+    lines = lines.join(stash(_further_late_lines(core, tangled), "late-lines"), ["order_id", "seller_id"], "left")
+    return lines.withColumn("late_lines", F.col("late_lines") + F.zeroifnull("further")).drop("further")
 
 
 def rate_sellers(totals: DataFrame, mean_score: Column, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
@@ -168,8 +203,10 @@ def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_default
     return rate_sellers(totals, mean_score, prior_orders)
 
 
-def product_seller_quality(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:
-    """Quality mart: per item and review, whatever the order's status, the product and the seller's scorecard."""
+def product_seller_quality_counted(
+    core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True
+) -> DataFrame:
+    """The quality mart, with an item's reviews that share a score as one row."""
     products = counted(
         product_listings(core),
         "product_id",
@@ -182,8 +219,12 @@ def product_seller_quality(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_d
     rows = lookup_counted(rows, counted(core["order_reviews"], "order_id", "review_score"), "order_id")
     rows = lookup_counted(rows, products, "product_id")
     defaults = {"review_score": 0, "product_category": ""} if fill_defaults else None
-    rows = lookup(rows, seller_scorecard(core, prior_orders, fill_defaults), "seller_id", defaults=defaults)
-    return expand(rows, "order_id")
+    return lookup(rows, seller_scorecard(core, prior_orders, fill_defaults), "seller_id", defaults=defaults)
+
+
+def product_seller_quality(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:
+    """Quality mart: per item and review, whatever the order's status, the product and the seller's scorecard."""
+    return expand(product_seller_quality_counted(core, prior_orders, fill_defaults), "order_id")
 
 
 def regional_logistics(core: Layer, fill_defaults: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelvoice.catalog import job
 from parcelvoice.operators import marts
 from parcelvoice.operators.core import Layer
+from parcelvoice.operators.joins import COPIES, expand_in_order
 from parcelvoice.session import in_parallel, small_table
 from parcelvoice.sources.tables import open_core
 from parcelvoice.sources.warehouse import ANALYTICS, Warehouse
@@ -22,7 +23,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored mart. The sum of ``check_column`` is reported after each build, to compare runs by."""
+    """A stored mart. The sum of ``check_column`` is reported after each build, to compare runs by.
+
+    ``build`` may give counted rows, whose ``copies`` are then written out only after the sort.
+    """
 
     name: str
     build: Callable[[Layer], DataFrame]
@@ -30,12 +34,19 @@ class Mart:
     check_column: str = "review_score"
 
     def store(self, warehouse: Warehouse, core: Layer) -> DataFrame:
-        return warehouse.replace(ANALYTICS, self.name, self.build(core), self.sort_by)
+        rows = self.build(core)
+        if COPIES in rows.columns:
+            return warehouse.replace(ANALYTICS, self.name, expand_in_order(rows, self.sort_by))
+        return warehouse.replace(ANALYTICS, self.name, rows, self.sort_by)
+
+
+def _sentiment_counted(core: Layer) -> DataFrame:
+    return marts.review_sentiment_counted(core["order_reviews"], marts.order_context(core))
 
 
-SENTIMENT = Mart("mart_review_sentiment", marts.review_sentiment, ("review_id",))
-DELIVERY = Mart("mart_delivery_impact", marts.delivery_impact, ("is_late", "order_id"))
-QUALITY = Mart("mart_product_seller_quality", marts.product_seller_quality, ("seller_id", "order_id"))
+SENTIMENT = Mart("mart_review_sentiment", _sentiment_counted, ("review_id",))
+DELIVERY = Mart("mart_delivery_impact", marts.delivery_impact_counted, ("is_late", "order_id"))
+QUALITY = Mart("mart_product_seller_quality", marts.product_seller_quality_counted, ("seller_id", "order_id"))
 REGIONAL = Mart("mart_regional_logistics", marts.regional_logistics, ("avg_review_score",), "total_orders")
 MARTS = (SENTIMENT, DELIVERY, QUALITY, REGIONAL)
 

@@ -10,7 +10,7 @@ from parcelvoice.functions.dates import first_day
 from parcelvoice.functions.measures import PRIOR_ORDERS, percent, smoothed_rating
 from parcelvoice.operators import facts, marts
 from parcelvoice.operators.core import Layer
-from parcelvoice.operators.joins import lookup
+from parcelvoice.operators.joins import lookup, pair_up
 from parcelvoice.operators.ordered import totals_as_of
 from parcelvoice.operators.reviews import rated_reviews
 from parcelvoice.session import in_parallel, stash
@@ -126,7 +126,7 @@ def ratings_as_of_purchase(
     )
     sales, answers = in_parallel(items.sparkSession, lambda rows: stash(rows, "rating-inputs"), [sales, answers])
     sales = sales.withColumnRenamed("purchased_at", "at")
-    sellers_answers = lookup(answers, sales.select("order_id", "seller_id"), "order_id", "inner")
+    sellers_answers = pair_up(answers, sales.select("order_id", "seller_id"), "order_id")
 
     sums = ["reviews", "score_sum"]
     own = totals_as_of(sales, sellers_answers, ["seller_id"], "at", sums)

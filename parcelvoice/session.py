@@ -22,6 +22,10 @@ from parcelvoice.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Up to this many keys are looked for one by one in the statistics of Parquet files and pages.
+PUSHED_KEYS = 500
+MOST_JOBS_AT_ONCE = 32
+
 # Applied only where the session leaves them unset.
 DEFAULTS = {
     # Split the partition of a hot join key even when the next step then needs a shuffle of its own.
@@ -30,6 +34,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Merge small partitions and split hot ones in results that are cached, too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_KEYS),
 }
 
 # These can only be given to a new session.
@@ -104,9 +109,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out rows that stand for far more work than their size says, into partitions that are not merged again."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -114,8 +123,7 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
 
     Every job has ended by the time the first failure, if any, is raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(MOST_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 

@@ -3,15 +3,18 @@
 import random
 import re
 import statistics
+import time
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelvoice.operators import marts
-from parcelvoice.operators.joins import counted, expand, lookup, lookup_counted
+from parcelvoice.operators.core import Layer
+from parcelvoice.operators.joins import counted, expand, expand_in_order, lookup, lookup_counted, pair_up
 from parcelvoice.operators.ordered import exact_medians, totals_as_of
 from parcelvoice.operators.spatial import link_clusters, nearest_site_km
+from parcelvoice.plans.analytics import DELIVERY, QUALITY, SENTIMENT
 from parcelvoice.reports.delivery import late_order_causes
 from parcelvoice.session import small_table
 from parcelvoice.sources.tables import open_core
@@ -75,6 +78,40 @@ def test_few_bytes_that_stand_for_many_copies_are_not_merged_into_one_task(spark
     assert busiest_share(rows) < 0.25
 
 
+def test_sorted_copies_are_written_by_many_tasks(spark):
+    with settings(spark, LARGE_TABLES):
+        counts = small_table(spark, [("c", 1), ("b", 30_001), ("a", 100)], "key string, copies long")
+        rows = expand_in_order(counts, ["key"], 100)
+        assert "".join(row.key for row in rows.collect()) == "a" * 100 + "b" * 30_001 + "c"
+        assert busiest_share(rows) < 0.1
+
+
+def test_the_pairs_of_a_key_that_is_crowded_on_both_sides_are_spread(spark):
+    left, right = (spark.range(size).selectExpr("if(id < 10, id, 0) AS key", f"id AS n{size}") for size in (200, 300))
+    with settings(spark, LARGE_TABLES):
+        pairs = pair_up(left, right, "key", rows_per_slice=20)
+        assert busiest_share(pairs) < 0.1
+        assert_same_rows(pairs, left.join(right, "key"))
+
+
+def test_one_order_with_very_many_hand_offs_and_items_is_not_quadratic(spark):
+    size, at = 200_000, "timestamp_ntz'2023-01-01' + make_dt_interval(0, 0, int(id))"
+    columns = ("'' AS order_id", "'s' AS seller_id", f"{at} shipping_limit_date", f"{at} order_delivered_carrier_date")
+    started = time.monotonic()
+    lines = marts.seller_order_lines(Layer(lambda _: spark.range(size).selectExpr(*columns)))
+    assert lines.collect() == [("", "s", size**2, size * (size - 1) // 2)]
+    # Comparing all pairs would take over twenty minutes.
+    assert time.monotonic() - started < 120
+
+
+@pytest.mark.parametrize("mart, most", [(SENTIMENT, 15), (DELIVERY, 6), (QUALITY, 17)])
+def test_stored_marts_shuffle_their_finished_rows_once(spark, sample_dir, mart, most):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(expand_in_order(mart.build(open_core(spark, sample_dir)), mart.sort_by))
+    exchanges = re.findall(r"- Exchange .*", plan.partition("Initial Plan")[0])
+    assert len(exchanges) <= most and sum("_done" in exchange for exchange in exchanges) == 1
+
+
 def test_counted_joins_give_the_rows_of_plain_ones(spark):
     left = small_table(spark, [("a", 1), ("a", 1), ("b", 2), ("", 3), (None, 4)], "key string, x int")
     right = small_table(spark, [("a", 5), ("a", 5), ("a", None), ("", 6), (None, 7)], "key string, y int")
