@@ -17,8 +17,9 @@ from parcelvoice.session import in_parallel, stash
 from parcelvoice.sources import archives, drops
 from parcelvoice.sources.warehouse import HISTORY, STAGING, KeyedTable, Warehouse
 
-# Replayed tables are cut into this many groups of folders, and a replay rewrites only the groups that it touches.
-FOLDER_GROUPS = 8
+# Replayed tables are cut into groups of about this many folders, and a replay rewrites only those that it touches.
+FOLDERS_PER_GROUP = 8
+MOST_GROUPS = 4096
 
 
 def loadable_batches(drop_files: DataFrame) -> DataFrame:
@@ -36,18 +37,20 @@ def _in_name_order() -> WindowSpec:
     return Window.partitionBy("folder").orderBy("file_name")
 
 
-def replayed_table(warehouse: Warehouse, table: Table, folder_groups: int = FOLDER_GROUPS) -> KeyedTable:
-    """A staging table that records the folder and the batch of each row."""
+def replayed_table(warehouse: Warehouse, table: Table, folder_groups: int = 1) -> KeyedTable:
+    """A staging table that records the folder and the batch of each row. New rows go to ``folder_groups`` groups."""
     schema = ", ".join(f"{name} string" for name in ("folder", "source_file", *table.columns))
     return warehouse.keyed(STAGING, table.name, schema, ["folder"], F.pmod(F.xxhash64("folder"), folder_groups))
 
 
-def replay(warehouse: Warehouse, drop_files: DataFrame, folder_groups: int = FOLDER_GROUPS) -> DataFrame:
+def replay(warehouse: Warehouse, drop_files: DataFrame) -> DataFrame:
     """Leave staging as loading every batch in turn would, and report each folder's tables.
 
     A file replaces its folder's rows and a missing one leaves them, so only the last batch that has a file matters.
-    That one is loaded directly. Folders that are not in ``drop_files`` keep their rows.
+    That one is loaded directly. Folders that are not in ``drop_files`` keep their rows. Staging that a refresh
+    wrote does not know the folder of a row, and is refused with ``OtherLayout`` before anything changes.
     """
+    stored_groups = max(len(replayed_table(warehouse, table).partitions()) for table in TABLES)
     sources = stash(
         loadable_batches(drop_files)
         .withColumn("table_name", F.explode(F.lit([table.name for table in TABLES])))
@@ -58,6 +61,7 @@ def replay(warehouse: Warehouse, drop_files: DataFrame, folder_groups: int = FOL
         ),
         "replay-sources",
     )
+    folder_groups = min(max(sources.count() // len(TABLES) // FOLDERS_PER_GROUP, stored_groups, 1), MOST_GROUPS)
     present = sources.where("file_path IS NOT NULL")
     wanted = present.groupBy("file_path").agg(F.collect_list("table_name").alias("table_names"))
     unpacked = drops.named(_records(drop_files, wanted)).withColumnRenamed("file_name", "source_file")

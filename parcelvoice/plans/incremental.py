@@ -14,7 +14,7 @@ from parcelvoice.functions.dates import first_day, utc
 from parcelvoice.operators import marts
 from parcelvoice.operators.core import Layer
 from parcelvoice.operators.facts import latest_orders
-from parcelvoice.operators.joins import lookup
+from parcelvoice.operators.joins import lookup, with_keys
 from parcelvoice.schema import ORDERS
 from parcelvoice.session import cached, stash
 from parcelvoice.sources.tables import open_core
@@ -38,9 +38,7 @@ def upsert_orders(table: KeyedTable, increment: DataFrame) -> None:
         table.overwrite(latest_orders(increment))
         return
     with cached(latest_orders(increment)) as arrived:
-        keys = arrived.select("order_id")
-        known = table.read().join(keys, "order_id", "semi")
-        table.replace_keys(keys, latest_orders(known.unionByName(arrived)))
+        table.merge(arrived.select("order_id"), lambda known: latest_orders(known.unionByName(arrived)))
 
 
 def store_delivery_mart(warehouse: Warehouse, core: Layer) -> KeyedTable:
@@ -57,7 +55,7 @@ def delivery_mart_table(warehouse: Warehouse) -> KeyedTable:
 
 def merge_delivery_mart(table: KeyedTable, core: Layer, order_ids: DataFrame) -> None:
     """Recompute the mart for the distinct ``order_ids`` alone, from a ``core`` that includes their new rows."""
-    affected = Layer(lambda source: lookup(core[source.name], order_ids, "order_id", "semi"))
+    affected = Layer(lambda source: with_keys(core[source.name], order_ids))
     table.replace_keys(order_ids, marts.delivery_impact(affected))
 
 

@@ -58,5 +58,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = locate(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
     if not file_system.rename(locate(spark, source)[1], location):
         raise OSError(f"Could not rename {source} to {target}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from parcelvoice.session import cached, prepare, scratch_folder
+from parcelvoice.operators.joins import lookup, with_keys
+from parcelvoice.session import cached, in_parallel, prepare, scratch_folder
 from parcelvoice.sources import files
 
 # The layers that data passes through, and those that keep records of its way.
@@ -23,6 +24,10 @@ class MissingTable(LookupError):
     """A table was never written, or its last write did not finish."""
 
 
+class OtherLayout(RuntimeError):
+    """A table that was written whole cannot be changed by key: its rows would be hidden."""
+
+
 def by_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Give each task one range of ``keys``.
 
@@ -106,8 +111,8 @@ class KeyedTable:
     """A table whose rows are replaced by key, rewriting only the partitions that change.
 
     ``partition`` gives each row one of a bounded number of non-null values, such as its month. New contents of
-    partitions are written beside the table before they are copied in, so a merge that stops at any point has either
-    changed nothing or is completed by the next use of the table.
+    partitions are written once, beside the table, and then moved in. So a merge that stops at any point has either
+    changed nothing, or is seen whole by ``read`` and completed by the next merge.
     """
 
     spark: SparkSession
@@ -119,45 +124,77 @@ class KeyedTable:
     def exists(self) -> bool:
         return files.exists(self.spark, files.join(self.path, "_SUCCESS"))
 
+    def partitions(self) -> list[str]:
+        """The stored partitions. Raises ``OtherLayout`` if the table's place holds rows outside any."""
+        names = files.names_in(self.spark, self.path)
+        if any(name.endswith(".parquet") for name in names):
+            raise OtherLayout(f"{self.path} was written whole and cannot be merged into; use another warehouse")
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
     def read(self) -> DataFrame:
-        self._publish_pending()
-        return self._read(self.path).drop("part")
+        rows = self._read(self.path)
+        if replaced := self._noted("_READY"):
+            rows = rows.where(~F.col("part").isin(replaced))
+        if replaced or self._noted("_EMPTIED"):
+            rows = rows.union(self._read(self._pending()))
+        return rows.drop("part")
 
     def overwrite(self, rows: DataFrame) -> None:
         self._publish_pending()
-        self._write(self._with_partition(rows), self.path, "static")
+        self._write(self._with_partition(rows), self.path)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows of the distinct ``keys`` and add ``rows``, which all have one of those keys."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
+        self.merge(keys, lambda _: rows)
+
+    def merge(self, keys: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of the distinct ``keys`` by what ``update`` makes of them.
+
+        One look at the key columns finds the partitions that hold those keys, and nothing else of the others is read.
+        """
         self._publish_pending()
-        stored, key = self._read(self.path), list(self.key)
-        with cached(self._with_partition(rows)) as rows:
-            parts = stored.join(keys, key, "semi").select("part").union(rows.select("part")).distinct()
-            changed = [row.part for row in parts.collect()]
+        if not self.partitions() or not self.exists():
+            self.overwrite(update(self._nothing()))
+            return
+        stored = self._read(self.path)
+        holding = _parts(with_keys(stored, keys))
+        known = lookup(stored.where(F.col("part").isin(holding)), keys, self.key, "semi").drop("part")
+        with cached(self._with_partition(update(known))) as rows:
+            changed = sorted({*holding, *_parts(rows)})
             if not changed:
                 return
-            kept = stored.where(F.col("part").isin(changed)).join(keys, key, "anti")
-            self._write(rows.unionByName(kept), self._pending(), "static")
+            kept = lookup(stored.where(F.col("part").isin(changed)), keys, self.key, "anti")
+            self._write(rows.unionByName(kept), self._pending())
         files.create_text(self.spark, self._pending("_READY"), json.dumps(changed))
         self._publish_pending()
 
     def _pending(self, *parts: str) -> str:
         return files.join(f"{self.path}.pending", *parts)
 
+    def _noted(self, marker: str) -> list[str]:
+        """The partitions of the pending merge, if it has got as far as ``marker`` and no further."""
+        path = self._pending(marker)
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else []
+
     def _publish_pending(self) -> None:
         spark = self.spark
-        if not files.exists(spark, self._pending("_READY")):
-            return
-        self._write(self._read(self._pending()), self.path, "dynamic")
-        for part in json.loads(files.read_text(spark, self._pending("_READY"))):
-            # A dynamic overwrite leaves alone a partition that has lost all its rows.
-            if not files.exists(spark, self._pending(f"part={part}")):
-                nothing = spark.read.schema(self.schema).parquet()
-                _overwriting(nothing).parquet(files.join(self.path, f"part={part}"))
-        files.rename(spark, self._pending("_READY"), self._pending("_PUBLISHED"))
+
+        def empty(part: str) -> None:
+            _overwriting(self._nothing()).parquet(files.join(self.path, f"part={part}"))
+
+        def move_in(part: str) -> None:
+            for name in files.names_in(spark, self._pending(f"part={part}")):
+                files.rename(spark, self._pending(f"part={part}", name), files.join(self.path, f"part={part}", name))
+
+        if changed := self._noted("_READY"):
+            in_parallel(spark, empty, set(changed) & set(self.partitions()))
+            files.rename(spark, self._pending("_READY"), self._pending("_EMPTIED"))
+        if changed := self._noted("_EMPTIED"):
+            in_parallel(spark, move_in, changed)
+            files.rename(spark, self._pending("_EMPTIED"), self._pending("_PUBLISHED"))
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet()
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self.partition.cast("string").alias("part"))
@@ -165,6 +202,10 @@ class KeyedTable:
     def _read(self, path: str) -> DataFrame:
         return _read_or_empty(self.spark, path, StructType([*self.schema, StructField("part", StringType())]))
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        clustered = rows.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
-        _overwriting(clustered).option("partitionOverwriteMode", mode).partitionBy("part").parquet(path)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        clustered = by_range(rows, ["part", *self.key]).sortWithinPartitions("part", *self.key)
+        _overwriting(clustered).option("partitionOverwriteMode", "static").partitionBy("part").parquet(path)
+
+
+def _parts(rows: DataFrame) -> list[str]:
+    return [row.part for row in rows.select("part").distinct().collect()]

@@ -13,12 +13,12 @@ from parcelvoice.catalog import job
 from parcelvoice.functions.dates import first_day
 from parcelvoice.operators import facts, marts
 from parcelvoice.operators.core import Layer, rejected_rows, to_core
-from parcelvoice.operators.joins import expand, lookup
+from parcelvoice.operators.joins import expand, lookup, with_keys
 from parcelvoice.operators.reviews import label_reviews
 from parcelvoice.schema import ORDER_REVIEWS
 from parcelvoice.session import cached, in_parallel, stash
 from parcelvoice.sources.tables import open_core
-from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE, STATE, KeyedTable, Warehouse
+from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE, STATE, KeyedTable, Warehouse, by_range
 from parcelvoice.streaming.runner import Pace, start, stream_table
 from parcelvoice.streaming.state import Summary, first_seen
 
@@ -27,14 +27,18 @@ DAILY_TOPICS = "live_daily_topics"
 SCORECARD = "live_seller_scorecard"
 
 
+def _by_order(static: DataFrame) -> DataFrame:
+    return by_range(static, ["order_id"]).sortWithinPartitions("order_id")
+
+
 def _of_orders_in(static: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrowing a static table to a micro-batch's orders spares shuffling all of it."""
-    return static.join(arrived.select("order_id").distinct(), "order_id", "semi")
+    """Narrowing a table stored ``_by_order`` to a micro-batch's orders spares shuffling it, and often reading it."""
+    return with_keys(static, arrived.select("order_id").distinct())
 
 
 def start_sentiment_mart(warehouse: Warehouse, staged: DataFrame, core: Layer, pace: Pace = Pace()) -> StreamingQuery:
     """Append each arriving review to the mart, labelled and enriched, or to quarantine if it cannot be typed."""
-    context = stash(marts.order_context(core), "order-context")
+    context = stash(_by_order(marts.order_context(core)), "order-context")
 
     def append(arrived: DataFrame, batch_id: int) -> None:
         reviews = to_core(arrived, ORDER_REVIEWS)
@@ -78,18 +82,21 @@ def _add_counts(table: KeyedTable, added: DataFrame, batch_id: int) -> None:
     def total(stored: str, new: str) -> Column:
         return F.zeroifnull(stored) + F.when(F.col("last_batch") == batch_id, 0).otherwise(F.col(new))
 
-    rows = (
-        added.join(table.read(), list(table.key), "left")
-        .withColumns({"review_count": total("review_count", "reviews"), "score_sum": total("score_sum", "scores")})
-        .withColumns({"avg_score": F.try_divide("score_sum", "review_count"), "last_batch": F.lit(batch_id)})
-    )
-    table.replace_keys(added.select(*table.key), rows.to(table.schema))
+    def update(known: DataFrame) -> DataFrame:
+        return (
+            added.join(known, list(table.key), "left")
+            .withColumns({"review_count": total("review_count", "reviews"), "score_sum": total("score_sum", "scores")})
+            .withColumns({"avg_score": F.try_divide("score_sum", "review_count"), "last_batch": F.lit(batch_id)})
+            .to(table.schema)
+        )
+
+    table.merge(added.select(*table.key), update)
 
 
 def start_daily_topics(warehouse: Warehouse, staged: DataFrame, core: Layer, pace: Pace = Pace()) -> StreamingQuery:
     """Count reviews per day, state and topic. A review that is sent again, however much later, counts once."""
     table = daily_topics_table(warehouse)
-    states = stash(facts.order_facts(core).select("order_id", "customer_state"), "order-states")
+    states = stash(_by_order(facts.order_facts(core).select("order_id", "customer_state")), "order-states")
     # State remembers a digest of each review rather than its text.
     reviews = label_reviews(to_core(staged, ORDER_REVIEWS)).select(
         F.unhex(F.sha2(F.to_json(F.struct(*ORDER_REVIEWS.columns)), 256)).alias("digest"),
@@ -131,7 +138,7 @@ def _add_reviews(totals: DataFrame, lines: DataFrame, events: DataFrame) -> Data
     per_order = events.groupBy("order_id").agg(
         F.sum("weight").alias("weight"), F.count("review_score").alias("reviews"), F.sum("review_score").alias("scores")
     )
-    sellers = lookup(lines, per_order, "order_id", "inner").selectExpr(
+    sellers = lookup(_of_orders_in(lines, events), per_order, "order_id", "inner").selectExpr(
         "seller_id",
         "double(lines) * weight AS lines",
         "double(late_lines) * weight AS late_lines",
@@ -156,7 +163,7 @@ def start_seller_scorecard(warehouse: Warehouse, staged: DataFrame, core: Layer,
         warehouse.replace(ANALYTICS, SCORECARD, marts.rate_sellers(sellers, mean_score))
 
     if not warehouse.has(STATE, lines_table):
-        warehouse.replace(STATE, lines_table, marts.seller_order_lines(core))
+        warehouse.replace(STATE, lines_table, _by_order(marts.seller_order_lines(core)))
     lines = warehouse.read(STATE, lines_table)
     unreviewed = lines.groupBy("seller_id").agg(
         F.expr("count(*) AS orders"),

@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from parcelvoice.operators.joins import with_keys
 from parcelvoice.plans import incremental
 from parcelvoice.plans.history import replay_batches, replayed_table
 from parcelvoice.schema import ORDERS
 from parcelvoice.session import small_table
+from parcelvoice.sources import files
 from parcelvoice.sources.tables import open_core, stored_staging
-from parcelvoice.sources.warehouse import ANALYTICS, KeyedTable
+from parcelvoice.sources.warehouse import ANALYTICS, STAGING, KeyedTable, OtherLayout
 from tests.made_up import orders_export, untidy_market
-from tests.support import assert_same_rows, data_files, in_sql, write_drops, write_raw, zipped
+from tests.support import assert_same_rows, data_files, in_sql, settings, write_drops, write_raw, zipped
 
 SCHEMA = "id string, shelf int"
 
@@ -39,19 +41,43 @@ def test_a_merge_rewrites_only_the_partitions_that_change(shelves):
     assert shelves.read().isEmpty()
 
 
-def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, shelves, monkeypatch):
-    write = KeyedTable._write
+@pytest.mark.parametrize("last_step", ["_EMPTIED", "part=2/", "_PUBLISHED"])
+def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(shelves, monkeypatch, last_step):
+    rename = files.rename
 
-    def wipe_a_partition_and_stop(table, rows, path, mode):
-        if mode == "dynamic":
-            small_table(spark, [], SCHEMA).write.mode("overwrite").parquet(f"{path}/part=1")
+    def rename_or_stop(spark, source, target):
+        if last_step in target:
             raise InterruptedError
-        write(table, rows, path, mode)
+        rename(spark, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_write", wipe_a_partition_and_stop)
+        patch.setattr(files, "rename", rename_or_stop)
         change(shelves, "a", [("a", 2)])
     assert_same_rows(shelves.read(), [("a", 2), ("b", 1), ("c", 2), ("d", 3)])
+    change(shelves, "d", [])
+    assert_same_rows(shelves.spark.read.parquet(shelves.path).drop("part"), [("a", 2), ("b", 1), ("c", 2)])
+
+
+def test_a_changed_partition_is_written_once(shelves, monkeypatch):
+    written, write = [], KeyedTable._write
+
+    def write_and_note(table, rows, path):
+        write(table, rows, path)
+        written.append({file.relative_to(path) for file in data_files(path)})
+
+    monkeypatch.setattr(KeyedTable, "_write", write_and_note)
+    change(shelves, "a", [("a", 2)])
+    assert len(written) == 1 and written[0] < {file.relative_to(shelves.path) for file in data_files(shelves.path)}
+
+
+def test_a_small_increment_skips_most_stored_files(spark, warehouse):
+    table = warehouse.keyed(ANALYTICS, "shelves", SCHEMA, ["id"], F.col("shelf"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 80}):
+        table.overwrite(spark.range(40_000).selectExpr("md5(string(id)) AS id", "int(id % 2) AS shelf"))
+        found = with_keys(table.read(), spark.range(12).selectExpr("md5(string(id)) AS id"))
+        assert len(found.collect()) == 12
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 16_000
 
 
 def test_order_upserts_do_not_depend_on_split_order_or_repeats(spark, warehouse, untidy_dir, tmp_path):
@@ -87,3 +113,12 @@ def test_replaying_one_folder_leaves_the_others_alone(spark, warehouse, tmp_path
     expected = left + [(shop, f"{shop}1") for shop in "bcdefghijkl"]
     assert_same_rows(replayed_table(warehouse, ORDERS).read().select("folder", "order_id"), expected)
     assert stored_staging(warehouse)["orders"].count() == len(expected)
+
+
+def test_a_replay_refuses_staging_that_a_refresh_wrote(spark, warehouse, tmp_path):
+    warehouse.replace(STAGING, "sellers", small_table(spark, [["a1"], ["b1"]], "seller_id string"))
+    before = data_files(warehouse.root)
+    data_dir = write_drops(tmp_path, {"a/Funnel_2.zip": zipped(orders_export(a2="created"))})
+    with pytest.raises(OtherLayout):
+        replay_batches(spark, data_dir, warehouse.root)
+    assert data_files(warehouse.root) == before
