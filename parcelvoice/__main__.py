@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from parcelvoice import catalog
+from parcelvoice.plans.refresh import NothingToLoad
 from parcelvoice.session import get_session
 from parcelvoice.sources.metastore import publish
 from parcelvoice.sources.warehouse import Warehouse
@@ -57,14 +58,20 @@ def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
     if unknown := [JOB_FLAGS[name] for name in options if name not in parameters]:
         parser.error(f"{args.job} does not take {', '.join(unknown)}")
 
-    result = job(get_session(f"parcelvoice {args.job}", args.web_ui), args.data_dir, **options)
+    if "allow_empty" in parameters:
+        options["allow_empty"] = False
+    try:
+        result = job(get_session(f"parcelvoice {args.job}", args.web_ui), args.data_dir, **options)
+    except NothingToLoad as error:
+        print(error, file=sys.stderr)
+        return 1
     _deliver(result, args.output)
     reports_on_writes = "warehouse_dir" in parameters and "status" in result.columns
     return int(reports_on_writes and not result.where("status = 'failed'").isEmpty())
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a job's result reports a failed step."""
+    """Run a command. The exit status is 1 if there is nothing to load, or a job's result reports a failed step."""
     parser = _parser()
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -25,22 +25,23 @@ def _choose_latest(drop_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return choices, drops.batches(drop_files).join(choices, ["folder", "file_name"], "semi")
 
 
-def land_snapshot(warehouse: Warehouse, drop_files: DataFrame) -> None:
+def land_snapshot(warehouse: Warehouse, drop_files: DataFrame) -> int:
     """Check each folder's latest batch and unpack the loadable ones into the lake. No older batch stands in.
 
     The verdicts, with every refused folder and missing file, go to ``audit/batch_checks``, and the list of unpacked
-    files to ``audit/snapshot_files``.
+    files to ``audit/snapshot_files``. Returns the number of batches unpacked.
     """
     _, latest = _choose_latest(drop_files)
     checks = warehouse.replace(AUDIT, "batch_checks", drops.batches(archives.check_batches(latest)))
     loadable = drops.batches(drop_files).join(checks.where("loadable"), "file_path", "semi")
-    warehouse.replace(AUDIT, "snapshot_files", lake.extract_archives(loadable, warehouse.path(LAKE)))
+    warehouse.replace(AUDIT, "snapshot_files", lake.extract_archives(loadable, warehouse.path(LAKE), verified=True))
 
     missing_files = "sum(if(loadable, size(filter(exports, export -> export.status = 'missing')), 0))"
-    refused, missing = checks.selectExpr("count_if(NOT loadable)", missing_files).first()
+    landed, refused, missing = checks.selectExpr("count_if(loadable)", "count_if(NOT loadable)", missing_files).first()
     if refused or missing:
         details = warehouse.path(AUDIT, "batch_checks")
         log.warning("%d folders were refused and %d files are missing; see %s", refused, missing, details)
+    return landed
 
 
 def snapshot_exports(warehouse: Warehouse) -> DataFrame:
@@ -51,12 +52,15 @@ def snapshot_exports(warehouse: Warehouse) -> DataFrame:
 
 @job
 def fetch_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Copy each drop folder's newest batch into the lake, and say per folder: fetched, empty or no batch."""
+    """Copy each drop folder's newest batch into the lake, and say per folder: fetched, empty or no batch.
+
+    Any archive job that is then given the warehouse as its data folder works on these copies.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     choices, latest = _choose_latest(drops.open_drops(spark, data_dir))
     copies = lake.fetch_archives(latest, warehouse.path(LAKE))
     report = choices.join(copies, "folder", "left").fillna({"status": "no_batch"})
-    return warehouse.replace(AUDIT, "fetched_archives", report).drop("path")
+    return warehouse.replace(AUDIT, drops.FETCHED, report).drop("path")
 
 
 @job

@@ -15,16 +15,20 @@ from parcelvoice.operators.core import Layer
 from parcelvoice.plans import ingest, staging
 from parcelvoice.plans.analytics import MARTS, Mart, MartsFailed, failed_marts, store_marts
 from parcelvoice.plans.core import load_core
-from parcelvoice.schema import CATEGORY_TRANSLATION
+from parcelvoice.schema import CATEGORY_TRANSLATION, TABLES
 from parcelvoice.session import small_table
 from parcelvoice.sources import files
 from parcelvoice.sources.drops import open_drops
 from parcelvoice.sources.tables import raw_tables, stored_core, stored_staging
-from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, LAKE, STAGING, Warehouse
+from parcelvoice.sources.warehouse import ANALYTICS, AUDIT, CORE, LAKE, STAGING, Warehouse, row_counts
 
 log = logging.getLogger(__name__)
 
 
+class NothingToLoad(RuntimeError):
+    """No drop folder has a loadable batch. No table was touched, and trying again at once would not help."""
+
+
 class Stage(NamedTuple):
     """A step that reads only what earlier ones stored, can be repeated, and returns the sizes of its tables."""
 
@@ -45,17 +49,29 @@ def _modelling_stages(warehouse: Warehouse, marts: Sequence[Mart]) -> list[Stage
     return [Stage(CORE, core), Stage(ANALYTICS, analytics)]
 
 
-def stages_from_archives(warehouse: Warehouse, drop_files: DataFrame, marts: Sequence[Mart] = MARTS) -> list[Stage]:
-    """A refresh whose snapshot is the latest batch of every drop folder, where that batch is loadable."""
+def _holds_data(warehouse: Warehouse) -> bool:
+    names = [(layer, table.name) for layer in (STAGING, CORE) for table in TABLES]
+    names += [(ANALYTICS, mart.name) for mart in MARTS]
+    return any(row_counts(*(warehouse.read(*name) for name in names if warehouse.has(*name))))
+
+
+def stages_from_archives(
+    warehouse: Warehouse, drop_files: DataFrame, marts: Sequence[Mart] = MARTS, allow_empty: bool = True
+) -> list[Stage]:
+    """A refresh whose snapshot is the latest batch of every drop folder, where that batch is loadable.
+
+    If none is, it stops with ``NothingToLoad``, unless ``allow_empty`` is set and the warehouse has no rows to lose.
+    """
 
     def land() -> dict[str, int]:
-        ingest.land_snapshot(warehouse, drop_files)
+        if not ingest.land_snapshot(warehouse, drop_files) and (not allow_empty or _holds_data(warehouse)):
+            raise NothingToLoad(f"No drop folder has a loadable batch; see {warehouse.path(AUDIT, 'batch_checks')}")
         return {}
 
     def load() -> dict[str, int]:
         # Every archive repeats the whole translation table.
-        exports = ingest.snapshot_exports(warehouse)
-        return staging.load_exports(warehouse, exports, skip_missing=False, distinct=[CATEGORY_TRANSLATION])
+        exports, repeated = ingest.snapshot_exports(warehouse), [CATEGORY_TRANSLATION]
+        return staging.load_exports(warehouse, exports, skip_missing=False, distinct=repeated, checked=True)
 
     return [Stage(LAKE, land), Stage(STAGING, load), *_modelling_stages(warehouse, marts)]
 
@@ -108,6 +124,8 @@ def refresh(warehouse: Warehouse, stages: Sequence[Stage], run_id: str | None =
     for _ in range(retries):
         try:
             return _attempt(warehouse, stages, run_id)
+        except NothingToLoad:
+            raise
         except Exception as error:
             log.warning("Run %s stopped and is tried again: %s", run_id, error)
     return _attempt(warehouse, stages, run_id)
@@ -115,11 +133,16 @@ def refresh(warehouse: Warehouse, stages: Sequence[Stage], run_id: str | None =
 
 @job
 def daily_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None, retries: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    retries: int = 1,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Rebuild the whole warehouse from the newest batch of each drop folder, and list every table's size."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    stages = stages_from_archives(warehouse, open_drops(spark, data_dir))
+    stages = stages_from_archives(warehouse, open_drops(spark, data_dir), allow_empty=allow_empty)
     return refresh(warehouse, stages, run_id, retries).drop("written_in")
 
 

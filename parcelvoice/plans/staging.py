@@ -13,7 +13,7 @@ from parcelvoice.catalog import job
 from parcelvoice.operators.core import Layer
 from parcelvoice.schema import TABLES, Table
 from parcelvoice.session import in_parallel, small_table
-from parcelvoice.sources.csv_files import SPLIT_BYTES, BadCsvSplit, read_exports
+from parcelvoice.sources.csv_files import SPLIT_BYTES, read_exports
 from parcelvoice.sources.lake import list_exports
 from parcelvoice.sources.warehouse import STAGING, Warehouse, row_counts
 
@@ -44,37 +44,34 @@ def load_exports(
     skip_missing: bool = True,
     distinct: Collection[Table] = (),
     split_bytes: int = SPLIT_BYTES,
+    checked: bool = False,
 ) -> dict[str, int | None]:
     """Replace each staging table with its files in ``exports`` (``table_name``, ``path``, ``size_bytes``).
 
     Returns the stored row counts. A table without files keeps its old rows and counts as None, or is emptied if
-    ``skip_missing`` is false. Tables in ``distinct`` lose their repeats. An unreadable file fails the load.
+    ``skip_missing`` is false. Tables in ``distinct`` lose their repeats.
+
+    An unreadable file fails the load and leaves all old tables as they are: where there are any, the exports are parsed
+    once before the first is replaced, unless they are ``checked`` already.
     """
     known = exports.where(F.col("table_name").isin([table.name for table in TABLES]))
     measures = F.struct(F.count("*"), F.sum("size_bytes"), F.max("size_bytes"))
     sizes = dict(known.groupBy("table_name").agg(measures).collect())
 
-    def load(table: Table) -> DataFrame:
+    def read(table: Table) -> DataFrame:
         file_count, total_bytes, largest_file = sizes.get(table.name, (0, 0, 0))
+        split = split_bytes if largest_file > split_bytes else None
         tasks = _task_count(warehouse.spark, file_count, total_bytes)
+        return read_exports(exports.where(F.col("table_name") == table.name), table, split, tasks)
 
-        def store(split: int | None) -> DataFrame:
-            rows = read_exports(exports.where(F.col("table_name") == table.name), table, split, tasks)
-            return warehouse.replace(STAGING, table.name, rows.distinct() if table in distinct else rows)
-
-        if largest_file > split_bytes:
-            try:
-                return store(split_bytes)
-            except Exception as error:
-                # An error in a task arrives as text.
-                if BadCsvSplit.__name__ not in str(error):
-                    raise
-                log.warning("An export of %s cannot be read in parts; reading each file whole", table.name)
-        return store(None)
+    def load(table: Table) -> DataFrame:
+        return warehouse.replace(STAGING, table.name, read(table).distinct() if table in distinct else read(table))
 
     wanted = {table.name: table for table in TABLES if table.name in sizes or not skip_missing}
     if skipped := [table.name for table in TABLES if table.name not in wanted]:
         log.warning("These tables have no export and keep their old rows: %s", ", ".join(skipped))
+    if not checked and any(warehouse.has(STAGING, name) for name in wanted):
+        in_parallel(warehouse.spark, lambda table: read(table).count(), wanted.values())
     counts = _counted(dict(zip(wanted, in_parallel(warehouse.spark, load, wanted.values()))))
     return {table.name: counts.get(table.name) for table in TABLES}
 

@@ -4,33 +4,55 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from zipfile import ZipFile, ZipInfo
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from parcelvoice.schema import TABLES, TABLES_BY_NAME, Table
 from parcelvoice.session import spread
-from parcelvoice.sources.csv_format import BadCsv, read_rows
-from parcelvoice.sources.tasks import BUFFER_BYTES, StorageError, StoredFile, flat_map
+from parcelvoice.sources.csv_format import BadCsv, read_file
+from parcelvoice.sources.tasks import BUFFER_BYTES, StorageError, StoredFile, flat_map, flat_map_batches
 
 OK = "ok"
 EXPORTS_TYPE = "array<struct<table_name: string, status: string, row_count: long, absent_columns: int>>"
 
 
+class Export(NamedTuple):
+    """The verdict on one table's file: ``missing``, ``bad`` or ``ok``."""
+
+    table_name: str
+    status: str
+    row_count: int | None = None
+    absent_columns: int | None = None
+
+
+class Inspection(NamedTuple):
+    """An archive's status (``empty``, ``corrupt``, ``unsafe`` or ``ok``) and, if it is sound, the rest."""
+
+    status: str
+    archive: ZipFile | None = None
+    exports: tuple[Export, ...] = ()
+
+
 def for_each_upload(
-    batches: DataFrame, columns: Sequence[str], function: Callable[..., Iterable[tuple]], schema: str
+    batches: DataFrame, columns: Sequence[str], function: Callable[..., Iterable], schema: str, apply=flat_map
 ) -> DataFrame:
-    """The tuples that ``function`` yields for each batch's open file and its values of ``columns``.
+    """What ``function`` yields for each batch's open file and its values of ``columns``.
 
-    Batches are dealt out by path first: archives are dense, so a scan that is cut by bytes can leave most cores idle.
+    Stored files are dealt out by their paths. Content that a table holds is worked on where the scan puts it.
     """
+    stored = "location" in batches.columns
 
-    def run(content: bytes | None, location: str | None, *values) -> Iterator[tuple]:
-        with io.BufferedReader(StoredFile(location), BUFFER_BYTES) if location else io.BytesIO(content) as upload:
+    def run(source: bytes | str | None, *values) -> Iterator:
+        with io.BufferedReader(StoredFile(source), BUFFER_BYTES) if stored and source else io.BytesIO(source) as upload:
             yield from function(upload, *values)
 
-    return flat_map(spread(batches, "file_path").select("content", "location", *columns), run, schema)
+    if stored:
+        return apply(spread(batches, "file_path").select("location", *columns), run, schema)
+    return apply(batches.select("content", *columns), run, schema)
 
 
 def size_of(upload: BinaryIO) -> int:
@@ -39,51 +61,53 @@ def size_of(upload: BinaryIO) -> int:
     return size
 
 
-def open_archive(upload: BinaryIO) -> tuple[str, ZipFile | None]:
-    """The status (``empty``, ``corrupt``, ``unsafe`` or ``ok``) of an archive, and the archive if it is sound."""
+def open_archive(upload: BinaryIO, tables: Sequence[Table] = ()) -> Inspection:
+    """Verify an archive and check its exports of ``tables``, inflating each member once."""
     if not size_of(upload):
-        return "empty", None
+        return Inspection("empty")
+    expected = {table.file_name: table for table in tables}
+    exports = {name: Export(table.name, "missing") for name, table in expected.items()}
     try:
         archive = ZipFile(upload)
         for member in archive.infolist():
-            # The checksum is compared when a member is read to its end.
             with archive.open(member) as stream:
+                if member.filename in expected:
+                    exports[member.filename] = _check_export(stream, expected[member.filename])
+                # The checksum is compared when a member is read to its end.
                 while stream.read(BUFFER_BYTES):
                     pass
     except (MemoryError, StorageError):
         raise
     except Exception:
         # Damage surfaces as any of a dozen errors, from the container and from each codec.
-        return "corrupt", None
+        return Inspection("corrupt")
     if any(name.startswith("/") or ".." in name.split("/") for name in archive.namelist()):
-        return "unsafe", None
-    return OK, archive
+        return Inspection("unsafe")
+    return Inspection(OK, archive, tuple(exports.values()))
 
 
 def file_members(archive: ZipFile) -> list[ZipInfo]:
     return [member for member in archive.infolist() if not member.filename.endswith("/")]
 
 
-def _export_rows(archive: ZipFile, table: Table) -> tuple[list[str], Iterator[tuple[str, ...]]]:
-    return read_rows(io.BufferedReader(archive.open(table.file_name)), table.columns)
-
-
-def _check_export(archive: ZipFile, table: Table) -> tuple[str, int | None, int | None]:
-    """An export's status (``missing``, ``bad`` or ``ok``), its number of rows, and how many columns it lacks."""
-    if table.file_name not in archive.namelist():
-        return "missing", None, None
+def _check_export(stream: BinaryIO, table: Table) -> Export:
     try:
-        header, rows = _export_rows(archive, table)
-        return OK, sum(1 for _ in rows), len(table.columns) - len(header)
+        header, batches = read_file(stream, table.columns)
+        return Export(table.name, OK, sum(map(len, batches)), len(table.columns) - len(header))
     except BadCsv:
-        return "bad", None, None
+        return Export(table.name, "bad")
+
+
+def _export_batches(archive: ZipFile, table: Table) -> Iterator[pa.RecordBatch]:
+    with archive.open(table.file_name) as stream:
+        yield from read_file(stream, table.columns)[1]
 
 
 def check_archives(batches: DataFrame) -> DataFrame:
     """Per batch: its size and status and, if it is sound, the number and unpacked size of its files."""
 
     def check(upload: BinaryIO, file_path: str) -> Iterator[tuple]:
-        status, archive = open_archive(upload)
+        status, archive, _ = open_archive(upload)
         sizes = [member.file_size for member in file_members(archive)] if archive else None
         yield file_path, size_of(upload), status, *((len(sizes), sum(sizes)) if archive else (None, None))
 
@@ -98,9 +122,8 @@ def check_batches(batches: DataFrame) -> DataFrame:
     """
 
     def check(upload: BinaryIO, file_path: str) -> Iterator[tuple]:
-        status, archive = open_archive(upload)
-        exports = [(table.name, *_check_export(archive, table)) for table in TABLES] if archive else []
-        yield file_path, status, exports, status == OK and all(verdict != "bad" for _, verdict, *_ in exports)
+        status, _, exports = open_archive(upload, TABLES)
+        yield file_path, status, list(exports), status == OK and all(export.status != "bad" for export in exports)
 
     schema = f"file_path string, archive_status string, exports {EXPORTS_TYPE}, loadable boolean"
     return for_each_upload(batches, ["file_path"], check, schema)
@@ -120,13 +143,14 @@ def loadable_exports(checked: DataFrame) -> DataFrame:
 def read_table(batches: DataFrame, table: Table) -> DataFrame:
     """``file_path`` and the all-text rows of one table, from every sound archive whose export of it is good."""
 
-    def read(upload: BinaryIO, file_path: str) -> Iterator[tuple]:
-        _, archive = open_archive(upload)
-        if archive and _check_export(archive, table)[0] == OK:
-            yield from ((file_path, *row) for row in _export_rows(archive, table)[1])
+    def read(upload: BinaryIO, file_path: str) -> Iterator[pa.RecordBatch]:
+        _, archive, exports = open_archive(upload, [table])
+        if archive and exports[0].status == OK:
+            for rows in _export_batches(archive, table):
+                yield rows.add_column(0, "file_path", pa.repeat(file_path, len(rows)))
 
     schema = ", ".join(f"{name} string" for name in ("file_path", *table.columns))
-    return for_each_upload(batches, ["file_path"], read, schema)
+    return for_each_upload(batches, ["file_path"], read, schema, flat_map_batches)
 
 
 def read_records(checked_batches: DataFrame) -> DataFrame:
@@ -135,13 +159,22 @@ def read_records(checked_batches: DataFrame) -> DataFrame:
     Each batch lists in ``table_names`` the exports to read, which ``check_batches`` must have found good.
     """
 
-    def read(upload: BinaryIO, file_path: str, table_names: list[str]) -> Iterator[tuple]:
+    def read(upload: BinaryIO, file_path: str, table_names: list[str]) -> Iterator[pa.RecordBatch]:
         archive = ZipFile(upload)
         for name in table_names:
-            yield from ((file_path, name, row) for row in _export_rows(archive, TABLES_BY_NAME[name])[1])
+            for rows in _export_batches(archive, TABLES_BY_NAME[name]):
+                labels = {"file_path": pa.repeat(file_path, len(rows)), "table_name": pa.repeat(name, len(rows))}
+                yield pa.record_batch({**labels, "fields": _as_lists(rows)})
 
     schema = "file_path string, table_name string, fields array<string>"
-    return for_each_upload(checked_batches, ["file_path", "table_names"], read, schema)
+    return for_each_upload(checked_batches, ["file_path", "table_names"], read, schema, flat_map_batches)
+
+
+def _as_lists(rows: pa.RecordBatch) -> pa.ListArray:
+    """Each row's values as one list."""
+    values = pa.concat_arrays(rows.columns)
+    by_row = np.arange(len(values)).reshape(rows.num_columns, -1).T.ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, rows.num_columns), values.take(by_row))
 
 
 def records_of(records: DataFrame, table: Table, *kept: str) -> DataFrame:

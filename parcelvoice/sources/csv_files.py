@@ -1,7 +1,8 @@
 """Reading CSV exports from the lake, with large files split across tasks.
 
-Quoted line breaks make it impossible to tell, in the middle of a file, where a record starts. So tasks first count
-the quotes in each block; a line break that follows an even number of quotes in all ends a record.
+Quoted line breaks make it impossible to tell, in the middle of a file, where a record starts. So tasks first follow
+each block twice: as if it began inside a quoted field, and as if it did not. Chaining those outcomes from the start of
+the file gives the parser's real state at every block, and with it the block's first end of a record.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ import io
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,63 +19,57 @@ from parcelvoice.schema import Table
 from parcelvoice.session import spread
 from parcelvoice.sources import csv_format
 from parcelvoice.sources.csv_format import BadCsv
-from parcelvoice.sources.tasks import BUFFER_BYTES, ROWS_PER_BATCH, file_system, flat_map, flat_map_batches, to_batches
+from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map, flat_map_batches
 
 SPLIT_BYTES = 32 << 20
-# A part of up to this size is parsed at once. A larger one is streamed.
-IN_MEMORY_BYTES = 2 * SPLIT_BYTES
 
 
-class BadCsvSplit(BadCsv):
-    """A part of a file is unreadable. Either the file is bad, or a stray quote made it split inside a record."""
+def _past_quotes(file: pa.NativeFile, offset: int) -> int:
+    """The first offset from ``offset`` on that holds no quote, since what a quote means depends on the bytes before."""
+    while 0 < offset < file.size() and (ahead := file.read_at(64, offset)).startswith(b'"'):
+        offset += len(ahead) - len(ahead.lstrip(b'"'))
+    return min(offset, file.size())
 
 
 def _scan_block(path: str, size: int, start: int, length: int) -> Iterator[tuple]:
-    """The block's number of quotes, and the offset after its first line break at even and at odd quote count."""
+    """From outside and from inside quotes: whether the block ends inside, and the offset after its first record end."""
     store, location = file_system(path)
     with store.open_input_file(location) as file:
-        block = np.frombuffer(file.read_at(length, start), np.uint8)
-    quotes, breaks = np.flatnonzero(block == ord('"')), np.flatnonzero(block == ord("\n"))
-    parities = np.searchsorted(quotes, breaks) % 2
-    cuts = [next((start + int(at) + 1 for at in breaks[parities == parity]), None) for parity in (0, 1)]
-    yield path, size, start, len(quotes), cuts
+        first = _past_quotes(file, start)
+        block = file.read_at(_past_quotes(file, start + length) - first, first)
+    outcomes = [csv_format.record_ends(block, in_quotes, at_file_start=start == 0) for in_quotes in (False, True)]
+    cuts = [first + int(ends[0]) if len(ends) else None for ends, _ in outcomes]
+    yield path, size, start, [int(in_quotes) for _, in_quotes in outcomes], cuts
 
 
-def _record_ranges(exports: DataFrame, split_bytes: int) -> DataFrame:
+def record_ranges(exports: DataFrame, split_bytes: int) -> DataFrame:
     """Each file cut into ranges from ``start`` to ``stop``, at the first end of a record in each block."""
     blocks = exports.where(F.col("size_bytes") > split_bytes).selectExpr(
         "path", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {split_bytes}L)) AS start", f"{split_bytes}L"
     )
-    schema = "path string, size_bytes long, start long, quotes long, cuts array<long>"
+    schema = "path string, size_bytes long, start long, ends_inside array<int>, cuts array<long>"
     scanned = flat_map(spread(blocks, "path", "start"), _scan_block, schema)
     in_file = Window.partitionBy("path").orderBy("start")
-    parity = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2
-    cuts = scanned.withColumn("cut", F.get("cuts", parity.cast("int"))).where("start > 0 AND cut < size_bytes")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # A block keeps the state, flips it, or ends the same way from both. Only flips since the last of that kind count.
+    scanned = scanned.withColumn("flips", F.zeroifnull(F.sum(F.col("ends_inside")[0]).over(earlier)))
+    forgotten = F.zeroifnull(F.max(F.expr("if(ends_inside[0] = ends_inside[1], flips, null)")).over(earlier))
+    cut = F.get("cuts", ((F.col("flips") - forgotten) % 2).cast("int"))
+    cuts = scanned.withColumn("cut", cut).where("start > 0 AND cut < size_bytes")
     starts = exports.selectExpr("path", "size_bytes", "0L AS start").union(cuts.select("path", "size_bytes", "cut"))
     return starts.withColumn("stop", F.coalesce(F.lead("start").over(in_file), "size_bytes"))
 
 
 def _read_range(columns: tuple[str, ...], path: str, size: int, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """A range that ends inside quotes fails here, so a wrong cut can never pass unnoticed."""
     store, location = file_system(path)
-    with store.open_input_file(location) as file:
-
-        def records(first: int, last: int) -> Iterator[list[str]]:
-            stream = io.BufferedReader(file.get_stream(first, last - first), BUFFER_BYTES)
-            return csv_format.records(stream, at_file_start=first == 0)
-
+    with store.open_input_file(location) as file, io.BufferedReader(file) as head:
         try:
-            body = records(start, stop)
-            header = csv_format.read_header(records(0, start) if start else body, columns)
-            if stop - start <= IN_MEMORY_BYTES:
-                rows = csv_format.parse_regular(file.read_at(stop - start, start), header, columns, start == 0)
-                if rows is not None:
-                    yield from rows.to_batches(ROWS_PER_BATCH)
-                    return
-            schema = pa.schema(dict.fromkeys(columns, pa.string()))
-            yield from to_batches(csv_format.bind(body, header, columns), schema)
+            header = csv_format.read_header(csv_format.records(head), columns)
+            start = min(max(start, head.tell()), stop)
+            body = io.BufferedReader(file.get_stream(start, stop - start), BUFFER_BYTES)
+            yield from csv_format.read_body(body, header, columns)
         except BadCsv as error:
-            raise (BadCsv if stop - start == size else BadCsvSplit)(f"{path}: {error}") from None
+            raise BadCsv(f"{path}: {error}") from None
 
 
 def read_exports(
@@ -90,6 +84,6 @@ def read_exports(
     if split_bytes is None:
         ranges = exports.selectExpr("*", "0L AS start", "size_bytes AS stop")
     else:
-        ranges = _record_ranges(exports, split_bytes)
+        ranges = record_ranges(exports, split_bytes)
     dealt = ranges.repartition(tasks or exports.sparkSession.sparkContext.defaultParallelism)
     return flat_map_batches(dealt, partial(_read_range, table.columns), table.staging_schema)

@@ -10,14 +10,23 @@ an ordinary character. Columns bind by name; absent ones and the rest of a short
 
 from __future__ import annotations
 
+import codecs
 import csv
+import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
+from parcelvoice.sources.tasks import ROWS_PER_BATCH, to_batches
+
+# A file is parsed this much at a time, so one irregular record slows down little else.
+PART_BYTES = 2 << 20
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LONE_CR = re.compile(r"\r(?!\n)")
 # The parser would end a record at a lone CR, so it sees this instead: a surrogate, which valid UTF-8 never holds.
@@ -79,24 +88,17 @@ def bind(data_records: Iterable[list[str]], header: Sequence[str], columns: Sequ
         yield pick(record + blanks)
 
 
-def read_rows(lines: Iterable[bytes], columns: Sequence[str]) -> tuple[list[str], Iterator[tuple[str, ...]]]:
-    """The header of a whole file, and its rows as they are asked for."""
-    file_records = records(lines)
-    header = read_header(file_records, columns)
-    return header, bind(file_records, header, columns)
-
-
-def parse_regular(part: bytes, header: Sequence[str], columns: Sequence[str], at_file_start: bool) -> pa.Table | None:
-    """The rows in a ``part`` of a file that holds whole records, many times faster than ``records`` and ``bind``.
+def parse_regular(part: bytes, header: Sequence[str], columns: Sequence[str]) -> pa.Table | None:
+    """The rows in a ``part`` of a file's body that holds whole records, many times faster than ``records`` and ``bind``.
 
     Gives None for anything that Arrow refuses or would read in another way: short and long records, lone CRs, NULs,
     invalid UTF-8 and an unclosed quote.
     """
     if b"\0" in part or part.count(b"\r") != part.count(b"\r\n"):
         return None
-    # An extra record stands in for the header of a later part. Another comes last, unless a quote swallows it.
+    # An extra record stands in for the header. Another comes last, unless a quote swallows it.
     marker = b",".join([b"end"] * len(header))
-    content = b"\n".join([part, marker] if at_file_start else [marker, part, marker])
+    content = b"\n".join([marker, part, marker])
     try:
         content.decode()
         parsed = arrow_csv.read_csv(
@@ -111,3 +113,52 @@ def parse_regular(part: bytes, header: Sequence[str], columns: Sequence[str], at
         return None
     rows = parsed[1:-1]
     return pa.table({name: rows[name] if name in header else pa.repeat("", len(rows)) for name in columns})
+
+
+def record_ends(block: bytes, in_quotes: bool = False, at_file_start: bool = False) -> tuple[np.ndarray, bool]:
+    """The offsets just after the line breaks that end records, and whether ``block`` ends inside a quoted field.
+
+    This follows the parser's own rules. An even run of quotes changes nothing. An odd run closes an open field; where
+    none is open, it opens one at the start of a field and is plain text anywhere else, as in ``5" nail``.
+    """
+    data = np.frombuffer(block, np.uint8)
+    quotes = np.flatnonzero(data == ord('"'))
+    run_starts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    odd_runs = quotes[run_starts[np.diff(run_starts, append=len(quotes)) % 2 == 1]]
+    first_field = len(codecs.BOM_UTF8) if at_file_start and block.startswith(codecs.BOM_UTF8) else 0
+    at_field_start = (odd_runs == first_field) | np.isin(data[odd_runs - 1], list(b",\n"))
+    # So a run at a field's start flips the state, and any other run leaves it outside.
+    flips = np.cumsum(np.append(in_quotes, at_field_start))
+    inside = (flips - np.maximum.accumulate(flips * np.append(False, ~at_field_start))) % 2 == 1
+    breaks = np.flatnonzero(data == ord("\n"))
+    return breaks[~inside[np.searchsorted(odd_runs, breaks)]] + 1, bool(inside[-1])
+
+
+def _parts(stream: BinaryIO, part_bytes: int) -> Iterator[bytes]:
+    """What is left of a stream, from the start of a record on, in pieces of whole records."""
+    held = stream.read(part_bytes)
+    while more := stream.read(max(part_bytes, len(held) // 2)):
+        ends, _ = record_ends(held)
+        cut = int(ends[-1]) if len(ends) else 0
+        yield held[:cut]
+        held = held[cut:] + more
+    yield held
+
+
+def read_body(
+    stream: BinaryIO, header: Sequence[str], columns: Sequence[str], part_bytes: int = PART_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows that follow a header. Only a part that is not regular goes through Python record by record."""
+    for part in filter(None, _parts(stream, part_bytes)):
+        rows = parse_regular(part, header, columns)
+        if rows is None:
+            bound = bind(records(io.BytesIO(part), at_file_start=False), header, columns)
+            yield from to_batches(bound, pa.schema(dict.fromkeys(columns, pa.string())))
+        else:
+            yield from rows.to_batches(ROWS_PER_BATCH)
+
+
+def read_file(stream: BinaryIO, columns: Sequence[str]) -> tuple[list[str], Iterator[pa.RecordBatch]]:
+    """The header of a whole file, and its rows as they are asked for."""
+    header = read_header(records(stream), columns)
+    return header, read_body(stream, header, columns)

@@ -5,19 +5,17 @@ An upload is a row with a ``file_path`` and either its ``content`` or the ``loca
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from parcelvoice.session import prepare, small_table
 from parcelvoice.sources import files
+from parcelvoice.sources.listing import list_files
+from parcelvoice.sources.warehouse import AUDIT, Warehouse
 
 DROP_FILES_SCHEMA = "file_path string, content binary"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-SCHEME_AND_HOST = r"\A[^:]+:(//[^/]*)?"
+STORED_UPLOADS_SCHEMA = "file_path string, location string"
+# The audit table that lists the copies in the lake.
+FETCHED = "fetched_archives"
 
 # The file name of a batch archive.
 BATCH_NAME = r"(?is)\Afunnel_.*\.zip\z"
@@ -32,31 +30,15 @@ def has_drop_table(spark: SparkSession, data_dir: str) -> bool:
 
 
 def open_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads in the folder's ``drop_files`` table if it has one, else the folder's own files."""
-    prepare(spark)
+    """The uploads of a data folder: its ``drop_files`` table, the copies last fetched into it, or else all its files."""
+    warehouse = Warehouse(spark, data_dir)
     if has_drop_table(spark, data_dir):
-        return held_uploads(spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir)))
-    # Spark lists a file of zero bytes but gives no row for it, which would let an older batch pass for the newest.
-    paths = ((unquote(uri),) for uri in scan_folders(spark.read, data_dir).inputFiles())
-    return stored_uploads(small_table(spark, paths, "path string"), data_dir)
-
-
-def scan_folders(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The ``path`` of each non-empty file below ``root``, as a batch or a stream. No file is opened."""
-    scan = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return scan.load(root).select("path")
-
-
-def held_uploads(rows: DataFrame) -> DataFrame:
-    """Uploads from rows of ``file_path`` and ``content``."""
-    return rows.select("file_path", "content", F.lit(None).cast("string").alias("location"))
-
-
-def stored_uploads(rows: DataFrame, root: str) -> DataFrame:
-    """Uploads from the qualified ``path`` of files below ``root``, named relative to it. They can be of any size."""
-    root_path = re.sub(SCHEME_AND_HOST, "", files.qualified(rows.sparkSession, root)).rstrip("/")
-    file_path = F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root_path) + 2)).alias("file_path")
-    return rows.select(file_path, F.lit(None).cast("binary").alias("content"), F.col("path").alias("location"))
+        return spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir))
+    if warehouse.has(AUDIT, FETCHED):
+        # An empty batch has no copy, and an upload without a location counts as empty.
+        fetched = warehouse.read(AUDIT, FETCHED).where("file_name IS NOT NULL")
+        return fetched.selectExpr("concat_ws('/', nullif(folder, ''), file_name) AS file_path", "path AS location")
+    return list_files(spark, data_dir).select("file_path", "location")
 
 
 def named(drop_files: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:

@@ -6,35 +6,60 @@ here are manifests of work that happens when they are computed: store one once,
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from pathlib import PurePosixPath
 from typing import BinaryIO
 from urllib.parse import quote
+from zipfile import ZipFile
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelvoice.schema import TABLES_BY_NAME
-from parcelvoice.session import small_table
 from parcelvoice.sources import files
-from parcelvoice.sources.archives import file_members, for_each_upload, open_archive, size_of
+from parcelvoice.sources.archives import OK, Inspection, file_members, for_each_upload, open_archive, size_of
+from parcelvoice.sources.listing import list_files
 from parcelvoice.sources.tasks import file_system, write_file
 
+# File systems take 255 bytes in a name, and object stores about 1,000 in a path.
+LONGEST_NAME = 200
+
+
+def _flat_name(kind: str, name: str) -> str:
+    """Any name as one path segment of bounded length that no other name gives."""
+    escaped = quote(name, safe="")
+    if len(escaped) > LONGEST_NAME:
+        escaped = f"{escaped[: LONGEST_NAME // 2]}={hashlib.sha256(name.encode()).hexdigest()}"
+    return f"{kind}={escaped}"
+
 
 def folder_place(lake: str, folder: str) -> str:
     """Escaping makes any folder name one path segment, so that no place lies outside the lake or inside another."""
-    return files.join(lake, f"folder={quote(folder, safe='')}")
+    return files.join(lake, _flat_name("folder", folder))
 
 
-def _member_places(names: Iterable[str]) -> dict[str, str]:
-    """Members keep their paths, but one like ``./a`` that could collide with another gets an escaped, flat name."""
-    names = list(names)
-    folders = {str(parent) for name in names for parent in PurePosixPath(name).parents}
+def _member_paths(place: str, names: Iterable[str], archive_name: str) -> dict[str, str]:
+    """Members keep their paths where they can, and otherwise get an escaped, flat name.
 
-    def is_plain(name: str) -> bool:
-        return name not in folders and not name.startswith("member=") and not {"", "."} & set(name.split("/"))
-
-    return {name: name if is_plain(name) else f"member={quote(name, safe='')}" for name in names}
+    That is for a path that is very long, that like ``./a`` could collide with another, or that needs a file where this
+    batch or an earlier one has a folder, or the reverse.
+    """
+    names = list(names)
+    parents = {
+        name: {str(parent) for parent in PurePosixPath(name).parents} - {"."}
+        for name in names
+        if len(name.encode()) <= LONGEST_NAME and not name.startswith("member=") and not {"", "."} & {*name.split("/")}
+    }
+    folders = set().union(*parents.values())
+    store, root = file_system(place)
+    needed = [*parents, *folders]
+    there = dict(zip(needed, store.get_file_info([files.join(root, name) for name in needed])))
+    taken = {archive_name} | folders | {name for name in parents if there[name].type == fs.FileType.Directory}
+    blocked = {archive_name} | {name for name in folders if there[name].is_file}
+    plain = {name for name, above in parents.items() if name not in taken and not above & blocked}
+    return {name: files.join(place, name if name in plain else _flat_name("member", name)) for name in names}
 
 
 def fetch_archives(batches: DataFrame, lake: str) -> DataFrame:
@@ -43,7 +68,8 @@ def fetch_archives(batches: DataFrame, lake: str) -> DataFrame:
 
     def fetch(upload: BinaryIO, folder: str, file_name: str) -> Iterator[tuple]:
         if size_of(upload):
-            path = files.join(folder_place(lake, folder), file_name)
+            stored_name = file_name if len(file_name.encode()) <= LONGEST_NAME else _flat_name("batch", file_name)
+            path = files.join(folder_place(lake, folder), stored_name)
             yield folder, write_file(path, upload), "fetched", path
         else:
             yield folder, 0, "empty", None
@@ -52,21 +78,21 @@ def fetch_archives(batches: DataFrame, lake: str) -> DataFrame:
     return for_each_upload(batches, ["folder", "file_name"], fetch, schema)
 
 
-def extract_archives(batches: DataFrame, lake: str) -> DataFrame:
+def extract_archives(batches: DataFrame, lake: str, verified: bool = False) -> DataFrame:
     """Unpack one batch per folder over that folder's older files: a row per file, or one per refused archive.
 
-    An archive is verified in full before its first file is written. Of members with the same path, the last counts.
+    Unless the batches are ``verified`` already, each is verified in full before its first file is written. Of members
+    with the same path, the last counts. ``member`` is a file's true name and ``path`` where it is stored.
     """
     lake = files.qualified(batches.sparkSession, lake)
 
     def extract(upload: BinaryIO, folder: str, file_name: str) -> Iterator[tuple]:
-        status, archive = open_archive(upload)
+        status, archive, _ = Inspection(OK, ZipFile(upload)) if verified else open_archive(upload)
         if archive is None:
             yield folder, file_name, status, None, None, None, None
             return
         members = {member.filename: member for member in file_members(archive)}
-        for name, place in _member_places(members).items():
-            path = files.join(folder_place(lake, folder), place)
+        for name, path in _member_paths(folder_place(lake, folder), members, file_name).items():
             with archive.open(members[name]) as stream:
                 yield folder, file_name, status, name, write_file(path, stream), members[name].CRC, path
 
@@ -79,13 +105,6 @@ def list_exports(spark: SparkSession, lake: str) -> DataFrame:
 
     A table's export is ``<table>.csv`` or the CSV files in ``<table>/``, at the top of the lake or of a folder's place.
     """
-    lake = files.qualified(spark, lake)
-    store, root = file_system(lake)
-    exports = []
-    for entry in store.get_file_info(fs.FileSelector(root, recursive=True)):
-        relative = PurePosixPath(entry.path).relative_to(root)
-        if entry.is_file and relative.suffix == ".csv":
-            parts = relative.parts[1:] if relative.parts[0].startswith("folder=") else relative.parts
-            if len(parts) in (1, 2) and parts[0].removesuffix(".csv") in TABLES_BY_NAME:
-                exports.append((parts[0].removesuffix(".csv"), files.join(lake, str(relative)), entry.size))
-    return small_table(spark, exports, "table_name string, path string, size_bytes long")
+    table_name = F.regexp_extract("file_path", r"\A(?:folder=[^/]*/)?+([^/]+?)(?:/[^/]+)?\.csv\z", 1).alias("table_name")
+    listed = list_files(spark, lake).select(table_name, F.col("location").alias("path"), "size_bytes")
+    return listed.where(F.col("table_name").isin(list(TABLES_BY_NAME)))

@@ -46,13 +46,26 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return rows.mapInArrow(run, struct)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together, since each one costs a round of calls in the JVM."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= ROWS_PER_BATCH // 2:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def flat_map_batches(
-    rows: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: StructType
+    rows: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Like ``flat_map``, for a function that yields whole Arrow batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (result for values in _values(batches) for result in function(*values))
+        return _gathered(result for values in _values(batches) for result in function(*values))
 
     return rows.mapInArrow(run, schema)
 

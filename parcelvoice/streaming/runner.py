@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelvoice.schema import Table
 from parcelvoice.session import prepare
-from parcelvoice.sources import drops
 from parcelvoice.sources.tables import raw_path
 from parcelvoice.sources.warehouse import STATE, Warehouse
 
@@ -31,28 +30,17 @@ class Pace:
     files_per_batch: int = 10_000
 
 
-def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-
-
-def _stream_parquet(spark: SparkSession, path: str, schema: StructType | str, pace: Pace) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, pace: Pace) -> DataFrame:
     """The rows of a Parquet file, or of a folder's Parquet files as they arrive."""
     # A file source takes a single file only if its path is a pattern.
     folder, _, name = path.rpartition("/")
-    return _reader(spark, pace).schema(schema).parquet(f"{folder}/{{{name}}}")
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.schema(schema).parquet(f"{folder}/{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace = Pace()) -> DataFrame:
     """A raw table as a stream of all-text rows."""
-    return _stream_parquet(spark, raw_path(data_dir, table), table.staging_schema, pace)
-
-
-def stream_drops(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Uploads as they arrive: the rows of the folder's ``drop_files`` table, else its own non-empty files."""
-    if drops.has_drop_table(spark, data_dir):
-        rows = _stream_parquet(spark, drops.drop_files_path(data_dir), drops.DROP_FILES_SCHEMA, pace)
-        return drops.held_uploads(rows)
-    return drops.stored_uploads(drops.scan_folders(_reader(spark, pace), data_dir), data_dir)
+    return stream_parquet(spark, raw_path(data_dir, table), table.staging_schema, pace)
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace = Pace()) -> StreamingQuery:

@@ -50,6 +50,15 @@ def write_drops(folder: Path, files: Mapping[str, bytes]) -> str:
     return str(folder)
 
 
+def write_folders(root: Path, files: Mapping[str, bytes]) -> str:
+    """Add files to real drop folders, each whole or not at all."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root.parent / "upload.draft").write_bytes(content)
+        (root.parent / "upload.draft").rename(root / name)
+    return str(root)
+
+
 def export(table: Table, records: Iterable[Sequence], **dialect) -> bytes:
     text = io.StringIO()
     csv.writer(text, **dialect).writerows([table.columns, *records])

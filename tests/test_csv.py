@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from parcelvoice.plans.staging import lake_to_staging, load_exports, load_lake
 from parcelvoice.schema import MQL, SELLERS
-from parcelvoice.sources.csv_files import read_exports
-from parcelvoice.sources.csv_format import BadCsv, parse_regular, read_rows
+from parcelvoice.sources.csv_files import read_exports, record_ranges
+from parcelvoice.sources.csv_format import BadCsv, parse_regular, read_body, read_file
 from parcelvoice.sources.lake import list_exports
 from parcelvoice.sources.warehouse import STAGING
 from tests.brute_force import parse_csv
@@ -25,8 +25,12 @@ PIECES = [b"x", b"end", b",", b'"', b'""', b"\n", b"\r\n", b"\r", b"\0", b"\xc3"
 RECORDS = [(first, second, "x" * 300 if first == "NA" else "", "z") for first in AWKWARD for second in AWKWARD]
 
 
+def tuples(batches):
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+
 def read(content: bytes, columns=("a", "b")):
-    return list(read_rows(io.BytesIO(content), columns)[1])
+    return tuples(read_file(io.BytesIO(content), columns)[1])
 
 
 @pytest.mark.parametrize(
@@ -53,6 +57,7 @@ def test_bad_files(content):
         read(content)
 
 
+@settings(deadline=None)
 @given(st.text('x,"\r\né', max_size=14))
 def test_any_text_reads_as_the_grammar_says(body):
     content = f"b,a\n{body}".encode()
@@ -65,17 +70,28 @@ def test_any_text_reads_as_the_grammar_says(body):
 
 
 @settings(max_examples=3000, deadline=None)
-@given(st.lists(st.sampled_from(PIECES), max_size=12), st.sampled_from([["b", "a"], ["b"]]), st.booleans())
-def test_the_fast_parser_agrees_with_the_grammar_or_declines(pieces, header, at_file_start):
+@given(st.lists(st.sampled_from(PIECES), max_size=12), st.sampled_from([["b", "a"], ["b"]]))
+def test_the_fast_parser_agrees_with_the_grammar_or_declines(pieces, header):
     head, body = ",".join(header).encode() + b"\n", b"".join(pieces)
-    parsed = parse_regular(head + body if at_file_start else body, header, ("a", "b"), at_file_start)
+    parsed = parse_regular(body, header, ("a", "b"))
     if parsed is not None:
         assert (header, [(row["a"], row["b"]) for row in parsed.to_pylist()]) == parse_csv(head + body, ("a", "b"))
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from([b"x", b",", b'"', b'"', b"\n", b"\r", codecs.BOM_UTF8]), max_size=20), st.integers(1, 6))
+def test_parts_end_where_the_grammar_ends_records(pieces, part_bytes):
+    body, columns = b"".join(pieces), tuple("abcde")
+    expected = parse_csv(b"a,b,c,d,e\n" + body, columns)
+    try:
+        assert tuples(read_body(io.BytesIO(body), columns, columns, part_bytes)) == expected[1]
+    except BadCsv:
+        assert expected is None
+
+
 def test_the_fast_parser_takes_ordinary_exports():
     records = [record for record in RECORDS if not {"a\r", "\0"} & set(record)]
-    parsed = parse_regular(codecs.BOM_UTF8 + export(SELLERS, records), SELLERS.columns, SELLERS.columns, True)
+    parsed = parse_regular(export(SELLERS, records).partition(b"\n")[2], SELLERS.columns, SELLERS.columns)
     assert_same_rows(parsed, records)
 
 
@@ -102,11 +118,15 @@ def test_a_large_file_is_shared_among_tasks(spark, lake):
     assert max(count for _, count in per_task) < len(RECORDS)
 
 
-def test_a_stray_quote_only_costs_the_split(spark, warehouse, lake):
-    (lake / "sellers.csv").write_bytes(b'seller_id,seller_city\n5" nail,x\n' + b'a,"b\nc"\n' * 20)
-    assert load_exports(warehouse, list_exports(spark, str(lake)), split_bytes=50)["sellers"] == 21
+@pytest.mark.parametrize("split_bytes", [5, 50])
+def test_stray_quotes_do_not_hinder_the_split(spark, warehouse, lake, split_bytes):
+    body = b'5" tela,x\n' + b"plain,row\n" * 30 + b'a,"b\nc"\n"d"e"f,""""""""\n' * 20
+    (lake / "sellers.csv").write_bytes(codecs.BOM_UTF8 + b'"seller_id",seller_city\n' + body)
+    exports = list_exports(spark, str(lake))
+    assert record_ranges(exports, split_bytes).selectExpr("max(stop - start)").first()[0] < split_bytes + 30
+    load_exports(warehouse, exports, split_bytes=split_bytes)
     stored = warehouse.read(STAGING, "sellers").select("seller_id", "seller_city")
-    assert_same_rows(stored, [('5" nail', "x")] + [("a", "b\nc")] * 20)
+    assert_same_rows(stored, [('5" tela', "x")] + [("plain", "row")] * 30 + [("a", "b\nc"), ('de"f', '"""')] * 20)
 
 
 def test_a_load_replaces_present_tables_and_keeps_missing_ones(spark, warehouse, lake, tmp_path):
@@ -131,3 +151,15 @@ def test_an_unreadable_export_stops_the_load(warehouse, lake, content, reason):
     with pytest.raises(Exception, match=f"mql.csv: .*{reason}"):
         load_lake(warehouse, str(lake))
     assert not warehouse.has(STAGING, "mql")
+
+
+def test_an_unreadable_export_leaves_all_old_tables(warehouse, lake):
+    for table in (MQL, SELLERS):
+        (lake / table.file_name).write_bytes(export(table, RECORDS[:2]))
+    load_lake(warehouse, str(lake))
+    (lake / "sellers.csv").write_bytes(export(SELLERS, RECORDS))
+    (lake / "mql.csv").write_bytes(b'mql_id\n"m2')
+    with pytest.raises(Exception, match="never closed"):
+        load_lake(warehouse, str(lake))
+    for table in (MQL, SELLERS):
+        assert_same_rows(warehouse.read(STAGING, table.name), RECORDS[:2])

@@ -2,18 +2,24 @@
 
 import io
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
 
+from parcelvoice import catalog
 from parcelvoice.plans.ingest import check_archives, extract_latest_archive, fetch_latest_archive, read_reviews_csv
-from parcelvoice.sources import tasks
+from parcelvoice.schema import SELLERS, TABLES
+from parcelvoice.sources import csv_format, tasks
 from parcelvoice.sources.archives import open_archive
 from parcelvoice.sources.lake import folder_place
+from parcelvoice.sources.listing import list_files
+from parcelvoice.sources.warehouse import AUDIT
 from tests.brute_force import Drops
 from tests.made_up import untidy_drops
-from tests.support import assert_same_rows, write_drops, zipped
+from tests.support import assert_same_rows, export, final_plan, write_drops, write_folders, zipped
 
 
 def lake_files(warehouse) -> dict[str, bytes]:
@@ -75,12 +81,51 @@ def test_real_folders_do_not_hide_an_empty_newest_batch(spark, warehouse, tmp_pa
 def test_real_folders_give_the_verdicts_and_rows_of_the_table(spark, tmp_path):
     uploads = {name: content for name, content in untidy_drops().items() if ".." not in name}
     uploads |= {f"short/Funnel_{size}.zip": zipped({"a": b"12"})[-size:] for size in (1, 21, 22, 60)}
-    for name, content in uploads.items():
-        (tmp_path / "uploads" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "uploads" / name).write_bytes(content)
-    expected = Drops(write_drops(tmp_path / "table", uploads))
-    assert_same_rows(check_archives(spark, str(tmp_path / "uploads")), expected.check_archives())
-    assert_same_rows(read_reviews_csv(spark, str(tmp_path / "uploads")), expected.read_reviews_csv())
+    sound = zipped({"sellers.csv": export(SELLERS, [["s", "1", "x", "SP"]])})
+    uploads |= {"_shop/Funnel_1.zip": sound, ".shop/Funnel_1.zip": sound, "a/_b/Funnel_2.zip": b""}
+    expected, root = Drops(write_drops(tmp_path / "table", uploads)), write_folders(tmp_path / "uploads", uploads)
+    jobs = {name: job for name, job in catalog.jobs().items() if hasattr(Drops, name)}
+    with ThreadPoolExecutor(5) as pool:
+        refreshed = pool.submit(catalog.jobs()["daily_refresh"], spark, root)
+        for name, result in zip(jobs, pool.map(lambda job: job(spark, root).toArrow(), jobs.values())):
+            assert_same_rows(result, getattr(expected, name)())
+    staged = refreshed.result().where("layer = 'staging'").drop("layer")
+    assert len(jobs) == 9 and dict(staged.collect()) == {name: len(rows) for name, rows in expected.snapshot().items()}
+
+
+def test_folders_are_walked_over_several_rounds(spark, tmp_path):
+    uploads = {f"_{a}/.{b}/{c} %20*": b"x" * c for a in range(4) for b in range(3) for c in range(2)} | {"top": b""}
+    listed = list_files(spark, write_folders(tmp_path / "root", uploads), folders_per_walk=2)
+    assert_same_rows(listed, [(name, len(data), f"file:{tmp_path}/root/{name}") for name, data in uploads.items()])
+
+
+def test_long_names_and_clashes_with_earlier_batches_are_unpacked(spark, warehouse, tmp_path):
+    first = {"notes": b"1", "docs/a": b"2", "n" * 300: b"3", "n" * 301: b"4", "d/" * 3_000 + "e": b"5"}
+    second = {"notes/a.txt": b"6", "docs": b"7", "é" * 150: b"8"}
+    for number, members in enumerate([first, second, second]):
+        data_dir = write_drops(tmp_path, {f"{'shop' * 90}/Funnel_{number}.zip": zipped(members)})
+        extract_latest_archive(spark, data_dir, warehouse.root)
+        manifest = warehouse.read(AUDIT, "extracted_files").collect()
+        assert {row.member: Path(row.path.removeprefix("file:")).read_bytes() for row in manifest} == members
+    assert len(lake_files(warehouse)) == 8
+
+
+def test_unpacking_can_start_from_the_fetched_copies(spark, warehouse, untidy_dir):
+    fetch_latest_archive(spark, untidy_dir, warehouse.root)
+    report = extract_latest_archive(spark, warehouse.root, warehouse.root)
+    assert_same_rows(report, Drops(untidy_dir).extract_latest_archive())
+
+
+def test_a_check_inflates_each_member_once_and_takes_no_record_through_python(monkeypatch):
+    upload = io.BytesIO(zipped({"sellers.csv": export(SELLERS, [["s", "1", 'a\n"b"', "SP"]] * 300_000), "x": b"1"}))
+    opened, open_member = [], ZipFile.open
+    monkeypatch.setattr(ZipFile, "open", lambda archive, member: opened.append(member) or open_member(archive, member))
+    monkeypatch.delattr(csv_format, "bind")
+    assert ("sellers", "ok", 300_000, 0) in open_archive(upload, TABLES).exports and len(opened) == 2
+
+
+def test_the_bytes_of_archives_are_not_shuffled(spark, untidy_dir):
+    assert "Exchange" not in final_plan(read_reviews_csv(spark, untidy_dir))
 
 
 def test_failing_storage_does_not_pass_for_a_corrupt_archive(monkeypatch):

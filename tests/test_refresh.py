@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelvoice.__main__ import main
 from parcelvoice.plans.analytics import DELIVERY, MARTS, REGIONAL, MartsFailed, store_marts
 from parcelvoice.plans.core import strict_core_load
-from parcelvoice.plans.refresh import Stage, daily_refresh, refresh, stages_from_tables
+from parcelvoice.plans.refresh import NothingToLoad, Stage, daily_refresh, refresh, stages_from_tables
 from parcelvoice.reports.reviews import yearly_rating
 from parcelvoice.schema import ORDER_ITEMS, TABLES
 from parcelvoice.sources.metastore import publish
@@ -187,6 +187,15 @@ def test_strict_load_stops_at_the_first_bad_table(spark, warehouse, tmp_path):
     assert main(["run", "strict_core_load", data_dir, "--warehouse", warehouse.root]) == 1
 
 
+def test_a_refresh_with_nothing_to_load_fails_and_keeps_the_tables(spark, warehouse, tmp_path):
+    data_dir = write_drops(tmp_path, {"shop/Funnel_1.zip": b""})
+    assert main(["run", "daily_refresh", data_dir, "--warehouse", warehouse.root]) == 1
+    warehouse.replace(CORE, "orders", spark.range(3))
+    with pytest.raises(NothingToLoad):
+        daily_refresh(spark, data_dir, warehouse.root)
+    assert warehouse.read(CORE, "orders").count() == 3 and not data_files(warehouse.path(STAGING))
+
+
 def test_command_line(spark, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "daily_refresh: Rebuild the whole warehouse" in capsys.readouterr().out

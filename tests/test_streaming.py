@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their input is ordered and cut, and wherever they are stopped."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,16 @@ from parcelvoice.streaming.runner import Pace, start, stream_table
 from parcelvoice.streaming.state import first_seen
 from tests.brute_force import Drops
 from tests.made_up import orders_export, untidy_drops, untidy_market
-from tests.support import add_raw_file, assert_same_rows, in_sql, settings, write_drops, write_raw, zipped
+from tests.support import (
+    add_raw_file,
+    assert_same_rows,
+    in_sql,
+    settings,
+    write_drops,
+    write_folders,
+    write_raw,
+    zipped,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -87,12 +97,34 @@ def test_archives_are_streamed_from_real_drop_folders(spark, warehouse, tmp_path
     for name, content, outcome in [
         ("Funnel_1.zip", zipped(orders_export(a="created", b="shipped")), ("loaded", 2, 2)),
         ("Funnel_2.zip", b"made up, and no archive", ("refused", 0, 0)),
+        ("Funnel_3.zip", b"", ("refused", 0, 0)),
     ]:
         (shop / name).write_bytes(content)
         expected.append((f"shop/{name}", *outcome))
         assert_same_rows(archives.stream_archive_ingest(spark, str(shop.parent), warehouse.root), expected)
 
 
+def test_a_running_ingest_notices_new_folders(spark, warehouse, tmp_path):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 180
+        while not Path(warehouse.path("state", "archive_ingest", "checkpoint", "commits", str(number))).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    root = write_folders(tmp_path / "uploads", {"shop/Funnel_1.zip": b""})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(archives.stream_archive_ingest, spark, root, warehouse.root, Pace(every="2 seconds"))
+        try:
+            wait_for_batch(0)
+            write_folders(Path(root), {"_shop/Funnel_1.zip": zipped(orders_export(a="created"))})
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                if "FileStreamSource" in str(query.lastProgress):
+                    query.stop()
+    assert_same_rows(running.result(), [("shop/Funnel_1.zip", "refused", 0, 0), ("_shop/Funnel_1.zip", "loaded", 1, 1)])
+
+
 def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(spark, warehouse, tmp_path):
     copy = ["r", "o", "1", "", None, "2023-01-20", "2023-01-21"]
     data_dir = write_raw(tmp_path / "raw", order_reviews=[copy] * 30_000 + [["other", *copy[1:]]])
