@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -44,10 +45,18 @@ def smoothed_rating(score_sum: Column, ratings: Column, prior_mean: Column, prio
     return F.try_divide(score_sum + prior_mean * prior_orders, ratings + prior_orders)
 
 
-def least_likely_share(hits: Column, trials: Column, z: float = 1.96) -> Column:
-    """The lower end of Wilson's confidence interval for ``hits / trials``; at 95% by default."""
-    margin = z * F.sqrt(hits * (1 - hits / trials) + z**2 / 4)
-    return (hits + z**2 / 2 - margin) / (trials + z**2)
+def binomial_tail(hits: int, trials: int, rate: float) -> float:
+    """The exact chance of at least ``hits`` in ``trials``. Terms are summed away from the mean until they vanish."""
+    if hits <= 0 or not 0 < rate < 1:
+        return float(hits <= 0 or rate >= 1)
+    is_rare, total = hits > trials * rate, 0.0
+    for count in range(hits, trials + 1) if is_rare else range(hits - 1, -1, -1):
+        ways = math.lgamma(trials + 1) - math.lgamma(count + 1) - math.lgamma(trials - count + 1)
+        term = math.exp(ways + count * math.log(rate) + (trials - count) * math.log1p(-rate))
+        if total + term == total:
+            break
+        total += term
+    return total if is_rare else 1 - total
 
 
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:

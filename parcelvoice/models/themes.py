@@ -2,7 +2,8 @@
 
 A word is telling if those complaints use it far more often than content buyers do. A message often makes several
 points, so each of its clauses is filed under its own most telling word. A theme is such a keyword that is the main
-point of enough complaints to be worth a rule; one that only ever accompanies a stronger keyword is not.
+point of enough complaints to be worth a rule; one that only ever accompanies a stronger keyword is not. A word alone
+can be too loose for a rule, so each theme also offers the most telling pair of words that its keyword is part of.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelvoice.catalog import job
 from parcelvoice.functions.lexicon import HIGH_SCORE, NEGATIVE, OTHER_COMPLAINT
 from parcelvoice.functions.measures import percent
-from parcelvoice.functions.text import unaccented_lower, words
+from parcelvoice.functions.text import unaccented_lower, word_pairs, words
 from parcelvoice.operators.joins import COPIES, counted, lookup
 from parcelvoice.operators.reviews import HAS_MESSAGE, label_reviews
 from parcelvoice.session import stash
@@ -21,7 +22,6 @@ from parcelvoice.sources.tables import open_core
 
 # Clauses end at punctuation, a line break or a free-standing dash.
 CLAUSE_END = r"[.,;:!?\r\n]| - "
-MIN_KEYWORD_LETTERS = 4
 # An example shows this many words on each side of its keyword.
 CONTEXT_WORDS = 4
 
@@ -41,12 +41,13 @@ def _distinct_messages(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _word_lifts(messages: DataFrame, complaint_count: int, content_count: int) -> DataFrame:
-    """Per word: the ``complaints`` that use it, its ``lift`` over content buyers, and both as one ``salience``."""
+def _term_lifts(messages: DataFrame, complaint_count: int, content_count: int) -> DataFrame:
+    """Per word or pair of words: the ``complaints`` with it, its ``lift`` over content buyers, both as ``salience``."""
+    clauses = F.transform(F.split("text", CLAUSE_END), words)
+    terms = F.flatten(F.transform(clauses, lambda clause: F.concat(clause, word_pairs(clause))))
     lift = (F.col("complaints") / max(complaint_count, 1)) / ((F.col("content") + 1) / (content_count + 2))
     return (
-        messages.select("is_complaint", COPIES, F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-        .where(F.length("word") >= MIN_KEYWORD_LETTERS)
+        messages.select("is_complaint", COPIES, F.explode(F.array_distinct(terms)).alias("word"))
         .groupBy("word")
         .agg(
             F.expr(f"sum(if(is_complaint, {COPIES}, 0)) AS complaints"),
@@ -70,7 +71,7 @@ def _points_made(complaints: DataFrame, keywords: DataFrame) -> DataFrame:
     return (
         lookup(clause_words, keywords, "word", "inner")
         .groupBy(*message, "clause")
-        .agg(F.max(F.struct("salience", "word", "lift", "wording")).alias("best"))
+        .agg(F.max(F.struct("salience", F.length("word"), "word", "lift", "wording")).alias("best"))
         .groupBy(*message, F.col("best.word").alias("keyword"), "best.lift", "best.salience")
         .agg(F.min("best.wording").alias("wording"))
         .withColumn("is_main", F.row_number().over(strongest_first) == 1)
@@ -96,7 +97,10 @@ def complaint_themes(
     complaint_count, content_count = sizes.get(True, 0), sizes.get(False, 0)
     enough = max(min_reviews, min_share * complaint_count)
     is_telling = (F.col("complaints") >= enough) & (F.col("lift") >= min_lift)
-    keywords = _word_lifts(messages, complaint_count, content_count).where(is_telling)
+    terms = stash(_term_lifts(messages, complaint_count, content_count).where(is_telling), "telling-terms")
+    keywords, pairs = terms.where("word NOT LIKE '% %'"), terms.where("word LIKE '% %'")
+    phrases = pairs.withColumn("keyword", F.explode(F.split("word", " "))).groupBy("keyword")
+    phrases = phrases.agg(F.max(F.struct("salience", F.length("word"), "word"))["word"].alias("phrase"))
 
     wordings = stash(
         _points_made(messages.where("is_complaint"), keywords)
@@ -110,8 +114,9 @@ def complaint_themes(
     )
     totals = (F.sum(name).alias(name) for name in ("reviews", "main_reviews", "score_sum"))
     themes = wordings.groupBy("keyword", "lift").agg(*totals).where(F.col("main_reviews") >= enough)
-    return themes.join(_commonest_wordings(wordings, examples), "keyword").select(
+    return themes.join(_commonest_wordings(wordings, examples), "keyword").join(phrases, "keyword", "left").select(
         "keyword",
+        F.coalesce("phrase", "keyword").alias("phrase"),
         F.col("reviews").alias("review_count"),
         percent("reviews", F.lit(complaint_count)).alias("share_pct"),
         F.try_divide("score_sum", "reviews").alias("avg_score"),

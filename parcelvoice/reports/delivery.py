@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
-from parcelvoice.functions.dates import day_gap, first_day, seconds_between
+from parcelvoice.functions.dates import SECONDS_PER_DAY, day_gap, first_day, seconds_between
 from parcelvoice.functions.lexicon import LOW_SCORE
 from parcelvoice.functions.measures import band_from, first_match, percent, weighted_mean
 from parcelvoice.operators import facts, marts
@@ -243,12 +243,13 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def promise_margins(orders: DataFrame, kept_share: float = 0.9) -> DataFrame:
     """Completed orders per state and quarter, with the ``spare_days`` that every promise could have done without.
 
-    With that many days less (more, if negative), ``kept_share`` of the orders still arrive by their promised date. The
-    exact percentile is over whole days, so its state stays small.
+    With that many days less (more, if negative), ``kept_share`` of the orders are still not late, in the sense of
+    ``late_pct``: a part of a day late is late. The exact percentile is over whole days, so its state stays small.
     """
-    tolerated_delay = F.expr(f"percentile_disc({kept_share}) WITHIN GROUP (ORDER BY days_delay)")
+    tolerated_delay = F.expr(f"percentile_disc({kept_share}) WITHIN GROUP (ORDER BY days_lacking)")
     return (
         orders.where(IS_COMPLETED)
+        .withColumn("days_lacking", F.ceil(seconds_between("promised_at", "delivered_at") / SECONDS_PER_DAY))
         .groupBy("customer_state", first_day("purchased_at", "quarter").alias("quarter"))
         .agg(
             F.count("*").alias("order_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
@@ -15,28 +15,40 @@ INSTALMENT_BOUNDS = (0, 2, 6, 12)
 
 
 def payment_gaps(items: DataFrame, payments: DataFrame, tolerance_cents: int = 1) -> DataFrame:
-    """Orders whose distinct payments differ from their distinct items' prices and freight. Sums are in whole cents."""
+    """Orders whose distinct payments differ from their distinct items' prices and freight. Sums are in whole cents.
+
+    A sum too large for 64 bits is null, and its order is judged by the amounts as they are.
+    """
 
     def cents(amount: str) -> str:
-        return f"bigint(rint({amount} * 100))"
+        return f"try_cast(rint({amount} * 100) AS bigint)"
+
+    def total(side: str) -> Column:
+        return F.expr(f"if(count({side}) = count({side}_amount), try_sum({side}), null) AS {side}_cents")
 
-    billed = items.distinct().selectExpr("order_id", f"{cents('price')} + {cents('freight_value')} AS billed")
-    paid = payments.distinct().selectExpr("order_id", f"{cents('payment_value')} AS paid")
+    billed = items.distinct().selectExpr(
+        "order_id",
+        f"try_add({cents('price')}, {cents('freight_value')}) AS billed",
+        "price + freight_value AS billed_amount",
+    )
+    paid = payments.distinct().selectExpr("order_id", f"{cents('payment_value')} AS paid", "payment_value paid_amount")
     totals = (
         billed.unionByName(paid, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.sum("billed").alias("billed_cents"), F.sum("paid").alias("paid_cents"))
+        .agg(total("billed"), total("paid"), F.sum("billed_amount").alias("billed"), F.sum("paid_amount").alias("paid"))
     )
-    gap = F.zeroifnull("paid_cents") - F.zeroifnull("billed_cents")
+    exact_gap = F.expr("try_subtract(nvl2(paid, paid_cents, 0), nvl2(billed, billed_cents, 0))")
+    gap = F.coalesce(exact_gap, (F.col("paid") - F.col("billed")) * 100)
     finding = first_match(
         [
-            (F.isnull("billed_cents"), "no_items"),
-            (F.isnull("paid_cents"), "no_payment"),
+            (F.isnull("billed"), "no_items"),
+            (F.isnull("paid"), "no_payment"),
             (gap > tolerance_cents, "overpaid"),
             (gap < -tolerance_cents, "underpaid"),
         ]
     )
-    return totals.withColumns({"gap_cents": gap, "finding": finding}).where("finding IS NOT NULL")
+    judged = totals.withColumns({"gap_cents": exact_gap, "finding": finding})
+    return judged.where("finding IS NOT NULL").drop("billed", "paid")
 
 
 @job

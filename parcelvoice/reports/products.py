@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
 from parcelvoice.functions.lexicon import DEFECT
-from parcelvoice.functions.measures import band_from, least_likely_share, percent
+from parcelvoice.functions.measures import band_from, binomial_tail, percent
+from parcelvoice.functions.text import contains_any
 from parcelvoice.operators import marts
 from parcelvoice.operators.core import Layer
 from parcelvoice.operators.joins import COPIES, lookup, lookup_counted
-from parcelvoice.operators.reviews import IS_RATED, label_reviews, scores_per_order
+from parcelvoice.operators.reviews import IS_RATED, scores_per_order, with_match_text
 from parcelvoice.session import stash
 from parcelvoice.sources.tables import open_core
 
@@ -63,9 +64,11 @@ def score_by_product_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_per_attribute_band(open_core(spark, data_dir))
 
 
-def defect_rates(items: DataFrame, reviews: DataFrame, min_complaints: int = 3) -> DataFrame:
+def defect_rates(items: DataFrame, reviews: DataFrame, false_alarm_risk: float = 0.05) -> DataFrame:
     """Products with complaints of a defect; one ``is_faulty`` if its rate is surely above the marketplace's.
 
+    ``chance`` is the exact binomial chance of so many complaints at the marketplace's rate. It has to be below
+    ``false_alarm_risk`` divided by the number of products, so that is the risk of flagging even one sound product.
     Only reviewed orders of a single product count, since a review does not say which product it means.
     """
     sole_products = (
@@ -73,21 +76,26 @@ def defect_rates(items: DataFrame, reviews: DataFrame, min_complaints: int = 3)
         .agg(F.min("product_id").alias("product_id"), F.max("product_id").alias("last_product"))
         .where("order_id != '' AND product_id != '' AND product_id = last_product")
     )
-    has_defect = F.bool_or(F.col("customer_feedback_topic") == DEFECT.label).alias("has_defect")
+    has_defect = F.bool_or(contains_any(F.col("match_text"), DEFECT.terms)).alias("has_defect")
     products = stash(
-        sole_products.join(label_reviews(reviews).groupBy("order_id").agg(has_defect), "order_id")
+        sole_products.join(with_match_text(reviews).groupBy("order_id").agg(has_defect), "order_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("reviewed_orders"), F.count_if("has_defect").alias("defect_orders")),
         "product-defects",
     )
     defects, reviewed = F.col("defect_orders"), F.col("reviewed_orders")
-    rates = {
-        "defect_pct": percent(defects, reviewed),
-        "least_defect_pct": least_likely_share(defects, reviewed) * 100,
-        "market_defect_pct": products.agg(percent(F.sum(defects), F.sum(reviewed))).scalar(),
-    }
-    is_faulty = (defects >= min_complaints) & (F.col("least_defect_pct") > F.col("market_defect_pct"))
-    return products.where(defects > 0).withColumns(rates).withColumn("is_faulty", is_faulty)
+    tested, rate = products.agg(F.count("*"), F.zeroifnull(F.try_divide(F.sum(defects), F.sum(reviewed)))).first()
+    chance = F.udf(lambda hits, trials: binomial_tail(hits, trials, rate), "double", useArrow=True)(defects, reviewed)
+    # Millions of products share a few thousand different pairs of counts.
+    counts = ["reviewed_orders", "defect_orders"]
+    chances = stash(products.where(defects > 0).select(*counts).distinct().withColumn("chance", chance), "chances")
+    return lookup(products, chances, counts, "inner").select(
+        *products.columns,
+        percent(defects, reviewed).alias("defect_pct"),
+        F.lit(rate * 100).alias("market_defect_pct"),
+        "chance",
+        (F.col("chance") * tested < false_alarm_risk).alias("is_faulty"),
+    )
 
 
 @job

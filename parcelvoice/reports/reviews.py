@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
 from parcelvoice.functions.dates import first_day
-from parcelvoice.functions.lexicon import NEGATIVE, POSITIVE, SHORTAGE, WRONG_ITEM
+from parcelvoice.functions.lexicon import LOW_SCORE, NEGATIVE, POSITIVE, SHORTAGE, WRONG_ITEM
 from parcelvoice.functions.measures import band_from, first_match, percent, percent_true, round2
+from parcelvoice.functions.text import contains_any
 from parcelvoice.operators import facts, marts
 from parcelvoice.operators.core import Layer
-from parcelvoice.operators.facts import IS_COMPLETED
+from parcelvoice.operators.facts import FINAL_STATUSES, IS_COMPLETED
 from parcelvoice.operators.joins import COPIES, counted, lookup
-from parcelvoice.operators.reviews import label_reviews, rated_reviews, scores_per_order
+from parcelvoice.operators.reviews import label_reviews, rated_reviews, scores_per_order, with_match_text
 from parcelvoice.sources.tables import open_core
 
 TOPIC = "customer_feedback_topic"
 IS_NEGATIVE = f"sentiment_category = '{NEGATIVE}'"
 DASHBOARD_FILTERS = ("customer_state", "category_english", TOPIC)
 BASKET_BOUNDS = (1, 2, 3, 5, 10)
+# How buyers say that a parcel has not come.
+NOT_RECEIVED = ("não recebi", "nao recebi", "não veio", "nao veio", "não chegou", "nao chegou")
 
 
 def _sentiment_mart(core: Layer) -> DataFrame:
@@ -205,26 +208,34 @@ def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_spikes(core["order_reviews"], facts.order_facts(core))
 
 
+def _whereabouts(moment: str) -> Column:
+    """Where an order's parcel was at ``moment``. Only an order that was or is on its way can be waited for."""
+    status, has_arrived = F.col("order_status"), F.col("delivered_at") <= F.col(moment)
+    rules = [
+        (status.isin(*FINAL_STATUSES) & (status != "delivered"), "called_off"),
+        ((status == "delivered") & F.isnull("delivered_at"), "delivery_time_unknown"),
+        (has_arrived & (F.col("delivered_at") > F.col("promised_at")), "arrived_late"),
+        (has_arrived, "arrived_on_time"),
+        (F.col(moment) > F.col("promised_at"), "waiting_overdue"),
+    ]
+    return first_match(rules, "waiting_not_due")
+
+
 def scores_per_answer_timing(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rated reviews of known orders, by where the parcel was when the buyer answered."""
-    answered = F.col("review_answer_timestamp")
-    has_arrived = F.col("delivered_at") <= answered
-    timing = first_match(
-        [
-            (has_arrived & (F.col("delivered_at") > F.col("promised_at")), "arrived_late"),
-            (has_arrived, "arrived_on_time"),
-            (answered > F.col("promised_at"), "waiting_overdue"),
-        ],
-        "waiting_not_due",
-    )
+    """Rated reviews of known orders, by where the parcel was when the survey was sent and when it was answered."""
+    is_low = F.col("review_score") <= LOW_SCORE
+    not_received = contains_any(F.col("match_text"), NOT_RECEIVED)
+    answers = with_match_text(rated_reviews(reviews)).withColumn("not_received", not_received)
+    asked, answered = _whereabouts("review_creation_date"), _whereabouts("review_answer_timestamp")
     return (
-        lookup(label_reviews(rated_reviews(reviews)), orders.drop("review_score"), "order_id", "inner")
-        .groupBy(timing.alias("timing"))
+        lookup(answers, orders.drop("review_score"), "order_id", "inner")
+        .groupBy(asked.alias("when_asked"), answered.alias("when_answered"))
         .agg(
             F.count("*").alias("review_count"),
             F.avg("review_score").alias("avg_score"),
-            percent_true(F.expr(IS_NEGATIVE)).alias("negative_pct"),
-            F.count_if(F.col(TOPIC) == SHORTAGE.label).alias("shortage_complaints"),
+            F.count_if(is_low).alias("low_scores"),
+            percent_true(is_low).alias("low_score_pct"),
+            F.count_if("not_received").alias("not_received_complaints"),
         )
     )
 

@@ -161,7 +161,15 @@ def test_planted_themes_are_found(spark, tmp_path):
     assert_same_rows(
         themes.drop("lift"),
         [
-            ("estorno", 14, 70.0, 16 / 14, "quero o estorno | quero o estorno hoje | quero o estorno ja"),
-            ("engana", 6, 30.0, 2.0, "a cor engana | a foto engana | a luz engana"),
+            ("estorno", "o estorno", 14, 70.0, 16 / 14, "quero o estorno | quero o estorno hoje | quero o estorno ja"),
+            ("engana", "engana", 6, 30.0, 2.0, "a cor engana | a foto engana | a luz engana"),
         ],
     )
+
+
+def test_short_keywords_count_and_come_with_a_phrase(spark, tmp_path):
+    # These reviews are made up.
+    messages = [(1, "outra cor")] * 6 + [(1, "a cor")] * 2 + [(5, "a outra loja")] * 20
+    reviews = [[f"r{n}", "o", str(score), "", text, "20230101", "20230102"] for n, (score, text) in enumerate(messages)]
+    themes = discover_complaint_themes(spark, write_raw(tmp_path, order_reviews=reviews))
+    assert themes.select("keyword", "phrase", "review_count").collect() == [("cor", "outra cor", 8)]
