@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, cycle, repeat
 
 import numpy as np
 
@@ -44,22 +44,24 @@ def fit_crf(
     labels: Sequence[Sequence[int]],
     n_states: int,
     ridge: float = 0.1,
-    rounds: int = 150,
-    rate: float = 0.2,
+    steps: int = 300,
+    rate: float = 0.15,
+    chains_per_step: int = 256,
 ) -> Crf:
     """Maximise the penalised likelihood of ``labels`` with Adam. Features that only one chain has are left out."""
     seen = Counter(name for positions in chains for name in set(chain.from_iterable(positions)))
     features = {name: number for number, name in enumerate(sorted(name for name in seen if seen[name] > 1))}
-    batch = _Batch(chains, features)
-    truth = np.eye(n_states)[np.fromiter(chain.from_iterable(labels), np.int64)]
+    count = len(chains) // chains_per_step + 1
+    batches = [_Batch(chains[first::count], features) for first in range(count)]
+    truths = [np.eye(n_states)[np.fromiter(chain(*labels[first::count]), np.int64)] for first in range(count)]
     parameters = np.zeros((len(features) + 1 + n_states + 1, n_states))
     weights, transitions = np.split(parameters, [len(features) + 1])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for done in range(1, rounds + 1):
-        slope = batch.gradient(weights, transitions, truth) + ridge * parameters
+    for done, batch, truth in zip(range(1, steps + 1), cycle(batches), cycle(truths)):
+        slope = count * batch.gradient(weights, transitions, truth) + ridge * parameters
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         step = mean / (1 - 0.9**done) / (np.sqrt(square / (1 - 0.95**done)) + 1e-8)
-        parameters -= rate * (1 - done / (rounds + 1)) * step
+        parameters -= rate * (1 - done / (steps + 1)) * step
     return Crf(features, weights, transitions)
 
 

@@ -31,13 +31,15 @@ FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
     "complementary consent contentinfo cookie cookies copyright discussion footer gdpr hidden legal login masthead "
     "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "responses search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
+    "responses search share sharing sidebar signup social sponsor sponsored subscribe tags teaser teasers toolbar "
+    "widget".split()
 )
 # Words that are typical of notices, forms and comment headings.
 CUE = re.compile(r"©|advertis|comment|cookie|copyright|newsletter|privacy|reply|share|sign (?:in|up)|sponsor|subscribe")
 
 # A block is described by this many marks of its nearest ancestors, which keeps deep nesting cheap.
 NEAREST_MARKS = 24
+CONTAINERS = ("around=article", "around=main")
 DECODING_BYTES = 1 << 20
 
 
@@ -116,26 +118,35 @@ def block_features(page: Page) -> list[list[str]]:
     for block in page.blocks:
         prose[block.element.parent] += len(block.text) - block.link_chars
     most_prose = max(prose.values()) or 1
-    described, former = [], None
+    containers = [name for name in CONTAINERS if name in places[page.blocks[headline].element].around]
+    # The plain text passed since the headline, and how much of that lies in a container that this block is outside of.
+    passed = nearer = 0
+    described, former_parent, former_up = [], None, 0
     for number, block in enumerate(page.blocks):
         text, element = block.text, block.element
         up, down, marks, around = places[element]
         side = "ahead" if number < headline else "behind" if number > headline else "headline"
+        nearer = passed if up > former_up else nearer
         features = [
+            side,
             f"tag={element.tag}",
             f"{side} up={min(up, 4)} down={min(down, 4)}",
-            f"{side} sibling={element.parent is former}",
+            f"{side} sibling={element.parent is former_parent}",
+            f"{side} nearer={min(nearer.bit_length() // 2, 5)}",
             f"length={min(len(text).bit_length(), 10)}",
             f"links={-(-4 * block.link_chars // len(text))}",
             f"ends={'stop' if text[-1] in '.!?' else 'word' if text[-1].isalnum() else 'other'}",
             f"prose={4 * prose[element.parent] // most_prose}",
             *marks,
             *around,
+            *(f"not {name}" for name in containers if name not in around),
         ]
         if len(text) < 256 and CUE.search(text.lower()):
             features.append("cue")
+        if number > headline and "furniture" not in marks:
+            passed += len(text) - block.link_chars
         described.append(features)
-        former = element.parent
+        former_parent, former_up = element.parent, up
     return described
 
 
@@ -153,11 +164,11 @@ def _headline(page: Page) -> int:
     prose, ranks = 0.0, []
     for number in reversed(range(len(page.blocks))):
         block = page.blocks[number]
-        tag, own = block.element.tag, len(block.text) - block.link_chars
-        prose = own + prose / 2
-        titled = len(block.text) > 3 and page.title.startswith(block.text[:40])
-        heading = (2 * titled + 2 * (tag == "h1") + (tag in HEADINGS)) * (2 * own > len(block.text))
-        ranks.append((heading + 2 * in_article[block.element] - 2 * furniture[block.element], prose, number))
+        element, own = block.element, len(block.text) - block.link_chars
+        prose = own / (1 + 9 * furniture[element]) + prose / 2
+        titled = len(block.text) > 3 and block.text[:40] in page.title[:400]
+        heading = (titled + (element.tag == "h1") + 2 * (element.tag in HEADINGS)) * (2 * own > len(block.text))
+        ranks.append((heading + in_article[element] - 2 * furniture[element] + min(prose / 80, 0.9), prose, number))
     return max(ranks)[2]
 
 
@@ -170,9 +181,11 @@ def _places(page: Page, headline: Element) -> dict[Element, _Place]:
     for element in page.elements:
         up, down, marks, around = places[element.parent]
         if element in levels:
-            places[element] = _Place(levels[element], 0, (), tuple(dict.fromkeys([*around, f"around={element.tag}"])))
+            own = [f"around={element.tag}"] * (element.tag not in ("html", "body", "div"))
+            places[element] = _Place(levels[element], 0, (), tuple(dict.fromkeys([*around, *own])))
         else:
-            own = ["furniture"] * ("furniture" in marks or _is_furniture(element)) + [f"in={element.tag}"]
+            foreign = element.tag == "article" or (element.tag == "header" and "around=article" not in around)
+            own = ["furniture"] * ("furniture" in marks or foreign or _is_furniture(element)) + [f"in={element.tag}"]
             marks = dict.fromkeys([*own, *(f"name={name[:5]}" for name in element.names), *marks])
             places[element] = _Place(up, down + 1, tuple(marks)[:NEAREST_MARKS], around)
     return places
@@ -181,7 +194,7 @@ def _places(page: Page, headline: Element) -> dict[Element, _Place]:
 def _marked_text(page: Page) -> str:
     """The text of the ``article``, or else ``main``, element that holds the headline, without its furniture."""
     described = block_features(page)
-    for container in ("around=article", "around=main"):
+    for container in CONTAINERS:
         wanted = [container in features and "furniture" not in features for features in described]
         if any(wanted):
             return "\n".join(block.text for block, keep in zip(page.blocks, wanted) if keep)
@@ -199,7 +212,7 @@ def _states(page: Page, main_text: str) -> list[int]:
     wanted = [" ".join(line.split()) for line in main_text.split("\n")]
     matches = SequenceMatcher(None, [block.text for block in page.blocks], wanted, False).get_matching_blocks()
     main = {number for match in matches for number in range(match.a, match.a + match.size)}
-    first, last = min(main, default=len(page.blocks)), max(main, default=0)
+    first, last = min(main, default=0), max(main, default=-1)
     return [
         MAIN if number in main else AHEAD if number < first else BEHIND if number > last else INTERRUPTION
         for number in range(len(page.blocks))
