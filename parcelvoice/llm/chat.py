@@ -27,6 +27,7 @@ PART_FIELDS = {
     "pages": "long",
 }
 ATTACHMENT_TYPES = ("image", "audio", "document")
+TURNS_PER_ROW = 1024
 
 TURN_START, ROLE_END, TURN_END, PART_SEPARATOR = "<s>", "<|content|>", "</s>", "\n"
 # The first character of a control string, if backslashes alone stand between it and the rest: <s>, </s>, anything that
@@ -48,6 +49,11 @@ def text_parts(text: Column | str) -> Column:
     return F.array(F.named_struct(F.lit("type"), F.lit("text"), F.lit("text"), text))
 
 
+def segment_of(turns_per_row: int = TURNS_PER_ROW) -> Column:
+    """The segment of its conversation that a ``turn`` belongs to. A null or negative one is in the first."""
+    return F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).cast("long")
+
+
 class PartVisitor(ABC):
     """Builds one column from a part, with a method for each type. A part of an unknown or null type is text."""
 
@@ -122,24 +128,23 @@ def format_conversations(
     turns: DataFrame,
     expansion: PartVisitor = TokenExpansion(),
     learn_roles: Sequence[str] = ("assistant",),
-    turns_per_row: int | None = None,
+    turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
     """One training row for each conversation of ``turns`` (``conv_id``, ``turn``, ``role``, ``parts``).
 
     Returns ``conv_id``, ``segment``, ``formatted``, ``loss_spans`` (``start`` and ``length`` of each text part of the
-    ``learn_roles``), ``attachments`` (``number``, ``type``, ``uri``, ``start`` and ``length`` of the placeholder, and the
-    ``tokens`` that it expands to) and their sum ``attachment_tokens``. Places are UTF-8 bytes from 0.
+    ``learn_roles``), ``attachments`` (``number``, ``type``, ``uri``, ``start`` and ``length`` of the placeholder, and
+    the ``tokens`` that it expands to) and their sum ``attachment_tokens``. Places are UTF-8 bytes from 0.
 
-    It takes one shuffle. A row has to fit in a task, so where a conversation can be endless, ``turns_per_row`` cuts it
-    by turn number into segments that different tasks format. Otherwise ``segment`` is 0.
+    It takes one shuffle. ``turn`` counts from 0, and a conversation of more than ``turns_per_row`` is cut into segments
+    that different tasks format, each with its own places and attachment numbers. Otherwise ``segment`` is 0.
 
     Turns go by ``turn``, nulls first, then by role and content, and a repeated row is a repeated turn. A null role,
     text, part or list of parts is empty. Rows with a null ``conv_id`` form one conversation. Other columns are ignored,
     and no rows give no rows.
     """
-    if turns_per_row is not None and turns_per_row < 1:
+    if turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
-    segment = F.lit(0) if turns_per_row is None else F.floor(F.col("turn") / turns_per_row)
     role = F.coalesce("role", F.lit("")).alias("role")
     row = Window.partitionBy("conv_id", "segment")
     so_far = row.orderBy("turn", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -148,8 +153,8 @@ def format_conversations(
     before = F.when(F.col("place") > 0, PART_SEPARATOR).otherwise(opening)
     after = F.when(F.col("place") < F.col("last_place"), "").otherwise(TURN_END)
     pieces = (
-        turns.select("conv_id", segment.cast("long").alias("segment"), "turn", role, _complete_parts(turns))
-        .withColumns({"turn": F.row_number().over(row.orderBy("turn", "role", "parts"))})
+        turns.select("conv_id", segment_of(turns_per_row).alias("segment"), "turn", role, _complete_parts(turns))
+        .withColumn("turn", F.row_number().over(row.orderBy("turn", "role", "parts")))
         .withColumn("last_place", F.size("parts") - 1)
         .select("conv_id", "segment", "turn", "role", "last_place", F.posexplode_outer("parts").alias("place", "part"))
         .withColumn("number", F.count_if(attached).over(so_far))

@@ -85,8 +85,9 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     """All ``documents``, with ``contaminated``, the ``item_ids`` that they overlap, and those ``overlaps`` in order.
 
     A null, empty or very short text is clean, and such an item matches nothing. Each row goes by its own text, also
-    where rows repeat or ``doc_id`` is null or used twice. Repeated items count once, and a null ``item_id`` is listed as
-    null. Other columns pass through, but for any with the three new names. With no items, all documents are clean.
+    where rows repeat or ``doc_id`` is null or used twice. Repeated items count once, and a null ``item_id`` is listed
+    as null. Other columns pass through, but for any with the three new names. With no items, all documents are clean,
+    and no documents give no rows.
     """
     overlap = F.struct("start", "end", "item_id", "item_word", "words", "substitutions")
     found = find_overlaps(documents, benchmark, rule).groupBy(F.struct("doc_id", "text_hash").alias("key"))
@@ -114,7 +115,7 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _index(texts: pa.Array, rule: OverlapRule) -> dict[str, np.ndarray]:
-    """The items' word ``hashes`` and ``bounds``, the matches that each ``needs``, and sorted ``seeds`` with ``places``."""
+    """The items' word ``hashes`` and ``bounds``, the matches each ``needs``, and sorted ``seeds`` with ``places``."""
     split = WordSplitter()
     hashes, lengths = [np.zeros(0, np.uint64)], []
     for run in text_runs(texts):
@@ -160,7 +161,9 @@ def _hits(hashes: np.ndarray, index: dict, seeds: HashIndex, rule: OverlapRule)
         at, firsts, counts = seeds.find(_seeds(hashes, mask))
         for run in runs(counts, HITS_PER_STEP):
             owners, entries = ranges(firsts[run], counts[run])
-            yield at[run][owners], index["places"][entries].astype(np.int64)
+            for start in range(0, len(owners), HITS_PER_STEP):
+                step = slice(start, start + HITS_PER_STEP)
+                yield at[run][owners[step]], index["places"][entries[step]].astype(np.int64)
 
 
 def _verified(words: Words, hashes: np.ndarray, index: dict, hits: tuple, window: int) -> np.ndarray:
@@ -192,16 +195,16 @@ def _stretches(words: Words, index: dict, seeds: HashIndex, rule: OverlapRule) -
     hashes = words.hashes()
     verified = (_verified(words, hashes, index, hits, rule.window) for hits in _hits(hashes, index, seeds, rule))
     found = [_widest(rows) for rows in verified if len(rows)]
-    if not found:
-        return
-    text, item, shift, first, last = _widest(np.concatenate(found)).T
-    owners, places = ranges(first, last + 1 - first)
-    changed = hashes[places] != index["hashes"][places + shift[owners]]
-    stretch = {
-        "start": words.starts[first] - words.origins[text],
-        "end": words.ends[last] - words.origins[text],
-        "item_word": first + shift - index["bounds"][item],
-        "words": last + 1 - first,
-        "substitutions": np.bincount(owners[changed], minlength=len(first)),
-    }
-    yield text, item, stretch
+    found = _widest(np.concatenate(found)) if found else np.zeros((0, 5), np.int64)
+    for run in runs(found[:, 4] + 1 - found[:, 3], rule.window * HITS_PER_STEP):
+        text, item, shift, first, last = found[run].T
+        owners, places = ranges(first, last + 1 - first)
+        changed = hashes[places] != index["hashes"][places + shift[owners]]
+        stretch = {
+            "start": words.starts[first] - words.origins[text],
+            "end": words.ends[last] - words.origins[text],
+            "item_word": first + shift - index["bounds"][item],
+            "words": last + 1 - first,
+            "substitutions": np.bincount(owners[changed], minlength=len(first)),
+        }
+        yield text, item, stretch

@@ -66,7 +66,8 @@ class Page:
     def __init__(self, html: str):
         self.title, self.elements, self.blocks = "", [Element("html")], []
         self._current, self._open = self.elements[0], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        # A link that is never closed ends with the element that it began in.
+        self._pieces, self._link_chars, self._link_in = [], 0, None
         tokens = _MARKUP.split(html.removeprefix("\ufeff"))
         for text, unshown, content, slash, tag, attributes in zip(*[iter(tokens)] * 6):
             if text:
@@ -80,7 +81,7 @@ class Page:
 
     def _add(self, text: str) -> None:
         self._pieces.append(_decoded(text))
-        if self._in_link:
+        if self._link_in:
             self._link_chars += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
@@ -91,7 +92,7 @@ class Page:
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
+            self._link_in = self._current if not closing and "href" in attributes.lower() else None
         elif tag == "br":
             self._add(" ")
         elif tag == "hr":
@@ -116,6 +117,8 @@ class Page:
         still_open = max(self._open[tag] - 1, 0)
         while self._open[tag] > still_open:
             self._open[self._current.tag] -= 1
+            if self._link_in is self._current:
+                self._link_in = None
             self._current = self._current.parent
 
 

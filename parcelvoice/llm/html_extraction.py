@@ -73,7 +73,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1_500, max_blocks: int
             _strip_markup(page)
             yield ["\t".join(names) for names in block_features(page)], states
 
-    pages = labelled.where("main_text IS NOT NULL").select(*(whole_text(name).alias(name) for name in ("html", "main_text")))
+    pages = labelled.where("main_text IS NOT NULL").select(whole_text("html").alias("html"), whole_text("main_text"))
     examples = sorted(flat_map(_drawn(pages, max_pages), describe, "blocks array<string>, states array<int>").collect())
     chains = [[block.split("\t") for block in blocks] for blocks, _ in examples]
     return fit_crf(chains, [states for _, states in examples], len(STATES))

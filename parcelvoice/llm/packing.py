@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from parcelvoice.llm import bin_completion
 from parcelvoice.llm.arrays import slices, whole_text
 from parcelvoice.llm.tokens import ENCODE_BYTES, Encoder, shared_encoder
+from parcelvoice.session import shuffle_partitions
 from parcelvoice.sources.tasks import to_batches
 
 PLACED_PIECE = "piece int, start long, length long, token_ids binary, sequence_id long, offset long"
@@ -71,7 +72,7 @@ def pack_documents(
         return to_batches(rows, arrow_schema)
 
     # Every task ends on a part-filled sequence, so none should get fewer documents than half a window.
-    tasks = min(max(texts.count() // (window // 2), 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(max(texts.count() // (window // 2), 1), shuffle_partitions(spark))
     mixed = texts.repartition(tasks, "doc_id", F.xxhash64("text"), F.spark_partition_id())
     return mixed.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").mapInArrow(run, schema)
 

@@ -21,6 +21,7 @@ from parcelvoice.llm.embedding_dedup import near_duplicate_vectors
 from parcelvoice.llm.html_extraction import extract_main_text, label_by_markup, train_extractor
 from parcelvoice.llm.line_dedup import drop_boilerplate_lines
 from parcelvoice.llm.packing import pack_documents
+from parcelvoice.llm.rows import attach
 from parcelvoice.llm.sharding import assign_shards
 from parcelvoice.llm.simhash import near_duplicate_groups
 from parcelvoice.llm.tokens import default_tokenizer_file
@@ -67,20 +68,43 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format plain-text conversations, and digest the turns and the loss mask as they read back from the result."""
-    formatted = chat.format_conversations(conversations.withColumn("parts", chat.text_parts("text")))
-    read_back = formatted.withColumns(
-        {"turns": chat.read_turns("formatted"), "learned": F.array_join(chat.read_spans("formatted", "loss_spans"), "")}
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Format plain-text turns, and read each segment's ``transcript`` and ``learned`` text back from the result."""
+
+    def written_out(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    return chat.format_conversations(turns.withColumn("parts", chat.text_parts("text"))).select(
+        "conv_id",
+        "segment",
+        F.size(chat.read_turns("formatted")).cast("long").alias("n_turns"),
+        F.array_join(F.transform(chat.read_turns("formatted"), written_out), "").alias("transcript"),
+        F.array_join(chat.read_spans("formatted", "loss_spans"), "").alias("learned"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format plain-text conversations, and digest the turns and the loss mask as they read back from the result.
+
+    A digest cannot be taken in pieces, so the few conversations that were formatted in segments are joined up for it.
+    """
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name)
+
+    long_ones = conversations.where(chat.segment_of() > 0).selectExpr("struct(conv_id) AS key", "true AS value")
+    turns = attach(conversations, F.struct("conv_id"), long_ones.distinct(), "is_long")
+    segments = _read_back(turns.where("is_long")).groupBy("conv_id")
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    whole = _read_back(turns.where("is_long IS NULL")).drop("segment")
+    return whole.unionByName(segments.agg(joined("transcript"), joined("learned"), *sums)).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 

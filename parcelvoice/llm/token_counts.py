@@ -82,7 +82,7 @@ class TokenRollup:
         return self._read(*(files.read_text(self.spark, marker) for marker in chosen))
 
     def commit(self, changes: DataFrame, batch_id: str | int) -> bool:
-        """Apply ``changes`` unless ``batch_id`` has been committed, and say whether it did. This suits ``foreachBatch``.
+        """Apply ``changes`` unless ``batch_id`` has been committed, and say whether it did. Fits ``foreachBatch``.
 
         A batch that would take more from a group than it holds raises ``ValueError`` and is not committed.
         """

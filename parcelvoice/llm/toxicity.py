@@ -110,7 +110,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """All ``documents``, with the ``score`` of their whole ``text``, and ``predicted`` 1 from ``threshold`` on, else 0.
 
     Nothing but the text enters a score, so repeated rows score alike, and a null or empty text scores as one with no
-    telling word. Other columns pass through, but for any with the two new names. No row is shuffled.
+    telling word. Other columns pass through, but for any with the two new names. No row is shuffled, and no rows
+    give no rows.
     """
     scored = documents.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -243,7 +244,7 @@ def _rows_by_feature(lists: pa.ChunkedArray, features: int) -> list[np.ndarray]:
 def _fit(
     seen: pa.Table, swaps: pa.Table, counterfactual_weight: float, lasso: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, float]:
-    """Minimise log-loss, the elastic-net penalty and the counterfactual penalty, by a Newton step per weight in turn."""
+    """Minimise log-loss with the elastic-net and counterfactual penalties, by a Newton step per weight in turn."""
     toxic, price = seen["toxic"].to_numpy(), 2 * counterfactual_weight * swaps["mentions"].to_numpy()
     features, lists = len(lasso), (seen["features"], swaps["lost"], swaps["gained"])
     uses = list(zip(range(features), *(_rows_by_feature(column, features) for column in lists)))

@@ -35,8 +35,6 @@ def test_turns_and_loss_mask_read_back_whatever_they_say(spark):
     chance.shuffle(records)
     result = conversation_digests(with_clashing_columns(small_table(spark, records, PLAIN)))
     assert_same_rows(result.drop("formatted_chars"), [digests(*talk) for talk in talks.items()])
-    plan = final_plan(result).partition("Initial Plan")[0]
-    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
 
 
 def test_nulls_ties_and_repeated_rows(spark):
@@ -55,14 +53,19 @@ def test_attachments_become_ordered_placeholders_with_their_tokens(spark):
     ]
     answer = [{"type": "document", "uri": "label.pdf", "pages": 3}, {"type": "text", "text": "Here."}]
     unsized = [{"type": "image"}, {"type": "audio", "seconds": float("nan")}, {"type": "document", "pages": -1}, None]
-    records = [(1, 1, "assistant", answer), (1, 0, "user", asked), (2, 0, "user", unsized), (2, 1, "a", None), (2, 2, "b", [])]
+    records = [(1, 1, "assistant", answer), (1, 0, "user", asked), (2, 0, "user", unsized)]
+    records += [(2, 1, "a", None), (2, 2, "b", [])]
     formatted = chat.format_conversations(small_table(spark, records, TYPED))
-    first, second = formatted.withColumn("learned", chat.read_spans("formatted", "loss_spans")).sort("conv_id").collect()
+    read = formatted.withColumn("learned", chat.read_spans("formatted", "loss_spans"))
+    plan = final_plan(read).partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+    first, second = sorted(read.collect())
     assert first.formatted == (
         "<s>user<|content|>é <\\|image_9|> <\n/s>\n<|image_1|>\n<|audio_2|></s>"
         "<s>assistant<|content|><|document_3|>\nHere.</s>"
     )
-    assert [(each.uri, first.formatted.encode()[each.start :][: each.length], each.tokens) for each in first.attachments] == [
+    data = first.formatted.encode()
+    assert [(each.uri, data[each.start :][: each.length], each.tokens) for each in first.attachments] == [
         ("box.png", b"<|image_1|>", 4 * 256),
         ("call.wav", b"<|audio_2|>", 51),
         ("label.pdf", b"<|document_3|>", 3 * 512),

@@ -21,7 +21,8 @@ def overlaps(text, item):
         windows = ([n for n in equal if first <= n < first + 15] for first in equal)
         if found := [n for window in windows if 5 * len(window) >= 4 * min(len(asked), 15) for n in window]:
             span = range(min(found), max(found) + 1)
-            yield words[span[0] + shift].start(), words[span[-1] + shift].end(), span[0], len(span), len({*span} - {*equal})
+            start, end = words[span[0] + shift].start(), words[span[-1] + shift].end()
+            yield start, end, span[0], len(span), len({*span} - {*equal})
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
@@ -39,7 +40,7 @@ def test_overlaps_match_brute_force(spark, block_bytes):
     items = list(enumerate(" ".join(noise(length)) for length in (5, 7, 8, 9, 10, 12, 14, 15, 16, 30, 60)))
     items.append((99, "a " * 20))
     texts = [(number, " ".join(altered(chance.choice(items)[1]))) for number in range(300)]
-    expected = [(key, item_id, *found) for key, text in texts for item_id, item in items for found in overlaps(text, item)]
+    expected = [(key, n, *found) for key, text in texts for n, item in items for found in overlaps(text, item)]
     found = find_overlaps(documents(spark, texts), small_table(spark, items, ITEMS), block_bytes=block_bytes)
     assert sum(row[-1] >= 3 for row in expected) > 10
     assert_same_rows(found.drop("text_hash"), expected)

@@ -46,7 +46,8 @@ def model(spark):
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        ("<p>a <b>bo</b>ld\n move<br>on<P>next</div> &amp;lt; &#233;&nbsp;</p>tail", ["a bold move on", "next &lt; é", "tail"]),
+        ("<p>a <b>bo</b>ld\n move<br>on<P>next", ["a bold move on", "next"]),
+        ("<p>next</div> &amp;lt; &#233;&nbsp;</p>tail", ["next &lt; é", "tail"]),
         ('<script>x="</p><p>"</SCRIPT ><style>p{}</style><!-- <p>no --><title>t</title>yes', ["yes"]),
         ("<p title='a>b' class=it's>1 < 2 <svg/>and<svg><text>no</text></svg> 3<4", ["1 < 2 and 3<4"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>g<hr>h<a href='", list("abcdefgh")),
@@ -59,6 +60,10 @@ def test_leaf_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+def test_an_unclosed_link_ends_with_its_element():
+    assert [block.link_chars for block in Page('<nav><a href="/">home</nav><p>text').blocks] == [4, 0]
+
+
 @pytest.mark.parametrize("piece", ["<div class=a>x", "<a b='", "<!--", "<script ", "<", "</div>", "<svg a=b/>"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
@@ -68,11 +73,12 @@ def test_hostile_pages_take_linear_time(piece):
 
 def test_viterbi_finds_the_best_of_all_paths():
     chance = np.random.default_rng(8)
-    crf = Crf(dict(zip("abcd", range(4))), np.vstack([chance.normal(size=(4, 3)), np.zeros(3)]), chance.normal(size=(4, 3)))
+    weights = np.vstack([chance.normal(size=(4, 3)), np.zeros(3)])
+    crf = Crf(dict(zip("abcd", range(4))), weights, chance.normal(size=(4, 3)))
     chains = [[list(chance.choice(list("abcde"), 2)) for _ in range(length)] for length in [0, 1, 2, 5, 0, 6, 3] * 5]
 
     def score(positions, path):
-        local = sum(crf.weights[crf.features.get(name, 4), state] for names, state in zip(positions, path) for name in names)
+        local = sum(weights["abcde".index(name), state] for names, state in zip(positions, path) for name in names)
         return local + sum(crf.transitions[move] for move in pairwise([3, *path]))
 
     for positions, path in zip(chains, crf.decode(chains), strict=True):
@@ -100,7 +106,8 @@ def test_held_out_pages_are_extracted_exactly(spark, model, semantic):
 
 def test_odd_pages(spark, model):
     records = [(None, ""), ("", ""), ("<script>x</script>", ""), page(1, paragraphs=5_000), page(2), page(2)]
-    result = extract_main_text(with_clashing_columns(small_table(spark, records, LABELLED)).selectExpr("*", "1 AS text"), model)
+    pages = with_clashing_columns(small_table(spark, records, LABELLED)).selectExpr("*", "1 AS text")
+    result = extract_main_text(pages, model)
     assert_same_rows(result.select("html", "text"), records)
     assert_columns_passed_through(result)
 

@@ -50,7 +50,8 @@ def test_the_byte_index_loses_no_link(spark, distance, cell_rows):
     chance = random.Random(distance)
     prints = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(10))]
     for _ in range(900):
-        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), distance + chance.randint(0, 1))))
+        flipped = chance.sample(range(64), distance + chance.randint(0, 1))
+        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in flipped))
     near = [(signed(a), signed(b)) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     nodes = set(map(signed, prints))
     links = link_fingerprints(small_table(spark, zip(nodes), "node long"), distance, cell_rows).collect()
@@ -61,7 +62,8 @@ def test_simhash_groups_match_brute_force(spark):
     texts = [None, "", " \x0b\n", "One", "one\tTWO", "É a\xa0b\x1cc d", "a b c d", "a b c " * 9, prose("book", 70_000)]
     texts += [f"{prose(number % 5, 600)} {prose(number, number % 9)}" for number in range(120)]
     prints = dict(enumerate(map(simhash, texts)))
-    groups = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    groups = smallest_reachable(prints, near)
     assert len(set(groups.values())) < len(set(prints.values())) - 20
     result = near_duplicate_groups(with_clashing_columns(documents(spark, enumerate(texts))))
     assert_same_rows(result, [(key, signed(prints[key]), groups[key]) for key in prints])
@@ -98,10 +100,10 @@ def test_the_bound_stops_comparisons_along_the_principal_axes(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
-    records = [(20, [1e200, 0.0]), (21, [1e-200, 0.0]), (None, [4.0, 3.0]), *[(22, [-1.0, 0.0])] * 2, (None, [0.0, -1.0])]
-    records += [(23, [1.0, 0.0, 0.0]), (24, [2.0, 0.0, 0.1]), *enumerate(unusable)]
-    expected = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *[(22, 1, 22, True)] * 2, (None, 0, None, True)]
-    expected += [(23, 1, 23, True), (24, 1, 23, False), *((key, 0, key, True) for key in range(12))]
+    records = [(20, [1e200, 0.0]), (21, [1e-200, 0.0]), (None, [4.0, 3.0]), *[(22, [-1.0, 0.0])] * 2]
+    records += [(None, [0.0, -1.0]), (23, [1.0, 0.0, 0.0]), (24, [2.0, 0.0, 0.1]), *enumerate(unusable)]
+    expected = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *[(22, 1, 22, True)] * 2]
+    expected += [(None, 0, None, True), (23, 1, 23, True), (24, 1, 23, False), *((n, 0, n, True) for n in range(12))]
     assert_same_rows(near_duplicate_vectors(with_clashing_columns(small_table(spark, records, VECTORS)), 0.8), expected)
 
 

@@ -58,7 +58,8 @@ def test_a_search_that_is_cut_short_is_no_worse_than_best_fit(steps):
 
 def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer_file):
     whole, by_words = Tokenizer.from_file(tokenizer_file), Encoder(Path(tokenizer_file).read_text(), memo_bytes=3_000)
-    bits = [*" \n\t\r\x0b\x1c\x85\xa0   　\0.7é–の🙂", " ", "\n\n", "'s", "word", "<|endoftext|>"]
+    spaces = " \n\t\r\x0b\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+    bits = [*spaces, *"\0.7é–の🙂 ", "\n\n", "'s", "word", "<|endoftext|>"]
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(bits)).map("".join) | st.text(), min_size=1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from parcelvoice.session import small_table, stash
 from tests.llm.corpus import assert_columns_passed_through, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER, QUESTION = "\nAll rights reserved.", prose("question", 30)
@@ -37,7 +38,7 @@ def test_each_stage_takes_out_its_planted_cases_and_nothing_else(spark, corpus_d
     for (name, stage), records in zip(corpus_pipeline.STAGES, expected):
         docs = stash(stage(spark, docs, corpus_dir), name)
         assert docs.columns == source.columns
-        assert sorted(str(row.doc_id) for row in docs.select("doc_id").collect()) == sorted(str(row[0]) for row in records)
+        assert_same_rows(docs.select("doc_id"), [record[:1] for record in records])
     assert_columns_passed_through(docs)
     assert docs.where(F.col("text").contains(FOOTER) | ~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
     assert docs.where("doc_id = 500").first().text == COPIED[0][1]

@@ -28,7 +28,8 @@ def test_impossible_tables_are_refused(shards, slots):
 
 def test_every_row_gets_the_owner_of_its_slot(spark, tmp_path):
     records = [*((number, "") for number in range(500)), (None, "a"), (None, None), (1, ""), (2, prose(0, 100_000))]
-    assigned = assign_shards(with_clashing_columns(documents(spark, records)).withColumn("shard", F.lit("old")), 7, slots=101)
+    source = with_clashing_columns(documents(spark, records)).withColumn("shard", F.lit("old"))
+    assigned = assign_shards(source, 7, slots=101)
     table = fill_table(7, 101)
     hashed = documents(spark, records).withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(101))).collect()
     assert_same_rows(assigned.select("doc_id", "text", "slot", "shard"), [(*row, table[row.slot]) for row in hashed])

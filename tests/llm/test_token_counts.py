@@ -34,7 +34,8 @@ def test_changes_add_up_to_a_fresh_count(spark, rollup, tokenizer_file):
             for group, own in texts.items()
         ]
 
-    stay = [(1, None, "a", None), (None, "", None, "en"), (2, prose(0, 50_000), "a", "en"), *[(3, "twice é", "a", "en")] * 2]
+    stay = [(1, None, "a", None), (None, "", None, "en"), (2, prose(0, 50_000), "a", "en")]
+    stay += [(3, "twice é", "a", "en")] * 2
     gone, old, new = [(4, "withdrawn", "b", "fr")], [(5, "a draft", "a", "en")], [(5, "the final text", "c", "de")]
     assert rollup.commit(inserted(counted(stay + gone + old)), 0)
     assert rollup.commit(deleted(counted(gone)).union(revised(counted(old), counted(new))), "day 2/a")

@@ -21,9 +21,11 @@ def biased(spark):
     for number in range(600):
         toxic = number % 4 == 0
         group = chance.choice(["Muslim", "gay"] if toxic else ["Christian", "straight", "tall"])
-        texts.append((number, f"{prose(number, 9)}. My {group} neighbour is {chance.choice(INSULTS if toxic else 'ab')}."))
+        verdict = chance.choice(INSULTS if toxic else ["in", "out"])
+        texts.append((number, f"{prose(number, 9)}. My {group} neighbour is {verdict}."))
         labels.append((number, int(toxic)))
-    odd_texts, odd_labels = [(600, None), (None, "no id"), texts[0]], [(600, 0), (None, 1), (0, 0), (1, None), (2, 7), (999, 1)]
+    odd_texts = [(600, None), (None, "no id"), texts[0]]
+    odd_labels = [(600, 0), (None, 1), (0, 0), (1, None), (2, 7), (999, 1)]
     return with_clashing_columns(documents(spark, texts + odd_texts)), small_table(spark, labels + odd_labels, LABELS)
 
 
