@@ -9,6 +9,8 @@ in other columns, and columns beyond those of ``documents``, pass through until
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelvoice.llm.decontamination import drop_contaminated
@@ -18,7 +20,7 @@ from parcelvoice.llm.queries import read_table, toxicity_model, with_n_chars
 from parcelvoice.llm.simhash import drop_near_duplicates
 from parcelvoice.llm.tokens import default_tokenizer_file
 from parcelvoice.llm.toxicity import drop_toxic
-from parcelvoice.session import stash
+from parcelvoice.session import get_session, stash
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared scratch folder and read back."""
+    """Apply all stages to ``documents``. What one hands on is written to shared scratch space and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = stash(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
