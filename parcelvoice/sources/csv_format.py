@@ -89,7 +89,7 @@ def bind(data_records: Iterable[list[str]], header: Sequence[str], columns: Sequ
 
 
 def parse_regular(part: bytes, header: Sequence[str], columns: Sequence[str]) -> pa.Table | None:
-    """The rows in a ``part`` of a file's body that holds whole records, many times faster than ``records`` and ``bind``.
+    """The rows in a ``part`` of a file's body that holds whole records, far faster than ``records`` and ``bind``.
 
     Gives None for anything that Arrow refuses or would read in another way: short and long records, lone CRs, NULs,
     invalid UTF-8 and an unclosed quote.

@@ -30,7 +30,7 @@ def has_drop_table(spark: SparkSession, data_dir: str) -> bool:
 
 
 def open_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads of a data folder: its ``drop_files`` table, the copies last fetched into it, or else all its files."""
+    """The uploads of a data folder: its ``drop_files`` table, the copies last fetched into it, else all its files."""
     warehouse = Warehouse(spark, data_dir)
     if has_drop_table(spark, data_dir):
         return spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir))

@@ -105,6 +105,6 @@ def list_exports(spark: SparkSession, lake: str) -> DataFrame:
 
     A table's export is ``<table>.csv`` or the CSV files in ``<table>/``, at the top of the lake or of a folder's place.
     """
-    table_name = F.regexp_extract("file_path", r"\A(?:folder=[^/]*/)?+([^/]+?)(?:/[^/]+)?\.csv\z", 1).alias("table_name")
-    listed = list_files(spark, lake).select(table_name, F.col("location").alias("path"), "size_bytes")
+    table_name = F.regexp_extract("file_path", r"\A(?:folder=[^/]*/)?+([^/]+?)(?:/[^/]+)?\.csv\z", 1)
+    listed = list_files(spark, lake).select(table_name.alias("table_name"), F.expr("location AS path"), "size_bytes")
     return listed.where(F.col("table_name").isin(list(TABLES_BY_NAME)))

@@ -79,7 +79,7 @@ def test_the_fast_parser_agrees_with_the_grammar_or_declines(pieces, header):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([b"x", b",", b'"', b'"', b"\n", b"\r", codecs.BOM_UTF8]), max_size=20), st.integers(1, 6))
+@given(st.lists(st.sampled_from([b"x", b",", b'"', b"\n", b"\r", codecs.BOM_UTF8]), max_size=20), st.integers(1, 6))
 def test_parts_end_where_the_grammar_ends_records(pieces, part_bytes):
     body, columns = b"".join(pieces), tuple("abcde")
     expected = parse_csv(b"a,b,c,d,e\n" + body, columns)
