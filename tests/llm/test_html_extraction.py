@@ -54,7 +54,7 @@ def model(spark):
         ("kept<script>never closed", ["kept"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
-    ids=range(6),
+    ids=["inline", "references", "unshown", "brackets", "implied ends", "unclosed", "long number"],
 )
 def test_leaf_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
