@@ -29,9 +29,9 @@ def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
 
-def to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def to_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = ROWS_PER_BATCH) -> Iterator[pa.RecordBatch]:
     """Any number of rows as Arrow batches of bounded size."""
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+    while chunk := list(islice(rows, size)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
