@@ -8,11 +8,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvoice.session import DEFAULTS, prepare
+
 # Arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+TEXT_DEFAULTS = {**DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
+def prepared(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that has ``TEXT_DEFAULTS`` wherever its owner has not chosen."""
+    prepare(rows.sparkSession, TEXT_DEFAULTS)
+    return rows
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -35,7 +45,14 @@ def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``."""
-    return (batch[run] for batch in batches for run in text_runs(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[run] for run in text_runs(batch["text"], limit))
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker serves task after task, and Arrow's allocator would keep the most that any of them has used."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_text(text: Column | str) -> Column:
@@ -52,6 +69,7 @@ def per_text(
         function = start()
         for texts in batches:
             yield pa.concat_arrays([function(texts[part]) for part in text_runs(texts, limit)])
+            _release_memory()
 
     return F.arrow_udf(run, result_type)(whole_text(text))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from parcelvoice.llm.arrays import HashIndex, ranges, runs, slices, text_runs, whole_text
+from parcelvoice.llm.arrays import HashIndex, prepared, ranges, runs, slices, text_runs, whole_text
 from parcelvoice.llm.rows import attach, document_key, unused_name
 from parcelvoice.llm.words import MULTIPLIER, Words, WordSplitter
 
@@ -72,7 +72,7 @@ def find_overlaps(
     The benchmark is measured and indexed in blocks of about ``block_bytes`` of text, which bounds each broadcast. The
     documents are scanned once per block.
     """
-    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
+    items = prepared(benchmark).select("item_id", whole_text("text").alias("text")).distinct()
     bucket = F.pmod(F.xxhash64("item_id", "text"), F.lit(BENCHMARK_BUCKETS))
     measured = sorted(items.groupBy(bucket).agg(F.sum(F.octet_length("text") + 16)).collect()) or [(0, 0)]
     buckets, sizes = zip(*measured)

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelvoice.llm.arrays import prepared
 from parcelvoice.llm.components import merge, smallest_ids
 from parcelvoice.llm.rows import attach
 from parcelvoice.session import small_table, spread, stash
@@ -48,7 +49,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, tile_r
     """
     if not -1 <= threshold <= 1 or tile_rows < 1:
         raise ValueError("threshold must be from -1 to 1 and tile_rows at least 1")
-    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    rows = prepared(embeddings).select("vec_id", F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     usable = distinct.where(finite & F.exists("vector", lambda value: value != 0))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelvoice.llm.arrays import per_text, whole_text
+from parcelvoice.llm.arrays import per_text, prepared, whole_text
 from parcelvoice.llm.crf import Crf, fit_crf
 from parcelvoice.llm.html_blocks import HEADINGS, Element, Page
 from parcelvoice.session import spread
@@ -96,7 +96,7 @@ def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:
         )
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", per_text("html", lambda: main_texts, "string", DECODING_BYTES))
+    return prepared(pages).withColumn("text", per_text("html", lambda: main_texts, "string", DECODING_BYTES))
 
 
 class _Place(NamedTuple):
@@ -221,6 +221,6 @@ def _states(page: Page, main_text: str) -> list[int]:
 
 def _drawn(pages: DataFrame, count: int) -> DataFrame:
     """At most ``count`` different pages, chosen by hash alone, so that no other page's content is shuffled."""
-    hashed = pages.withColumn("hash", F.xxhash64("html"))
+    hashed = prepared(pages).withColumn("hash", F.xxhash64("html"))
     chosen = hashed.select("hash").distinct().orderBy("hash").limit(count)
     return spread(hashed.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]), "hash").drop("hash")

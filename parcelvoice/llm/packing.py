@@ -15,13 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from parcelvoice.llm import bin_completion
-from parcelvoice.llm.arrays import slices, whole_text
+from parcelvoice.llm.arrays import prepared, slices, whole_text
 from parcelvoice.llm.tokens import ENCODE_BYTES, Encoder, shared_encoder
 from parcelvoice.session import shuffle_partitions
 from parcelvoice.sources.tasks import to_batches
 
 PLACED_PIECE = "piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 LEAST_SEARCH_STEPS = 200_000
+TOKENS_PER_BATCH = 1 << 20
 
 
 class Piece(NamedTuple):
@@ -56,7 +57,7 @@ def pack_documents(
     """
     if capacity < 1 or window < 2:
         raise ValueError("capacity must be at least 1 and window at least 2")
-    spark = documents.sparkSession
+    spark = prepared(documents).sparkSession
     encoder = shared_encoder(spark, tokenizer_file)
     texts = documents.select(F.col("doc_id").alias("doc_id"), whole_text("text").alias("text"))
     schema = StructType([StructField("doc_id", texts.schema["doc_id"].dataType), *StructType.fromDDL(PLACED_PIECE)])
@@ -69,7 +70,7 @@ def pack_documents(
             for sequence_id, pieces in enumerate(packed, TaskContext.get().partitionId() << 36)
             for piece, offset in zip(pieces, accumulate((piece.length for piece in pieces), initial=0))
         )
-        return to_batches(rows, arrow_schema)
+        return to_batches(rows, arrow_schema, TOKENS_PER_BATCH // capacity + 1)
 
     # Every task ends on a part-filled sequence, so none should get fewer documents than half a window.
     tasks = min(max(texts.count() // (window // 2), 1), shuffle_partitions(spark))

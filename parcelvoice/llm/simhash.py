@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from parcelvoice.llm.arrays import per_text, ranges, runs
+from parcelvoice.llm.arrays import per_text, prepared, ranges, runs
 from parcelvoice.llm.components import merge, smallest_ids
 from parcelvoice.llm.rows import attach, document_key, unused_name
 from parcelvoice.session import spread, stash
@@ -128,7 +128,7 @@ def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each ``document`` with its fingerprint as ``node``, the ``first`` of its group and whether that is ``shared``."""
     nulls_last = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", document_key()["text_hash"].alias("text_hash"))
-    prints = documents.select(nulls_last.alias("document"), fingerprint("text", shingle_words).alias("node"))
+    prints = prepared(documents).select(nulls_last.alias("document"), fingerprint("text", shingle_words).alias("node"))
     prints = stash(prints, "fingerprints")
     nodes = prints.groupBy("node").agg(F.min("document").alias("first_id"), F.count("*").alias("copies"))
     nodes = stash(nodes, "distinct-fingerprints")

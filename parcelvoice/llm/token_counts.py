@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelvoice.llm.arrays import per_text
+from parcelvoice.llm.arrays import per_text, prepared
 from parcelvoice.llm.tokens import ENCODE_BYTES, shared_encoder, tokenizer_version
 from parcelvoice.sources import files
 
@@ -32,7 +32,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_file)
     n_tokens = per_text("text", lambda: lambda texts: pc.list_value_length(encoder()(texts)), "long", ENCODE_BYTES)
-    return documents.select(
+    return prepared(documents).select(
         "doc_id",
         "source",
         "lang",

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvoice.llm.arrays import HashIndex, per_text, slices, whole_text
+from parcelvoice.llm.arrays import HashIndex, per_text, prepared, slices, whole_text
 from parcelvoice.llm.words import Words, WordSplitter
-from parcelvoice.session import prepare, spread, stash
+from parcelvoice.session import spread, stash
 
 # Words for groups of people. Those of one tuple can stand in each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -91,8 +91,7 @@ def train_toxicity_model(
     Labels that are null, not 0 or 1, or for no document are ignored. An id with both labels is toxic, and an id with
     several texts gives its greatest. With no toxic examples, or none at all, no text reaches a score of 0.5.
     """
-    prepare(documents.sparkSession)
-    marks = labels.where(F.col("toxic").cast("double").isin(0, 1)).groupBy("doc_id")
+    marks = prepared(labels).where(F.col("toxic").cast("double").isin(0, 1)).groupBy("doc_id")
     drawn = marks.agg(F.max("toxic").cast("long").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = documents.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     one_each = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
@@ -113,13 +112,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     telling word. Other columns pass through, but for any with the two new names. No row is shuffled, and no rows
     give no rows.
     """
-    scored = documents.withColumn("score", model.score("text"))
+    scored = prepared(documents).withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows for which ``score_toxicity`` predicts 0, with all their columns as they are."""
-    return documents.where(model.score("text") < threshold)
+    return prepared(documents).where(model.score("text") < threshold)
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
