@@ -143,34 +143,47 @@ def _further_late_lines(core: Layer, tangled: DataFrame) -> DataFrame:
     )
 
 
-def seller_order_lines(core: Layer) -> DataFrame:
-    """Per order and seller: its ``lines`` (items times order rows), and the ``late_lines`` handed over too late.
+def _order_summaries(orders: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
+    """Per ``order_id``, in one shuffle: the number of its ``versions``, the span of their hand-offs, and its scores."""
+    rows = orders.selectExpr("order_id", "1 AS version", "order_delivered_carrier_date AS at", "int(null) AS score")
+    if reviews is not None:
+        rows = rows.unionByName(reviews.selectExpr("order_id", "review_score AS score"), allowMissingColumns=True)
+    summaries = rows.groupBy("order_id").agg(
+        F.sum("version").alias("versions"),
+        F.count("at").alias("hand_offs"),
+        F.min("at").alias("first_hand_off"),
+        F.max("at").alias("last_hand_off"),
+        F.nullifzero(F.count("score")).alias("reviews"),
+        F.sum("score").alias("score_sum"),
+    )
+    return stash(summaries, "order-summaries")
+
+
+def _lines(core: Layer, summaries: DataFrame) -> DataFrame:
+    """``seller_order_lines``, with the ``reviews`` and ``score_sum`` of each order.
 
     Items meet one row per order, with its first and last hand-off. That settles all but those due between the two in
     an order with still more hand-offs, which are counted with a running total.
     """
-    handed = "order_delivered_carrier_date"
-    spans = core["orders"].groupBy("order_id").agg(
-        F.count("*").alias("versions"),
-        F.count(handed).alias("hand_offs"),
-        F.min(handed).alias("first_hand_off"),
-        F.max(handed).alias("last_hand_off"),
-    )
-    spans = stash(spans, "hand-off-spans")
     all_late = F.col("first_hand_off") > F.col("shipping_limit_date")
     late = F.when(all_late, F.col("hand_offs")).otherwise(late_flag("last_hand_off", "shipping_limit_date"))
     lines = (
-        lookup(core["order_items"], spans, "order_id", defaults={"versions": 1}, colocate=True)
-        .groupBy("order_id", "seller_id")
+        lookup(core["order_items"], summaries, "order_id", defaults={"versions": 1}, colocate=True)
+        .groupBy("order_id", "seller_id", "reviews", "score_sum")
         .agg(F.sum("versions").alias("lines"), F.sum(late).alias("late_lines"))
     )
-    tangled = spans.where("hand_offs > 2 AND first_hand_off < last_hand_off")
+    tangled = summaries.where("hand_offs > 2 AND first_hand_off < last_hand_off")
     if tangled.isEmpty():
         return lines
     lines = lines.join(stash(_further_late_lines(core, tangled), "late-lines"), ["order_id", "seller_id"], "left")
     return lines.withColumn("late_lines", F.col("late_lines") + F.zeroifnull("further")).drop("further")
 
 
+def seller_order_lines(core: Layer) -> DataFrame:
+    """Per order and seller: its ``lines`` (items times order rows), and the ``late_lines`` handed over too late."""
+    return _lines(core, _order_summaries(core["orders"])).drop("reviews", "score_sum")
+
+
 def rate_sellers(totals: DataFrame, mean_score: Column, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
     """The scorecard from each seller's ``orders``, ``lines``, ``late_lines``, ``scored_lines`` and ``score_sum``."""
     orders = F.col("orders")
@@ -185,10 +198,10 @@ def rate_sellers(totals: DataFrame, mean_score: Column, prior_orders: int = PRIO
 
 def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:
     """Per seller: distinct orders, smoothed rating and late shipping rate. A line counts once for each review."""
-    scores = scores_per_order(core["order_reviews"])
-    unreviewed = {"reviews": 1, "score_sum": 0} if fill_defaults else None
+    summaries = _order_summaries(core["orders"], core["order_reviews"])
     totals = (
-        lookup(seller_order_lines(core), scores, "order_id", defaults=unreviewed, colocate=True)
+        _lines(core, summaries)
+        .fillna({"reviews": 1, "score_sum": 0} if fill_defaults else {})
         .groupBy("seller_id")
         .agg(
             F.expr("count(*) AS orders"),
@@ -198,8 +211,7 @@ def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_default
             F.expr("sum(double(lines) * score_sum) AS score_sum"),
         )
     )
-    # Taking the mean from the sums per order reuses their shuffle, so the reviews are read once.
-    mean_score = scores.agg(F.sum("score_sum") / F.sum("reviews")).scalar()
+    mean_score = summaries.agg(F.sum("score_sum") / F.sum("reviews")).scalar()
     return rate_sellers(totals, mean_score, prior_orders)
 
 

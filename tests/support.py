@@ -14,11 +14,22 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelvoice import plain_sql
 from parcelvoice.schema import TABLES, Table
 
+# Under these settings, small tables take the plans of large ones.
+LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 32,
+}
+
 
 def text_table(table: Table, records: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema([(name, pa.string()) for name in table.columns])
@@ -135,6 +146,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def busiest_share(rows) -> float:
+    sizes = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
+    return sizes.max() / sizes.sum()
+
+
+def dies_on_first_attempt(deaths: Path):
+    """A function that fails a task's first attempt, and leaves a file in ``deaths`` to show that it did."""
+    deaths.mkdir()
+
+    def die() -> None:
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (deaths / str(task.taskAttemptId())).touch()
+            raise ConnectionError("this failure is made up for the test")
+
+    return die
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     before = {name: spark.conf.get(name, None) for name in values}

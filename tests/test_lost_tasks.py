@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-from pyspark import TaskContext
-
 from parcelvoice.operators.core import Layer
 from parcelvoice.plans.analytics import DELIVERY
 from parcelvoice.plans.ingest import extract_latest_archive
@@ -12,20 +10,7 @@ from parcelvoice.sources.tables import open_core
 from parcelvoice.sources.tasks import write_file
 from parcelvoice.sources.warehouse import LAKE
 from tests.brute_force import Drops
-from tests.support import assert_same_rows, in_sql, settings
-
-
-def dies_on_first_attempt(deaths: Path):
-    """A function that fails a task's first attempt, and leaves a file in ``deaths`` to show that it did."""
-    deaths.mkdir()
-
-    def die() -> None:
-        task = TaskContext.get()
-        if task.attemptNumber() == 0:
-            (deaths / str(task.taskAttemptId())).touch()
-            raise ConnectionError("this failure is made up for the test")
-
-    return die
+from tests.support import assert_same_rows, dies_on_first_attempt, in_sql, settings
 
 
 def test_unpacking_survives_tasks_that_die_after_writing_a_file(spark, warehouse, untidy_dir, tmp_path, monkeypatch):

@@ -7,7 +7,6 @@ import time
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelvoice.operators import marts
 from parcelvoice.operators.core import Layer
@@ -19,21 +18,9 @@ from parcelvoice.reports.delivery import late_order_causes
 from parcelvoice.session import small_table
 from parcelvoice.sources.tables import open_core
 from parcelvoice.sources.warehouse import by_range
-from tests.support import assert_same_rows, final_plan, great_circle, settings
+from tests.support import LARGE_TABLES, assert_same_rows, busiest_share, final_plan, great_circle, settings
 
 MARTS = [marts.review_sentiment, marts.delivery_impact, marts.product_seller_quality, marts.regional_logistics]
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 32,
-}
-
-
-def busiest_share(rows) -> float:
-    sizes = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
-    return sizes.max() / sizes.sum()
 
 
 @pytest.fixture
