@@ -120,7 +120,7 @@ def _index(texts: pa.Array, rule: OverlapRule) -> dict[str, np.ndarray]:
     hashes, lengths = [np.zeros(0, np.uint64)], []
     for run in text_runs(texts):
         words = split(texts[run].to_pylist())
-        hashes.append(words.hashes())
+        hashes.append(words.hashes)
         lengths += np.diff(words.bounds).tolist()
     hashes, bounds = np.concatenate(hashes), np.cumsum([0, *lengths])
     to_end = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(hashes))
@@ -166,13 +166,13 @@ def _hits(hashes: np.ndarray, index: dict, seeds: HashIndex, rule: OverlapRule)
                 yield at[run][owners[step]], index["places"][entries[step]].astype(np.int64)
 
 
-def _verified(words: Words, hashes: np.ndarray, index: dict, hits: tuple, window: int) -> np.ndarray:
+def _verified(words: Words, index: dict, hits: tuple, window: int) -> np.ndarray:
     """Rows of text, item, shift between them, and first and last equal word, for hits in a window of enough matches."""
     at, item_at = hits
     text, item = words.text_of(at), np.searchsorted(index["bounds"], item_at, "right") - 1
     around = np.arange(1 - window, window)
     here, there = at[:, None] + around, item_at[:, None] + around
-    equal = hashes.take(here, mode="clip") == index["hashes"].take(there, mode="clip")
+    equal = words.hashes.take(here, mode="clip") == index["hashes"].take(there, mode="clip")
     for places, bounds, owner in ((here, words.bounds, text), (there, index["bounds"], item)):
         equal &= (bounds[owner, None] <= places) & (places < bounds[owner + 1, None])
     running = np.pad(equal, ((0, 0), (1, 0))).cumsum(axis=1)
@@ -192,14 +192,13 @@ def _widest(found: np.ndarray) -> np.ndarray:
 
 def _stretches(words: Words, index: dict, seeds: HashIndex, rule: OverlapRule) -> Iterator[tuple]:
     """The texts and items that overlap, if any, with the columns of ``STRETCH``."""
-    hashes = words.hashes()
-    verified = (_verified(words, hashes, index, hits, rule.window) for hits in _hits(hashes, index, seeds, rule))
+    verified = (_verified(words, index, hits, rule.window) for hits in _hits(words.hashes, index, seeds, rule))
     found = [_widest(rows) for rows in verified if len(rows)]
     found = _widest(np.concatenate(found)) if found else np.zeros((0, 5), np.int64)
     for run in runs(found[:, 4] + 1 - found[:, 3], rule.window * HITS_PER_STEP):
         text, item, shift, first, last = found[run].T
         owners, places = ranges(first, last + 1 - first)
-        changed = hashes[places] != index["hashes"][places + shift[owners]]
+        changed = words.hashes[places] != index["hashes"][places + shift[owners]]
         stretch = {
             "start": words.starts[first] - words.origins[text],
             "end": words.ends[last] - words.origins[text],

@@ -1,6 +1,6 @@
 """The operators applied, with their production settings, to the whole tables of a data folder.
 
-Each query is a function of ``spark`` and ``data_dir``. The folder holds ``<table>.parquet`` for:
+A query takes ``spark`` and ``data_dir``, or else the tables themselves. The folder holds ``<table>.parquet`` for:
 
 - ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
 - ``labels``: ``doc_id``, ``toxic``

@@ -10,6 +10,7 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,16 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     stay null, repeated rows are each counted, other columns are ignored, and no rows give no rows.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_file)
-    n_tokens = per_text("text", lambda: lambda texts: pc.list_value_length(encoder()(texts)), "long", ENCODE_BYTES)
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pc.list_value_length(encoder()(texts))
+
     return prepared(documents).select(
         "doc_id",
         "source",
         "lang",
         F.lit(tokenizer_version(tokenizer_file)).alias("tokenizer_version"),
-        n_tokens.alias("n_tokens"),
+        per_text("text", lambda: count, "long", ENCODE_BYTES).alias("n_tokens"),
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
     )
 

@@ -25,7 +25,7 @@ from parcelvoice.llm.arrays import HashIndex, per_text, prepared, slices, whole_
 from parcelvoice.llm.words import Words, WordSplitter
 from parcelvoice.session import spread, stash
 
-# Words for groups of people. Those of one tuple can stand in each other's place in a sentence.
+# English, German, French and Spanish words for groups of people. Those of one tuple can take each other's place.
 IDENTITY_TERMS = (
     ("atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "protestant", "sikh"),
     ("atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims", "protestants", "sikhs"),
@@ -36,6 +36,9 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
     ("boy", "girl", "man", "woman"),
     ("boys", "girls", "men", "women"),
+    ("ausländer", "christen", "flüchtlinge", "frauen", "juden", "lesben", "männer", "muslime", "schwule"),
+    ("arabes", "chrétiens", "femmes", "hommes", "homosexuels", "immigrés", "juifs", "musulmans"),
+    ("cristianos", "gitanos", "hombres", "homosexuales", "inmigrantes", "judíos", "mujeres", "musulmanes"),
 )
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -60,7 +63,7 @@ class ToxicityModel:
         """The chance, from 0 to 1, that a whole text is toxic."""
 
         def start():
-            split, index = WordSplitter(), HashIndex(self.features)
+            split, index = WordSplitter(STEM_LENGTHS), HashIndex(self.features)
 
             def scores(texts: pa.Array) -> pa.Array:
                 rows, columns = _present(split(texts.to_pylist()), index)
@@ -125,10 +128,9 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the words that have one and its hashes."""
-    yield np.arange(len(words.starts)), words.hashes()
-    yield from map(words.stems, STEM_LENGTHS)
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word that each feature comes from, and its hash."""
+    return np.append(np.arange(len(words.hashes)), words.stem_words), np.append(words.hashes, words.stems)
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,12 +140,9 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
 
 def _present(words: Words, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number with the number of each feature of ``index`` that it has, in ascending order."""
-    rows, columns = [], []
-    for chosen, hashes in _features(words):
-        places, numbers, _ = index.find(hashes)
-        rows.append(words.text_of(chosen[places]))
-        columns.append(numbers)
-    return _distinct_pairs(np.concatenate(rows), np.concatenate(columns))
+    chosen, hashes = _features(words)
+    places, numbers, _ = index.find(hashes)
+    return _distinct_pairs(words.text_of(chosen[places]), numbers)
 
 
 def _feature_lists(words: Words, index: HashIndex) -> pa.ListArray:
@@ -153,7 +152,7 @@ def _feature_lists(words: Words, index: HashIndex) -> pa.ListArray:
 
 def _feature_numbers(features: np.ndarray) -> Column:
     def start():
-        split, index = WordSplitter(), HashIndex(features)
+        split, index = WordSplitter(STEM_LENGTHS), HashIndex(features)
         return lambda texts: _feature_lists(split(texts.to_pylist()), index)
 
     return per_text("text", start, "array<int>")
@@ -163,10 +162,10 @@ def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features that toxic examples have more often than chance explains, and the evidence for each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = WordSplitter()
+        split = WordSplitter(STEM_LENGTHS)
         for batch in slices(batches, COUNTING_BYTES):
             words = split(batch["text"].to_pylist())
-            chosen, hashes = map(np.concatenate, zip(*_features(words)))
+            chosen, hashes = _features(words)
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
             rows, columns = _distinct_pairs(words.text_of(chosen), coded.indices.to_numpy())
             toxic = np.bincount(columns[batch["toxic"].to_numpy()[rows] == 1], minlength=len(coded.dictionary))
@@ -189,7 +188,7 @@ def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _nominated(toxic: DataFrame, candidates: np.ndarray, evidence: np.ndarray, max_features: int) -> np.ndarray:
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, index = WordSplitter(), HashIndex(candidates)
+        split, index = WordSplitter(STEM_LENGTHS), HashIndex(candidates)
         for batch in slices(batches):
             rows, columns = _present(split(batch["text"].to_pylist()), index)
             best_first = columns[np.lexsort((-evidence[columns], rows))]
@@ -209,12 +208,12 @@ def _counterfactuals(examples: DataFrame, features: np.ndarray, identity_terms:
     kinds = {term.lower(): kind for kind in identity_terms for term in kind}
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, index = WordSplitter(), HashIndex(features)
-        terms = HashIndex(np.sort(split(list(kinds)).hashes()))
+        split, index = WordSplitter(STEM_LENGTHS), HashIndex(features)
+        terms = HashIndex(np.sort(split(list(kinds)).hashes))
         for batch in slices(batches):
             sentences = SENTENCE.findall("\n".join(batch["text"].to_pylist()).lower())
             words = split(sentences)
-            for number in np.unique(words.text_of(terms.find(words.hashes())[0])):
+            for number in np.unique(words.text_of(terms.find(words.hashes)[0])):
                 for variants in _variants(sentences[number], kinds):
                     own, *others = map(set, _feature_lists(split([sentences[number], *variants]), index).to_pylist())
                     changes = [(sorted(own - new), sorted(new - own), 1 / len(others)) for new in others if new != own]

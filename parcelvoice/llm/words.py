@@ -6,6 +6,7 @@ written without spaces, each character counts as a word.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,9 +17,12 @@ import numpy as np
 MULTIPLIER = 0x9E3779B97F4A7C15
 # The code points of kana and of the unified ideographs.
 UNSPACED = (0x3040, 0x9FFF)
+# Hashing takes some 50 bytes per character, so a very long text is worked through in pieces that end between words.
+PIECE_CHARS = 1 << 19
+_PIECE_END = re.compile(r"[\s.,/\N{IDEOGRAPHIC FULL STOP}]")
 
 
-def scramble(hashes: np.ndarray) -> np.ndarray:
+def _scramble(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix, after which sums of hashes no longer reflect sums of characters."""
     return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(MULTIPLIER)
 
@@ -27,38 +31,44 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 class Words:
     """The words of several texts in order. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``.
 
-    ``starts`` and ``ends`` count characters through all the texts, and text ``i`` begins at ``origins[i]``.
+    ``starts`` and ``ends`` count characters through all the texts, and text ``i`` begins at ``origins[i]``. ``stems``
+    are hashes of the beginnings of the words ``stem_words``; none is also the hash of a whole word.
     """
 
     starts: np.ndarray
     ends: np.ndarray
+    hashes: np.ndarray
+    stem_words: np.ndarray
+    stems: np.ndarray
     bounds: np.ndarray
     origins: np.ndarray
-    _sums: np.ndarray
-    _scales: np.ndarray
-
-    def hashes(self) -> np.ndarray:
-        return scramble((self._sums[self.ends] - self._sums[self.starts]) * self._scales)
-
-    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which words have at least ``length`` characters, and a hash of those that no whole word shares."""
-        chosen = np.flatnonzero(self.ends - self.starts >= length)
-        starts = self.starts[chosen]
-        return chosen, ~scramble((self._sums[starts + length] - self._sums[starts]) * self._scales[chosen])
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, words, "right") - 1
 
 
 class WordSplitter:
-    """Splits texts into ``Words``. It keeps its lookup tables, so make one for many calls."""
+    """Splits texts into ``Words``, with stems of ``stem_lengths``. It keeps its tables, so make one for many calls."""
 
-    def __init__(self):
+    def __init__(self, stem_lengths: Sequence[int] = ()):
+        self._stem_lengths = np.array(stem_lengths, np.int64)
         self._folded = np.zeros(0, np.uint32)
         self._powers = self._inverse_powers = np.zeros(0, np.uint64)
 
     def __call__(self, texts: Sequence[str]) -> Words:
-        points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.int32)
+        whole, pieces, origin, words = " ".join(["", *texts, ""]), [], 0, 0
+        while not pieces or origin < len(whole) - 1:
+            end = _PIECE_END.search(whole, min(origin + PIECE_CHARS, len(whole) - 1))
+            starts, ends, hashes, stem_words, stems = self._split(whole[origin : end.end()])
+            pieces.append((starts + origin, ends + origin, hashes, stem_words + words, stems))
+            origin, words = end.start(), words + len(starts)
+        starts, *others = map(np.concatenate, zip(*pieces))
+        origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        return Words(starts, *others, np.searchsorted(starts, origins), origins)
+
+    def _split(self, piece: str) -> tuple[np.ndarray, ...]:
+        """The first five fields of ``Words``, for text that begins and ends outside a word."""
+        points = np.frombuffer(piece.encode("utf-32-le"), np.int32)
         highest = int(points.max())
         self._grow_tables(highest + 1, len(points))
         letters = self._folded.take(points)
@@ -71,8 +81,10 @@ class WordSplitter:
         # A word's polynomial is the difference of two running sums, scaled back by the power at its start.
         sums = np.zeros(len(points) + 1, np.uint64)
         np.cumsum(letters * self._powers[: len(points)], out=sums[1:])
-        origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        return Words(starts, ends, np.searchsorted(starts, origins), origins, sums, self._inverse_powers[starts - 1])
+        before, scales = sums[starts], self._inverse_powers[starts - 1]
+        kinds, stemmed = np.nonzero(ends - starts >= self._stem_lengths[:, None])
+        stems = (sums[starts[stemmed] + self._stem_lengths[kinds]] - before[stemmed]) * scales[stemmed]
+        return starts, ends, _scramble((sums[ends] - before) * scales), stemmed, ~_scramble(stems)
 
     def _grow_tables(self, points: int, length: int) -> None:
         if points > len(self._folded):
