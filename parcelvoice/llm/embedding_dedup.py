@@ -31,23 +31,27 @@ AXIS_STEPS = 4096
 BLOCK_ROWS = 384
 # The shares of the coordinates after which the bound is looked at.
 CHECKS = (1 / 8, 1 / 2, 3 / 4)
-# Far more than rounding can take off a bound.
-SLACK = 1e-9
+# Bounds are worked out in single precision. This is far more than rounding can take off one, per coordinate.
+SLACK = 4e-6
+# A task needs about 60 bytes of memory for each component in a tile.
+TILE_VALUES = 1 << 21
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, tile_rows: int = 8192) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, tile_rows: int | None = None) -> DataFrame:
     """Link the rows whose ``embedding`` vectors have a cosine of at least ``threshold``, in double precision.
 
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest ``vec_id``
     reachable) and ``kept`` (whether that is its own). Equal vectors are compared once. A task holds two tiles of about
     ``tile_rows`` vectors and returns counts and a spanning forest, so a dense group is never written out as pairs.
+    Every tile that a vector meets costs a copy of it in the shuffle, so by default tiles are as large as memory allows,
+    as long as there is a pair of them for every core.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. Repeated rows, and rows that share a ``vec_id``, each count as a vector. A null
     ``vec_id`` is never the smallest; it is kept only if its group has no other. Other columns are ignored, and no rows
     give no rows.
     """
-    if not -1 <= threshold <= 1 or tile_rows < 1:
+    if not -1 <= threshold <= 1 or (tile_rows is not None and tile_rows < 1):
         raise ValueError("threshold must be from -1 to 1 and tile_rows at least 1")
     rows = prepared(embeddings).select("vec_id", F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -127,7 +131,7 @@ def _step_on_first_axis(axes: np.ndarray) -> Column:
     return F.arrow_udf(steps, "long")("vector")
 
 
-def _in_tile_pairs(nodes: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
+def _in_tile_pairs(nodes: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int | None) -> DataFrame:
     """Each vector once for every tile that may hold a neighbour of it, with its own ``tile`` and that pair of tiles.
 
     Vectors are ranked by a histogram of their first coordinate. Within a step the rank goes by hash, so even vectors
@@ -136,7 +140,9 @@ def _in_tile_pairs(nodes: DataFrame, axes: np.ndarray, threshold: float, tile_ro
     stepped = nodes.withColumn("step", _step_on_first_axis(axes))
     steps, counts = np.array(sorted(stepped.groupBy("step").count().collect()), np.int64).reshape(-1, 2).T
     before = np.append(0, np.cumsum(counts))
-    reach = math.ceil(math.sqrt(2 - 2 * threshold + SLACK) * AXIS_STEPS) + 1
+    fewest_tiles = math.ceil(math.sqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism))
+    tile_rows = tile_rows or min(TILE_VALUES // len(axes), before[-1] // fewest_tiles) + 1
+    reach = math.ceil(math.sqrt(2 - 2 * threshold) * AXIS_STEPS) + 1
     first_tiles = before[np.searchsorted(steps, steps - reach)] // tile_rows
     last_tiles = (before[np.searchsorted(steps, steps + reach, "right")] - 1) // tile_rows
     histogram = small_table(
@@ -163,7 +169,8 @@ def _bound_terms(turned: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     former = np.zeros((len(turned), 0))
     for start, stop in pairwise(sorted({0, *(math.ceil(share * width) for share in CHECKS)})):
         suffix = np.linalg.norm(turned[:, stop:], axis=1, keepdims=True)
-        terms.append(tuple(np.hstack([turned[:, start:stop], suffix, sign * former]) for sign in (1, -1)))
+        added = (turned[:, start:stop], suffix)
+        terms.append(tuple(np.hstack([*added, sign * former], dtype=np.float32) for sign in (1, -1)))
         former = suffix
     return terms
 
@@ -176,7 +183,7 @@ def _survivors(
     for left_terms, right_terms in terms:
         change = left_terms[left] @ right_terms[right].T
         bound = change if bound is None else np.add(bound, change, out=change)
-        hopeful = bound >= threshold - SLACK
+        hopeful = bound >= threshold
         rows, columns = hopeful.any(axis=1), hopeful.any(axis=0)
         # Copying the bounds pays only when that spares much of the block.
         if rows.mean() * columns.mean() < 0.5:
@@ -197,7 +204,7 @@ def _compare_tiles(tiles: pa.Table, low: int, high: int, axes: np.ndarray, thres
     for left, right in product(*blocks):
         if low == high and left[0] > right[0]:
             continue
-        left, right = _survivors(terms, left, right, threshold)
+        left, right = _survivors(terms, left, right, threshold - SLACK * vectors.shape[1])
         if not len(left):
             continue
         near = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold

@@ -76,7 +76,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(source), with_clashing_columns(documents(spark, stay)))
 
 
-@pytest.mark.parametrize("tile_rows", [8192, 90])
+@pytest.mark.parametrize("tile_rows", [None, 90, 1_000])
 def test_embedding_groups_match_brute_force(spark, tile_rows):
     chance = np.random.default_rng(6)
     centres = chance.normal(size=(150, 24)) * np.geomspace(4, 0.5, 24)
