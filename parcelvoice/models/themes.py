@@ -22,6 +22,8 @@ from parcelvoice.sources.tables import open_core
 
 # Clauses end at punctuation, a line break or a free-standing dash.
 CLAUSE_END = r"[.,;:!?\r\n]| - "
+# Shorter words are mostly articles and the like, so they lead a clause only where they are far more telling.
+FULL_WORD_LETTERS = 4
 # An example shows this many words on each side of its keyword.
 CONTEXT_WORDS = 4
 
@@ -78,6 +80,14 @@ def _points_made(complaints: DataFrame, keywords: DataFrame) -> DataFrame:
     )
 
 
+def _phrases(pairs: DataFrame) -> DataFrame:
+    """For each ``keyword`` in the telling ``pairs``, its best ``phrase``. An article adds little, so length counts."""
+    halves = pairs.withColumn("keyword", F.explode(F.split("word", " ")))
+    added_letters = F.length("word") - F.length("keyword") - 1
+    best = F.max(F.struct(F.col("salience") * F.least(added_letters, F.lit(FULL_WORD_LETTERS)), "word"))
+    return halves.groupBy("keyword").agg(best["word"].alias("phrase"))
+
+
 def _commonest_wordings(wordings: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("keyword").orderBy(F.desc("reviews"), "wording"))
     return (
@@ -99,8 +109,8 @@ def complaint_themes(
     is_telling = (F.col("complaints") >= enough) & (F.col("lift") >= min_lift)
     terms = stash(_term_lifts(messages, complaint_count, content_count).where(is_telling), "telling-terms")
     keywords, pairs = terms.where("word NOT LIKE '% %'"), terms.where("word LIKE '% %'")
-    phrases = pairs.withColumn("keyword", F.explode(F.split("word", " "))).groupBy("keyword")
-    phrases = phrases.agg(F.max(F.struct("salience", F.length("word"), "word"))["word"].alias("phrase"))
+    fullness = F.least(F.length("word") / FULL_WORD_LETTERS, F.lit(1))
+    keywords = keywords.withColumn("salience", F.col("salience") * fullness**3)
 
     wordings = stash(
         _points_made(messages.where("is_complaint"), keywords)
@@ -114,7 +124,8 @@ def complaint_themes(
     )
     totals = (F.sum(name).alias(name) for name in ("reviews", "main_reviews", "score_sum"))
     themes = wordings.groupBy("keyword", "lift").agg(*totals).where(F.col("main_reviews") >= enough)
-    return themes.join(_commonest_wordings(wordings, examples), "keyword").join(phrases, "keyword", "left").select(
+    described = themes.join(_commonest_wordings(wordings, examples), "keyword").join(_phrases(pairs), "keyword", "left")
+    return described.select(
         "keyword",
         F.coalesce("phrase", "keyword").alias("phrase"),
         F.col("reviews").alias("review_count"),
