@@ -6,8 +6,6 @@ Nothing that happens to a scored order after its purchase reaches a feature.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from parcelvoice.catalog import job
 from parcelvoice.functions.dates import day_gap, utc
 from parcelvoice.functions.measures import clamp
 from parcelvoice.models.regression import least_squares, logistic, probability
+from parcelvoice.models.track_records import with_track_record
 from parcelvoice.operators import facts
 from parcelvoice.operators.core import Layer
 from parcelvoice.operators.facts import IS_COMPLETED
@@ -32,25 +31,10 @@ DELAY_RECORDS = {
 }
 FEATURES = ("log_promised_days", "distance_1000_km", "distance_unknown", "seller_lag", *DELAY_RECORDS)
 
-# A track record counts as if it also had this many average orders.
-PRIOR_ORDERS = 20
 # Days are capped in track records, so that one lost parcel does not mark a whole city.
 MOST_DAYS = 30
 
 
-def _with_track_record(
-    rows: DataFrame, name: str, history: DataFrame, key: Sequence[str], measure: str, mean: float
-) -> DataFrame:
-    """Add ``name``: how far the key's other training orders in ``history`` were above the ``mean`` of ``measure``.
-
-    Leaving the order's own outcome out gives training rows the same view as scored ones.
-    """
-    record = history.groupBy(*key).agg(F.sum(measure).alias("_sum"), F.count(measure).alias("_orders"))
-    others = F.col("_orders") - F.isnotnull(measure).cast("int")
-    excess = F.zeroifnull("_sum") - F.zeroifnull(measure) - others * mean
-    return lookup(rows, record, key).withColumn(name, excess / (others + PRIOR_ORDERS)).drop("_sum", "_orders")
-
-
 def _orders_as_known(orders: DataFrame, train_until: str) -> DataFrame:
     """The training and the scored orders. Outcomes are filled in only where ``is_training``."""
     bought_before = F.col("purchased_at") < utc(train_until)
@@ -81,7 +65,7 @@ def _slowest_parcels(orders: DataFrame, core: Layer, mean_handling: float) -> Da
     """Per order with items, its slowest seller and longest route: it is delivered when its last parcel is."""
     sold = lookup(core["order_items"], orders, "order_id", "inner", colocate=True)
     parcels = stash(sold.select("order_id", "seller_id", "customer_zip", "handling").distinct(), "forecast-parcels")
-    parcels = _with_track_record(parcels, "seller_lag", parcels, ["seller_id"], "handling", mean_handling)
+    parcels = with_track_record(parcels, "seller_lag", parcels, ["seller_id"], "handling", mean_handling)
     return (
         facts.with_route(parcels, core)
         .groupBy("order_id")
@@ -95,7 +79,7 @@ def delivery_features(core: Layer, train_until: str = TRAIN_UNTIL) -> DataFrame:
     mean_delay, mean_handling = (mean or 0.0 for mean in orders.select(F.avg("delay"), F.avg("handling")).first())
     rows = orders.join(_slowest_parcels(orders, core, mean_handling), "order_id", "left")
     for name, key in DELAY_RECORDS.items():
-        rows = _with_track_record(rows, name, orders, key, "delay", mean_delay)
+        rows = with_track_record(rows, name, orders, key, "delay", mean_delay)
     rows = rows.withColumn("distance_unknown", F.isnull("distance_1000_km").cast("int")).fillna(0, list(FEATURES))
     return stash(rows.select("order_id", "is_training", "is_late", "log_days", *FEATURES), "forecast-features")
 

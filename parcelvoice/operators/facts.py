@@ -117,13 +117,18 @@ def with_route(rows: DataFrame, core: Layer) -> DataFrame:
     return rows.withColumn("distance_km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
 
-def sold_items(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
-    """Each distinct core item of one of ``orders``, with whether it was ``shipped_late`` and the ``carried`` facts.
+def distinct_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distinct core item of one of ``orders``, with all columns of its order.
 
     Repeats go after the join, so that the join, this step and any grouping by order share one shuffle of the items.
     """
-    joined = lookup(items, orders.select("order_id", "handed_at", *carried), "order_id", "inner", colocate=True)
-    return joined.distinct().withColumn("shipped_late", late_flag("handed_at", "shipping_limit_date"))
+    return lookup(items, orders, "order_id", "inner", colocate=True).distinct()
+
+
+def sold_items(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
+    """The ``distinct_items``, with whether they were ``shipped_late`` and the ``carried`` facts of their order."""
+    sold = distinct_items(items, orders.select("order_id", "handed_at", *carried))
+    return sold.withColumn("shipped_late", late_flag("handed_at", "shipping_limit_date"))
 
 
 def item_facts(core: Layer) -> DataFrame:

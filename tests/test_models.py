@@ -1,12 +1,15 @@
 """Exactly defined models against NumPy, and learned ones on held-out rows."""
 
+from datetime import date
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from parcelvoice.functions.dates import utc
-from parcelvoice.models import delivery, language
+from parcelvoice.models import delivery, demand, language, satisfaction
 from parcelvoice.models.placement import place_sites, warehouse_placement
 from parcelvoice.models.ratings import SCORE_TERMS, score_drivers, seller_product_effects
 from parcelvoice.models.regression import least_squares
@@ -126,6 +129,69 @@ def test_every_later_order_gets_a_forecast_that_ignores_its_outcome(spark, untid
     assert_same_rows(forecasts(core.replacing(orders=blinded)).to_numpy(), made.to_numpy(), tolerance=0)
 
 
+def test_low_score_risks_rank_and_match_later_reviews(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    risks = satisfaction.predict_low_score(spark, larger).toPandas()
+    rated = risks.merge(facts(larger, "order_facts")).dropna(subset="review_score")
+    assert area_under_curve(rated.low_score_risk, rated.review_score <= 2) >= 0.68
+    assert rated.low_score_risk.mean() == pytest.approx((rated.review_score <= 2).mean(), abs=0.03)
+
+
+def test_every_later_delivery_gets_a_risk_that_ignores_its_own_and_later_reviews(spark, untidy_dir):
+    core, orders = open_core(spark, untidy_dir), facts(untidy_dir, "order_facts").dropna(subset="is_late")
+    made = satisfaction.predict_low_score(spark, untidy_dir).toPandas()
+    assert sorted(made.order_id) == sorted(orders[orders.delivered_at >= CUTOFF].order_id)
+    assert made.low_score_risk.between(0, 1).all()
+
+    is_old = F.col("review_answer_timestamp") < utc(delivery.TRAIN_UNTIL)
+    known = core["order_reviews"].where(is_old & ~F.col("order_id").isin(list(made.order_id)))
+    blinded = satisfaction.satisfaction_features(core.replacing(order_reviews=known))
+    assert_same_rows(satisfaction.low_score_risks(blinded), made.to_numpy(), tolerance=0)
+
+
+def weekly_demand(data_dir: str) -> pd.DataFrame:
+    sales = facts(data_dir, "item_facts").merge(facts(data_dir, "order_facts"))
+    sales["week_start"] = sales.purchased_at.dt.to_period("W").dt.start_time.dt.date
+    return sales.groupby(["customer_state", "week_start"], as_index=False).agg(sold=("price", "size"))
+
+
+def test_demand_forecasts_beat_the_mean_of_the_last_year(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    weeks = demand.forecast_state_demand(spark, larger).toPandas().merge(weekly_demand(larger), how="left").fillna(0)
+    error, base_error = ((guess - weeks.sold).abs().sum() for guess in (weeks.expected_items, weeks.baseline_items))
+    assert error <= 0.85 * base_error
+    assert weeks.expected_items.sum() == pytest.approx(weeks.sold.sum(), rel=0.1)
+
+
+def test_every_state_with_history_gets_a_baseline_and_a_forecast_for_every_week(spark, data_dir):
+    history = weekly_demand(data_dir)
+    history = history[history.week_start < date(2023, 7, 3)]
+    expected = [
+        (state, week.date(), weeks.sold[weeks.week_start >= date(2022, 7, 4)].sum() / 52)
+        for state, weeks in history.groupby("customer_state")
+        for week in pd.date_range("2023-07-03", "2023-12-25", freq="7D")
+    ]
+    made = demand.forecast_state_demand(spark, data_dir).toPandas()
+    assert_same_rows(made.drop(columns="expected_items").to_numpy(), expected)
+    assert made.expected_items.between(0, np.inf, "left").all()
+
+
+def test_demand_forecasts_ignore_later_sales_and_keep_dormant_regions(spark):
+    days = [("dormant", "1999-01-01"), ("busy", "2023-07-02 23:59:59"), ("busy", "2023-07-03"), ("new", "2023-08-01")]
+    sales = small_table(spark, days, "state string, day string")
+    sales = sales.withColumn("purchased_at", F.to_timestamp_ntz("day"))
+    expected = [("busy", date(2023, 7, 3), 1 / 52, 1.0), ("dormant", date(2023, 7, 3), 0.0, 0.0)]
+    assert_same_rows(demand.forecast_demand(sales, "state", "2023-07-05", horizon=1), expected)
+
+
+def test_growth_and_a_yearly_rush_are_carried_forward():
+    weeks = np.arange(156)
+    totals = (500 + 4 * weeks) * np.where(weeks % 52 == 46, 2.5, 1)
+    assert demand.project(totals[:130], 26) == pytest.approx(totals[130:])
+    assert demand.project(np.zeros(130), 2).tolist() == [0, 0]
+    assert demand.project(np.linspace(500, 10, 130), 26).min() == 0
+
+
 def test_learned_sentiment_beats_the_keywords_on_later_reviews(spark, sample_dir):
     scored = language.learned_review_sentiment(spark, sample_dir).toPandas().query("review_score in (1, 2, 4, 5)")
     learned = area_under_curve(scored.p_negative, scored.review_score <= 2)
