@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from parcelvoice import catalog
+from parcelvoice.plans.intake import ingest_to_staging, last_run_failed
 from parcelvoice.plans.refresh import NothingToLoad
 from parcelvoice.session import get_session
 from parcelvoice.sources.metastore import publish
@@ -66,6 +67,8 @@ def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
         print(error, file=sys.stderr)
         return 1
     _deliver(result, args.output)
+    if job is ingest_to_staging:
+        return int(last_run_failed(result))
     reports_on_writes = "warehouse_dir" in parameters and "status" in result.columns
     return int(reports_on_writes and not result.where("status = 'failed'").isEmpty())
 

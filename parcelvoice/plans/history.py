@@ -43,6 +43,12 @@ def replayed_table(warehouse: Warehouse, table: Table, folder_groups: int = 1) -
     return warehouse.keyed(STAGING, table.name, schema, ["folder"], F.pmod(F.xxhash64("folder"), folder_groups))
 
 
+def folder_group_count(warehouse: Warehouse, folders: int) -> int:
+    """The groups for so many folders, and no fewer than are stored. Raises ``OtherLayout`` for a refresh's staging."""
+    stored_groups = max(len(replayed_table(warehouse, table).partitions()) for table in TABLES)
+    return min(max(folders // FOLDERS_PER_GROUP, stored_groups, 1), MOST_GROUPS)
+
+
 def replay(warehouse: Warehouse, drop_files: DataFrame) -> DataFrame:
     """Leave staging as loading every batch in turn would, and report each folder's tables.
 
@@ -50,7 +56,6 @@ def replay(warehouse: Warehouse, drop_files: DataFrame) -> DataFrame:
     That one is loaded directly. Folders that are not in ``drop_files`` keep their rows. Staging that a refresh
     wrote does not know the folder of a row, and is refused with ``OtherLayout`` before anything changes.
     """
-    stored_groups = max(len(replayed_table(warehouse, table).partitions()) for table in TABLES)
     sources = stash(
         loadable_batches(drop_files)
         .withColumn("table_name", F.explode(F.lit([table.name for table in TABLES])))
@@ -61,7 +66,7 @@ def replay(warehouse: Warehouse, drop_files: DataFrame) -> DataFrame:
         ),
         "replay-sources",
     )
-    folder_groups = min(max(sources.count() // len(TABLES) // FOLDERS_PER_GROUP, stored_groups, 1), MOST_GROUPS)
+    folder_groups = folder_group_count(warehouse, sources.count() // len(TABLES))
     present = sources.where("file_path IS NOT NULL")
     wanted = present.groupBy("file_path").agg(F.collect_list("table_name").alias("table_names"))
     unpacked = drops.named(_records(drop_files, wanted)).withColumnRenamed("file_name", "source_file")

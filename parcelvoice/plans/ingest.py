@@ -16,7 +16,7 @@ from parcelvoice.sources.warehouse import AUDIT, LAKE, Warehouse
 log = logging.getLogger(__name__)
 
 
-def _choose_latest(drop_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def choose_latest(drop_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each folder's choice of batch, and the uploads that were chosen.
 
     The choice is stored first. Spark then knows its size, and if that is small need not shuffle older archives.
@@ -31,7 +31,7 @@ def land_snapshot(warehouse: Warehouse, drop_files: DataFrame) -> int:
     The verdicts, with every refused folder and missing file, go to ``audit/batch_checks``, and the list of unpacked
     files to ``audit/snapshot_files``. Returns the number of batches unpacked.
     """
-    _, latest = _choose_latest(drop_files)
+    _, latest = choose_latest(drop_files)
     checks = warehouse.replace(AUDIT, "batch_checks", drops.batches(archives.check_batches(latest)))
     loadable = drops.batches(drop_files).join(checks.where("loadable"), "file_path", "semi")
     warehouse.replace(AUDIT, "snapshot_files", lake.extract_archives(loadable, warehouse.path(LAKE), verified=True))
@@ -57,9 +57,9 @@ def fetch_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str
     Any archive job that is then given the warehouse as its data folder works on these copies.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    choices, latest = _choose_latest(drops.open_drops(spark, data_dir))
+    choices, latest = choose_latest(drops.open_drops(spark, data_dir))
     copies = lake.fetch_archives(latest, warehouse.path(LAKE))
-    report = choices.join(copies, "folder", "left").fillna({"status": "no_batch"})
+    report = choices.join(copies.drop("file_name"), "folder", "left").fillna({"status": "no_batch"})
     return warehouse.replace(AUDIT, drops.FETCHED, report).drop("path")
 
 
@@ -67,7 +67,7 @@ def fetch_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str
 def extract_latest_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Unpack each drop folder's newest batch into the lake, and list the files written and the archives refused."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    _, latest = _choose_latest(drops.open_drops(spark, data_dir))
+    _, latest = choose_latest(drops.open_drops(spark, data_dir))
     unpacked = lake.extract_archives(latest, warehouse.path(LAKE))
     return warehouse.replace(AUDIT, "extracted_files", unpacked).drop("path")
 

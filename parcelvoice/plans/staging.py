@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,27 @@ def _task_count(spark: SparkSession, file_count: int, total_bytes: int) -> int:
     return max(math.ceil(work / per_task), 1)
 
 
+def export_sizes(exports: DataFrame) -> dict[str, tuple[int, int, int]]:
+    """For each table that has files in ``exports``: their number, their total size and the size of the largest."""
+    known = exports.where(F.col("table_name").isin([table.name for table in TABLES]))
+    measures = F.struct(F.count("*"), F.sum("size_bytes"), F.max("size_bytes"))
+    return dict(known.groupBy("table_name").agg(measures).collect())
+
+
+def read_sized(
+    exports: DataFrame,
+    table: Table,
+    sizes: Mapping[str, tuple[int, int, int]],
+    split_bytes: int = SPLIT_BYTES,
+    labels: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of one table's exports, read by as many tasks as their ``export_sizes`` call for."""
+    file_count, total_bytes, largest_file = sizes.get(table.name, (0, 0, 0))
+    split = split_bytes if largest_file > split_bytes else None
+    tasks = _task_count(exports.sparkSession, file_count, total_bytes)
+    return read_exports(exports.where(F.col("table_name") == table.name), table, split, tasks, labels)
+
+
 def _counted(stored: Mapping[str, DataFrame]) -> dict[str, int]:
     counts = dict(zip(stored, row_counts(*stored.values())))
     for name, count in counts.items():
@@ -54,15 +75,10 @@ def load_exports(
     An unreadable file fails the load and leaves all old tables as they are: where there are any, the exports are parsed
     once before the first is replaced, unless they are ``checked`` already.
     """
-    known = exports.where(F.col("table_name").isin([table.name for table in TABLES]))
-    measures = F.struct(F.count("*"), F.sum("size_bytes"), F.max("size_bytes"))
-    sizes = dict(known.groupBy("table_name").agg(measures).collect())
+    sizes = export_sizes(exports)
 
     def read(table: Table) -> DataFrame:
-        file_count, total_bytes, largest_file = sizes.get(table.name, (0, 0, 0))
-        split = split_bytes if largest_file > split_bytes else None
-        tasks = _task_count(warehouse.spark, file_count, total_bytes)
-        return read_exports(exports.where(F.col("table_name") == table.name), table, split, tasks)
+        return read_sized(exports, table, sizes, split_bytes)
 
     def load(table: Table) -> DataFrame:
         return warehouse.replace(STAGING, table.name, read(table).distinct() if table in distinct else read(table))

@@ -10,11 +10,13 @@ from zipfile import ZipFile, ZipInfo
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from parcelvoice.schema import TABLES, TABLES_BY_NAME, Table
 from parcelvoice.session import spread
 from parcelvoice.sources.csv_format import BadCsv, read_file
-from parcelvoice.sources.tasks import BUFFER_BYTES, StorageError, StoredFile, flat_map, flat_map_batches
+from parcelvoice.sources.tasks import BUFFER_BYTES, StorageError, StoredFile, flat_map, flat_map_batches, labelled
 
 OK = "ok"
 EXPORTS_TYPE = "array<struct<table_name: string, status: string, row_count: long, absent_columns: int>>"
@@ -38,7 +40,11 @@ class Inspection(NamedTuple):
 
 
 def for_each_upload(
-    batches: DataFrame, columns: Sequence[str], function: Callable[..., Iterable], schema: str, apply=flat_map
+    batches: DataFrame,
+    columns: Sequence[str],
+    function: Callable[..., Iterable],
+    schema: StructType | str,
+    apply=flat_map,
 ) -> DataFrame:
     """What ``function`` yields for each batch's open file and its values of ``columns``.
 
@@ -72,7 +78,7 @@ def open_archive(upload: BinaryIO, tables: Sequence[Table] = ()) -> Inspection:
         for member in archive.infolist():
             with archive.open(member) as stream:
                 if member.filename in expected:
-                    exports[member.filename] = _check_export(stream, expected[member.filename])
+                    exports[member.filename] = check_export(stream, expected[member.filename])
                 # The checksum is compared when a member is read to its end.
                 while stream.read(BUFFER_BYTES):
                     pass
@@ -90,7 +96,7 @@ def file_members(archive: ZipFile) -> list[ZipInfo]:
     return [member for member in archive.infolist() if not member.filename.endswith("/")]
 
 
-def _check_export(stream: BinaryIO, table: Table) -> Export:
+def check_export(stream: BinaryIO, table: Table) -> Export:
     try:
         header, batches = read_file(stream, table.columns)
         return Export(table.name, OK, sum(map(len, batches)), len(table.columns) - len(header))
@@ -140,17 +146,23 @@ def loadable_exports(checked: DataFrame) -> DataFrame:
     return checked.where("loadable").selectExpr("file_path", f"{present} AS table_names")
 
 
-def read_table(batches: DataFrame, table: Table) -> DataFrame:
-    """``file_path`` and the all-text rows of one table, from every sound archive whose export of it is good."""
+def read_table(
+    batches: DataFrame, table: Table, labels: Sequence[str] = ("file_path",), loadable_only: bool = False
+) -> DataFrame:
+    """The batch's ``labels`` and the all-text rows of one table, from every sound archive whose export of it is good.
+
+    With ``loadable_only``, no other export of the archive may be bad either.
+    """
+    schema = StructType([*batches.select(*labels).schema, *table.staging_schema]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-    def read(upload: BinaryIO, file_path: str) -> Iterator[pa.RecordBatch]:
-        _, archive, exports = open_archive(upload, [table])
-        if archive and exports[0].status == OK:
-            for rows in _export_batches(archive, table):
-                yield rows.add_column(0, "file_path", pa.repeat(file_path, len(rows)))
+    def read(upload: BinaryIO, *values) -> Iterator[pa.RecordBatch]:
+        _, archive, exports = open_archive(upload, TABLES if loadable_only else [table])
+        verdicts = {export.table_name: export.status for export in exports}
+        if verdicts.get(table.name) == OK and "bad" not in verdicts.values():
+            yield from labelled(_export_batches(archive, table), values, arrow_schema)
 
-    schema = ", ".join(f"{name} string" for name in ("file_path", *table.columns))
-    return for_each_upload(batches, ["file_path"], read, schema, flat_map_batches)
+    return for_each_upload(batches, labels, read, schema, flat_map_batches)
 
 
 def read_records(checked_batches: DataFrame) -> DataFrame:

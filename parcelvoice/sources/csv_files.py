@@ -8,18 +8,19 @@ the file gives the parser's real state at every block, and with it the block's f
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from parcelvoice.schema import Table
 from parcelvoice.session import spread
 from parcelvoice.sources import csv_format
 from parcelvoice.sources.csv_format import BadCsv
-from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map, flat_map_batches
+from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map, flat_map_batches, labelled
 
 SPLIT_BYTES = 32 << 20
 
@@ -73,17 +74,29 @@ def _read_range(columns: tuple[str, ...], path: str, size: int, start: int, stop
 
 
 def read_exports(
-    exports: DataFrame, table: Table, split_bytes: int | None = SPLIT_BYTES, tasks: int | None = None
+    exports: DataFrame,
+    table: Table,
+    split_bytes: int | None = SPLIT_BYTES,
+    tasks: int | None = None,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """The all-text rows of the files listed in ``exports`` (qualified ``path``, ``size_bytes``).
 
     A bad file fails the job. With ``split_bytes`` None, each file is read by one task. The parts are dealt out to
-    ``tasks`` tasks, by default one per core.
+    ``tasks`` tasks, by default one per core. Each row starts with its file's values of the columns ``labels``.
     """
-    exports = exports.select("path", "size_bytes")
+    schema = StructType([*exports.select(*labels).schema, *table.staging_schema]).toNullable()
+    arrow_schema, columns = to_arrow_schema(schema), table.columns
+
+    def read(path: str, size: int, start: int, stop: int, *values) -> Iterator[pa.RecordBatch]:
+        return labelled(_read_range(columns, path, size, start, stop), values, arrow_schema)
+
     if split_bytes is None:
         ranges = exports.selectExpr("*", "0L AS start", "size_bytes AS stop")
     else:
         ranges = record_ranges(exports, split_bytes)
+        if labels:
+            ranges = ranges.join(exports.select("path", *labels), "path")
+    ranges = ranges.select("path", "size_bytes", "start", "stop", *labels)
     dealt = ranges.repartition(tasks or exports.sparkSession.sparkContext.defaultParallelism)
-    return flat_map_batches(dealt, partial(_read_range, table.columns), table.staging_schema)
+    return flat_map_batches(dealt, read, schema)

@@ -1,6 +1,7 @@
 """Drop folders: each storefront uploads full snapshots of its trade, one ZIP archive per batch.
 
-An upload is a row with a ``file_path`` and either its ``content`` or the ``location`` where a task can open it.
+An upload is a row with a ``file_path``, the UTC time it was ``modified_at``, and either its ``content`` or the
+``location`` where a task can open it.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from parcelvoice.sources import files
 from parcelvoice.sources.listing import list_files
 from parcelvoice.sources.warehouse import AUDIT, Warehouse
 
-DROP_FILES_SCHEMA = "file_path string, content binary"
-STORED_UPLOADS_SCHEMA = "file_path string, location string"
+DROP_FILES_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
+STORED_UPLOADS_SCHEMA = "file_path string, modified_at timestamp_ntz, location string"
 # The audit table that lists the copies in the lake.
 FETCHED = "fetched_archives"
 
@@ -35,10 +36,22 @@ def open_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_drop_table(spark, data_dir):
         return spark.read.schema(DROP_FILES_SCHEMA).parquet(drop_files_path(data_dir))
     if warehouse.has(AUDIT, FETCHED):
-        # An empty batch has no copy, and an upload without a location counts as empty.
-        fetched = warehouse.read(AUDIT, FETCHED).where("file_name IS NOT NULL")
-        return fetched.selectExpr("concat_ws('/', nullif(folder, ''), file_name) AS file_path", "path AS location")
-    return list_files(spark, data_dir).select("file_path", "location")
+        return fetched_uploads(warehouse.read(AUDIT, FETCHED)).drop("folder", "file_name")
+    return list_files(spark, data_dir).select("file_path", "modified_at", "location")
+
+
+def fetched_uploads(copies: DataFrame) -> DataFrame:
+    """Copies in the lake as batches, whose time of upload is not known.
+
+    An empty batch has no copy, and an upload without a location counts as empty.
+    """
+    return copies.where("file_name IS NOT NULL").selectExpr(
+        "concat_ws('/', nullif(folder, ''), file_name) AS file_path",
+        "CAST(null AS timestamp_ntz) AS modified_at",
+        "path AS location",
+        "folder",
+        "file_name",
+    )
 
 
 def named(drop_files: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +37,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder with a random name in ``parent``, and remove that folder, and nothing else, afterwards."""
+    path = join(parent, f"{label}-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

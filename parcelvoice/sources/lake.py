@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from parcelvoice.schema import TABLES_BY_NAME
 from parcelvoice.sources import files
-from parcelvoice.sources.archives import OK, Inspection, file_members, for_each_upload, open_archive, size_of
+from parcelvoice.sources.archives import (
+    OK,
+    Inspection,
+    check_export,
+    file_members,
+    for_each_upload,
+    open_archive,
+    size_of,
+)
 from parcelvoice.sources.listing import list_files
 from parcelvoice.sources.tasks import file_system, write_file
 
@@ -70,11 +78,11 @@ def fetch_archives(batches: DataFrame, lake: str) -> DataFrame:
         if size_of(upload):
             stored_name = file_name if len(file_name.encode()) <= LONGEST_NAME else _flat_name("batch", file_name)
             path = files.join(folder_place(lake, folder), stored_name)
-            yield folder, write_file(path, upload), "fetched", path
+            yield folder, file_name, write_file(path, upload), "fetched", path
         else:
-            yield folder, 0, "empty", None
+            yield folder, file_name, 0, "empty", None
 
-    schema = "folder string, size_bytes long, status string, path string"
+    schema = "folder string, file_name string, size_bytes long, status string, path string"
     return for_each_upload(batches, ["folder", "file_name"], fetch, schema)
 
 
@@ -100,6 +108,16 @@ def extract_archives(batches: DataFrame, lake: str, verified: bool = False) -> D
     return for_each_upload(batches, ["folder", "file_name"], extract, schema)
 
 
+def check_exports(exports: DataFrame) -> DataFrame:
+    """For the ``path`` of each export of a ``table_name``: its ``size_bytes``, and whether it ``is_sound``."""
+
+    def check(export: BinaryIO, path: str, table_name: str) -> Iterator[tuple]:
+        yield path, size_of(export), check_export(export, TABLES_BY_NAME[table_name]).status == OK
+
+    stored = exports.selectExpr("path AS file_path", "path AS location", "table_name")
+    return for_each_upload(stored, ["file_path", "table_name"], check, "path string, size_bytes long, is_sound boolean")
+
+
 def list_exports(spark: SparkSession, lake: str) -> DataFrame:
     """``table_name``, ``path`` and ``size_bytes`` of the CSV exports in the lake.
 

@@ -22,14 +22,14 @@ FOLDERS_PER_WALK = 32
 
 
 def list_files(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_PER_WALK) -> DataFrame:
-    """Every file below ``root``: its ``file_path`` within it, its qualified ``location`` and its ``size_bytes``.
+    """Every file below ``root``: its ``file_path`` there, ``size_bytes``, ``modified_at`` and qualified ``location``.
 
     A task walks down from a folder until it has listed ``folders_per_walk``. Those that it has found but not entered by
     then are dealt out for another round, so a small tree takes one job and a large one uses the whole cluster.
     """
     root = files.qualified(prepare(spark), root)
 
-    def walk(start: str) -> Iterator[tuple[str, int | None]]:
+    def walk(start: str) -> Iterator[tuple]:
         store, top = file_system(root)
         waiting = deque([start])
         for _ in range(folders_per_walk):
@@ -40,13 +40,13 @@ def list_files(spark: SparkSession, root: str, folders_per_walk: int = FOLDERS_P
                 if entry.type == fs.FileType.Directory:
                     waiting.append(f"{folder}{entry.base_name}/")
                 elif entry.is_file:
-                    yield folder + entry.base_name, entry.size
-        yield from ((folder, None) for folder in waiting)
+                    yield folder + entry.base_name, entry.size, entry.mtime_ns and entry.mtime_ns // 1000
+        yield from ((folder, None, None) for folder in waiting)
 
     rounds, folders = [], small_table(spark, [[""]], "file_path string")
     while folders is not None:
         seen = Observation()
-        found = flat_map(folders, walk, "file_path string, size_bytes long")
+        found = flat_map(folders, walk, "file_path string, size_bytes long, modified_at timestamp_ntz")
         found = stash(found.observe(seen, F.count_if(F.isnull("size_bytes")).alias("folders")), "listing")
         rounds.append(found.where("size_bytes IS NOT NULL"))
         folders = spread(found.where("size_bytes IS NULL").select("file_path")) if seen.get["folders"] else None

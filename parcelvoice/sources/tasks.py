@@ -7,7 +7,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
@@ -46,6 +46,13 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return rows.mapInArrow(run, struct)
 
 
+def labelled(batches: Iterable[pa.RecordBatch], labels: Sequence, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The batches with a constant column for each of ``labels`` in front, so that they have ``schema``."""
+    constants = [pa.scalar(label, field.type) for label, field in zip(labels, schema)]
+    for rows in batches:
+        yield pa.record_batch([*(pa.repeat(value, len(rows)) for value in constants), *rows.columns], schema=schema)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Small batches put together, since each one costs a round of calls in the JVM."""
     held, rows = [], 0

@@ -81,13 +81,18 @@ class Warehouse:
         _overwriting(rows).parquet(self.path(layer, name))
         return self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
 
-    def append_batch(self, layer: str, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append_batch(
+        self, layer: str, name: str, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add a micro-batch to a table. Each has its own partition, so a replayed one replaces its first try."""
-        return self.replace(layer, f"{name}/batch_id={batch_id}", rows)
-
-    def read_live(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
-        """A table that a stream writes; empty before its first micro-batch."""
-        return _read_or_empty(self.spark, self.path(layer, name), schema).drop("batch_id")
+        return self.replace(layer, f"{name}/batch_id={batch_id}", rows, sort_by)
+
+    def read_live(self, layer: str, name: str, schema: StructType | str, before_batch: int | None = None) -> DataFrame:
+        """A table that a stream writes, whole or as it was ``before_batch``; empty before its first micro-batch."""
+        rows = _read_or_empty(self.spark, self.path(layer, name), schema)
+        if before_batch is not None and "batch_id" in rows.columns:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        return rows.drop("batch_id")
 
     def keyed(
         self, layer: str, name: str, schema: StructType | str, key: Sequence[str], partition: Column

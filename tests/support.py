@@ -9,6 +9,7 @@ import warnings
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import cycle, islice
 from pathlib import Path
 
 import duckdb
@@ -54,9 +55,10 @@ def write_raw(folder: Path, **records: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def write_drops(folder: Path, files: Mapping[str, bytes]) -> str:
-    """Add files to the folder's table of uploads."""
+def write_drops(folder: Path, files: Mapping[str, bytes], times: Iterable[str] = ("2023-12-20", "2023-12-28")) -> str:
+    """Add files to the folder's table of uploads. They take the ``times`` of upload in turn."""
     columns = {"file_path": pa.array(list(files), pa.string()), "content": pa.array(list(files.values()), pa.binary())}
+    columns["modified_at"] = pa.array(islice(cycle(times), len(files)), pa.string()).cast(pa.timestamp("us"))
     _add_file(folder / "drop_files.parquet", pa.table(columns))
     return str(folder)
 

@@ -1,8 +1,10 @@
 """What fetching and unpacking leave on disk."""
 
 import io
+import os
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from zipfile import ZipFile
@@ -95,8 +97,11 @@ def test_real_folders_give_the_verdicts_and_rows_of_the_table(spark, tmp_path):
 
 def test_folders_are_walked_over_several_rounds(spark, tmp_path):
     uploads = {f"_{a}/.{b}/{c} %20*": b"x" * c for a in range(4) for b in range(3) for c in range(2)} | {"top": b""}
-    listed = list_files(spark, write_folders(tmp_path / "root", uploads), folders_per_walk=2)
-    assert_same_rows(listed, [(name, len(data), f"file:{tmp_path}/root/{name}") for name, data in uploads.items()])
+    root = write_folders(tmp_path / "root", uploads)
+    for name in uploads:
+        os.utime(f"{root}/{name}", (0, 86_400))
+    expected = [(name, len(data), datetime(1970, 1, 2), f"file:{root}/{name}") for name, data in uploads.items()]
+    assert_same_rows(list_files(spark, root, folders_per_walk=2), expected)
 
 
 def test_long_names_and_clashes_with_earlier_batches_are_unpacked(spark, warehouse, tmp_path):
