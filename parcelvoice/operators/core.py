@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from typing import Literal
 
@@ -71,11 +71,14 @@ def _offences(table: Table) -> Column:
     return F.array_compact(F.array(*map(offence, table.typed_fields))).cast(OFFENCES_TYPE)
 
 
-def to_core(staged: DataFrame, table: Table, on_error: Literal["reject", "null", "raise"] = "reject") -> DataFrame:
+def to_core(
+    staged: DataFrame, table: Table, on_error: Literal["reject", "null", "raise"] = "reject", kept: Sequence[str] = ()
+) -> DataFrame:
     """Type the rows of a staging table, batch or streaming. Nothing is trimmed or deduplicated.
 
     A row with a value that cannot be converted is left out for ``rejected_rows`` to keep (``reject``), stays with
-    null in that column (``null``), or fails the job with the table, column and value (``raise``).
+    null in that column (``null``), or fails the job with the table, column and value (``raise``). Of other columns, only the
+    ``kept`` ones stay.
     """
     rows = computed_once(staged, _parsers(table))
     if on_error == "reject":
@@ -85,7 +88,7 @@ def to_core(staged: DataFrame, table: Table, on_error: Literal["reject", "null",
         rows = rows.where(F.assert_true(~_is_rejected(table), message).isNull())
     elif on_error != "null":
         raise ValueError(f"on_error must be 'reject', 'null' or 'raise', not {on_error!r}")
-    return rows.select(*_core_columns(table))
+    return rows.select(*kept, *_core_columns(table))
 
 
 def rejected_rows(staged: DataFrame, table: Table) -> DataFrame:

@@ -12,40 +12,12 @@ from parcelvoice.catalog import job
 from parcelvoice.schema import ORDERS, TABLES, Table
 from parcelvoice.session import cached, in_parallel
 from parcelvoice.sources import archives, drops
-from parcelvoice.sources.listing import list_files
-from parcelvoice.sources.warehouse import AUDIT, HISTORY, STATE, Warehouse
-from parcelvoice.streaming.runner import Pace, start, stream_parquet
+from parcelvoice.sources.warehouse import AUDIT, HISTORY, Warehouse
+from parcelvoice.streaming.runner import Pace, start
+from parcelvoice.streaming.uploads import follow_uploads
 
+NAME = "archive_ingest"
 LEDGER = "ingested_batches"
-ARRIVALS = "archive_ingest/arrivals"
-
-
-def note_arrivals(warehouse: Warehouse, drop_root: str) -> None:
-    """Add the batches in real drop folders to the warehouse's list of arrivals, unless they are on it.
-
-    The stream reads this list rather than the folders, where Spark would miss hidden names and empty files.
-    """
-    known = warehouse.read_live(STATE, ARRIVALS, drops.STORED_UPLOADS_SCHEMA)
-    new = drops.batches(list_files(warehouse.spark, drop_root)).join(known, "file_path", "anti")
-    if not (warehouse.has(STATE, ARRIVALS) and new.isEmpty()):
-        new.select(*known.columns).hint("rebalance").write.mode("append").parquet(warehouse.path(STATE, ARRIVALS))
-
-
-def _ingest_folders(warehouse: Warehouse, drop_root: str, pace: Pace) -> None:
-    """Ingest real drop folders. For a stream that keeps running, a second one looks for arrivals at the same pace."""
-    note_arrivals(warehouse, drop_root)
-    arrivals = stream_parquet(warehouse.spark, warehouse.path(STATE, ARRIVALS), drops.STORED_UPLOADS_SCHEMA, pace)
-    queries = [start_archive_ingest(warehouse, arrivals, pace)]
-    try:
-        if pace.every:
-            ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-            watch = ticks.writeStream.foreachBatch(lambda *_: note_arrivals(warehouse, drop_root))
-            queries.append(start(watch, warehouse, "archive_arrivals", pace))
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
 
 
 def start_archive_ingest(warehouse: Warehouse, drop_files: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -61,7 +33,7 @@ def start_archive_ingest(warehouse: Warehouse, drop_files: DataFrame, pace: Pace
 
             in_parallel(warehouse.spark, append, TABLES)
 
-    return start(drops.batches(drop_files).writeStream.foreachBatch(ingest), warehouse, "archive_ingest", pace)
+    return start(drops.batches(drop_files).writeStream.foreachBatch(ingest), warehouse, NAME, pace)
 
 
 def history_table(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -91,9 +63,5 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Load every batch archive into the history exactly once, and report what became of each."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    if drops.has_drop_table(spark, data_dir):
-        uploads = stream_parquet(spark, drops.drop_files_path(data_dir), drops.DROP_FILES_SCHEMA, pace)
-        start_archive_ingest(warehouse, uploads, pace).awaitTermination()
-    else:
-        _ingest_folders(warehouse, data_dir, pace)
+    follow_uploads(warehouse, data_dir, NAME, start_archive_ingest, pace)
     return ingest_report(warehouse)

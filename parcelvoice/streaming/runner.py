@@ -27,15 +27,15 @@ class Pace:
     """How a stream runs: until it has caught up, or for good with a micro-batch ``every`` so often ("1 minute")."""
 
     every: str | None = None
-    files_per_batch: int = 10_000
+    files_per_batch: int | None = 10_000
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, pace: Pace) -> DataFrame:
     """The rows of a Parquet file, or of a folder's Parquet files as they arrive."""
     # A file source takes a single file only if its path is a pattern.
     folder, _, name = path.rpartition("/")
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.schema(schema).parquet(f"{folder}/{{{name}}}")
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    return spark.readStream.options(**limit).schema(schema).parquet(f"{folder}/{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, pace: Pace = Pace()) -> DataFrame:

@@ -7,12 +7,16 @@ import re
 import zipfile
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 
+from parcelvoice import plain_sql
 from parcelvoice.schema import TABLES
+from tests.support import text_table
 
 FIELD = re.compile(r'(?:"((?:[^"]|"")*)"(?!")|(?!"))((?:[^,\r\n]|\r(?!\n))*)(,|\r?\n|\Z)')
 
@@ -42,8 +46,8 @@ def parse_csv(content: bytes, columns: tuple[str, ...]) -> tuple[list[str], list
 
 
 class Batch:
-    def __init__(self, path: str, content: bytes):
-        self.path, self.content = path, content
+    def __init__(self, path: str, content: bytes, modified_at: datetime | None = None):
+        self.path, self.content, self.modified_at = path, content, modified_at
         self.folder, _, self.name = path.rpartition("/")
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
@@ -62,12 +66,12 @@ class Drops:
     """Each method gives the rows of the job with its name."""
 
     def __init__(self, data_dir: str):
-        files = pq.read_table(Path(data_dir) / "drop_files.parquet", columns=["file_path", "content"]).to_pylist()
+        files = pq.read_table(Path(data_dir) / "drop_files.parquet").to_pylist()
         self.folders: dict[str, list[Batch]] = defaultdict(list)
         for file in sorted(files, key=lambda file: file["file_path"]):
             folder, _, name = file["file_path"].rpartition("/")
             is_batch = name.lower().startswith("funnel_") and name.lower().endswith(".zip")
-            self.folders[folder] += [Batch(file["file_path"], file["content"])] if is_batch else []
+            self.folders[folder] += [Batch(file["file_path"], file["content"], file["modified_at"])] if is_batch else []
         self.batches = [batch for batches in self.folders.values() for batch in batches]
         self.latest = [batches[-1] for batches in self.folders.values() if batches]
         self.loadable = {folder: [b for b in batches if b.loadable] for folder, batches in self.folders.items()}
@@ -140,6 +144,36 @@ class Drops:
                         ended_by = after and ("removed" if next_status is None else "changed")
                         yield folder, order, first, after, status, ended_by
 
+    def ingest_to_staging(self):
+        in_order = """category_translation customers orders order_items order_payments order_reviews products sellers
+            geolocation mql closed_deals""".split()
+        for folder, batches in self.folders.items():
+            lake, stored = {}, {}
+            for run, cutoff in enumerate([datetime(2023, 12, 28), datetime.max], 1):
+                seen = [batch for batch in batches if batch.modified_at < cutoff]
+                archive_status = seen[-1].status if seen else "no_batch"
+                stopped = archive_status != "ok"
+                lake |= {} if stopped else dict.fromkeys(seen[-1].exports, seen[-1])
+                for name in in_order:
+                    if stopped or name not in lake:
+                        status = "not_run" if stopped else "skipped"
+                    elif name in lake[name].tables:
+                        status, stored[name] = "loaded", (len(lake[name].tables[name]), lake[name].name)
+                    else:
+                        status, stopped = "failed", True
+                    yield run, folder, name, archive_status, status, *stored.get(name, (0, None))
+
+    def stream_new_reviews(self):
+        arrivals = defaultdict(list)
+        with duckdb.connect() as connection:
+            for batch in (batch for batch in self.batches if batch.loadable):
+                for table in TABLES:
+                    connection.register(f"raw_{table.name}", text_table(table, batch.tables.get(table.name, [])))
+                for review in connection.sql(plain_sql.statement("core_order_reviews")).fetchall():
+                    arrivals[batch.folder, *review].append(batch.modified_at)
+        for review, times in arrivals.items():
+            yield *review, min(times), "late" if min(times) - review[-1] > timedelta(days=14) else "live"
+
     def stream_archive_ingest(self):
         for batch in self.batches:
             tables = batch.tables if batch.loadable else {}

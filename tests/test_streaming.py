@@ -1,7 +1,9 @@
 """Streams end with the batch result, however their input is ordered and cut, and wherever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -9,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelvoice.schema import ORDER_REVIEWS, ORDERS
-from parcelvoice.sources.warehouse import ANALYTICS, QUARANTINE
-from parcelvoice.streaming import archives, orders, reviews
+from parcelvoice.sources.warehouse import ANALYTICS, HISTORY, QUARANTINE
+from parcelvoice.streaming import archives, feed, orders, reviews
 from parcelvoice.streaming.runner import Pace, start, stream_table
 from parcelvoice.streaming.state import first_seen
 from tests.brute_force import Drops
@@ -18,6 +20,7 @@ from tests.made_up import orders_export, untidy_drops, untidy_market
 from tests.support import (
     add_raw_file,
     assert_same_rows,
+    export,
     in_sql,
     settings,
     write_drops,
@@ -174,3 +177,40 @@ def test_a_running_stream_alerts_when_the_order_follows_its_review(spark, wareho
         query.stop()
     alerts = warehouse.read_live(ANALYTICS, orders.ALERTS, orders.ALERTS_SCHEMA)
     assert alerts.select("order_id", "review_id", "days_delay").collect() == [("o", "r", 9)]
+
+
+def reviews_batch(*answers: tuple[str, str]) -> bytes:
+    """A snapshot with a made-up review for each id and time of answer."""
+    records = [[review_id, "o1", "5", "", "", "2023-01-01", answered] for review_id, answered in answers]
+    return zipped({ORDER_REVIEWS.file_name: export(ORDER_REVIEWS, records)})
+
+
+def test_the_review_feed_forgets_old_reviews_yet_never_repeats_one(spark, warehouse, tmp_path, stop_after_writing):
+    def remembered(after_batch: int) -> list[str]:
+        state = feed.running_state(warehouse).before(after_batch + 1)
+        return sorted(str(row.review_answer_timestamp.date()) for row in state.collect())
+
+    first = [("on_the_limit", "2023-03-01"), ("late", "2023-02-28 23:59:59"), ("ahead", "2023-09-01"), ("bad", "soon")]
+    second = [*first, ("on_the_limit", "01/03/2023"), ("fresh", "2023-03-21"), ("also_late", "2023-03-02")]
+    data_dir = write_drops(tmp_path, {"a/Funnel_9.zip": reviews_batch(*first, *first)}, ["2023-03-15"])
+    feed.stream_new_reviews(spark, data_dir, warehouse.root)
+    assert remembered(0) == ["2023-03-01", "2023-09-01"]
+
+    write_drops(tmp_path, {"a/Funnel_8.zip": reviews_batch(*second)}, ["2023-03-22"])
+    stop_after_writing(feed.stream_new_reviews, data_dir, last_batch=1)
+    write_drops(tmp_path, dict.fromkeys(["a/Funnel_7.zip", "b/Funnel_1.zip"], reviews_batch(*second)), ["2023-06-01"])
+    write_drops(tmp_path, {"b/Funnel_2.zip": reviews_batch(*second)}, ["2023-03-23"])
+    result = feed.stream_new_reviews(spark, data_dir, warehouse.root, FILE_BY_FILE)
+    assert_same_rows(result, Drops(data_dir).stream_new_reviews())
+    assert remembered(2) == ["2023-09-01"] * 2
+    live = warehouse.read_live(HISTORY, feed.NAME, feed.STORED).where("folder = 'a'").select("review_id")
+    assert_same_rows(live, [["ahead"], ["fresh"], ["on_the_limit"]])
+    assert_same_rows(warehouse.read_live(QUARANTINE, feed.NAME, "review_id string"), [["bad"]] * 5)
+
+
+def test_the_review_feed_dates_real_files_by_their_modification(spark, warehouse, tmp_path):
+    root, uploaded = tmp_path / "drops", datetime(2023, 3, 15, 0, 0, 1)
+    write_folders(root, {"_a/Funnel_1.zip": reviews_batch(("r1", "2023-03-01"), ("r2", "2023-03-02"))})
+    os.utime(root / "_a/Funnel_1.zip", (0, uploaded.replace(tzinfo=UTC).timestamp()))
+    result = feed.stream_new_reviews(spark, str(root), warehouse.root).select("review_id", "arrived_at", "route")
+    assert_same_rows(result, [("r1", uploaded, "late"), ("r2", uploaded, "live")])
