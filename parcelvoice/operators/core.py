@@ -77,8 +77,8 @@ def to_core(
     """Type the rows of a staging table, batch or streaming. Nothing is trimmed or deduplicated.
 
     A row with a value that cannot be converted is left out for ``rejected_rows`` to keep (``reject``), stays with
-    null in that column (``null``), or fails the job with the table, column and value (``raise``). Of other columns, only the
-    ``kept`` ones stay.
+    null in that column (``null``), or fails the job with the table, column and value (``raise``). Of other columns,
+    only the ``kept`` ones stay.
     """
     rows = computed_once(staged, _parsers(table))
     if on_error == "reject":

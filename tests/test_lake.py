@@ -4,7 +4,7 @@ import io
 import os
 import zlib
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from zipfile import ZipFile
@@ -86,13 +86,15 @@ def test_real_folders_give_the_verdicts_and_rows_of_the_table(spark, tmp_path):
     sound = zipped({"sellers.csv": export(SELLERS, [["s", "1", "x", "SP"]])})
     uploads |= {"_shop/Funnel_1.zip": sound, ".shop/Funnel_1.zip": sound, "a/_b/Funnel_2.zip": b""}
     expected, root = Drops(write_drops(tmp_path / "table", uploads)), write_folders(tmp_path / "uploads", uploads)
+    for batch in expected.batches:
+        os.utime(f"{root}/{batch.path}", (0, batch.modified_at.replace(tzinfo=UTC).timestamp()))
     jobs = {name: job for name, job in catalog.jobs().items() if hasattr(Drops, name)}
     with ThreadPoolExecutor(5) as pool:
         refreshed = pool.submit(catalog.jobs()["daily_refresh"], spark, root)
         for name, result in zip(jobs, pool.map(lambda job: job(spark, root).toArrow(), jobs.values())):
             assert_same_rows(result, getattr(expected, name)())
     staged = refreshed.result().where("layer = 'staging'").drop("layer")
-    assert len(jobs) == 9 and dict(staged.collect()) == {name: len(rows) for name, rows in expected.snapshot().items()}
+    assert len(jobs) == 11 and dict(staged.collect()) == {name: len(rows) for name, rows in expected.snapshot().items()}
 
 
 def test_folders_are_walked_over_several_rounds(spark, tmp_path):

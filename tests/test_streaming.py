@@ -205,7 +205,7 @@ def test_the_review_feed_forgets_old_reviews_yet_never_repeats_one(spark, wareho
     assert remembered(2) == ["2023-09-01"] * 2
     live = warehouse.read_live(HISTORY, feed.NAME, feed.STORED).where("folder = 'a'").select("review_id")
     assert_same_rows(live, [["ahead"], ["fresh"], ["on_the_limit"]])
-    assert_same_rows(warehouse.read_live(QUARANTINE, feed.NAME, "review_id string"), [["bad"]] * 5)
+    assert_same_rows(warehouse.read_live(QUARANTINE, feed.NAME, "review_id string"), [["bad"]] * 6)
 
 
 def test_the_review_feed_dates_real_files_by_their_modification(spark, warehouse, tmp_path):
