@@ -16,6 +16,15 @@ BLOCK_TAGS = frozenset(
 UNSHOWN_TAGS = "audio canvas iframe noembed noframes noscript object script style svg template textarea title video"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTROLS = frozenset("button label option select".split())
+# Inline elements whose names count where one holds a block's whole text.
+WRAPPERS = frozenset("a ins small span".split())
+# In these, a custom element such as <user-name> is part of the sentence. Elsewhere it is a container.
+SENTENCE_TAGS = HEADINGS | {"dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
+NAMING_ATTRIBUTES = frozenset("class data-component data-testid id itemprop role".split())
+# A class that begins with one of these, like "has-ads" or "tag-social", does not say what its element is.
+STATE_WORDS = frozenset("category has no tag with without".split())
+# The classes that always hide an element, unlike "overflow-hidden" or "hidden-print".
+HIDING_CLASSES = frozenset("hidden is-hidden screen-reader-text sr-only visually-hidden".split())
 # The open elements that a start tag ends by itself, beside a paragraph.
 ENDS = {
     "li": {"li"},
@@ -43,7 +52,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """``names`` are the words of its class, id and role, and "hidden" if it is."""
+    """``names`` are the words of its class, id, role and the like, and "hidden" if it is."""
 
     tag: str
     names: tuple[str, ...] = ()
@@ -52,9 +61,12 @@ class Element:
 
 @dataclass
 class Block:
+    """``names`` are those of an inline element around all of the text."""
+
     text: str
     link_chars: int
     element: Element
+    names: tuple[str, ...] = ()
 
 
 class Page:
@@ -68,6 +80,8 @@ class Page:
         self._current, self._open = self.elements[0], Counter()
         # A link that is never closed ends with the element that it began in.
         self._pieces, self._link_chars, self._link_in = [], 0, None
+        # The inline element that the block began with: its tag and attributes, and how many with that tag are open.
+        self._has_text, self._wrapper, self._wrappers_open = False, None, 0
         tokens = _MARKUP.split(html.removeprefix("\ufeff"))
         for text, unshown, content, slash, tag, attributes in zip(*[iter(tokens)] * 6):
             if text:
@@ -81,16 +95,33 @@ class Page:
 
     def _add(self, text: str) -> None:
         self._pieces.append(_decoded(text))
+        if text and not text.isspace():
+            self._has_text, self._wrapper = True, self._wrapper if self._wrappers_open else None
         if self._link_in:
             self._link_chars += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+                names = _names(self._wrapper[1]) if self._wrapper else ()
+                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current, names))
+                if self._current.tag in HEADINGS:
+                    _forget_anchors(self._current, text)
             self._pieces, self._link_chars = [], 0
+        self._has_text, self._wrapper, self._wrappers_open = False, None, 0
+
+    def _wrap(self, tag: str, closing: bool, attributes: str) -> None:
+        if self._wrappers_open:
+            self._wrappers_open += (tag == self._wrapper[0]) * (-1 if closing else 1)
+        elif not closing and not self._has_text:
+            self._wrapper, self._wrappers_open = (tag, attributes), 1
+
+    def _is_custom_container(self, tag: str, attributes: str) -> bool:
+        return "-" in tag and not (self._has_text or self._current.tag in SENTENCE_TAGS or attributes.endswith("/"))
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag in WRAPPERS:
+            self._wrap(tag, closing, attributes)
         if tag == "a":
             self._link_in = self._current if not closing and "href" in attributes.lower() else None
         elif tag == "br":
@@ -99,9 +130,11 @@ class Page:
             self._end_block()
         elif tag in BLOCK_TAGS and not closing:
             self._start(tag, attributes)
+        elif not closing and self._is_custom_container(tag, attributes):
+            self._start(tag, f"class={tag} {attributes}")
         elif tag in HEADINGS and self._current.tag in HEADINGS:
             self._close(self._current.tag)
-        elif self._open[tag] or tag == "p":
+        elif closing and (self._open[tag] or tag == "p"):
             self._close(tag)
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -122,6 +155,17 @@ class Page:
             self._current = self._current.parent
 
 
+def _forget_anchors(heading: Element, text: str) -> None:
+    """An id that repeats a heading is a link target, and tells the topic rather than the kind of element.
+
+    A box may truly be what a word or two above it say, as with "related-posts".
+    """
+    words = tuple(dict.fromkeys(word.lower() for word in _NAME_WORD.findall(text)))
+    for element in (heading, heading.parent) if len(words) > 2 else (heading,):
+        if element.names == words:
+            element.names = ()
+
+
 def _decoded(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and none that long is a character.
     return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
@@ -131,8 +175,13 @@ def _names(attributes: str) -> tuple[str, ...]:
     names = []
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            names += [word.lower() for word in _NAME_WORD.findall(value)]
+        if name in NAMING_ATTRIBUTES or (name == "aria-label" and value.count(" ") < 2):
+            for token in value.strip("\"'").split():
+                words = [word.lower() for word in _NAME_WORD.findall(token)]
+                if token in HIDING_CLASSES:
+                    names.append("hidden")
+                elif words and words[0] not in STATE_WORDS and "hidden" not in words:
+                    names += words
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             names.append("hidden")
     return tuple(dict.fromkeys(names))

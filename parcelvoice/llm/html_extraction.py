@@ -28,14 +28,23 @@ STATES = AHEAD, MAIN, INTERRUPTION, BEHIND = range(4)
 # The tags, and the words in classes, ids and roles, by which sites commonly mark what is not their article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion footer gdpr hidden legal login masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "responses search share sharing sidebar signup social sponsor sponsored subscribe tags teaser teasers toolbar "
-    "widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright discussion disqus footer gdpr "
+    "hidden legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "recommended related replies reply responses search share sharedaddy sharing sidebar signup social sponsor "
+    "sponsored subscribe tags teaser teasers toolbar widget".split()
 )
 # Words that are typical of notices, forms and comment headings.
 CUE = re.compile(r"©|advertis|comment|cookie|copyright|newsletter|privacy|reply|share|sign (?:in|up)|sponsor|subscribe")
+# A heading that opens the readers' comments, in English, German, French or Spanish.
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |no |one |all |readers?'? |user )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
+    r"|(?:\d+|one) (?:comments?|responses?|thoughts?|repl(?:y|ies))(?: (?:on|to) .*)?"
+    r"|(?:leave|add|post) a (?:comment|reply)\W*",
+    re.IGNORECASE,
+)
+# What stands between the headline and the site's name in a title.
+TITLE_SEPARATOR = re.compile(r" [-|–—·»] |: ")
 
 # A block is described by this many marks of its nearest ancestors, which keeps deep nesting cheap.
 NEAREST_MARKS = 24
@@ -114,17 +123,25 @@ def block_features(page: Page) -> list[list[str]]:
         return []
     headline = _headline(page)
     places = _places(page, page.blocks[headline].element)
-    prose = Counter()
+    shapes, prose, shaped_prose = _shapes(page), Counter(), Counter()
     for block in page.blocks:
-        prose[block.element.parent] += len(block.text) - block.link_chars
-    most_prose = max(prose.values()) or 1
+        plain_chars = len(block.text) - block.link_chars
+        prose[block.element.parent] += plain_chars
+        shaped_prose[shapes[block.element]] += plain_chars * ("furniture" not in places[block.element].marks)
+    most_prose, most_shaped_prose = max(prose.values()) or 1, max(shaped_prose.values()) or 1
     containers = [name for name in CONTAINERS if name in places[page.blocks[headline].element].around]
     # The plain text passed since the headline, and how much of that lies in a container that this block is outside of.
     passed = nearer = 0
-    described, former_parent, former_up = [], None, 0
+    described, former_parent, former_up, in_comments = [], None, 0, False
     for number, block in enumerate(page.blocks):
         text, element = block.text, block.element
         up, down, marks, around = places[element]
+        if passed and element.tag in HEADINGS and not block.link_chars and COMMENTS_HEADING.fullmatch(text):
+            in_comments = True
+        inline_furniture = [f"name={name[:5]}" for name in block.names if name in FURNITURE_NAMES]
+        if in_comments or inline_furniture:
+            down, marks = down + 1, tuple(dict.fromkeys(["furniture", *inline_furniture, *marks]))
+        own_kind = 0 if "furniture" in marks else shaped_prose[shapes[element]]
         side = "ahead" if number < headline else "behind" if number > headline else "headline"
         nearer = passed if up > former_up else nearer
         features = [
@@ -137,6 +154,8 @@ def block_features(page: Page) -> list[list[str]]:
             f"links={-(-4 * block.link_chars // len(text))}",
             f"ends={'stop' if text[-1] in '.!?' else 'word' if text[-1].isalnum() else 'other'}",
             f"prose={4 * prose[element.parent] // most_prose}",
+            f"{side} shaped prose={4 * own_kind // most_shaped_prose}",
+            *(["comments"] if in_comments else []),
             *marks,
             *around,
             *(f"not {name}" for name in containers if name not in around),
@@ -150,6 +169,14 @@ def block_features(page: Page) -> list[list[str]]:
     return described
 
 
+def _shapes(page: Page) -> dict[Element, int]:
+    """A number for each path of tags and names. An article's paragraphs share one, however each is wrapped."""
+    paths, shapes = {}, {None: -1}
+    for element in page.elements:
+        shapes[element] = paths.setdefault((shapes[element.parent], element.tag, element.names), len(paths))
+    return shapes
+
+
 def _is_furniture(element: Element) -> bool:
     return element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
 
@@ -161,13 +188,17 @@ def _headline(page: Page) -> int:
         in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
         masthead = element.tag == "header" and not in_article[element]
         furniture[element] = furniture[element.parent] + (masthead or _is_furniture(element))
+    *other_parts, longest_part = sorted(TITLE_SEPARATOR.split(page.title), key=len)
     prose, ranks = 0.0, []
     for number in reversed(range(len(page.blocks))):
         block = page.blocks[number]
         element, own = block.element, len(block.text) - block.link_chars
         prose = own / (1 + 9 * furniture[element]) + prose / 2
         titled = len(block.text) > 3 and block.text[:40] in page.title[:400]
-        heading = (titled + (element.tag == "h1") + 2 * (element.tag in HEADINGS)) * (2 * own > len(block.text))
+        # The longest part of a title is mostly the headline, which then counts even if it is a link.
+        entitles = bool(other_parts) and element.tag in HEADINGS and block.text == longest_part
+        heading = titled + entitles + (element.tag == "h1") + 2 * (element.tag in HEADINGS)
+        heading *= entitles or 2 * own > len(block.text)
         ranks.append((heading + in_article[element] - 2 * furniture[element] + min(prose / 80, 0.9), prose, number))
     return max(ranks)[2]
 
@@ -184,7 +215,7 @@ def _places(page: Page, headline: Element) -> dict[Element, _Place]:
             own = [f"around={element.tag}"] * (element.tag not in ("html", "body", "div"))
             places[element] = _Place(levels[element], 0, (), tuple(dict.fromkeys([*around, *own])))
         else:
-            foreign = element.tag == "article" or (element.tag == "header" and "around=article" not in around)
+            foreign = element.tag == "article" or (element.tag == "header" and not {*CONTAINERS} & {*around})
             own = ["furniture"] * ("furniture" in marks or foreign or _is_furniture(element)) + [f"in={element.tag}"]
             marks = dict.fromkeys([*own, *(f"name={name[:5]}" for name in element.names), *marks])
             places[element] = _Place(up, down + 1, tuple(marks)[:NEAREST_MARKS], around)

@@ -60,6 +60,34 @@ def test_leaf_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "html, names",
+    [
+        ('<div class="body has-ads overflow-hidden tag-social">x', ("body",)),
+        ('<div class="sr-only">x', ("hidden",)),
+        ('<div aria-label="Advertisement" data-testid="topSlot">x', ("advertisement", "top", "slot")),
+        ('<div aria-label="How to share a ferry">x', ()),
+        ("<ad-slot>x</ad-slot>", ("ad", "slot")),
+        ('<h2 id="legal-questions">Legal questions</h2>', ()),
+        ('<div id="search-for-sites"><h2>Search for sites</h2>x', ()),
+        ('<div id="related-posts"><h2>Related posts</h2>x', ("related", "posts")),
+    ],
+)
+def test_an_element_is_named_only_by_what_says_its_kind(html, names):
+    assert Page(html).blocks[-1].element.names == names
+
+
+def test_an_inline_element_names_a_block_only_if_it_holds_all_of_it():
+    html = '<p><span class="ad">a <span>b</span> c</span> <p><span class="ad">d</span> e <user-name>f</user-name> g'
+    assert [(block.text, block.names) for block in Page(html).blocks] == [("a b c", ("ad",)), ("d e f g", ())]
+
+
+@pytest.mark.parametrize("heading, opens", [("3 Comments", True), ("Kommentare (2)", True), ("Comments fly", False)])
+def test_a_heading_can_open_the_comments(heading, opens):
+    described = block_features(Page(f"<h1>Title</h1><p>Story.<h3>{heading}</h3><p>More."))
+    assert ["comments" in features for features in described] == [False, False, opens, opens]
+
+
 def test_an_unclosed_link_ends_with_its_element():
     assert [block.link_chars for block in Page('<nav><a href="/">home</nav><p>text').blocks] == [4, 0]
 
