@@ -6,7 +6,7 @@ that is sent again is looked up in what the stream has stored instead, so it is
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from parcelvoice.sources import archives, drops
 from parcelvoice.sources.warehouse import HISTORY, QUARANTINE, Warehouse
 from parcelvoice.streaming.runner import Pace, start
 from parcelvoice.streaming.state import Summary
-from parcelvoice.streaming.uploads import follow_uploads
+from parcelvoice.streaming.uploads import follow_in_order, open_queued
 
 NAME = "review_feed"
 ROUTE_TABLES = {"live": NAME, "late": "late_reviews"}
@@ -56,12 +56,12 @@ def _first_arrivals(records: DataFrame, live_until: Column) -> DataFrame:
 
 
 def start_review_feed(
-    warehouse: Warehouse, drop_files: DataFrame, pace: Pace = Pace(), live_days: int = LIVE_DAYS
+    warehouse: Warehouse, queue: DataFrame, pace: Pace, data_dir: str, live_days: int = LIVE_DAYS
 ) -> StreamingQuery:
     """Store each review of the loadable batches once: as late if it first came over ``live_days`` after its answer.
 
-    Within a micro-batch, order does not matter. An upload that is dated before those of an earlier micro-batch repeats
-    no review either, but does not move the arrival of one that is stored already.
+    ``queue`` streams the uploads of ``data_dir`` in order of time. One that turns up dated before those of an earlier
+    micro-batch repeats no review either, but does not move the arrival of a review that is stored already.
     """
     live_until = F.col("review_answer_timestamp") + F.make_dt_interval(F.lit(live_days))
     recent, clock = running_state(warehouse), Summary(warehouse, f"{NAME}/clock")
@@ -69,7 +69,8 @@ def start_review_feed(
     def latest_arrival_before(batch_id: int) -> Column:
         return utc(str(clock.before(batch_id).first().arrived_at) if batch_id else TIME.least)
 
-    def deliver(uploads: DataFrame, batch_id: int) -> None:
+    def deliver(queued: DataFrame, batch_id: int) -> None:
+        uploads = drops.batches(open_queued(queued, data_dir)).withColumnRenamed("modified_at", "arrived_at")
         then = latest_arrival_before(batch_id)
         stored = stored_reviews(warehouse, before_batch=batch_id)
         remembered = (recent.before(batch_id) if batch_id else stored).select("digest", "review_answer_timestamp")
@@ -91,18 +92,14 @@ def start_review_feed(
                 in_parallel(warehouse.spark, append, ROUTE_TABLES)
                 recent.store(batch_id, remembered.union(new.select(*remembered.columns)).where(live_until >= now))
 
-    arrivals = drops.batches(drop_files).withColumnRenamed("modified_at", "arrived_at")
-    return start(arrivals.writeStream.foreachBatch(deliver), warehouse, NAME, pace)
+    return start(queue.writeStream.foreachBatch(deliver), warehouse, NAME, pace)
 
 
 @job
 def stream_new_reviews(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Deliver each review once as its first snapshot arrives, and set aside those that come over two weeks late.
-
-    The files of a table of uploads need not be in order of time, so every micro-batch takes all that have come.
-    """
+    """Deliver each review once as its first snapshot arrives, and set aside those that come over two weeks late."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    follow_uploads(warehouse, data_dir, NAME, start_review_feed, replace(pace, files_per_batch=None))
+    follow_in_order(warehouse, data_dir, NAME, partial(start_review_feed, data_dir=data_dir), pace)
     return stored_reviews(warehouse).drop("digest")

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelvoice.functions.dates import first_day, utc
+from parcelvoice.session import cached
 from parcelvoice.sources import drops
 from parcelvoice.sources.listing import list_files
 from parcelvoice.sources.warehouse import STATE, Warehouse
@@ -26,23 +31,57 @@ def note_arrivals(warehouse: Warehouse, drop_root: str, arrivals: str) -> None:
         new.select(*known.columns).hint("rebalance").write.mode("append").parquet(warehouse.path(STATE, arrivals))
 
 
+def queue_by_week(warehouse: Warehouse, data_dir: str, queue: str) -> None:
+    """Add the batches of a data folder that are not yet in ``queue``: a file of paths for each week, oldest first."""
+    known = warehouse.read_live(STATE, queue, drops.STORED_UPLOADS_SCHEMA)
+    new = drops.batches(drops.open_drops(warehouse.spark, data_dir)).drop("content").join(known, "file_path", "anti")
+    with cached(new.withColumn("week", first_day("modified_at", "week"))) as dated:
+        for (week,) in dated.select("week").distinct().orderBy("week").collect():
+            of_week = dated.where(F.col("week").eqNullSafe(week))
+            of_week.repartition(1).write.mode("append").parquet(warehouse.path(STATE, queue))
+
+
+def open_queued(queued: DataFrame, data_dir: str) -> DataFrame:
+    """The uploads that some rows of a queue stand for. Of a table, only their span of time is read."""
+    if not drops.has_drop_table(queued.sparkSession, data_dir):
+        return queued
+    time = F.col("modified_at")
+    first, last = map(utc, queued.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
+    uploads = drops.open_drops(queued.sparkSession, data_dir).where(time.between(first, last) | time.isNull())
+    return uploads.join(queued.select("file_path"), "file_path", "semi")
+
+
+def _await(query: StreamingQuery, warehouse: Warehouse, name: str, look: Callable[[], None], pace: Pace) -> None:
+    """Wait for a stream to end. If it keeps running, a second one has a ``look`` for arrivals at the same pace."""
+    queries = [query]
+    try:
+        if pace.every:
+            ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            queries.append(start(ticks.writeStream.foreachBatch(lambda *_: look()), warehouse, f"{name}/watch", pace))
+        while not any(running.awaitTermination(1) for running in queries):
+            pass
+    finally:
+        for running in queries:
+            running.stop()
+
+
 def follow_uploads(warehouse: Warehouse, data_dir: str, name: str, start_stream: StartStream, pace: Pace) -> None:
-    """Run the stream ``name`` to its end. If it keeps running on real folders, a second one looks for arrivals."""
+    """Run the stream ``name`` over the uploads, in any order."""
     spark, arrivals = warehouse.spark, f"{name}/arrivals"
     if drops.has_drop_table(spark, data_dir):
         uploads = stream_parquet(spark, drops.drop_files_path(data_dir), drops.DROP_FILES_SCHEMA, pace)
         start_stream(warehouse, uploads, pace).awaitTermination()
         return
-    note_arrivals(warehouse, data_dir, arrivals)
+    look = partial(note_arrivals, warehouse, data_dir, arrivals)
+    look()
     uploads = stream_parquet(spark, warehouse.path(STATE, arrivals), drops.STORED_UPLOADS_SCHEMA, pace)
-    queries = [start_stream(warehouse, uploads, pace)]
-    try:
-        if pace.every:
-            ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-            watch = ticks.writeStream.foreachBatch(lambda *_: note_arrivals(warehouse, data_dir, arrivals))
-            queries.append(start(watch, warehouse, f"{name}/watch", pace))
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+    _await(start_stream(warehouse, uploads, pace), warehouse, name, look, pace)
+
+
+def follow_in_order(warehouse: Warehouse, data_dir: str, name: str, start_stream: StartStream, pace: Pace) -> None:
+    """Run the stream ``name`` over a queue of the uploads in order of time, with at most a week in a micro-batch."""
+    queue, one_file = f"{name}/queue", replace(pace, files_per_batch=1)
+    look = partial(queue_by_week, warehouse, data_dir, queue)
+    look()
+    queued = stream_parquet(warehouse.spark, warehouse.path(STATE, queue), drops.STORED_UPLOADS_SCHEMA, one_file)
+    _await(start_stream(warehouse, queued, pace), warehouse, name, look, pace)

@@ -202,7 +202,8 @@ def test_the_review_feed_forgets_old_reviews_yet_never_repeats_one(spark, wareho
     write_drops(tmp_path, {"b/Funnel_2.zip": reviews_batch(*second)}, ["2023-03-23"])
     result = feed.stream_new_reviews(spark, data_dir, warehouse.root, FILE_BY_FILE)
     assert_same_rows(result, Drops(data_dir).stream_new_reviews())
-    assert remembered(2) == ["2023-09-01"] * 2
+    assert remembered(2) == ["2023-03-21"] * 2 + ["2023-09-01"] * 2
+    assert remembered(3) == ["2023-09-01"] * 2
     live = warehouse.read_live(HISTORY, feed.NAME, feed.STORED).where("folder = 'a'").select("review_id")
     assert_same_rows(live, [["ahead"], ["fresh"], ["on_the_limit"]])
     assert_same_rows(warehouse.read_live(QUARANTINE, feed.NAME, "review_id string"), [["bad"]] * 6)
