@@ -61,6 +61,8 @@ def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
 
     if "allow_empty" in parameters:
         options["allow_empty"] = False
+    if job is ingest_to_staging:
+        options.setdefault("until", None)
     try:
         result = job(get_session(f"parcelvoice {args.job}", args.web_ui), args.data_dir, **options)
     except NothingToLoad as error:

@@ -66,6 +66,7 @@ def test_a_run_with_nothing_to_load_fails_and_changes_no_table(spark, warehouse,
     before = data_files(warehouse.path(STAGING))
     write_folders(root, {"a/Funnel_2.zip": b""})
     assert main(command) == 1
+    assert_same_rows(warehouse.read_live(AUDIT, intake.RUNS, "run int, failed boolean"), [(1, False), (2, True)])
     assert before and data_files(warehouse.path(STAGING)) == before
     assert sorted(path.name for path in root.rglob("*.zip")) == ["Funnel_1.zip", "Funnel_2.zip"]
 
