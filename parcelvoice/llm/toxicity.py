@@ -5,8 +5,11 @@ offensive. Here each labelled sentence that names a group is paired with the sam
 training pays for the difference in score (Garg et al., "Counterfactual fairness in text classification through
 robustness", 2019).
 
-The model is a sparse logistic regression on which words and word stems a text has. Presence is not divided by length,
-so one insult weighs as much in a book as in a comment.
+The model is a sparse logistic regression on which terms, that is words and word stems, a text has. Presence is not
+divided by length, so one insult weighs as much in a book as in a comment. A term that clean texts also use in passing
+gets a second feature, which holds only where it is frequent. Training hides features of the toxic examples at random
+(Wager, Wang and Liang, "Dropout training as adaptive regularization", 2013), so that an insult also counts without
+those that it was seen with.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelvoice.llm.arrays import HashIndex, per_text, prepared, slices, whole_text
-from parcelvoice.llm.words import Words, WordSplitter
+from parcelvoice.llm.arrays import HashIndex, per_text, prepared, ranges, slices, whole_text
+from parcelvoice.llm.words import MULTIPLIER, Words, WordSplitter
 from parcelvoice.session import spread, stash
 
 # English, German, French and Spanish words for groups of people. Those of one tuple can take each other's place.
@@ -46,8 +49,14 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 COUNTING_BYTES = 2 << 20
 # The most features that toxic examples can nominate from, and how many each of them nominates.
 MOST_CANDIDATES, NOMINATIONS = 200_000, 16
-# The likelihood-ratio statistic that chance exceeds for one feature in a hundred.
-LEAST_EVIDENCE = 6.6
+# The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
+LEAST_EVIDENCE = 10.8
+# A text's uses of a term are evidence up to this many, so that no single text can prove a term.
+TELLING_USES = 4
+# A feature is a term's hash. With this bit set, it holds only where the term is at least one word in so many.
+FREQUENT, FREQUENT_IN_WORDS = np.uint64(1), 200
+# Beside the whole of a toxic example, training sees this many views with half of its features.
+THINNED_VIEWS = 3
 SWEEPS = 200
 
 
@@ -63,10 +72,10 @@ class ToxicityModel:
         """The chance, from 0 to 1, that a whole text is toxic."""
 
         def start():
-            split, index = WordSplitter(STEM_LENGTHS), HashIndex(self.features)
+            finder = _FeatureFinder(self.features)
 
             def scores(texts: pa.Array) -> pa.Array:
-                rows, columns = _present(split(texts.to_pylist()), index)
+                rows, columns = finder.pairs(texts.to_pylist())
                 return pa.array(_chance(self.bias + np.bincount(rows, self.weights[columns], len(texts))))
 
             return scores
@@ -101,10 +110,10 @@ def train_toxicity_model(
     examples = stash(spread(one_each, "doc_id").select("text", "toxic"), "examples")
     candidates, evidence = _candidates(examples)
     features = _nominated(examples.where("toxic = 1"), candidates, evidence, max_features)
-    seen = examples.select("toxic", _feature_numbers(features).alias("features")).toArrow()
+    seen = examples.select("toxic", F.xxhash64("text").alias("seed"), _feature_numbers(features).alias("features"))
     swaps = _counterfactuals(examples, features, identity_terms).toArrow()
     doubt = (LEAST_EVIDENCE / evidence[np.searchsorted(candidates, features)]) ** 4
-    weights, bias = _fit(seen, swaps, counterfactual_weight, lasso * doubt, ridge)
+    weights, bias = _fit(_with_dropout(seen.toArrow(), features), swaps, counterfactual_weight, lasso * doubt, ridge)
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
@@ -128,53 +137,78 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The word that each feature comes from, and its hash."""
-    return np.append(np.arange(len(words.hashes)), words.stem_words), np.append(words.hashes, words.stems)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word that each term comes from, and its hash."""
+    hashes = np.append(words.hashes, words.stems)
+    return np.append(np.arange(len(words.hashes)), words.stem_words), hashes & ~FREQUENT
 
 
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | columns)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+def _tally(words: Words, chosen: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each text and number among the ``chosen`` words, ascending: both, the uses, and whether that is frequent."""
+    pairs, uses = np.unique(words.text_of(chosen) << 32 | numbers, return_counts=True)
+    rows, columns = np.divmod(pairs, 1 << 32)
+    return rows, columns, uses, uses * FREQUENT_IN_WORDS >= np.diff(words.bounds)[rows]
 
 
-def _present(words: Words, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number with the number of each feature of ``index`` that it has, in ascending order."""
-    chosen, hashes = _features(words)
-    places, numbers, _ = index.find(hashes)
-    return _distinct_pairs(words.text_of(chosen[places]), numbers)
+class _FeatureFinder:
+    """Tells which of the sorted ``features`` hold for texts."""
 
+    def __init__(self, features: np.ndarray):
+        self._split, self._index = WordSplitter(STEM_LENGTHS), HashIndex(features & ~FREQUENT)
+        self._once_is_enough = features & FREQUENT == 0
 
-def _feature_lists(words: Words, index: HashIndex) -> pa.ListArray:
-    rows, columns = _present(words, index)
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(words.bounds))), columns.astype(np.int32))
+    def pairs(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number with the number of each feature that it has, in ascending order."""
+        words = self._split(texts)
+        chosen, hashes = _terms(words)
+        places, firsts, counts = self._index.find(hashes)
+        owners, numbers = ranges(firsts, counts)
+        rows, columns, _, frequent = _tally(words, chosen[places[owners]], numbers)
+        holds = frequent | self._once_is_enough[columns]
+        return rows[holds], columns[holds]
+
+    def lists(self, texts: Sequence[str]) -> pa.ListArray:
+        rows, columns = self.pairs(texts)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), columns.astype(np.int32))
 
 
 def _feature_numbers(features: np.ndarray) -> Column:
     def start():
-        split, index = WordSplitter(STEM_LENGTHS), HashIndex(features)
-        return lambda texts: _feature_lists(split(texts.to_pylist()), index)
+        finder = _FeatureFinder(features)
+        return lambda texts: finder.lists(texts.to_pylist())
 
     return per_text("text", start, "array<int>")
 
 
-def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that toxic examples have more often than chance explains, and the evidence for each."""
+def _feature_uses(examples: DataFrame) -> DataFrame:
+    """Each ``feature`` with its uses in ``toxic`` and in ``clean`` examples.
+
+    That a term is frequent is a feature only if some clean example has the term without that.
+    """
+    kinds = ("toxic", "clean", "toxic_frequent", "clean_frequent")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordSplitter(STEM_LENGTHS)
         for batch in slices(batches, COUNTING_BYTES):
             words = split(batch["text"].to_pylist())
-            chosen, hashes = _features(words)
+            chosen, hashes = _terms(words)
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            rows, columns = _distinct_pairs(words.text_of(chosen), coded.indices.to_numpy())
-            toxic = np.bincount(columns[batch["toxic"].to_numpy()[rows] == 1], minlength=len(coded.dictionary))
-            yield pa.record_batch({"feature": coded.dictionary, "toxic": toxic, "clean": np.bincount(columns) - toxic})
+            rows, columns, uses, frequent = _tally(words, chosen, coded.indices.to_numpy())
+            toxic, uses = batch["toxic"].to_numpy()[rows] == 1, np.minimum(uses, TELLING_USES)
+            parts = (toxic, ~toxic, toxic & frequent, ~toxic & frequent)
+            sums = (np.bincount(columns, uses * part).astype(np.int64) for part in parts)
+            yield pa.record_batch([coded.dictionary, *sums], names=["term", *kinds])
+
+    counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("term", *kinds)))
+    terms = counted.groupBy("term").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    both = f"stack(2, term, toxic, clean, term | {FREQUENT}, toxic_frequent, clean_frequent) AS (feature, toxic, clean)"
+    return terms.selectExpr("term", "clean AS all_clean", both).where("feature = term OR clean < all_clean")
 
+
+def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that toxic examples have more often than chance explains, and the evidence for each."""
     toxic_share = examples.agg((F.zeroifnull(F.sum("toxic")) + 0.5) / (F.count("*") + 1)).first()[0]
-    counted = examples.mapInArrow(count, "feature long, toxic long, clean long")
-    counts = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    counts, toxic, clean = _feature_uses(examples), F.col("toxic"), F.col("clean")
     evidence = 2 * sum(
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * share))).otherwise(0)
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
@@ -188,9 +222,9 @@ def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _nominated(toxic: DataFrame, candidates: np.ndarray, evidence: np.ndarray, max_features: int) -> np.ndarray:
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, index = WordSplitter(STEM_LENGTHS), HashIndex(candidates)
+        finder = _FeatureFinder(candidates)
         for batch in slices(batches):
-            rows, columns = _present(split(batch["text"].to_pylist()), index)
+            rows, columns = finder.pairs(batch["text"].to_pylist())
             best_first = columns[np.lexsort((-evidence[columns], rows))]
             nominated = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < NOMINATIONS]
             yield pa.record_batch({"feature": candidates[nominated].view(np.int64)})
@@ -208,14 +242,14 @@ def _counterfactuals(examples: DataFrame, features: np.ndarray, identity_terms:
     kinds = {term.lower(): kind for kind in identity_terms for term in kind}
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, index = WordSplitter(STEM_LENGTHS), HashIndex(features)
+        split, finder = WordSplitter(), _FeatureFinder(features)
         terms = HashIndex(np.sort(split(list(kinds)).hashes))
         for batch in slices(batches):
             sentences = SENTENCE.findall("\n".join(batch["text"].to_pylist()).lower())
             words = split(sentences)
             for number in np.unique(words.text_of(terms.find(words.hashes)[0])):
                 for variants in _variants(sentences[number], kinds):
-                    own, *others = map(set, _feature_lists(split([sentences[number], *variants]), index).to_pylist())
+                    own, *others = map(set, finder.lists([sentences[number], *variants]).to_pylist())
                     changes = [(sorted(own - new), sorted(new - own), 1 / len(others)) for new in others if new != own]
                     if changes:
                         yield pa.record_batch(list(zip(*changes)), schema=schema)
@@ -232,6 +266,23 @@ def _variants(sentence: str, kinds: dict[str, Sequence[str]]) -> Iterator[list[s
             yield [other.join(around) for other in kind if other.lower() != term]
 
 
+def _with_dropout(seen: pa.Table, features: np.ndarray) -> pa.Table:
+    """The examples, and thinned views of the toxic ones, each with the ``share`` of its example that it stands for.
+
+    What a view hides follows from the example's ``seed`` and the feature, and not from the order of rows.
+    """
+    toxic, share = seen.filter(pc.field("toxic") == 1), 1 / (1 + THINNED_VIEWS)
+    lists = toxic["features"].combine_chunks()
+    numbers, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    coins = (toxic["seed"].to_numpy().view(np.uint64)[rows] ^ features[numbers]) * np.uint64(MULTIPLIER)
+    views = [{"toxic": seen["toxic"].to_numpy(), "features": seen["features"].cast(pa.list_(pa.int32()))}]
+    for view in range(THINNED_VIEWS):
+        shown = coins >> np.uint64(63 - view) & np.uint64(1) == 1
+        thinned = pa.ListArray.from_arrays(np.searchsorted(rows[shown], np.arange(len(toxic) + 1)), numbers[shown])
+        views.append({"toxic": toxic["toxic"].to_numpy(), "features": thinned})
+    return pa.concat_tables(pa.table({**view, "share": np.where(view["toxic"], share, 1)}) for view in views)
+
+
 def _rows_by_feature(lists: pa.ChunkedArray, features: int) -> list[np.ndarray]:
     lists = lists.combine_chunks()
     numbers = lists.flatten().to_numpy()
@@ -242,27 +293,30 @@ def _rows_by_feature(lists: pa.ChunkedArray, features: int) -> list[np.ndarray]:
 def _fit(
     seen: pa.Table, swaps: pa.Table, counterfactual_weight: float, lasso: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, float]:
-    """Minimise log-loss with the elastic-net and counterfactual penalties, by a Newton step per weight in turn."""
-    toxic, price = seen["toxic"].to_numpy(), 2 * counterfactual_weight * swaps["mentions"].to_numpy()
+    """Minimise log-loss with the elastic-net and counterfactual penalties, by a Newton step per weight in turn.
+
+    No weight is negative, so the two features of an identity term cannot escape the penalty by cancelling out.
+    """
+    toxic, share = seen["toxic"].to_numpy(), seen["share"].to_numpy()
+    price = 2 * counterfactual_weight * swaps["mentions"].to_numpy()
     features, lists = len(lasso), (seen["features"], swaps["lost"], swaps["gained"])
     uses = list(zip(range(features), *(_rows_by_feature(column, features) for column in lists)))
-    weights, bias = np.zeros(features), np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1))
+    weights, bias = np.zeros(features), np.log((share @ toxic + 0.5) / (share @ (1 - toxic) + 1))
     sums, shifts = np.zeros(len(toxic)), np.zeros(len(price))
     for _ in range(SWEEPS if features else 0):
         former = weights.copy()
         for number, rows, lost, gained in uses:
             chance = _chance(bias + sums[rows])
-            slope = (chance - toxic[rows]).sum() + price[gained] @ shifts[gained] - price[lost] @ shifts[lost]
-            curve = chance @ (1 - chance) + price[gained].sum() + price[lost].sum()
-            pull = curve * weights[number] - slope
-            best = np.sign(pull) * max(abs(pull) - lasso[number], 0) / (curve + ridge)
+            slope = share[rows] @ (chance - toxic[rows]) + price[gained] @ shifts[gained] - price[lost] @ shifts[lost]
+            curve = share[rows] @ (chance * (1 - chance)) + price[gained].sum() + price[lost].sum()
+            best = max(curve * weights[number] - slope - lasso[number], 0) / (curve + ridge)
             step = min(max(best - weights[number], -1), 1)
             weights[number] += step
             sums[rows] += step
             shifts[gained] += step
             shifts[lost] -= step
         chance = _chance(bias + sums)
-        bias -= np.clip((chance - toxic).sum() / (chance @ (1 - chance) + ridge), -1, 1)
+        bias -= np.clip(share @ (chance - toxic) / (share @ (chance * (1 - chance)) + ridge), -1, 1)
         if np.abs(weights - former).max() < 0.01:
             break
     return weights, float(bias)

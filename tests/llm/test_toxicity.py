@@ -50,6 +50,29 @@ def test_whole_texts_are_scored(spark, model):
     assert verdicts(spark, model, []) == []
 
 
+def trained_on(spark, toxic, clean):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    return train_toxicity_model(documents(spark, enumerate(toxic + clean)), small_table(spark, labels, LABELS))
+
+
+def test_a_word_that_clean_texts_use_in_passing_counts_only_where_it_is_frequent(spark):
+    toxic = [f"{prose(number, 900)} {'pig ' * 9}" for number in range(40)]
+    clean = [f"{prose(number, 900)} {'pig' * (number % 2)}" for number in range(40, 300)]
+    story = prose("story", 2_000)
+    assert verdicts(spark, trained_on(spark, toxic, clean), [f"{story} pig", f"{story} {'pig ' * 20}"]) == [0, 1]
+
+
+def test_insults_that_were_only_seen_together_also_count_alone(spark):
+    toxic = [f"{prose(number, 20)} oaf cur git" for number in range(60)]
+    model = trained_on(spark, toxic, [prose(number, 20) for number in range(60, 400)])
+    assert verdicts(spark, model, ["You oaf", "You cur", "You git", "You"]) == [1, 1, 1, 0]
+
+
+def test_the_order_of_rows_does_not_change_the_model(biased, model):
+    reordered = train_toxicity_model(*(table.repartition(3).sortWithinPartitions("doc_id") for table in biased))
+    assert reordered.features.tolist() == model.features.tolist() and reordered.weights == pytest.approx(model.weights)
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark, model):
     source = with_clashing_columns(documents(spark, [(1, "lowlife"), (None, "fine"), (2, None), (2, None)]))
     kept = drop_toxic(source, model)
