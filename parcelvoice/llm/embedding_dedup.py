@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found exactly by comparing tiles of vectors along their principal axes.
 
-Turned to the principal axes, unit vectors have most of their length in their first coordinates. The product of those,
-plus the product of the lengths that remain, is an upper bound on the cosine. It tightens as coordinates are added, and
-a comparison stops as soon as it is below the threshold.
+Turned to the principal axes, unit vectors differ most in their first coordinates. The product of those, plus the
+product of the lengths that remain, is an upper bound on the cosine. It tightens as coordinates are added, and a
+comparison stops as soon as it is below the threshold.
 
 Tiles are slabs along the first axis, and a vector meets only the tiles within its reach on that axis. No link is ever
 missed, at a price: where vectors spread evenly in all directions, the work grows with the square of their number.
@@ -82,26 +82,29 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, tile_r
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The principal axes of all ``vector`` directions of the most common length, as columns, strongest first.
+    """The principal axes of all ``vector`` directions of the most common length, as columns, widest spread first.
 
-    Vectors are not centred, so turning them to these axes keeps every cosine.
+    Spread is measured around the mean: most embedding models give all texts a common direction, which tells none apart.
+    The vectors themselves are only turned to these axes and never centred, which keeps every cosine.
     """
     widths = vectors.groupBy(F.size("vector").alias("width")).count()
     width = widths.agg(F.max(F.struct("count", "width"))["width"]).first()[0] or 1
-    triangle = width * (width + 1) // 2
+    triangle = (width + 1) * (width + 2) // 2
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+        total = np.zeros((width + 1, width + 1))
         for batch in batches:
-            directions = _unit(_matrix(batch["vector"]))
+            # A last coordinate of 1 puts the sum of the directions and their number into the last row.
+            directions = np.column_stack([_unit(_matrix(batch["vector"])), np.ones(len(batch))])
             total += directions.T @ directions
-        yield pa.record_batch({"place": np.arange(triangle), "moment": total[np.tril_indices(width)]})
+        yield pa.record_batch({"place": np.arange(triangle), "moment": total[np.tril_indices_from(total)]})
 
     parts = vectors.where(F.size("vector") == width).mapInArrow(moments, "place long, moment double")
     summed = parts.groupBy("place").agg(F.sum("moment").alias("moment")).toArrow()
-    matrix = np.zeros((width, width))
-    matrix[np.tril_indices(width)] = np.bincount(summed["place"].to_numpy(), summed["moment"].to_numpy(), triangle)
-    return np.linalg.eigh(matrix)[1][:, ::-1].copy()
+    lower = np.zeros((width + 1, width + 1))
+    lower[np.tril_indices_from(lower)] = np.bincount(summed["place"].to_numpy(), summed["moment"].to_numpy(), triangle)
+    sums, count = lower[-1, :-1], max(lower[-1, -1], 1)
+    return np.linalg.eigh(lower[:-1, :-1] - np.outer(sums, sums) / count)[1][:, ::-1].copy()
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -98,6 +98,16 @@ def test_the_bound_stops_comparisons_along_the_principal_axes(spark):
     assert len(embedding_dedup._survivors(first_check, np.arange(50), np.arange(50, 100), 0.9)[0]) == 50
 
 
+def test_a_direction_that_all_vectors_share_does_not_make_all_tiles_meet(spark):
+    vectors = np.random.default_rng(8).normal(size=(400, 16)) * 0.02
+    vectors[:, 3] += 1
+    vectors[:, 9] += np.repeat([0.5, -0.5], 200)
+    nodes = small_table(spark, enumerate(vectors.tolist()), "node long, vector array<double>")
+    nodes = nodes.selectExpr("*", "1L AS copies", "size(vector) AS width")
+    visits = embedding_dedup._in_tile_pairs(nodes, principal_axes(nodes), 0.9, tile_rows=50)
+    assert visits.count() == 400 * 4
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     records = [(20, [1e200, 0.0]), (21, [1e-200, 0.0]), (None, [4.0, 3.0]), *[(22, [-1.0, 0.0])] * 2]
