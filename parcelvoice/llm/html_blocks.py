@@ -7,17 +7,21 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-# The elements of HTML that break a line, those that have no content, and those whose content is not shown as text.
+# The elements of HTML that break a line, and those whose content is not shown as text: raw, or markup that can nest.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol option p pre section select "
     "summary table tbody td tfoot th thead tr ul".split()
 )
-UNSHOWN_TAGS = "audio canvas iframe noembed noframes noscript object script style svg template textarea title video"
+RAW_TAGS = "iframe noembed noframes noscript script style textarea title"
+EMBEDDING_TAGS = frozenset("audio canvas datalist object svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTROLS = frozenset("button label option select".split())
 # Inline elements whose names count where one holds a block's whole text.
 WRAPPERS = frozenset("a ins small span".split())
+# Inline elements that can hide words within a sentence, and those that always do: the sources of formulas.
+PHRASE_TAGS = WRAPPERS | {"abbr", "b", "em", "font", "i", "math", "strong", "sub", "sup", "time"}
+NOTE_TAGS = frozenset("annotation annotation-xml".split())
 # In these, a custom element such as <user-name> is part of the sentence. Elsewhere it is a container.
 SENTENCE_TAGS = HEADINGS | {"dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
 NAMING_ATTRIBUTES = frozenset("class data-component data-testid id itemprop role".split())
@@ -40,13 +44,14 @@ ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|({'|'.join(UNSHOWN_TAGS.split())})(?=[\s>]){_ATTRIBUTES}(?<!/)>((?:[^<]++|<(?!/\1[\s>]))*+)[^>]*+>?"
+    rf"|({'|'.join(RAW_TAGS.split())})(?=[\s>]){_ATTRIBUTES}(?<!/)>((?:[^<]++|<(?!/\1[\s>]))*+)[^>]*+>?"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     rf"|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MAY_HIDE = re.compile("|".join(["none", *sorted(HIDING_CLASSES)]), re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,7 +77,8 @@ class Block:
 class Page:
     """The ``title``, the block-level ``elements`` and the leaf ``blocks`` of any HTML, however broken, in page order.
 
-    Character references are decoded, and white space within a block, line breaks included, becomes one space.
+    Character references are decoded, and white space within a block, line breaks included, becomes one space. Words
+    that an inline element hides are left out.
     """
 
     def __init__(self, html: str):
@@ -82,18 +88,22 @@ class Page:
         self._pieces, self._link_chars, self._link_in = [], 0, None
         # The inline element that the block began with: its tag and attributes, and how many with that tag are open.
         self._has_text, self._wrapper, self._wrappers_open = False, None, 0
+        # The element whose content is being passed over, and how many with its tag are open.
+        self._skipped, self._skipped_open = "", 0
         tokens = _MARKUP.split(html.removeprefix("\ufeff"))
-        for text, unshown, content, slash, tag, attributes in zip(*[iter(tokens)] * 6):
+        for text, raw, content, slash, tag, attributes in zip(*[iter(tokens)] * 6):
             if text:
                 self._add(text)
             if tag:
                 self._tag(tag.lower(), bool(slash), attributes)
-            elif unshown and unshown.lower() == "title" and not self.title:
+            elif raw and raw.lower() == "title" and not (self.title or self._skipped_open):
                 self.title = " ".join(_decoded(content).split())
         self._add(tokens[-1])
         self._end_block()
 
     def _add(self, text: str) -> None:
+        if self._skipped_open:
+            return
         self._pieces.append(_decoded(text))
         if text and not text.isspace():
             self._has_text, self._wrapper = True, self._wrapper if self._wrappers_open else None
@@ -119,7 +129,22 @@ class Page:
     def _is_custom_container(self, tag: str, attributes: str) -> bool:
         return "-" in tag and not (self._has_text or self._current.tag in SENTENCE_TAGS or attributes.endswith("/"))
 
+    def _skips(self, tag: str, closing: bool, attributes: str) -> bool:
+        """Whether a tag belongs to unshown content. An inline element that is never closed hides only its block."""
+        opening = not closing and not attributes.endswith("/")
+        if not self._skipped_open:
+            if not (opening and _is_unshown(tag, attributes)):
+                return False
+            self._skipped = tag
+        if tag in BLOCK_TAGS and self._skipped not in EMBEDDING_TAGS:
+            self._skipped_open = 0
+            return False
+        self._skipped_open += (tag == self._skipped) * (opening - closing)
+        return True
+
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if self._skips(tag, closing, attributes):
+            return
         if tag in WRAPPERS:
             self._wrap(tag, closing, attributes)
         if tag == "a":
@@ -155,6 +180,12 @@ class Page:
             self._current = self._current.parent
 
 
+def _is_unshown(tag: str, attributes: str) -> bool:
+    if tag in PHRASE_TAGS:
+        return bool(_MAY_HIDE.search(attributes)) and "hidden" in _names(attributes)
+    return tag in EMBEDDING_TAGS or tag in NOTE_TAGS
+
+
 def _forget_anchors(heading: Element, text: str) -> None:
     """An id that repeats a heading is a link target, and tells the topic rather than the kind of element.
 

@@ -60,6 +60,26 @@ def test_leaf_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ("<p>a <svg><svg/><svg></svg><text>no</text></svg>b", ["a b"]),
+        ("<template><template></template><p>no</p></template><p>yes", ["yes"]),
+        ('<p>a <span class="sr-only">no <span>no</span> no</span>b<i style="display: none">no</i>', ["a b"]),
+        ('<p>a <span class="overflow-hidden">b</span> <input hidden><a href="/hidden">c</a>', ["a b c"]),
+        ("<p>a<span hidden>never closed<p>b</span> c", ["a", "b c"]),
+        ("<p>let <math><mi>x</mi><annotation>{\\displaystyle x}</annotation></math> be", ["let x be"]),
+    ],
+    ids=["nested drawings", "nested templates", "hidden words", "shown words", "unclosed", "formula"],
+)
+def test_what_a_reader_does_not_see_is_left_out(html, blocks):
+    assert [block.text for block in Page(html).blocks] == blocks
+
+
+def test_the_title_of_a_drawing_is_not_that_of_the_page():
+    assert Page("<svg><title>Logo</title></svg><title>News</title>").title == "News"
+
+
 @pytest.mark.parametrize(
     "html, names",
     [
