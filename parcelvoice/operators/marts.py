@@ -9,7 +9,9 @@ functions give a mart as rows with ``copies`` for reports to aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelvoice.functions.dates import day_gap, late_flag
@@ -127,40 +129,41 @@ def delivery_impact(core: Layer, fill_defaults: bool = True) -> DataFrame:
     return expand(delivery_impact_counted(core, fill_defaults), "order_id")
 
 
-def _further_late_lines(core: Layer, tangled: DataFrame) -> DataFrame:
-    """Per order and seller, for items due among an order's hand-offs: how many of those, beside the last, were late."""
+def _further_late_lines(core: Layer, tangled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, for items due among an order's hand-offs: how many of those, beside the last, were late."""
     tangled = stash(tangled, "tangled-orders")
     due = lookup(core["order_items"], tangled, "order_id", "inner")
     due = due.where("first_hand_off <= shipping_limit_date AND shipping_limit_date < last_hand_off")
     just_after = F.expr("shipping_limit_date + INTERVAL 1 MICROSECOND AS at")
-    due = stash(counted(due, "order_id", "seller_id", "hand_offs", just_after), "tangled-items")
+    due = stash(counted(due, *keys, "hand_offs", just_after), "tangled-items")
     handed = lookup(core["orders"], tangled, "order_id", "semi").where("order_delivered_carrier_date IS NOT NULL")
     handed = stash(handed.selectExpr("order_id", "order_delivered_carrier_date AS at", "1 AS in_time"), "hand-offs")
     return (
         lookup(due, totals_as_of(due, handed, ["order_id"], "at", ["in_time"]), ["order_id", "at"])
-        .groupBy("order_id", "seller_id")
+        .groupBy(*keys)
         .agg(F.expr(f"sum({COPIES} * (hand_offs - in_time - 1)) AS further"))
     )
 
 
-def _order_summaries(orders: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
-    """Per ``order_id``, in one shuffle: the number of its ``versions``, the span of their hand-offs, and its scores."""
-    rows = orders.selectExpr("order_id", "1 AS version", "order_delivered_carrier_date AS at", "int(null) AS score")
+def _order_summaries(orders: DataFrame, reviews: DataFrame | None = None, list_scores: bool = False) -> DataFrame:
+    """Per ``order_id``: the number of its ``versions``, the span of their hand-offs, its ``reviews`` and ``score_sum``.
+
+    ``list_scores`` adds its distinct ``scores`` with their copies. A score is one byte, so there are at most 256.
+    """
+    rows = orders.selectExpr("order_id", "1 AS version", "order_delivered_carrier_date AS at")
+    totals = ["sum(version) versions", "count(at) hand_offs", "min(at) first_hand_off", "max(at) last_hand_off"]
     if reviews is not None:
-        rows = rows.unionByName(reviews.selectExpr("order_id", "review_score AS score"), allowMissingColumns=True)
-    summaries = rows.groupBy("order_id").agg(
-        F.sum("version").alias("versions"),
-        F.count("at").alias("hand_offs"),
-        F.min("at").alias("first_hand_off"),
-        F.max("at").alias("last_hand_off"),
-        F.nullifzero(F.count("score")).alias("reviews"),
-        F.sum("score").alias("score_sum"),
-    )
-    return stash(summaries, "order-summaries")
+        scores = reviews.select("order_id", "review_score", F.lit(1).alias(COPIES))
+        totals += [f"sum({COPIES}) reviews", f"sum({COPIES} * review_score) score_sum"]
+        if list_scores:
+            scores = counted(scores, "order_id", "review_score")
+            totals.append(f"collect_list(struct(review_score, {COPIES})) FILTER (WHERE {COPIES} > 0) scores")
+        rows = rows.unionByName(scores, allowMissingColumns=True)
+    return stash(rows.groupBy("order_id").agg(*map(F.expr, totals)), "order-summaries")
 
 
-def _lines(core: Layer, summaries: DataFrame) -> DataFrame:
-    """``seller_order_lines``, with the ``reviews`` and ``score_sum`` of each order.
+def _lines(core: Layer, summaries: DataFrame, keys: Sequence[str] = ("order_id", "seller_id")) -> DataFrame:
+    """``seller_order_lines`` per ``keys``, with what the ``summaries`` say of each order's reviews.
 
     Items meet one row per order, with its first and last hand-off. That settles all but those due between the two in
     an order with still more hand-offs, which are counted with a running total.
@@ -169,19 +172,19 @@ def _lines(core: Layer, summaries: DataFrame) -> DataFrame:
     late = F.when(all_late, F.col("hand_offs")).otherwise(late_flag("last_hand_off", "shipping_limit_date"))
     lines = (
         lookup(core["order_items"], summaries, "order_id", defaults={"versions": 1}, colocate=True)
-        .groupBy("order_id", "seller_id", "reviews", "score_sum")
-        .agg(F.sum("versions").alias("lines"), F.sum(late).alias("late_lines"))
+        .groupBy(*keys, *(name for name in ("reviews", "score_sum", "scores") if name in summaries.columns))
+        .agg(F.count("*").alias("items"), F.sum("versions").alias("lines"), F.sum(late).alias("late_lines"))
     )
     tangled = summaries.where("hand_offs > 2 AND first_hand_off < last_hand_off")
     if tangled.isEmpty():
         return lines
-    lines = lines.join(stash(_further_late_lines(core, tangled), "late-lines"), ["order_id", "seller_id"], "left")
+    lines = lines.join(stash(_further_late_lines(core, tangled, keys), "late-lines"), list(keys), "left")
     return lines.withColumn("late_lines", F.col("late_lines") + F.zeroifnull("further")).drop("further")
 
 
 def seller_order_lines(core: Layer) -> DataFrame:
     """Per order and seller: its ``lines`` (items times order rows), and the ``late_lines`` handed over too late."""
-    return _lines(core, _order_summaries(core["orders"])).drop("reviews", "score_sum")
+    return _lines(core, _order_summaries(core["orders"])).drop("items")
 
 
 def rate_sellers(totals: DataFrame, mean_score: Column, prior_orders: int = PRIOR_ORDERS) -> DataFrame:
@@ -196,15 +199,13 @@ def rate_sellers(totals: DataFrame, mean_score: Column, prior_orders: int = PRIO
     )
 
 
-def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:
-    """Per seller: distinct orders, smoothed rating and late shipping rate. A line counts once for each review."""
-    summaries = _order_summaries(core["orders"], core["order_reviews"])
+def _scorecard(lines: DataFrame, summaries: DataFrame, prior_orders: int, fill_defaults: bool) -> DataFrame:
+    """From ``_lines``, of which one per order and seller ``is_first``."""
     totals = (
-        _lines(core, summaries)
-        .fillna({"reviews": 1, "score_sum": 0} if fill_defaults else {})
+        lines.fillna({"reviews": 1, "score_sum": 0} if fill_defaults else {})
         .groupBy("seller_id")
         .agg(
-            F.expr("count(*) AS orders"),
+            F.expr("count_if(is_first) AS orders"),
             F.expr("sum(double(lines) * coalesce(reviews, 1)) AS lines"),
             F.expr("sum(double(late_lines) * coalesce(reviews, 1)) AS late_lines"),
             F.expr("sum(double(lines) * reviews) AS scored_lines"),
@@ -215,10 +216,20 @@ def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_default
     return rate_sellers(totals, mean_score, prior_orders)
 
 
+def seller_scorecard(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:
+    """Per seller: distinct orders, smoothed rating and late shipping rate. A line counts once for each review."""
+    summaries = _order_summaries(core["orders"], core["order_reviews"])
+    lines = _lines(core, summaries).withColumn("is_first", F.lit(True))
+    return _scorecard(lines, summaries, prior_orders, fill_defaults)
+
+
 def product_seller_quality_counted(
     core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True
 ) -> DataFrame:
-    """The quality mart, with an item's reviews that share a score as one row."""
+    """The quality mart, with equal items of an order and their reviews that share a score as one row.
+
+    Items and reviews are read and joined once. The mart's rows and the scorecard both come from the stored result.
+    """
     products = counted(
         product_listings(core),
         "product_id",
@@ -227,11 +238,16 @@ def product_seller_quality_counted(
         "product_weight_g",
         F.col("product_description_lenght").alias("product_description_length"),
     )
-    rows = core["order_items"].select("order_id", "product_id", "seller_id")
-    rows = lookup_counted(rows, counted(core["order_reviews"], "order_id", "review_score"), "order_id")
+    keys = ("order_id", "product_id", "seller_id")
+    summaries = _order_summaries(core["orders"], core["order_reviews"], list_scores=True)
+    # The items are counted by now, so even a hot order has only one row for each product that the seller lists.
+    is_first = F.row_number().over(Window.partitionBy("order_id", "seller_id").orderBy("product_id")) == 1
+    sales = stash(_lines(core, summaries, keys).withColumn("is_first", is_first), "sales")
+    rows = sales.select(*keys, "items", F.inline_outer("scores"))
+    rows = rows.selectExpr(*keys, "review_score", f"items * coalesce({COPIES}, 1) AS {COPIES}")
     rows = lookup_counted(rows, products, "product_id")
     defaults = {"review_score": 0, "product_category": ""} if fill_defaults else None
-    return lookup(rows, seller_scorecard(core, prior_orders, fill_defaults), "seller_id", defaults=defaults)
+    return lookup(rows, _scorecard(sales, summaries, prior_orders, fill_defaults), "seller_id", defaults=defaults)
 
 
 def product_seller_quality(core: Layer, prior_orders: int = PRIOR_ORDERS, fill_defaults: bool = True) -> DataFrame:

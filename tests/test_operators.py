@@ -100,6 +100,21 @@ def test_stored_marts_shuffle_their_finished_rows_once(spark, sample_dir, mart,
     assert len(exchanges) <= most and sum("_done" in exchange for exchange in exchanges) == 1
 
 
+def test_the_quality_mart_reads_items_and_reviews_once(spark, sample_dir):
+    core, rows_read = open_core(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = {name: core[name].mapInArrow(count, core[name].schema) for name in ("order_items", "order_reviews")}
+    # Orders with three or more hand-offs would take a further look at their items.
+    orders = core["orders"].dropDuplicates(["order_id"])
+    marts.product_seller_quality(core.replacing(orders=orders, **watched)).write.format("noop").mode("append").save()
+    assert rows_read.value == sum(core[name].count() for name in watched)
+
+
 def test_counted_joins_give_the_rows_of_plain_ones(spark):
     left = small_table(spark, [("a", 1), ("a", 1), ("b", 2), ("", 3), (None, 4)], "key string, x int")
     right = small_table(spark, [("a", 5), ("a", 5), ("a", None), ("", 6), (None, 7)], "key string, y int")
