@@ -5,6 +5,7 @@ All three jobs first work out, from one small row per batch, which exports they
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
@@ -17,8 +18,9 @@ from parcelvoice.session import in_parallel, stash
 from parcelvoice.sources import archives, drops
 from parcelvoice.sources.warehouse import HISTORY, STAGING, KeyedTable, Warehouse
 
-# Replayed tables are cut into groups of about this many folders, and a replay rewrites only those that it touches.
-FOLDERS_PER_GROUP = 8
+# Replayed tables are cut into groups of folders with about this much text, and a load rewrites only those that it
+# touches. Replacing a group takes a job and a file however little it holds, so small folders must share one.
+GROUP_BYTES = 64 << 20
 MOST_GROUPS = 4096
 
 
@@ -43,10 +45,14 @@ def replayed_table(warehouse: Warehouse, table: Table, folder_groups: int = 1) -
     return warehouse.keyed(STAGING, table.name, schema, ["folder"], F.pmod(F.xxhash64("folder"), folder_groups))
 
 
-def folder_group_count(warehouse: Warehouse, folders: int) -> int:
-    """The groups for so many folders, and no fewer than are stored. Raises ``OtherLayout`` for a refresh's staging."""
-    stored_groups = max(len(replayed_table(warehouse, table).partitions()) for table in TABLES)
-    return min(max(folders // FOLDERS_PER_GROUP, stored_groups, 1), MOST_GROUPS)
+def stored_group_counts(warehouse: Warehouse) -> dict[str, int]:
+    """The groups of folders that each table has so far. Raises ``OtherLayout`` for a refresh's staging."""
+    return {table.name: len(replayed_table(warehouse, table).partitions()) for table in TABLES}
+
+
+def folder_group_count(text_bytes: int, stored_groups: int) -> int:
+    """The groups for a table that is loaded from so much text, and no fewer than are stored."""
+    return min(max(math.ceil(text_bytes / GROUP_BYTES), stored_groups, 1), MOST_GROUPS)
 
 
 def replay(warehouse: Warehouse, drop_files: DataFrame) -> DataFrame:
@@ -66,13 +72,15 @@ def replay(warehouse: Warehouse, drop_files: DataFrame) -> DataFrame:
         ),
         "replay-sources",
     )
-    folder_groups = folder_group_count(warehouse, sources.count() // len(TABLES))
+    stored_groups = stored_group_counts(warehouse)
     present = sources.where("file_path IS NOT NULL")
     wanted = present.groupBy("file_path").agg(F.collect_list("table_name").alias("table_names"))
     unpacked = drops.named(_records(drop_files, wanted)).withColumnRenamed("file_name", "source_file")
     records = stash(unpacked, "replayed-records", partition_by="table_name")
+    text_bytes = dict(records.groupBy("table_name").agg(F.sum(F.octet_length(F.concat_ws(",", "fields")))).collect())
 
     def load(table: Table) -> DataFrame:
+        folder_groups = folder_group_count(text_bytes.get(table.name, 0), stored_groups[table.name])
         stored = replayed_table(warehouse, table, folder_groups)
         folders = present.where(F.col("table_name") == table.name).select("folder")
         stored.replace_keys(folders, archives.records_of(records, table, "folder", "source_file"))

@@ -7,6 +7,7 @@ and table by table. A folder stops at its first failure and keeps its stored row
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
 from parcelvoice.functions.dates import utc
-from parcelvoice.plans.history import folder_group_count, replayed_table
+from parcelvoice.plans.history import folder_group_count, replayed_table, stored_group_counts
 from parcelvoice.plans.ingest import choose_latest
 from parcelvoice.plans.staging import export_sizes, read_sized
 from parcelvoice.schema import TABLES, Table
@@ -87,15 +88,18 @@ def _load_plan(warehouse: Warehouse, folders: DataFrame) -> DataFrame:
     return stash(steps.withColumn("status", status), "load-plan")
 
 
-def _load(warehouse: Warehouse, exports: DataFrame, folder_groups: int) -> DataFrame:
+def _load(warehouse: Warehouse, exports: DataFrame, stored_groups: Mapping[str, int]) -> DataFrame:
     """Replace the rows of each folder and table in ``exports``, and count what every table then holds per folder."""
     sizes = export_sizes(exports)
 
     def load(table: Table) -> DataFrame:
-        stored = replayed_table(warehouse, table, folder_groups)
+        _, text_bytes, _ = sizes.get(table.name, (0, 0, 0))
+        stored = replayed_table(warehouse, table, folder_group_count(text_bytes, stored_groups[table.name]))
         if table.name in sizes:
             folders = exports.where(F.col("table_name") == table.name).select("folder")
-            stored.replace_keys(folders, read_sized(exports, table, sizes, labels=("folder", "source_file")))
+            rows = read_sized(exports, table, sizes, labels=("folder", "source_file"))
+            # A sorted write looks at its rows twice. A merge caches them, but a first load would open each file again.
+            stored.replace_keys(folders, rows if stored.exists() else stash(rows, "first-load"))
         return stored.read().select("folder", F.lit(table.name).alias("table_name"), "source_file")
 
     rows = reduce(DataFrame.union, in_parallel(warehouse.spark, load, TABLES))
@@ -129,11 +133,11 @@ def ingest(warehouse: Warehouse, drop_files: DataFrame, until: str | None = None
     ``OtherLayout`` before anything changes.
     """
     folders = drops.named(drop_files).select("folder").distinct()
-    folder_groups, run = folder_group_count(warehouse, folders.count()), _next_run(warehouse)
+    stored_groups, run = stored_group_counts(warehouse), _next_run(warehouse)
     seen = drop_files.where(F.col("modified_at") < utc(until)) if until else drop_files
     folders = folders.join(_unpack_latest(warehouse, seen, run), "folder", "left")
     plan = _load_plan(warehouse, folders.fillna({"archive_status": "no_batch"}))
-    stored = _load(warehouse, plan.where("status = 'loaded'"), folder_groups)
+    stored = _load(warehouse, plan.where("status = 'loaded'"), stored_groups)
 
     # An export without records leaves no row to name its batch, so earlier reports have to.
     earlier = warehouse.read_live(AUDIT, REPORTS, REPORT_SCHEMA).where("status = 'loaded' AND row_count = 0")

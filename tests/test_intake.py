@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from parcelvoice.__main__ import main
-from parcelvoice.plans import intake
+from parcelvoice.plans import history, intake
 from parcelvoice.plans.history import replayed_table
 from parcelvoice.schema import CUSTOMERS, MQL, ORDERS, SELLERS, TABLES
 from parcelvoice.sources.csv_files import read_exports
@@ -83,3 +83,14 @@ def test_every_part_of_a_split_export_keeps_its_labels(spark, tmp_path):
     exports = list_exports(spark, write_folders(tmp_path / "lake", {"orders.csv": content}))
     rows = read_exports(exports, ORDERS, split_bytes=100, labels=["table_name"]).select("table_name", "order_id")
     assert_same_rows(rows, [("orders", str(number)) for number in range(200)])
+
+
+@pytest.mark.parametrize("load", [intake.ingest_to_staging, history.replay_batches])
+def test_staging_is_grouped_by_its_size_and_not_by_its_folders(spark, warehouse, tmp_path, monkeypatch, load):
+    monkeypatch.setattr(history, "GROUP_BYTES", 25_000)
+    batch = zipped({"orders.csv": b"order_id\n" + b"o" * 1000, "sellers.csv": b"seller_id\ns"})
+    shops = [f"shop{number}" for number in range(64)]
+    load(spark, write_drops(tmp_path, {f"{shop}/Funnel_1.zip": batch for shop in shops}), warehouse.root)
+    assert [len(replayed_table(warehouse, table).partitions()) for table in (SELLERS, ORDERS)] == [1, 3]
+    assert_same_rows(stored_ids(warehouse, SELLERS), [(shop, "s") for shop in shops])
+    assert_same_rows(replayed_table(warehouse, ORDERS).read().select("folder"), [(shop,) for shop in shops])
