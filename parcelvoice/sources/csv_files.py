@@ -23,6 +23,8 @@ from parcelvoice.sources.csv_format import BadCsv
 from parcelvoice.sources.tasks import BUFFER_BYTES, file_system, flat_map, flat_map_batches, labelled
 
 SPLIT_BYTES = 32 << 20
+# Following the quotes of a text takes over ten times its size in memory, so a block is scanned this much at a time.
+SCAN_BYTES = 512 << 10
 
 
 def _past_quotes(file: pa.NativeFile, offset: int) -> int:
@@ -32,15 +34,27 @@ def _past_quotes(file: pa.NativeFile, offset: int) -> int:
     return min(offset, file.size())
 
 
-def _scan_block(path: str, size: int, start: int, length: int) -> Iterator[tuple]:
-    """From outside and from inside quotes: whether the block ends inside, and the offset after its first record end."""
+def _pieces(path: str, start: int, length: int, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and content of each piece of a block. Like blocks, pieces never part quotes from the byte before."""
     store, location = file_system(path)
     with store.open_input_file(location) as file:
-        first = _past_quotes(file, start)
-        block = file.read_at(_past_quotes(file, start + length) - first, first)
-    outcomes = [csv_format.record_ends(block, in_quotes, at_file_start=start == 0) for in_quotes in (False, True)]
-    cuts = [first + int(ends[0]) if len(ends) else None for ends, _ in outcomes]
-    yield path, size, start, [int(in_quotes) for _, in_quotes in outcomes], cuts
+        offset, stop = _past_quotes(file, start), _past_quotes(file, start + length)
+        while offset < stop:
+            end = _past_quotes(file, min(offset + piece_bytes, stop))
+            yield offset, file.read_at(end - offset, offset)
+            offset = end
+
+
+def _scan_block(path: str, size: int, start: int, length: int, piece_bytes: int = SCAN_BYTES) -> Iterator[tuple]:
+    """From outside and from inside quotes: whether the block ends inside, and the offset after its first record end."""
+    states, cuts = [False, True], [None, None]
+    for offset, piece in _pieces(path, start, length, piece_bytes):
+        outcomes = {state: csv_format.record_ends(piece, state, at_file_start=offset == 0) for state in set(states)}
+        for case in range(2):
+            ends, states[case] = outcomes[states[case]]
+            if cuts[case] is None and len(ends):
+                cuts[case] = offset + int(ends[0])
+    yield path, size, start, [int(in_quotes) for in_quotes in states], cuts
 
 
 def record_ranges(exports: DataFrame, split_bytes: int) -> DataFrame:

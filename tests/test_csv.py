@@ -3,6 +3,7 @@
 import codecs
 import csv
 import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from parcelvoice.plans.staging import lake_to_staging, load_exports, load_lake
 from parcelvoice.schema import MQL, SELLERS
-from parcelvoice.sources.csv_files import read_exports, record_ranges
+from parcelvoice.sources.csv_files import SPLIT_BYTES, _scan_block, read_exports, record_ranges
 from parcelvoice.sources.csv_format import BadCsv, parse_regular, read_body, read_file
 from parcelvoice.sources.lake import list_exports
 from parcelvoice.sources.warehouse import STAGING
@@ -129,6 +130,27 @@ def test_stray_quotes_do_not_hinder_the_split(spark, warehouse, lake, split_byte
     assert_same_rows(stored, [('5" tela', "x")] + [("plain", "row")] * 30 + [("a", "b\nc"), ('de"f', '"""')] * 20)
 
 
+def test_a_block_full_of_quotes_is_scanned_in_less_memory_than_its_size(lake):
+    record, path = b'"s1","01001","sao paulo","SP"\n', lake / "sellers.csv"
+    size = path.write_bytes(record * (SPLIT_BYTES // len(record)))
+    tracemalloc.start()
+    try:
+        [(*_, ends_inside, cuts)] = _scan_block(f"file:{path}", size, 0, SPLIT_BYTES)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (ends_inside[0], cuts[0]) == (0, len(record))
+    assert peak < size / 2
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=30), st.integers(0, 9), st.integers(3, 40), st.integers(3, 6))
+def test_a_block_scans_alike_whole_and_in_pieces(tmp_path_factory, pieces, start, length, piece_bytes):
+    path = tmp_path_factory.getbasetemp() / "block.csv"
+    block = f"file:{path}", path.write_bytes(b"".join(pieces)), start, length
+    assert list(_scan_block(*block, piece_bytes)) == list(_scan_block(*block))
+
+
 def test_a_load_replaces_present_tables_and_keeps_missing_ones(spark, warehouse, lake, tmp_path):
     (lake / "sellers.csv").write_bytes(export(SELLERS, RECORDS))
     (lake / "mql.csv").write_bytes(export(MQL, RECORDS[:2]))
