@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
+from threading import Lock
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelvoice.functions.conversions import empty_to_null, is_digits, parse, within_range
 from parcelvoice.operators.columns import computed_once
 from parcelvoice.schema import TABLES_BY_NAME, TEXT, Field, Table
+from parcelvoice.session import stash
 
 OFFENCES_TYPE = "array<struct<column_name: string, raw_value: string, reason: string>>"
 
@@ -31,6 +33,24 @@ class Layer(dict):
         """This layer with some tables swapped for others."""
         return Layer(lambda table: tables[table.name] if table.name in tables else self[table.name])
 
+    def derived(self, build: Callable[[Layer], DataFrame]) -> DataFrame:
+        """What ``build`` makes of this layer, for a step that several results have in common."""
+        return build(self)
+
+
+class SharedLayer(Layer):
+    """A layer for results that are built side by side: each derived table is computed once, when first asked for."""
+
+    def __init__(self, layer: Layer):
+        super().__init__(lambda table: layer[table.name])
+        self._derived, self._locks = {}, {}
+
+    def derived(self, build: Callable[[Layer], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(build, Lock()):
+            if build not in self._derived:
+                self._derived[build] = stash(build(self), "shared-step", compact=True)
+            return self._derived[build]
+
 
 @cache
 def _parsers(table: Table) -> dict[str, Column]:

@@ -5,6 +5,8 @@ The marts describe the exports as they are. Repeated keys multiply rows, and a m
 
 The multiplied rows are never joined into being. Joins carry counts, sums are weighted by them, and the ``*_counted``
 functions give a mart as rows with ``copies`` for reports to aggregate.
+
+Steps that are stored put similar rows side by side, which shrinks their files and every shuffle that reads them.
 """
 
 from __future__ import annotations
@@ -61,15 +63,23 @@ def freight_ratio(items: DataFrame, epsilon: float = PRICE_EPSILON) -> DataFrame
     return items.groupBy("order_id").agg(round2(share).alias("freight_value_pct"))
 
 
-def _orders_with_region(core: Layer) -> DataFrame:
+def _order_regions(core: Layer) -> DataFrame:
+    """Counted order rows with their buyer's region, and whether they were late."""
+    late = late_flag("order_delivered_customer_date", "order_estimated_delivery_date")
+    orders = core["orders"].select("order_id", "customer_id", late.alias("is_late"))
     regions = counted(core["customers"], "customer_id", "customer_state", "customer_city")
-    return lookup_counted(core["orders"], regions, "customer_id")
+    placed = lookup_counted(orders, regions, "customer_id")
+    columns = ["customer_state", "customer_city", "is_late", "order_id"]
+    return counted(placed, *columns).sortWithinPartitions(*columns)
+
+
+def _order_scores(core: Layer) -> DataFrame:
+    return counted(core["order_reviews"], "order_id", "review_score").sortWithinPartitions("review_score", "order_id")
 
 
 def order_context(core: Layer) -> DataFrame:
     """What a review learns from its order: counted regions, and the primary category."""
-    regions = counted(_orders_with_region(core), "order_id", "customer_state", "customer_city")
-    return regions.join(primary_category(core), "order_id", "left")
+    return core.derived(_order_regions).drop("is_late").join(primary_category(core), "order_id", "left")
 
 
 def review_sentiment_counted(
@@ -102,10 +112,10 @@ def delivery_impact_counted(core: Layer, fill_defaults: bool = True) -> DataFram
     purchased, handed = "order_purchase_timestamp", "order_delivered_carrier_date"
     delivered, promised = "order_delivered_customer_date", "order_estimated_delivery_date"
     orders = core["orders"].where("order_status = 'delivered'")
-    scored = lookup_counted(orders, counted(core["order_reviews"], "order_id", "review_score"), "order_id")
+    scored = lookup_counted(orders, core.derived(_order_scores), "order_id", colocate=True)
     freight = freight_ratio(core["order_items"]).withColumn("has_items", F.lit(True))
     absent = F.lit(0 if fill_defaults else None)
-    return lookup(scored, freight, "order_id").select(
+    return lookup(scored, freight, "order_id", colocate=True).select(
         "order_id",
         "customer_id",
         F.coalesce("review_score", absent.cast("smallint")).alias("review_score"),
@@ -148,18 +158,20 @@ def _further_late_lines(core: Layer, tangled: DataFrame, keys: Sequence[str]) ->
 def _order_summaries(orders: DataFrame, reviews: DataFrame | None = None, list_scores: bool = False) -> DataFrame:
     """Per ``order_id``: the number of its ``versions``, the span of their hand-offs, its ``reviews`` and ``score_sum``.
 
-    ``list_scores`` adds its distinct ``scores`` with their copies. A score is one byte, so there are at most 256.
+    With ``list_scores``, the reviews come as ``_order_scores`` and are listed in ``scores`` with their copies. A score
+    is one byte, so there are at most 256.
     """
     rows = orders.selectExpr("order_id", "1 AS version", "order_delivered_carrier_date AS at")
     totals = ["sum(version) versions", "count(at) hand_offs", "min(at) first_hand_off", "max(at) last_hand_off"]
     if reviews is not None:
-        scores = reviews.select("order_id", "review_score", F.lit(1).alias(COPIES))
+        scores = reviews if list_scores else reviews.select("order_id", "review_score", F.lit(1).alias(COPIES))
         totals += [f"sum({COPIES}) reviews", f"sum({COPIES} * review_score) score_sum"]
         if list_scores:
-            scores = counted(scores, "order_id", "review_score")
             totals.append(f"collect_list(struct(review_score, {COPIES})) FILTER (WHERE {COPIES} > 0) scores")
         rows = rows.unionByName(scores, allowMissingColumns=True)
-    return stash(rows.groupBy("order_id").agg(*map(F.expr, totals)), "order-summaries")
+    summaries = rows.groupBy("order_id").agg(*map(F.expr, totals))
+    alike_by = [name for name in ("reviews", "score_sum", "last_hand_off") if name in summaries.columns]
+    return stash(summaries.sortWithinPartitions(*alike_by), "order-summaries", compact=True)
 
 
 def _lines(core: Layer, summaries: DataFrame, keys: Sequence[str] = ("order_id", "seller_id")) -> DataFrame:
@@ -239,10 +251,11 @@ def product_seller_quality_counted(
         F.col("product_description_lenght").alias("product_description_length"),
     )
     keys = ("order_id", "product_id", "seller_id")
-    summaries = _order_summaries(core["orders"], core["order_reviews"], list_scores=True)
+    summaries = _order_summaries(core["orders"], core.derived(_order_scores), list_scores=True)
     # The items are counted by now, so even a hot order has only one row for each product that the seller lists.
     is_first = F.row_number().over(Window.partitionBy("order_id", "seller_id").orderBy("product_id")) == 1
-    sales = stash(_lines(core, summaries, keys).withColumn("is_first", is_first), "sales")
+    sales = _lines(core, summaries, keys).withColumn("is_first", is_first)
+    sales = stash(sales.sortWithinPartitions("seller_id", "product_id", "score_sum"), "sales", compact=True)
     rows = sales.select(*keys, "items", F.inline_outer("scores"))
     rows = rows.selectExpr(*keys, "review_score", f"items * coalesce({COPIES}, 1) AS {COPIES}")
     rows = lookup_counted(rows, products, "product_id")
@@ -261,8 +274,7 @@ def regional_logistics(core: Layer, fill_defaults: bool = True) -> DataFrame:
     ``pct_orders_late`` divides late combinations by distinct orders, so it can exceed 100.
     """
     region = ["customer_state", "customer_city"]
-    late = late_flag("order_delivered_customer_date", "order_estimated_delivery_date")
-    orders = counted(_orders_with_region(core), "order_id", *region, late.alias("is_late"))
+    orders = core.derived(_order_regions)
     origins = (
         lookup_counted(core["order_items"], counted(core["sellers"], "seller_id", "seller_state"), "seller_id")
         .groupBy("order_id", "seller_state")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from parcelvoice.catalog import job
 from parcelvoice.operators import marts
-from parcelvoice.operators.core import Layer
+from parcelvoice.operators.core import Layer, SharedLayer
 from parcelvoice.operators.joins import COPIES, expand_in_order
 from parcelvoice.session import in_parallel, small_table
+from parcelvoice.sources import files
 from parcelvoice.sources.tables import open_core
-from parcelvoice.sources.warehouse import ANALYTICS, Warehouse
+from parcelvoice.sources.warehouse import ANALYTICS, STATE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -25,16 +26,29 @@ log = logging.getLogger(__name__)
 class Mart:
     """A stored mart. The sum of ``check_column`` is reported after each build, to compare runs by.
 
-    ``build`` may give counted rows, whose ``copies`` are then written out only after the sort.
+    ``build`` may give counted rows, whose ``copies`` are then written out only after the sort. Rows that agree in
+    ``alike_by`` repeat many values, and compress far better side by side, in a file and in a shuffle.
     """
 
     name: str
     build: Callable[[Layer], DataFrame]
     sort_by: tuple[str, ...]
     check_column: str = "review_score"
-
-    def store(self, warehouse: Warehouse, core: Layer) -> DataFrame:
-        rows = self.build(core)
+    alike_by: tuple[str, ...] = ()
+
+    def _checkpointed(self, warehouse: Warehouse, core: Layer, core_version: str) -> DataFrame:
+        spark, name = warehouse.spark, f"joined/{self.name}"
+        # Overwriting the rows also clears the marker of the version before.
+        marker = warehouse.path(STATE, name, f"_FROM_{core_version}")
+        if not files.exists(spark, marker):
+            rows = self.build(core)
+            warehouse.replace(STATE, name, rows.sortWithinPartitions(*self.alike_by) if self.alike_by else rows)
+            files.create_text(spark, marker, "")
+        return warehouse.read(STATE, name)
+
+    def store(self, warehouse: Warehouse, core: Layer, core_version: str | None = None) -> DataFrame:
+        """Replace the mart. With a ``core_version``, its joined rows are kept, and joined only once per version."""
+        rows = self._checkpointed(warehouse, core, core_version) if core_version else self.build(core)
         if COPIES in rows.columns:
             return warehouse.replace(ANALYTICS, self.name, expand_in_order(rows, self.sort_by))
         return warehouse.replace(ANALYTICS, self.name, rows, self.sort_by)
@@ -44,9 +58,24 @@ def _sentiment_counted(core: Layer) -> DataFrame:
     return marts.review_sentiment_counted(core["order_reviews"], marts.order_context(core))
 
 
-SENTIMENT = Mart("mart_review_sentiment", _sentiment_counted, ("review_id",))
-DELIVERY = Mart("mart_delivery_impact", marts.delivery_impact_counted, ("is_late", "order_id"))
-QUALITY = Mart("mart_product_seller_quality", marts.product_seller_quality_counted, ("seller_id", "order_id"))
+SENTIMENT = Mart(
+    "mart_review_sentiment",
+    _sentiment_counted,
+    ("review_id",),
+    alike_by=("comment_length", "customer_feedback_topic", "review_score", "customer_state", "customer_city"),
+)
+DELIVERY = Mart(
+    "mart_delivery_impact",
+    marts.delivery_impact_counted,
+    ("is_late", "order_id"),
+    alike_by=("days_delay", "seller_handling_days", "carrier_transit_days", "purchase_date"),
+)
+QUALITY = Mart(
+    "mart_product_seller_quality",
+    marts.product_seller_quality_counted,
+    ("seller_id", "order_id"),
+    alike_by=("seller_id", "product_id", "review_score"),
+)
 REGIONAL = Mart("mart_regional_logistics", marts.regional_logistics, ("avg_review_score",), "total_orders")
 MARTS = (SENTIMENT, DELIVERY, QUALITY, REGIONAL)
 
@@ -62,12 +91,18 @@ class MartsFailed(RuntimeError):
     """At least one mart could not be built. The others were."""
 
 
-def store_marts(warehouse: Warehouse, core: Layer, wanted: Sequence[Mart] = MARTS) -> list[MartOutcome]:
-    """Build the marts side by side. No mart reads another, so one that fails is reported and stops nothing."""
+def store_marts(
+    warehouse: Warehouse, core: Layer, wanted: Sequence[Mart] = MARTS, core_version: str | None = None
+) -> list[MartOutcome]:
+    """Build the marts side by side. No mart reads another, so one that fails is reported and stops nothing.
+
+    A later call with the same ``core_version`` sorts and writes them again, but repeats no join that had finished.
+    """
+    core = SharedLayer(core)
 
     def build(mart: Mart) -> MartOutcome:
         try:
-            rows, total = mart.store(warehouse, core).agg(F.count("*"), F.sum(mart.check_column)).first()
+            rows, total = mart.store(warehouse, core, core_version).agg(F.count("*"), F.sum(mart.check_column)).first()
         except Exception:
             log.exception("analytics.%s could not be built", mart.name)
             return MartOutcome(mart.name, "failed")

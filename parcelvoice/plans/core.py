@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from parcelvoice import schema
 from parcelvoice.catalog import job
-from parcelvoice.functions.conversions import parse
 from parcelvoice.operators.core import Layer, rejected_rows, to_core
-from parcelvoice.schema import TABLES, Table
+from parcelvoice.schema import TABLES, TEXT, Table
 from parcelvoice.session import in_parallel, small_table
 from parcelvoice.sources.tables import open_staging
 from parcelvoice.sources.warehouse import CORE, QUARANTINE, Warehouse, by_range, row_counts
@@ -41,8 +40,11 @@ class StrictOutcome(NamedTuple):
 
 
 def _store_core(warehouse: Warehouse, staged: DataFrame, table: Table) -> DataFrame:
-    # Finding the ranges takes a pass of its own. Ahead of the typing, that pass parses nothing but the sort key.
-    ranged = by_range(staged, [parse(F.col(name), table.field(name).kind) for name in table.sort_by])
+    if any(table.field(name).kind != TEXT for name in table.sort_by):
+        # The key has to be parsed ahead of the shuffle anyway, and typed times cross it in fewer bytes than their text.
+        return warehouse.replace(CORE, table.name, to_core(staged, table), table.sort_by)
+    # Finding the ranges takes a pass of its own. Ahead of the typing, that pass parses nothing.
+    ranged = by_range(staged, table.sort_by)
     return warehouse.replace(CORE, table.name, to_core(ranged, table).sortWithinPartitions(*table.sort_by))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -36,12 +37,19 @@ class Stage(NamedTuple):
     run: Callable[[], dict[str, int]]
 
 
+def _version(stored: Layer) -> str:
+    """Changes whenever a table of the layer is replaced, since every write gives its files new names."""
+    paths = sorted(path for table in TABLES for path in stored[table.name].inputFiles())
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()
+
+
 def _modelling_stages(warehouse: Warehouse, marts: Sequence[Mart]) -> list[Stage]:
     def core() -> dict[str, int]:
         return {counts.table_name: counts.core_rows for counts in load_core(warehouse, stored_staging(warehouse))}
 
     def analytics() -> dict[str, int]:
-        outcomes = store_marts(warehouse, stored_core(warehouse), marts)
+        tables = stored_core(warehouse)
+        outcomes = store_marts(warehouse, tables, marts, _version(tables))
         if failed := failed_marts(outcomes):
             raise MartsFailed(", ".join(failed))
         return {outcome.mart_name: outcome.row_count for outcome in outcomes}

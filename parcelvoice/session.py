@@ -82,14 +82,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared, f"{label}-{uuid.uuid4().hex}")
 
 
-def stash(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def compact_codec(spark: SparkSession) -> str:
+    """The Parquet codec for large tables, unless the session names one. Unlike Snappy, Zstandard shrinks random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
+def stash(rows: DataFrame, label: str, partition_by: str | None = None, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends.
 
     This cuts the lineage, survives the loss of any executor and gives the planner the table's true size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compact_codec(spark) if compact else None)
     file_system, folder = files.locate(spark, path)
     file_system.deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelvoice.operators.joins import lookup, with_keys
-from parcelvoice.session import cached, in_parallel, prepare, scratch_folder
+from parcelvoice.session import cached, compact_codec, in_parallel, prepare, scratch_folder
 from parcelvoice.sources import files
 
 # The layers that data passes through, and those that keep records of its way.
@@ -104,7 +104,8 @@ class Warehouse:
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:
     """Whatever the cluster's habit, a finished write leaves the ``_SUCCESS`` marker that readers here look for."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.mode("overwrite").option("compression", compact_codec(rows.sparkSession))
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelvoice.__main__ import main
-from parcelvoice.plans.analytics import DELIVERY, MARTS, REGIONAL, MartsFailed, store_marts
+from parcelvoice.plans.analytics import DELIVERY, MARTS, REGIONAL, SENTIMENT, MartsFailed, store_marts
 from parcelvoice.plans.core import strict_core_load
 from parcelvoice.plans.refresh import NothingToLoad, Stage, daily_refresh, refresh, stages_from_tables
 from parcelvoice.reports.reviews import yearly_rating
@@ -135,6 +135,44 @@ def test_a_stopped_refresh_goes_on_at_the_failed_stage(spark, warehouse, untidy_
     assert_same_rows(warehouse.read(ANALYTICS, DELIVERY.name), in_sql(untidy_dir, DELIVERY.name))
 
 
+def test_a_retry_writes_a_mart_again_without_joining_it_again(spark, warehouse, untidy_dir, monkeypatch):
+    builds, writes, write = [], [], Warehouse.replace
+
+    def build(core):
+        builds.append(core)
+        return DELIVERY.build(core)
+
+    def write_or_stop(self, layer, name, *arguments):
+        writes.append(layer)
+        if layer == ANALYTICS and writes.count(ANALYTICS) == 1:
+            raise InterruptedError("this failure is made up for the test")
+        return write(self, layer, name, *arguments)
+
+    monkeypatch.setattr(Warehouse, "replace", write_or_stop)
+    stages = stages_from_tables(warehouse, open_staging(spark, untidy_dir), [replace(DELIVERY, build=build)])
+    refresh(warehouse, stages, retries=1)
+    assert (len(builds), writes.count(ANALYTICS)) == (1, 2)
+    assert_same_rows(warehouse.read(ANALYTICS, DELIVERY.name), in_sql(untidy_dir, DELIVERY.name))
+
+    warehouse.replace(CORE, "orders", open_core(spark, untidy_dir)["orders"].limit(0))
+    assert stages[-1].run() == {DELIVERY.name: 0}
+
+
+def test_marts_built_together_place_their_orders_once(spark, warehouse, untidy_dir):
+    core, rows_read = open_core(spark, untidy_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    customers = core["customers"].mapInArrow(count, core["customers"].schema)
+    store_marts(warehouse, core.replacing(customers=customers), [SENTIMENT, REGIONAL])
+    assert rows_read.value == core["customers"].count()
+    for mart in (SENTIMENT, REGIONAL):
+        assert_same_rows(warehouse.read(ANALYTICS, mart.name), in_sql(untidy_dir, mart.name))
+
+
 def test_a_retry_repeats_only_the_failed_stage_and_then_gives_up(warehouse):
     calls = []
 
